@@ -6,50 +6,70 @@ values apply the same rule to their parts. Any engine with `length` and `md5` ca
 MD5 serves as a fingerprint here; it is no defence against collisions made on purpose.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablekeep.functions.quoting import identifier
+from tablekeep.functions.schemas import type_of
+
 
 def surrogate_key(df: DataFrame, cols: Sequence[str]) -> Column:
     """The hash of `cols` as 32 hexadecimal digits, never null. `df` supplies their types."""
-    fields = df.select(*cols).schema
-    return F.md5(
-        F.concat_ws("|", *[_field(F.col(name), f.dataType) for name, f in zip(cols, fields)])
-    )
+    return F.expr(f"md5({_joined(_field(identifier(col), type_of(df, col)) for col in cols)})")
+
+
+def comparable(df: DataFrame, col: str) -> Column:
+    """`col` itself, or its hash if it holds maps or variants, which Spark cannot compare."""
+    return F.col(col) if is_orderable(type_of(df, col)) else surrogate_key(df, [col]).alias(col)
+
+
+def is_orderable(dtype: T.DataType) -> bool:
+    """Whether Spark can sort and compare values of a type."""
+    match dtype:
+        case T.StructType():
+            return all(is_orderable(f.dataType) for f in dtype)
+        case T.ArrayType():
+            return is_orderable(dtype.elementType)
+    return not isinstance(dtype, T.MapType | T.VariantType)
 
 
-def _field(value: Column, dtype: T.DataType) -> Column:
+def _field(value: str, dtype: T.DataType) -> str:
     text = _text(value, dtype)
-    return F.when(value.isNull(), "N").otherwise(
-        F.concat(F.length(text).cast("string"), F.lit(":"), text)
-    )
+    return f"if({value} IS NULL, 'N', concat(string(length({text})), ':', {text}))"
 
 
-def _text(value: Column, dtype: T.DataType) -> Column:
-    """A non-null value as text that no session setting can change."""
+def _text(value: str, dtype: T.DataType) -> str:
+    """SQL for a non-null value as text that no session setting can change."""
     match dtype:
         case T.StringType():
             return value
         case T.BinaryType():
-            return F.hex(value)
+            return f"hex({value})"
         case T.TimestampType():
-            return F.unix_micros(value).cast("string")
+            return f"string(unix_micros({value}))"
         case T.FloatType() | T.DoubleType():
-            # Adding zero turns -0.0 into 0.0, which it equals.
-            return (value + F.lit(0).cast(dtype)).cast("string")
+            return f"if({value} = 0, '0.0', string({value}))"
         case T.VariantType():
-            return F.to_json(value, {"timeZone": "UTC"})
+            return f"to_json({value}, map('timeZone', 'UTC'))"
         case T.StructType():
-            return F.concat_ws("|", *[_field(value[f.name], f.dataType) for f in dtype])
+            return _joined(_field(f"{value}.{identifier(f.name)}", f.dataType) for f in dtype)
         case T.ArrayType():
-            return F.concat_ws("|", F.transform(value, lambda v: _field(v, dtype.elementType)))
+            return _joined([_each(value, dtype.elementType)])
         case T.MapType():
             entry = T.StructType().add("key", dtype.keyType).add("value", dtype.valueType)
-            entries = F.transform(F.map_entries(value), lambda e: _field(e, entry))
-            return F.concat_ws("|", F.sort_array(entries))
+            return _joined([f"sort_array({_each(f'map_entries({value})', entry)})"])
         case _:
             # Unlike `cast`, this writes decimals without an exponent even when ANSI mode is off.
-            return value.try_cast("string")
+            return f"try_cast({value} AS string)"
+
+
+def _each(array: str, element_type: T.DataType) -> str:
+    return f"transform({array}, _element -> {_field('_element', element_type)})"
+
+
+def _joined(fields: Iterable[str]) -> str:
+    arguments = ", ".join(["'|'", *fields])
+    return f"concat_ws({arguments})"

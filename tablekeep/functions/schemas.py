@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructField, StructType
 
 
 def lacking(wanted: Iterable[str], present: Iterable[str]) -> list[str]:
@@ -11,6 +12,14 @@ def lacking(wanted: Iterable[str], present: Iterable[str]) -> list[str]:
     return [name for name in wanted if name.lower() not in known]
 
 
+def type_of(df: DataFrame, col: str) -> DataType:
+    """The type of a column."""
+    for column in df.schema:
+        if column.name.lower() == col.lower():
+            return column.dataType
+    raise ValueError(f"there is no column {col} in {df.columns}")
+
+
 def added_fields(stored: StructType, arriving: StructType) -> list[StructField]:
     """The columns that `arriving` adds to `stored`.
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablekeep.functions.schemas import type_of
+
 # Counts often lie exactly three deviations from their mean. This margin, far above the noise of a
 # double and far below any real difference, keeps such a tie from counting as "more than".
 _TIE_MARGIN = 1e-11
@@ -44,7 +46,7 @@ def exact_mean(df: DataFrame, name: str) -> Column:
     Integers and decimals are added exactly and divided once, so equal means give the same double
     whatever the row order or count. A flat series therefore stays flat.
     """
-    dtype = df.select(name).schema[0].dataType
+    dtype = type_of(df, name)
     if isinstance(dtype, T.FloatType | T.DoubleType):
         return F.avg(name)
     scale = dtype.scale if isinstance(dtype, T.DecimalType) else 0

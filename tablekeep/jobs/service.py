@@ -20,6 +20,7 @@ from tablekeep.operators.checks import (
 )
 from tablekeep.operators.versions import latest_per_key
 from tablekeep.plans.records import monitoring_log, record
+from tablekeep.session import shuffle_partitions
 from tablekeep.sources.catalog import Docs
 from tablekeep.sources.folders import Folder
 from tablekeep.sources.scratch import scratch_folder
@@ -141,7 +142,7 @@ class Service:
         folder = scratch_folder(self.spark, "warehouse")
         filled = Folder(self.spark, self.data_dir).size() // _BYTES_PER_BUCKET
         buckets = min(
-            int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+            shuffle_partitions(self.spark),
             max(self.spark.sparkContext.defaultParallelism, filled),
         )
         return Warehouse(self.spark, folder.path, f"trial_{folder.name[-12:]}_", buckets)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from tablekeep.functions.hashing import comparable
 from tablekeep.operators.columns import project_columns
 from tablekeep.operators.history import differing
 from tablekeep.operators.versions import latest_per_key
@@ -20,7 +21,7 @@ def reconcile(source: DataFrame, target: DataFrame, spec: LoadSpec) -> DataFrame
     current = latest_per_key(
         versions.withColumn("_key", key).drop(*spec.key_cols), ["_key"], spec.order_by
     )
-    values = F.struct(*spec.tracked_cols)
+    values = F.struct(*[comparable(target, col) for col in spec.tracked_cols])
     paired = current.select("_key", values.alias("_source")).join(
         target.select(key.alias("_key"), values.alias("_target")), "_key", "full"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablekeep.functions.statistics import statistic
 from tablekeep.operators.joins import join_on
 from tablekeep.operators.ordered import Running, in_order
+from tablekeep.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ def exact_median(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
     rows on either side of each distinct value instead, in slices.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count("*").alias("_n"))
-    ranked = in_order(counts, by, [col]).with_running(
+    ranked = in_order(materialize(counts), by, [col]).with_running(
         _below=Running(F.sum, F.col("_n")), _above=Running(F.sum, F.col("_n"), later=True)
     )
     imbalance = F.coalesce("_below", F.lit(0)) - F.coalesce("_above", F.lit(0))

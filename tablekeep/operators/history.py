@@ -6,10 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekeep.functions.hashing import surrogate_key
+from tablekeep.functions.hashing import comparable
 from tablekeep.functions.times import timestamp_literal
 from tablekeep.operators.ordered import Running, in_order
-from tablekeep.operators.versions import latest_per_key
 
 
 def change_history(
@@ -25,14 +24,11 @@ def change_history(
     A key's periods follow each other without gaps; the last has a null `valid_to`.
     """
     timed = changelog.select(*key_cols, *tracked_cols, *tie_break, valid_from.alias("valid_from"))
-    versions = latest_per_key(
-        timed.where(F.col("valid_from").isNotNull()), [*key_cols, "valid_from"], tie_break
-    )
-    hashed = versions.drop(*tie_break).withColumn("_hash", surrogate_key(versions, tracked_cols))
+    payload = F.struct(*[comparable(timed, col) for col in tracked_cols])
     periods = (
-        in_order(hashed, key_cols, ["valid_from"])
-        .with_running(_previous=Running(F.max, F.struct("valid_from", "_hash")))
-        .where(~F.col("_hash").eqNullSafe(F.col("_previous._hash")))
+        in_order(timed.where(F.col("valid_from").isNotNull()), key_cols, ["valid_from"], tie_break)
+        .with_running(_previous=Running(F.max, F.struct("valid_from", payload.alias("payload"))))
+        .where(~payload.eqNullSafe(F.col("_previous.payload")))
         .with_running(
             _n_earlier=Running(F.sum, F.lit(1)),
             valid_to=Running(F.min, F.col("valid_from"), later=True),
@@ -59,8 +55,9 @@ def changed_columns(
 
     `changed_columns` lists them, or is 'none'. Rows equal in key and order count once.
     """
-    selected = changelog.select(*key_cols, *order_by, *tracked_cols)
-    versions = in_order(selected.distinct(), key_cols, order_by).with_running(
+    tracked = [comparable(changelog, col) for col in tracked_cols]
+    selected = changelog.select(*key_cols, *order_by, *tracked)
+    versions = in_order(selected, key_cols, order_by).with_running(
         _previous=Running(F.max, F.struct(*order_by, *tracked_cols))
     )
     listed = differing({name: (F.col(name), F.col("_previous")[name]) for name in tracked_cols})
@@ -82,7 +79,7 @@ def version_order_findings(
     """
     selected = changelog.select(*key_cols, *arrival_order, modified_col, created_col)
     modified, created = F.col(modified_col), F.col(created_col)
-    versions = in_order(selected.distinct(), key_cols, arrival_order).with_running(
+    versions = in_order(selected, key_cols, arrival_order).with_running(
         _newest=Running(F.max, modified),
         _first=Running(F.min, F.when(created.isNotNull(), F.struct(*arrival_order, created))),
     )

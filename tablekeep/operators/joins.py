@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablekeep.session import shuffle_partitions
+
+_HOT_KEYS_PER_PARTITION = 4
 _ROWS_PER_SALT = 1000
 _RIGHT = "_right_"
 
@@ -26,7 +29,7 @@ def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "lef
     """
     if fits_broadcast(other):
         return join_on(rows, F.broadcast(other), on, how)
-    hot = F.broadcast(_hot_keys(rows, on))
+    hot = F.broadcast(hot_keys(rows, on))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     # The input partition spreads even exact copies, and is the same when a task is retried.
     salt = F.pmod(F.spark_partition_id(), n_salts)
@@ -47,14 +50,18 @@ def fits_broadcast(df: DataFrame, n_bytes: int | None = None) -> bool:
     return n_bytes <= limit
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The commonest keys, as many as there are partitions: any other has less than a fair share."""
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The commonest keys, each with the number of tasks to spread it over as `_n_salts`.
+
+    There are at most a few per shuffle partition, so they can always be broadcast, and any other
+    key has only a fraction of a partition's fair share of the rows.
+    """
+    n_partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*on).agg(F.count("*").alias("_n_rows"))
     commonest = (
         counts.where(F.col("_n_rows") > _ROWS_PER_SALT)
         .orderBy(F.desc("_n_rows"), *on)
-        .limit(n_partitions)
+        .limit(_HOT_KEYS_PER_PARTITION * n_partitions)
     )
     n_salts = F.least(F.ceil(F.col("_n_rows") / _ROWS_PER_SALT), F.lit(n_partitions))
     return commonest.select(*on, n_salts.cast("int").alias("_n_salts"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekeep.functions.hashing import surrogate_key
+from tablekeep.functions.hashing import comparable, surrogate_key
 from tablekeep.functions.schemas import lacking
 from tablekeep.operators.joins import lookup
 from tablekeep.sources.scratch import materialize
@@ -20,11 +20,13 @@ def duplicate_keys(
     'copy' is one record delivered again, 'same_values' several records that agree, and 'conflict'
     records that disagree, so that a load has to choose.
     """
-    hashed = df.select(*key_cols, record_col, surrogate_key(df, payload_cols).alias("_payload"))
-    counted = hashed.groupBy(*key_cols).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct(record_col).alias("n_records"),
-        F.count_distinct("_payload").alias("n_payloads"),
+    payloads = df.groupBy(*key_cols, *[comparable(df, col) for col in payload_cols]).agg(
+        F.count("*").alias("n_rows"), F.count_distinct(record_col).alias("n_records")
+    )
+    counted = payloads.groupBy(*key_cols).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_records").alias("n_records"),
+        F.count("*").alias("n_payloads"),
     )
     kind = (
         F.when(F.col("n_payloads") > 1, "conflict")

@@ -5,13 +5,12 @@ A load is three steps. `stage_batch` reduces the source to one hashed and stampe
 and `load_summary` read the outcome off that one join.
 """
 
-import functools
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekeep.functions.hashing import surrogate_key
 from tablekeep.functions.schemas import lacking
 from tablekeep.operators.columns import (
     add_data_hash,
@@ -71,7 +70,7 @@ def detect_changes(source: DataFrame, target: DataFrame, spec: LoadSpec, run: Ru
 
 def resolve_modified(compared: DataFrame, spec: LoadSpec) -> DataFrame:
     """For each key that a run reads, the change time and actor that it will carry."""
-    stamps = [_outcome(name).alias(name) for name in ("modified_ts", "modified_by")]
+    stamps = [_new_if(_is_written(), name).alias(name) for name in ("modified_ts", "modified_by")]
     read = compared.where(F.col(CHANGE_TYPE) != NOT_READ)
     return read.select(*spec.key_cols, CHANGE_TYPE, *stamps)
 
@@ -89,7 +88,7 @@ def merge_upsert(
     """
     key = F.struct(*[F.col(name).alias(name.lower()) for name in key_cols])
     checked = only_per_key(batch.withColumn(_KEY, key), [_KEY], named_by=key_cols)
-    stored = append_new_columns(target, batch).withColumn(_KEY, key)
+    stored = _renamed(append_new_columns(target, batch).withColumn(_KEY, key))
     return _resolved(_paired(checked, stored, _KEY, F.lit(True), "full"), insert_only)
 
 
@@ -103,18 +102,23 @@ def fit_to_source(spec: LoadSpec, source: DataFrame, target: DataFrame | None) -
 
 
 def stage_batch(source: DataFrame, spec: LoadSpec, run: Run) -> DataFrame:
-    """One hashed and stamped row per key of `source`, with the number of rows it stands for.
+    """The `hashed_versions` of `source`, stamped as if `run` inserted them all."""
+    stamps = run.as_column()
+    return stamp_audit_columns(stamp_load_metadata(hashed_versions(source, spec), stamps), stamps)
+
+
+def hashed_versions(source: DataFrame, spec: LoadSpec, per: Sequence[str] = ()) -> DataFrame:
+    """One hashed row per key, and per value of `per`, with the number of rows that it stands for.
 
     Rows are grouped by key hash, so that this shuffle also serves the join with the target.
     """
-    keyed = add_key_hash(project_columns(source, spec, also=spec.order_by), spec)
-    n_rows = {N_SOURCE_ROWS: F.count("*")}
+    keyed = add_key_hash(project_columns(source, spec, also=[*spec.order_by, *per]), spec)
+    group, n_rows = [KEY_HASH, *per], {N_SOURCE_ROWS: F.count("*")}
     if spec.order_by:
-        reduced = latest_per_key(keyed, [KEY_HASH], spec.order_by, **n_rows)
+        reduced = latest_per_key(keyed, group, spec.order_by, **n_rows)
     else:
-        reduced = only_per_key(keyed, [KEY_HASH], named_by=spec.key_cols, **n_rows)
-    hashed = add_data_hash(project_columns(reduced, spec, also=[KEY_HASH, *n_rows]), spec)
-    return stamp_audit_columns(stamp_load_metadata(hashed, run), run)
+        reduced = only_per_key(keyed, group, named_by=spec.key_cols, **n_rows)
+    return add_data_hash(project_columns(reduced, spec, also=[*group, N_SOURCE_ROWS]), spec)
 
 
 def scan_target(target: DataFrame, spec: LoadSpec, staged: DataFrame | None = None) -> DataFrame:
@@ -135,9 +139,14 @@ def scan_target(target: DataFrame, spec: LoadSpec, staged: DataFrame | None = No
 def compare(staged: DataFrame, stored: DataFrame, spec: LoadSpec, how: str = "full") -> DataFrame:
     """Join staged and stored rows by key hash and label each pair with its `change_type`.
 
-    A "full" join also yields the stored rows that the run did not read; a "left" join does not.
+    A "left" join yields the staged keys only, and takes just the hashes of the stored rows into the
+    join. A "full" join carries all stored rows along whole, so it hashes only those that match.
     """
-    differs = ~F.col(DATA_HASH).eqNullSafe(_stored(DATA_HASH))
+    stored = _renamed(stored)
+    stored_hash = _stored(DATA_HASH)
+    if how == "full":
+        stored_hash = surrogate_key(stored, [_STORED + name for name in spec.tracked_cols])
+    differs = ~F.col(DATA_HASH).eqNullSafe(stored_hash)
     if spec.newer_only:
         stored_version = F.struct(*[_stored(name).alias(name) for name in spec.order_by])
         differs &= F.struct(*spec.order_by) > stored_version
@@ -183,7 +192,7 @@ def load_summary(compared: DataFrame, run: Run) -> DataFrame:
 
 def summary_of(counts: DataFrame, run: Run) -> DataFrame:
     """A row of `change_counts` with the run's id and the totals that follow from it."""
-    n_read = functools.reduce(operator.add, map(F.col, ["n_inserted", "n_updated", "n_unchanged"]))
+    n_read = F.col("n_inserted") + F.col("n_updated") + F.col("n_unchanged")
     return counts.select(
         F.lit(run.job_id).alias("job_id"),
         "n_source_rows",
@@ -196,15 +205,18 @@ def summary_of(counts: DataFrame, run: Run) -> DataFrame:
     )
 
 
+def _renamed(stored: DataFrame) -> DataFrame:
+    return stored.toDF(*[_STORED + name for name in stored.columns])
+
+
 def _paired(batch: DataFrame, stored: DataFrame, key: str, differs: Column, how: str) -> DataFrame:
-    renamed = stored.toDF(*[_STORED + name for name in stored.columns])
     change_type = (
         F.when(F.col(key).isNull(), NOT_READ)
         .when(_stored(key).isNull(), INSERT)
         .when(differs, UPDATE)
         .otherwise(UNCHANGED)
     )
-    return batch.join(renamed, F.col(key) == _stored(key), how).withColumn(CHANGE_TYPE, change_type)
+    return batch.join(stored, F.col(key) == _stored(key), how).withColumn(CHANGE_TYPE, change_type)
 
 
 def _resolved(paired: DataFrame, kept: Sequence[str], all_written: bool = False) -> DataFrame:
@@ -212,20 +224,21 @@ def _resolved(paired: DataFrame, kept: Sequence[str], all_written: bool = False)
     columns = lacking(stored, [DATA_HASH, _KEY])
     not_sent = lacking(columns, paired.columns)
     overwritten = lacking(columns, kept)
+    is_written, is_inserted = _is_written(), F.col(CHANGE_TYPE) == INSERT
 
     def value(name: str) -> Column:
         if name in not_sent:
             return _stored(name)
         if name in overwritten:
-            return F.col(name) if all_written else _outcome(name)
+            return F.col(name) if all_written else _new_if(is_written, name)
         # Chosen by the match and not by `coalesce`, which would overwrite a stored null.
-        return F.when(F.col(CHANGE_TYPE) == INSERT, F.col(name)).otherwise(_stored(name))
+        return _new_if(is_inserted, name)
 
     return paired.select(*[value(name).alias(name) for name in columns])
 
 
-def _outcome(name: str) -> Column:
-    return F.when(_is_written(), F.col(name)).otherwise(_stored(name))
+def _new_if(condition: Column, name: str) -> Column:
+    return F.when(condition, F.col(name)).otherwise(_stored(name))
 
 
 def _is_written() -> Column:

@@ -1,21 +1,24 @@
 """Looking along the ordered rows of a key when one key may hold a large share of the table.
 
-A window over the key would hand all rows of a hot key to one task. Here a key's rows are cut into
-slices of bounded size. Windows run within a slice, and what lies before or after it is brought in
-from one summary row per slice.
+A window over the key would hand all rows of a hot key to one task. Here such a key is cut into
+slices. Windows run within a slice, and what lies before or after it is brought in from one summary
+row per slice. All other keys get a plain window.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablekeep.operators.joins import join_on
+from tablekeep.operators.joins import hot_keys, join_on
+from tablekeep.operators.versions import latest_per_key
+from tablekeep.session import shuffle_partitions
 from tablekeep.sources.scratch import materialize
 
 _SLICE = "_slice"
-_SLICES_PER_CORE = 4
+_SLICES_PER_CORE = 2
 _BLOCK_BITS = 13
 
 
@@ -30,55 +33,68 @@ class Running:
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows whose keys have been cut into slices along `order_by`; see `in_order`."""
+    """The rows of ordinary keys, and the `sliced` rows of hot ones; see `in_order`."""
 
-    rows: DataFrame
+    ordinary: DataFrame
+    sliced: DataFrame
     key_cols: Sequence[str]
     order_by: Sequence[str]
 
-    def where(self, condition: Column) -> "OrderedRows":
+    @property
+    def rows(self) -> DataFrame:
+        """All rows together again."""
+        return self.ordinary.unionByName(self.sliced.drop(_SLICE))
+
+    def where(self, condition: Column) -> Self:
         """Some of the rows, in the same slices."""
-        return OrderedRows(self.rows.where(condition), self.key_cols, self.order_by)
+        ordinary, sliced = self.ordinary.where(condition), self.sliced.where(condition)
+        return replace(self, ordinary=ordinary, sliced=sliced)
 
-    def with_running(self, **columns: Running) -> "OrderedRows":
+    def with_running(self, **columns: Running) -> Self:
         """Add running aggregates. They leave out the row itself, and are null without others."""
         slice_cols = [*self.key_cols, _SLICE]
-        summaries = (
-            self.rows.where(F.col(_SLICE).isNotNull())
-            .groupBy(*slice_cols)
-            .agg(*[r.aggregate(r.value).alias(name) for name, r in columns.items()])
-        )
-        beyond, combined = {}, {}
+        totals, beyond, in_key, in_slice = [], {}, {}, {}
         for name, running in columns.items():
-            other_slices = _others(self.key_cols, [_SLICE], running.later)
+            aggregate, later = running.aggregate(running.value), running.later
+            in_key[name] = aggregate.over(_others(self.key_cols, self.order_by, later))
+            totals.append(aggregate.alias(name))
+            other_slices = _others(self.key_cols, [_SLICE], later)
             beyond[f"_beyond_{name}"] = running.aggregate(F.col(name)).over(other_slices)
-            other_rows = _others(slice_cols, self.order_by, running.later)
-            within = running.aggregate(running.value).over(other_rows)
-            combined[name] = _COMBINE[running.aggregate](within, F.col(f"_beyond_{name}"))
-        # A slice is shared with its neighbours by at most two keys, which bounds the broadcast.
-        carried = F.broadcast(summaries.withColumns(beyond).drop(*columns))
-        rows = join_on(self.rows, carried, slice_cols, "left").withColumns(combined).drop(*beyond)
-        return OrderedRows(rows, self.key_cols, self.order_by)
+            within = aggregate.over(_others(slice_cols, self.order_by, later))
+            in_slice[name] = _COMBINE[running.aggregate](within, F.col(f"_beyond_{name}"))
+        # Every summary starts a new slice or a new hot key, which bounds the broadcast.
+        summaries = self.sliced.groupBy(*slice_cols).agg(*totals).withColumns(beyond).drop(*columns)
+        sliced = join_on(self.sliced, F.broadcast(summaries), slice_cols)
+        return replace(
+            self,
+            ordinary=self.ordinary.withColumns(in_key),
+            sliced=sliced.withColumns(in_slice).drop(*beyond),
+        )
 
 
-def in_order(df: DataFrame, key_cols: Sequence[str], order_by: Sequence[str]) -> OrderedRows:
-    """Cut `df`, in which `order_by` is unique within a key, into slices of about equal size.
+def in_order(
+    df: DataFrame, key_cols: Sequence[str], order_by: Sequence[str], tie_break: Sequence[str] = ()
+) -> OrderedRows:
+    """Prepare `df` for running aggregates, with one row per key and value of `order_by`.
 
-    Only keys that lie on a cut are split. The slices are written once, because Spark may choose
-    other cuts each time it partitions by range.
+    Rows that share both must be copies, unless `tie_break` is given, whose greatest is then kept.
+    Ordinary keys take a single shuffle. Hot keys are reduced first and then cut by range; their
+    slices are written, because Spark may choose other cuts each time.
     """
+
+    def one_per_place(rows: DataFrame) -> DataFrame:
+        if tie_break:
+            return latest_per_key(rows, [*key_cols, *order_by], tie_break)
+        return rows.distinct()
+
     spark = df.sparkSession
-    n_slices = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        _SLICES_PER_CORE * spark.sparkContext.defaultParallelism,
-    )
-    ranged = df.withColumn("_group", F.xxhash64(*key_cols))
-    ranged = ranged.repartitionByRange(n_slices, "_group", *order_by)
+    n_slices = max(shuffle_partitions(spark), _SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+    hot = F.broadcast(materialize(hot_keys(df, key_cols)))
+    ordinary = one_per_place(join_on(df, hot, key_cols, "left_anti").repartition(*key_cols))
+    reduced = one_per_place(join_on(df, hot, key_cols, "left_semi"))
+    ranged = reduced.repartitionByRange(n_slices, *key_cols, *order_by)
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    on_cut = sliced.groupBy(_SLICE).agg(F.max("_group").alias("_cut")).select("_cut").distinct()
-    marked = sliced.join(F.broadcast(on_cut), F.col("_group") == F.col("_cut"), "left")
-    slice_no = F.when(F.col("_cut").isNotNull(), F.col(_SLICE))
-    return OrderedRows(marked.select(*df.columns, slice_no.alias(_SLICE)), key_cols, order_by)
+    return OrderedRows(ordinary, sliced, key_cols, order_by)
 
 
 def steps(df: DataFrame, group_cols: Sequence[str], number: Column) -> DataFrame:

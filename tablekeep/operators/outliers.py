@@ -80,29 +80,31 @@ def _clip_once(values: DataFrame, groups: DataFrame, by: Sequence[str], z: float
 
 
 def _clip_to_the_end(values: DataFrame, by: Sequence[str], z: float) -> DataFrame:
-    def state(items: Column, size_before: Column) -> Column:
-        return F.struct(items.alias("items"), size_before.alias("size_before"))
+    """What remains is always a range of values, so its limits are all that a pass hands on."""
+
+    def limits(n: Column, items: Column, mean: Column, size_before: Column) -> Column:
+        return F.struct(
+            n.alias("n_kept"),
+            F.array_min(items["value"]).alias("lower_limit"),
+            F.array_max(items["value"]).alias("upper_limit"),
+            mean.alias("kept_mean"),
+            (F.size(items) == size_before).alias("_is_settled"),
+        )
 
     def clip(before: Column, _: Column) -> Column:
-        items = before["items"]
-
-        def inliers(n: Column, mean: Column, stddev: Column) -> Column:
-            return F.filter(items, lambda i: (n == 1) | ~deviates(i["value"], mean, stddev, z))
+        low, high = before["lower_limit"], before["upper_limit"]
+        kept = F.filter("_items", lambda item: item["value"].between(low, high))
 
-        is_settled = F.size(items) == before["size_before"]
-        clipped = state(with_moments(items, inliers), F.size(items))
-        return F.when(is_settled, before).otherwise(clipped)
+        def next_limits(n: Column, mean: Column, stddev: Column) -> Column:
+            inliers = F.filter(kept, lambda i: (n == 1) | ~deviates(i["value"], mean, stddev, z))
+            return F.transform(F.array(inliers), lambda once: limits(n, once, mean, F.size(kept)))[0]
 
-    def figures(final: Column) -> Column:
-        kept = final["items"]["value"]
-        return with_moments(
-            final["items"], lambda n, mean, _: F.struct(n, F.array_min(kept), F.array_max(kept), mean)
-        )
+        return F.when(before["_is_settled"], before).otherwise(with_moments(kept, next_limits))
 
     gathered = values.groupBy(*by, "n_values").agg(
         F.sort_array(F.collect_list(F.struct("value", "n"))).alias("_items")
     )
+    start = limits(F.col("n_values"), F.col("_items"), F.lit(0.0), F.lit(0))
     # Every pass but the last discards a distinct value, so one step per value is always enough.
-    final = F.aggregate("_items", state(F.col("_items"), F.lit(0)), clip, figures)
-    limits = gathered.select(*by, "n_values", F.inline(F.array(final)))
-    return limits.toDF(*by, *_LIMITS)
+    final = F.aggregate("_items", start, clip)
+    return gathered.select(*by, "n_values", F.inline(F.array(final))).drop("_is_settled")

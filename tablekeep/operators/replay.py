@@ -1,31 +1,40 @@
-"""Many consecutive runs in one job, with the rows and stamps that one load per run would leave."""
+"""Many consecutive runs in one job, with the rows and stamps that one load per run would leave.
 
-from pyspark.sql import Column, DataFrame, Window
+Each source row names the run that reads it by a small value in the column `STEP`, which sorts in
+running order. The runs' stamps are attached only at the end, to the one row left of each key.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekeep.functions.times import at_hour
-from tablekeep.operators.columns import (
-    add_data_hash,
-    add_key_hash,
-    project_columns,
-    stamp_audit_columns,
-    stamp_load_metadata,
-)
-from tablekeep.operators.merge import N_SOURCE_ROWS
-from tablekeep.operators.versions import latest_per_key, only_per_key
+from tablekeep.operators.columns import stamp_audit_columns, stamp_load_metadata
+from tablekeep.operators.merge import N_SOURCE_ROWS, hashed_versions
+from tablekeep.operators.versions import latest_per_key
 from tablekeep.spec import DATA_HASH, KEY_HASH, LoadSpec, run_struct
 
-RUN = "_run"
+STEP = "_step"
+
+# Given a frame, its column of steps and a name, adds each step's `run_struct` under that name.
+RunOfStep = Callable[[DataFrame, str, str], DataFrame]
+
 
+def daily_runs(job_id: str, actor: str, run_hour: int = 24) -> RunOfStep:
+    """Steps that are days, each loaded `run_hour` hours after it begins."""
 
-def daily_run(day: Column, job_id: str, actor: str, run_hour: int = 24) -> Column:
-    """The run that loads `day`, starting `run_hour` hours after that day begins."""
-    bounds = (day.cast("string"), F.date_add(day, 1).cast("string"))
-    return run_struct(at_hour(day, run_hour), *bounds, F.lit(job_id), F.lit(actor))
+    def attach(df: DataFrame, step_col: str, run_col: str) -> DataFrame:
+        day = F.col(step_col)
+        bounds = (day.cast("string"), F.date_add(day, 1).cast("string"))
+        run = run_struct(at_hour(day, run_hour), *bounds, F.lit(job_id), F.lit(actor))
+        return df.withColumn(run_col, run)
 
+    return attach
 
-def stage_runs(source: DataFrame, spec: LoadSpec, run: Column) -> DataFrame:
-    """Like `merge.stage_batch`, for source rows that each name the `run` that reads them.
+
+def stage_runs(source: DataFrame, spec: LoadSpec, run_of_step: RunOfStep) -> DataFrame:
+    """Like `merge.stage_batch`, for the rows of many runs.
 
     A key ends with the values and stamps of the last run that changed it, and the creation stamps
     of the first that read it. Rows are reduced per run before the window, which therefore sees at
@@ -33,23 +42,13 @@ def stage_runs(source: DataFrame, spec: LoadSpec, run: Column) -> DataFrame:
     """
     if spec.newer_only or spec.insert_only:
         raise ValueError("newer_only and insert_only columns need one load per run")
-    keyed = add_key_hash(
-        project_columns(source.withColumn(RUN, run), spec, also=[*spec.order_by, RUN]), spec
-    )
-    n_rows = {N_SOURCE_ROWS: F.count("*")}
-    if spec.order_by:
-        taken = latest_per_key(keyed, [KEY_HASH, RUN], spec.order_by, **n_rows)
-    else:
-        taken = only_per_key(keyed, [KEY_HASH, RUN], named_by=spec.key_cols, **n_rows)
-    hashed = add_data_hash(project_columns(taken, spec, also=[KEY_HASH, RUN, *n_rows]), spec)
-
-    previous_hash = F.lag(DATA_HASH).over(Window.partitionBy(KEY_HASH).orderBy(RUN))
-    flagged = hashed.withColumn("_changes", ~F.col(DATA_HASH).eqNullSafe(previous_hash))
+    previous_hash = F.lag(DATA_HASH).over(Window.partitionBy(KEY_HASH).orderBy(STEP))
+    taken = hashed_versions(source, spec, per=[STEP])
     last_change = latest_per_key(
-        flagged,
-        [KEY_HASH],
-        ["_changes", RUN],
-        _first_run=F.min(RUN),
+        taken.withColumn("_changes", ~F.col(DATA_HASH).eqNullSafe(previous_hash)),
+        key_cols=[KEY_HASH],
+        order_by=["_changes", STEP],
+        _first_step=F.min(STEP),
         _n_changes=F.count_if("_changes"),
         _n_read=F.sum(N_SOURCE_ROWS),
     )
@@ -60,7 +59,8 @@ def stage_runs(source: DataFrame, spec: LoadSpec, run: Column) -> DataFrame:
             DATA_HASH: F.when(F.col("_n_changes") == 1, F.col(DATA_HASH)),
             N_SOURCE_ROWS: F.col("_n_read"),
         }
-    )
-    staged = stamp_load_metadata(staged, F.col(RUN))
-    staged = stamp_audit_columns(staged, F.col(RUN), created_in=F.col("_first_run"))
-    return staged.drop(RUN, "_changes", "_first_run", "_n_changes", "_n_read")
+    ).drop("_changes", "_n_changes", "_n_read")
+    staged = run_of_step(run_of_step(staged, STEP, "_last_run"), "_first_step", "_first_run")
+    staged = stamp_load_metadata(staged, F.col("_last_run"))
+    staged = stamp_audit_columns(staged, F.col("_last_run"), created_in=F.col("_first_run"))
+    return staged.drop(STEP, "_first_step", "_last_run", "_first_run")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablekeep.functions.times import bound_date, day_of
 from tablekeep.operators.calendar import on_calendar
 from tablekeep.operators.joins import lookup
-from tablekeep.operators.replay import RUN
+from tablekeep.operators.replay import STEP, RunOfStep
 from tablekeep.sources.scratch import materialize
 from tablekeep.spec import run_struct
 
@@ -32,20 +32,25 @@ def covered_days(runs: DataFrame) -> DataFrame:
 def assign_runs(
     source: DataFrame, runs: DataFrame, ts_cols: Sequence[str], landed_col: str
 ) -> DataFrame:
-    """Each source row once for every run that reads it, with that run in the column `RUN`."""
-    fields = ("run_ts", "data_interval_start", "data_interval_end", "job_id", "actor", "run_no")
-    run = run_struct(*map(F.col, fields)).alias(RUN)
+    """Each source row once for every run that reads it, with that run's place in `STEP`."""
     run_days = materialize(
-        covered_days(runs).select(F.col("day").alias("_day"), _start().alias("_first_day"), run)
+        covered_days(runs).select(F.col("day").alias("_day"), _start().alias("_first_day"), _step())
     )
-    days = F.sort_array(F.array_distinct(F.array_compact(F.array(*map(day_of, ts_cols)))))
+    days = F.sort_array(F.array(*map(day_of, ts_cols)))
     dated = source.select("*", days.alias("_days"), F.posexplode(days).alias("_position", "_day"))
     # A run that covers several dates of a row reads it through the earliest.
     date_before = F.get("_days", F.col("_position") - 1)
     is_earliest = date_before.isNull() | (date_before < F.col("_first_day"))
     matched = lookup(dated, run_days, ["_day"], "inner")
-    read = matched.where(is_earliest & (F.col(landed_col) <= F.col(RUN)["run_ts"]))
-    return read.select(*source.columns, RUN)
+    read = matched.where(is_earliest & (F.col(landed_col) <= F.col(STEP)["run_ts"]))
+    return read.select(*source.columns, STEP)
+
+
+def scheduled_runs(runs: DataFrame) -> RunOfStep:
+    """How to get from a step of `assign_runs` back to its run."""
+    fields = ("run_ts", "data_interval_start", "data_interval_end", "job_id", "actor")
+    by_step = runs.select(_step(), run_struct(*map(F.col, fields)))
+    return lambda df, step_col, run_col: lookup(df, by_step.toDF(step_col, run_col), [step_col])
 
 
 def missed_rows(
@@ -92,6 +97,10 @@ def schedule_coverage(
     )
 
 
+def _step() -> Column:
+    return F.struct("run_ts", "run_no").alias(STEP)
+
+
 def _start() -> Column:
     return bound_date(F.col("data_interval_start"))
 

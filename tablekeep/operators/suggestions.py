@@ -98,8 +98,9 @@ def candidate_checks(
 
 
 def _profile(df: DataFrame) -> list[_Profile]:
-    """One small row of facts per plain column."""
-    types = {f.name: f.dataType for f in df.schema if isinstance(f.dataType, T.AtomicType)}
+    """One small row of facts per column of a type that some rule applies to."""
+    profiled = T.StringType | T.NumericType | T.DateType
+    types = {f.name: f.dataType for f in df.schema if isinstance(f.dataType, profiled)}
     if not types:
         return []
     value, n_rows = F.col("value"), F.col("n_rows")

@@ -8,9 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tablekeep.functions.hashing import surrogate_key
+from tablekeep.functions.hashing import comparable, is_orderable
 from tablekeep.functions.schemas import lacking
 
 
@@ -21,13 +20,12 @@ def latest_per_key(
 
     The other columns break ties, so a retried task picks the same row.
     """
-    others = lacking(df.columns, [*key_cols, *order_by])
-    ranked = [*lacking(order_by, key_cols), *others]
+    ranked = lacking([*order_by, *lacking(df.columns, order_by)], key_cols)
     row = F.struct(*ranked)
-    if _is_orderable(df.select(*ranked).schema):
+    if is_orderable(df.schema):
         latest = F.max(row)
     else:
-        latest = F.max_by(row, F.struct(*order_by, surrogate_key(df, others)))
+        latest = F.max_by(row, F.struct(*[comparable(df, col) for col in ranked]))
     named = [figure.alias(name) for name, figure in figures.items()]
     grouped = df.groupBy(*key_cols).agg(latest.alias("_latest"), *named)
     return grouped.select(*key_cols, "_latest.*", *figures).select(*df.columns, *figures)
@@ -41,12 +39,3 @@ def only_per_key(
     key = F.to_json(F.struct(*(named_by or key_cols)), {"ignoreNullFields": "false"})
     refusal = F.format_string("repeated key %s: %d rows and no version order", key, "_n_rows")
     return counted.where(F.assert_true(F.col("_n_rows") == 1, refusal).isNull()).drop("_n_rows")
-
-
-def _is_orderable(dtype: T.DataType) -> bool:
-    match dtype:
-        case T.StructType():
-            return all(_is_orderable(f.dataType) for f in dtype)
-        case T.ArrayType():
-            return _is_orderable(dtype.elementType)
-    return not isinstance(dtype, T.MapType | T.VariantType)

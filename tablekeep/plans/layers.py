@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -34,21 +35,25 @@ class TableLoad:
 def layered_load(
     source: Source, layers: Sequence[Layer], run: Run, run_log: LogTable | None = None
 ) -> list[LoadCounts]:
-    """Carry one delivery through `layers`, each reading the written table of the one before.
-
-    A later layer takes the upstream rows stamped with this run's interval. That also works on a
-    retry, when the upstream load has nothing left to do. A layer whose spec has `ts_cols` filters
-    on the upstream load times instead, and so lags by a run when runs start after their interval.
-    """
+    """Carry one delivery through `layers`, each reading the written table of the one before."""
     counts = [load_table(source, layers[0].table, layers[0].spec, run, run_log=run_log)]
-    for upstream, layer in zip(layers, layers[1:]):
-        rows = upstream.table.read()
-        if layer.table.exists() and not layer.spec.ts_cols:
-            rows = stamped_with(rows, run)
+    for upstream, layer in pairwise(layers):
+        rows = handed_down(upstream.table, layer, run)
         counts.append(load_table(rows, layer.table, layer.spec, run, run_log=run_log))
     return counts
 
 
+def handed_down(upstream: Table, layer: Layer, run: Run) -> DataFrame:
+    """The rows of a loaded table from which a run loads the next layer.
+
+    They are those stamped with the run's interval. That also works on a retry, when the upstream
+    load has nothing left to do. A new layer gets all rows. So does one whose spec has `ts_cols`: it
+    filters on the upstream load times itself, and lags by a run if runs start after their interval.
+    """
+    rows = upstream.read()
+    return stamped_with(rows, run) if layer.table.exists() and not layer.spec.ts_cols else rows
+
+
 def stamped_with(table: DataFrame, run: Run) -> DataFrame:
     """The rows that were last written for the run's interval, by whichever attempt."""
     start, end = F.col("data_interval_start"), F.col("data_interval_end")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tablekeep.operators.joins import fits_broadcast
 from tablekeep.plans.records import record
 from tablekeep.sources.readers import Source, scan_source
 from tablekeep.sources.scratch import observed, temporarily
-from tablekeep.sources.tables import CREATED_DATE, DatedTable, LogTable, Table
+from tablekeep.sources.tables import CREATED_DATE, DatedTable, Draft, LogTable, Table
 from tablekeep.spec import CHANGE_TYPE, DATA_HASH, KEY_HASH, LoadSpec, Run
 
 _BYTES_PER_KEY_HASH = 64
@@ -56,11 +58,9 @@ def load_table(
     until the new one is complete, and a run that changes nothing publishes nothing.
     """
     rows = scan_source(target.spark, source)
-    stored = None if full_refresh or not target.exists() else target.read()
-    spec = merge.fit_to_source(spec, rows, stored)
-    if stored is not None:
+    if target.exists() and not full_refresh:
         rows = interval_filter(rows, spec.ts_cols, run.start, run.end)
-    counts = write_staged(merge.stage_batch(rows, spec, run), target, spec, full_refresh)
+    counts = stage_and_write(rows, partial(merge.stage_batch, run=run), target, spec, full_refresh)
     if run_log is not None:
         record(run_log, counts.summary(target.spark, run), target.name, run)
     return counts
@@ -74,19 +74,27 @@ def import_table(existing: Source, target: Table, spec: LoadSpec) -> None:
     target.publish(draft)
 
 
-def write_staged(
-    staged: DataFrame, target: Table, spec: LoadSpec, full_refresh: bool = False
+def stage_and_write(
+    rows: DataFrame,
+    stage: Callable[[DataFrame, LoadSpec], DataFrame],
+    target: Table,
+    spec: LoadSpec,
+    full_refresh: bool = False,
 ) -> LoadCounts:
-    """Merge staged rows into `target` by the cheapest way that its state and layout allow."""
-    if full_refresh or not target.exists():
-        return _write_first(staged, target)
-    if isinstance(target, DatedTable) and KEY_HASH in target.read().columns:
-        return _merge_touched_dates(staged, target, spec)
-    return _merge_whole(staged, target, spec)
-
-
-def _write_first(staged: DataFrame, target: Table) -> LoadCounts:
-    draft, buckets = target.draft(), target.bucket_count()
+    """Merge `stage(rows, spec)` into `target` in the cheapest way that its layout allows."""
+    draft = target.draft()
+    before = None if full_refresh or not target.exists() else target.read()
+    spec = merge.fit_to_source(spec, rows, before)
+    staged = stage(rows, spec)
+    if before is None:
+        return _write_first(staged, target, draft)
+    if isinstance(target, DatedTable) and KEY_HASH in before.columns:
+        return _merge_touched_dates(staged, before.drop(CREATED_DATE), spec, target, draft)
+    return _merge_whole(staged, before, spec, target, draft)
+
+
+def _write_first(staged: DataFrame, target: Table, draft: Draft) -> LoadCounts:
+    buckets = target.bucket_count()
     inserts = _in_buckets(staged, buckets).withColumn(CHANGE_TYPE, F.lit(merge.INSERT))
     inserts, observation = observed(inserts, **merge.change_counts())
     target.write(draft, merge.first_state(inserts.drop(CHANGE_TYPE)), buckets)
@@ -94,9 +102,11 @@ def _write_first(staged: DataFrame, target: Table) -> LoadCounts:
     return LoadCounts(**observation.get)
 
 
-def _merge_whole(staged: DataFrame, target: Table, spec: LoadSpec) -> LoadCounts:
+def _merge_whole(
+    staged: DataFrame, before: DataFrame, spec: LoadSpec, target: Table, draft: Draft
+) -> LoadCounts:
     """One job in which each task joins, counts and writes one bucket."""
-    draft, buckets, before = target.draft(), target.bucket_count(), target.read()
+    buckets = target.bucket_count()
     stored = _in_buckets(merge.scan_target(before, spec, staged), buckets)
     compared = merge.compare(_in_buckets(staged, buckets), stored, spec)
     compared, observation = observed(compared, **merge.change_counts())
@@ -110,9 +120,10 @@ def _merge_whole(staged: DataFrame, target: Table, spec: LoadSpec) -> LoadCounts
     return counts
 
 
-def _merge_touched_dates(staged: DataFrame, target: DatedTable, spec: LoadSpec) -> LoadCounts:
+def _merge_touched_dates(
+    staged: DataFrame, before: DataFrame, spec: LoadSpec, target: DatedTable, draft: Draft
+) -> LoadCounts:
     """Find the changed rows by their hashes, then rewrite only the dates that hold one."""
-    draft, before = target.draft(), target.read().drop(CREATED_DATE)
     with temporarily(staged) as batch:
         stored = before
         if fits_broadcast(batch, batch.count() * _BYTES_PER_KEY_HASH):

@@ -1,15 +1,14 @@
 """Working off many runs in one job: backfills, backlogs of scheduled runs, series of exports."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeep.functions.times import day_of
-from tablekeep.operators.merge import fit_to_source
-from tablekeep.operators.replay import RUN, daily_run, stage_runs
-from tablekeep.operators.schedule import assign_runs, refused_runs
-from tablekeep.plans.loading import LoadCounts, write_staged
+from tablekeep.operators.replay import STEP, daily_runs, stage_runs
+from tablekeep.operators.schedule import assign_runs, refused_runs, scheduled_runs
+from tablekeep.plans.loading import LoadCounts, stage_and_write
 from tablekeep.sources.readers import Source, scan_source
 from tablekeep.sources.tables import LogTable, Table
 from tablekeep.spec import LoadSpec, parse_bound
@@ -38,8 +37,8 @@ def backfill(
         rows = rows.where(F.col(ts_col) >= F.lit(parse_bound(start)))
     if end is not None:
         rows = rows.where(F.col(ts_col) < F.lit(parse_bound(end)))
-    run = daily_run(day_of(ts_col), job_id, actor, run_hour)
-    return _replay(rows, run, target, spec, full_refresh)
+    stage = partial(stage_runs, run_of_step=daily_runs(job_id, actor, run_hour))
+    return stage_and_write(rows.withColumn(STEP, day_of(ts_col)), stage, target, spec, full_refresh)
 
 
 def catch_up(
@@ -61,12 +60,5 @@ def catch_up(
     refused = refused_runs(backlog).withColumn("table_name", F.lit(target.name))
     refusals.append_unseen(refused, ["run_no", "table_name"])
     rows = assign_runs(scan_source(target.spark, source), backlog, spec.ts_cols, landed_col)
-    return _replay(rows, F.col(RUN), target, spec)
-
-
-def _replay(
-    rows: DataFrame, run: Column, target: Table, spec: LoadSpec, full_refresh: bool = False
-) -> LoadCounts:
-    stored = None if full_refresh or not target.exists() else target.read()
-    spec = fit_to_source(spec, rows, stored)
-    return write_staged(stage_runs(rows, spec, run), target, spec, full_refresh)
+    stage = partial(stage_runs, run_of_step=scheduled_runs(backlog))
+    return stage_and_write(rows, stage, target, spec)

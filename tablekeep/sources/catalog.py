@@ -61,9 +61,10 @@ class CatalogEntry:
         if properties.get(_DEFINITION) == fingerprint:
             return properties.get(_SHOWS, "")
         if properties:
-            self.spark.sql(f"DROP TABLE {qualified(self.name)}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified(self.name)}")
         self.spark.sql(
-            f"CREATE TABLE {qualified(self.name)} {definition} LOCATION {literal(location)} "
+            f"CREATE TABLE IF NOT EXISTS {qualified(self.name)} {definition} "
+            f"LOCATION {literal(location)} "
             f"TBLPROPERTIES ({literal(_DEFINITION)} = {literal(fingerprint)})"
         )
         return ""

@@ -42,7 +42,7 @@ class Folder:
         file_system, path = (self / name).hadoop_path()
         stream = file_system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._jvm_class("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
@@ -60,5 +60,8 @@ class Folder:
 
     def hadoop_path(self):
         """The JVM's file system and path objects for this folder."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._jvm_class("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _jvm_class(self, name: str):
+        return getattr(self.spark._jvm, name)

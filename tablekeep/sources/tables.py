@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import threading
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from tablekeep.functions.quoting import qualified
 from tablekeep.functions.schemas import added_fields
 from tablekeep.functions.times import day_of
+from tablekeep.session import shuffle_partitions
 from tablekeep.sources.catalog import CatalogEntry, Docs
 from tablekeep.sources.folders import Folder
 from tablekeep.sources.readers import scan_source
@@ -31,6 +33,7 @@ from tablekeep.spec import KEY_HASH
 CREATED_DATE = "created_date"
 _MARKER = "_published.json"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+_LOG_REGISTRATION = threading.Lock()
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -116,12 +119,12 @@ class Table(_Published):
             return self.buckets
         version = self._newest()
         stored = version and self._details(version).get("buckets")
-        return stored or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return stored or shuffle_partitions(self.spark)
 
     def draft(self) -> Draft:
         """Begin the next version. Call this before reading the rows that it will be based on."""
         newest = self._newest()
-        return Draft(NewFolder(self._home, f"table_version={_next_number(newest)}"), newest)
+        return Draft(NewFolder(self._home, f"table_version={_number(newest) + 1:08d}"), newest)
 
     def write(self, draft: Draft, df: DataFrame, buckets: int | None = None) -> None:
         """Fill a draft. With `buckets`, no bucket's rows should be spread over several tasks."""
@@ -249,7 +252,7 @@ class LogTable(_Published):
     """A table that only grows: results, quarantined rows, raw deliveries.
 
     Each append is one folder that counts whole or not at all, and repeating it adds nothing.
-    Appends may bring new columns.
+    Several runs may append at once, and an append may bring new columns.
     """
 
     def read(self) -> DataFrame:
@@ -293,14 +296,13 @@ class LogTable(_Published):
         return n_rows
 
     def _read(self, entries: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(_schema(self._details(entries[-1])))
+        reader = self.spark.read.schema(self._columns(entries))
         return reader.parquet(*[(self._home / entry).path for entry in entries])
 
     def _write(self, df: DataFrame, label: str) -> Draft:
-        newest = self._newest()
-        stored = _schema(self._details(newest)) if newest else StructType()
-        schema = StructType([*stored, *added_fields(stored, df.schema)])
-        folder = NewFolder(self._home, f"log_entry={_next_number(newest)}-{label}")
+        entries = self.writes()
+        newest, schema = max(entries, default=None), _widened(self._columns(entries), df.schema)
+        folder = NewFolder(self._home, f"log_entry={_number(newest) + 1:08d}-{label}")
         df.write.parquet(folder.path)
         return Draft(folder, newest, {"schema": schema.jsonValue()})
 
@@ -308,21 +310,31 @@ class LogTable(_Published):
         draft.folder.create_text(_MARKER, json.dumps(draft.details))
         return draft.folder.name
 
+    def _columns(self, entries: Sequence[str]) -> StructType:
+        """Each entry knows the columns of those before it, but not of those written beside it."""
+        schema = StructType()
+        for entry in entries:
+            if _number(entry) == _number(entries[-1]):
+                schema = _widened(schema, _schema(self._details(entry)))
+        return schema
+
     def _register(self, entries: Sequence[str]) -> None:
-        schema = _schema(self._details(entries[-1])).add("log_entry", "string")
-        layout = "PARTITIONED BY (log_entry)"
-        shown = self._entry.define(schema, self.docs, layout, self.path, self.path)
-        state = f"{len(entries)} up to {entries[-1]}"
-        if shown != state:
-            locations = {name.split("=")[1]: (self._home / name).path for name in entries}
-            self._entry.add_partitions("log_entry", locations)
-            self._entry.mark(state)
+        schema = self._columns(entries).add("log_entry", "string")
+        layout, state = "PARTITIONED BY (log_entry)", f"{len(entries)} up to {entries[-1]}"
+        with _LOG_REGISTRATION:
+            if self._entry.define(schema, self.docs, layout, self.path, self.path) != state:
+                locations = {name.split("=")[1]: (self._home / name).path for name in entries}
+                self._entry.add_partitions("log_entry", locations)
+                self._entry.mark(state)
 
 
 def _schema(details: dict[str, Any]) -> StructType:
     return StructType.fromJson(details["schema"])
 
 
-def _next_number(newest: str | None) -> str:
-    number = int(newest.split("=")[1].split("-")[0]) if newest else 0
-    return f"{number + 1:08d}"
+def _widened(stored: StructType, arriving: StructType) -> StructType:
+    return StructType([*stored, *added_fields(stored, arriving)])
+
+
+def _number(write: str | None) -> int:
+    return int(write.split("=")[1].split("-")[0]) if write else 0

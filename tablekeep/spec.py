@@ -111,18 +111,10 @@ class Run:
         return run_struct(timestamp_literal(self.run_ts), *map(F.lit, texts))
 
 
-def run_struct(
-    run_ts: Column,
-    start: Column,
-    end: Column,
-    job_id: Column,
-    actor: Column,
-    run_no: Column | None = None,
-) -> Column:
-    """A run as a struct, for jobs that work off many runs at once. Sorts in running order."""
+def run_struct(run_ts: Column, start: Column, end: Column, job_id: Column, actor: Column) -> Column:
+    """A run as a struct, for jobs in which it differs from row to row."""
     return F.struct(
         run_ts.alias("run_ts"),
-        (F.lit(0) if run_no is None else run_no).alias("run_no"),
         start.alias("start"),
         end.alias("end"),
         F.coalesce(job_id, F.lit(MANUAL_JOB_ID)).alias("job_id"),
