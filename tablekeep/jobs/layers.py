@@ -189,7 +189,8 @@ def warehouse_enriched_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for run, until in MONTHLY_RUNS:
         responses = service.current_responses(["status", "score", "survey_id", "contact_id"], until)
         with_segment = lookup(responses, _segments(service, until), ["contact_id"])
-        load_table(lookup(with_segment, categories, ["survey_id"]), table, spec, run)
+        enriched = lookup(with_segment, categories, ["survey_id"], keys_like=responses)
+        load_table(enriched, table, spec, run)
     return table.read().select(*spec.columns, "created_ts", "modified_ts")
 
 

@@ -28,10 +28,6 @@ class RowCheck:
     name: str
     rule: str
 
-    def failures(self, df: DataFrame) -> tuple[DataFrame, Column]:
-        """`df` with whatever the check needs, and the condition under which a row fails."""
-        return df, _breaks(self.rule)
-
 
 @dataclass(frozen=True)
 class UniqueCheck:
@@ -40,16 +36,13 @@ class UniqueCheck:
     name: str
     cols: Sequence[str]
 
-    def failures(self, df: DataFrame) -> tuple[DataFrame, Column]:
-        """`df` with whatever the check needs, and the condition under which a row fails."""
-        keys, fails = self.failing_keys(df)
-        flag = f"_fails_{self.name}"
-        repeated = materialize(keys.where(fails).select(*self.cols, F.lit(True).alias(flag)))
-        return lookup(df, repeated, self.cols), F.col(flag).isNotNull()
+    def counterpart(self, df: DataFrame) -> DataFrame:
+        """The repeated keys. They are written, to learn whether they are few enough to broadcast."""
+        return materialize(_key_counts(df, self.cols).where(_is_repeated()).select(*self.cols))
 
-    def failing_keys(self, df: DataFrame) -> tuple[DataFrame, Column]:
-        """Like `failures`, on the row counts per key."""
-        return _key_counts(df, self.cols), _all_present(self.cols) & (F.col("_n_rows") > 1)
+    def fails(self, has_counterpart: Column) -> Column:
+        """The condition under which a row fails."""
+        return _all_present(self.cols) & has_counterpart
 
 
 @dataclass(frozen=True)
@@ -61,21 +54,13 @@ class ForeignKeyCheck:
     parent: DataFrame
     parent_cols: Sequence[str] = ()
 
-    def failures(self, df: DataFrame) -> tuple[DataFrame, Column]:
-        """`df` with whatever the check needs, and the condition under which a row fails."""
-        return lookup(df, self._known_keys(), self.cols), self._is_unknown()
-
-    def failing_keys(self, df: DataFrame) -> tuple[DataFrame, Column]:
-        """Like `failures`, on the row counts per key."""
-        keys = _key_counts(df, self.cols).join(self._known_keys(), list(self.cols), "left")
-        return keys, self._is_unknown()
-
-    def _known_keys(self) -> DataFrame:
-        keys = self.parent.select(*(self.parent_cols or self.cols)).toDF(*self.cols)
-        return keys.distinct().withColumn(f"_passes_{self.name}", F.lit(True))
+    def counterpart(self, df: DataFrame) -> DataFrame:
+        """The known keys."""
+        return self.parent.select(*(self.parent_cols or self.cols)).toDF(*self.cols).distinct()
 
-    def _is_unknown(self) -> Column:
-        return _all_present(self.cols) & F.col(f"_passes_{self.name}").isNull()
+    def fails(self, has_counterpart: Column) -> Column:
+        """The condition under which a row fails."""
+        return _all_present(self.cols) & ~has_counterpart
 
 
 @dataclass(frozen=True)
@@ -90,12 +75,13 @@ class MatchCheck:
     other: DataFrame
     rule: str
 
-    def failures(self, df: DataFrame) -> tuple[DataFrame, Column]:
-        """`df` with whatever the check needs, and the condition under which a row fails."""
-        flag = f"_fails_{self.name}"
-        matched = lookup(df, self.other.withColumn(flag, F.lit(True)), self.cols)
-        fails = F.col(flag).isNotNull() & _breaks(self.rule)
-        return matched.select(*df.columns, fails.alias(flag)), F.col(flag)
+    def counterpart(self, df: DataFrame) -> DataFrame:
+        """The rows to match."""
+        return self.other
+
+    def fails(self, has_counterpart: Column) -> Column:
+        """The condition under which a row fails."""
+        return has_counterpart & _breaks(self.rule)
 
 
 Check = RowCheck | UniqueCheck | ForeignKeyCheck | MatchCheck
@@ -147,6 +133,8 @@ def count_failures(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = (
 
 def with_status(counts: DataFrame, tolerated_percent: float | None = None) -> DataFrame:
     """Add 'pass' or 'fail'; with a tolerance, failures are 'warn' up to it and 'error' beyond."""
+    if "status" in counts.columns:
+        raise ValueError("results get a status of their own; rename the column they are grouped by")
     status = F.when(F.col("n_failed") == 0, "pass")
     if tolerated_percent is None:
         return counts.withColumn("status", status.otherwise("fail"))
@@ -211,10 +199,16 @@ def incidents(daily: DataFrame, by: Sequence[str], tolerated_percent: float) ->
 
 def _failures(df: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, dict[str, Column]]:
     _require_distinct_names(checks)
-    fails = {}
-    for check in checks:
-        df, fails[check.name] = check.failures(df)
-    return df, fails
+    flagged, fails = df, {}
+    for position, check in enumerate(checks):
+        if isinstance(check, RowCheck):
+            fails[check.name] = _breaks(check.rule)
+            continue
+        flag = f"_fails_{position}"
+        matched = lookup(flagged, _marked(check.counterpart(df)), check.cols, keys_like=df)
+        flagged = matched.select(*flagged.columns, check.fails(_is_marked()).alias(flag))
+        fails[check.name] = F.col(flag)
+    return flagged, fails
 
 
 def _count_on_rows(df: DataFrame, checks: Sequence[Check], by: Sequence[str]) -> DataFrame:
@@ -232,7 +226,12 @@ def _count_on_rows(df: DataFrame, checks: Sequence[Check], by: Sequence[str]) ->
 
 
 def _count_on_keys(df: DataFrame, check: UniqueCheck | ForeignKeyCheck) -> DataFrame:
-    keys, fails = check.failing_keys(df)
+    keys = _key_counts(df, check.cols)
+    if isinstance(check, UniqueCheck):
+        fails = check.fails(_is_repeated())
+    else:
+        keys = keys.join(_marked(check.counterpart(df)), list(check.cols), "left")
+        fails = check.fails(_is_marked())
     return keys.select(
         F.lit(check.name).alias("check_name"),
         F.coalesce(F.sum("_n_rows"), F.lit(0)).alias("n_rows"),
@@ -244,6 +243,18 @@ def _key_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count("*").alias("_n_rows"))
 
 
+def _is_repeated() -> Column:
+    return F.col("_n_rows") > 1
+
+
+def _marked(counterpart: DataFrame) -> DataFrame:
+    return counterpart.withColumn("_mark", F.lit(True))
+
+
+def _is_marked() -> Column:
+    return F.col("_mark").isNotNull()
+
+
 def _all_present(cols: Sequence[str]) -> Column:
     return functools.reduce(operator.and_, [F.col(col).isNotNull() for col in cols])
 

@@ -28,16 +28,14 @@ class GroupCheck:
 
 def check_groups(df: DataFrame, by: Sequence[str], checks: Sequence[GroupCheck]) -> DataFrame:
     """Per group and check, the `observed` statistic and 'pass', 'fail' or 'no_data'."""
-    plain = [check for check in checks if check.statistic != "median"]
-    groups = df.groupBy(*by).agg(
-        F.count("*").alias("_n_rows"),
-        *[statistic(df, c.statistic, c.col).alias(f"_observed_{c.name}") for c in plain],
-    )
-    for check in checks:
-        if check.statistic == "median":
-            medians = exact_median(df, by, check.col).toDF(*by, f"_observed_{check.name}")
-            groups = join_on(groups, medians, by, "left")
-    return groups.select(*by, F.inline(F.array(*map(_verdict, checks))))
+    named = {f"_observed_{position}": check for position, check in enumerate(checks)}
+    medians = {name: check for name, check in named.items() if check.statistic == "median"}
+    others = [statistic(df, c.statistic, c.col).alias(n) for n, c in named.items() if n not in medians]
+    groups = df.groupBy(*by).agg(F.count("*"), *others)
+    for name, check in medians.items():
+        groups = join_on(groups, exact_median(df, by, check.col).toDF(*by, name), by, "left")
+    verdicts = [_verdict(check, F.col(name)) for name, check in named.items()]
+    return groups.select(*by, F.inline(F.array(*verdicts)))
 
 
 def exact_median(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
@@ -56,8 +54,7 @@ def exact_median(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
     return middle.groupBy(*by).agg(median.cast("double").alias("median"))
 
 
-def _verdict(check: GroupCheck) -> Column:
-    observed = F.col(f"_observed_{check.name}")
+def _verdict(check: GroupCheck, observed: Column) -> Column:
     status = (
         F.when(observed.isNull(), "no_data")
         .when(observed.between(check.low, check.high), "pass")

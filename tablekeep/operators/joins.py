@@ -21,15 +21,22 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "in
     return joined.drop(*[_RIGHT + name for name in on])
 
 
-def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Attach to `rows` the matching rows of `other`. Null equals null.
 
     `other` is broadcast if it is within the session's broadcast limit. Otherwise both sides are
-    shuffled, with the commonest keys of `rows` salted so that no task gets all rows of one.
+    shuffled, with the commonest keys of `rows` salted so that no task gets all rows of one. They are
+    counted in `keys_like` if that is given, a frame with the same keys that is cheaper to read.
     """
     if fits_broadcast(other):
         return join_on(rows, F.broadcast(other), on, how)
-    hot = F.broadcast(hot_keys(rows, on))
+    hot = F.broadcast(hot_keys(rows if keys_like is None else keys_like, on))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     # The input partition spreads even exact copies, and is the same when a task is retried.
     salt = F.pmod(F.spark_partition_id(), n_salts)

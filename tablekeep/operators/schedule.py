@@ -65,7 +65,8 @@ def missed_rows(
     rows = source
     for name in ts_cols:
         by_day = last_runs.toDF("_day", f"_last_run_{name}")
-        rows = lookup(rows.withColumn("_day", day_of(name)), by_day, ["_day"])
+        days = source.select(day_of(name).alias("_day"))
+        rows = lookup(rows.withColumn("_day", day_of(name)), by_day, ["_day"], keys_like=days)
     last_run = F.array_max(F.array(*[f"_last_run_{name}" for name in ts_cols]))
     reason = (
         F.when(F.coalesce(*ts_cols).isNull(), "no_timestamp")

@@ -177,7 +177,7 @@ def _foreign_keys(
         for parent_table, parent in parents:
             if parent is not child and _may_point_to(child, parent):
                 col, parent_col = child.column_name, parent.column_name
-                name = f"{col}_in_{parent_table}_{parent_col}".replace(".", "_")
+                name = f"{col}_in_{parent_table}_{parent_col}"
                 check = ForeignKeyCheck(name, [col], tables[parent_table], [parent_col])
                 rule = f"{col} IN {parent_table}.{parent_col}"
                 yield Suggestion(table, [col], "foreign_key", rule, check)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Set
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -86,9 +86,19 @@ class CatalogEntry:
             ]
             self._alter(f"ADD IF NOT EXISTS {' '.join(clauses)}")
 
-    def move_partition(self, column: str, value: str, location: str) -> None:
-        """Switch the readers of one partition to another folder."""
-        self._alter(f"{_partition(column, value)} SET LOCATION {literal(location)}")
+    def set_partitions(self, column: str, locations: Mapping[str, str], moved: Set[str]) -> None:
+        """Make `locations` the entry's partitions. Of those it has, only `moved` have changed."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {qualified(self.name)}").collect()
+        present = {row[0].split("=")[1] for row in listed}
+        for value in present & moved:
+            self._alter(f"{_partition(column, value)} SET LOCATION {literal(locations[value])}")
+        if gone := present - locations.keys():
+            self._alter(f"DROP {', '.join(_partition(column, value) for value in gone)}")
+        self.add_partitions(column, {v: locations[v] for v in locations.keys() - present})
+
+    def require_free(self) -> None:
+        """Refuse a name that stands for a table or view of someone else's."""
+        self._properties()
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {qualified(self.name)} {change}")

@@ -123,6 +123,7 @@ class Table(_Published):
 
     def draft(self) -> Draft:
         """Begin the next version. Call this before reading the rows that it will be based on."""
+        self._entry.require_free()
         newest = self._newest()
         return Draft(NewFolder(self._home, f"table_version={_number(newest) + 1:08d}"), newest)
 
@@ -225,11 +226,10 @@ class DatedTable(Table):
         older = [name for name in self._home.find(f"table_version=*/{CREATED_DATE}=*") if name < newest]
         return [path for name in older if (path := (self._home / name).path) not in needed]
 
-    def _locations(self, details: dict[str, Any], after: str = "") -> dict[str, str]:
+    def _locations(self, details: dict[str, Any]) -> dict[str, str]:
         return {
             day: (self._home / version / f"{CREATED_DATE}={day}").path
             for day, version in details["dates"].items()
-            if version > after
         }
 
     def _register(self, version: str) -> None:
@@ -237,14 +237,10 @@ class DatedTable(Table):
         schema = _schema(details).add(CREATED_DATE, "date")
         layout = f"PARTITIONED BY ({CREATED_DATE})"
         shown = self._entry.define(schema, self.docs, layout, self.path, self.path)
-        if shown == version:
-            return
-        changed = self._locations(details, after=shown)
-        self._entry.add_partitions(CREATED_DATE, changed)
-        if shown:
-            for day, location in changed.items():
-                self._entry.move_partition(CREATED_DATE, day, location)
-        self._entry.mark(version)
+        if shown != version:
+            moved = {day for day, written_by in details["dates"].items() if written_by > shown}
+            self._entry.set_partitions(CREATED_DATE, self._locations(details), moved)
+            self._entry.mark(version)
 
 
 @dataclass
@@ -300,6 +296,7 @@ class LogTable(_Published):
         return reader.parquet(*[(self._home / entry).path for entry in entries])
 
     def _write(self, df: DataFrame, label: str) -> Draft:
+        self._entry.require_free()
         entries = self.writes()
         newest, schema = max(entries, default=None), _widened(self._columns(entries), df.schema)
         folder = NewFolder(self._home, f"log_entry={_number(newest) + 1:08d}-{label}")

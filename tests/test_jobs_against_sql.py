@@ -5,7 +5,8 @@ import inspect
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tablekeep.jobs import layers
+from tests.support import assert_matches_sql, in_any_order, rows_of, run_sql
 
 MODULES = ("loading", "previews", "layers", "ingestion", "auditing", "quality", "monitoring")
 
@@ -22,3 +23,16 @@ def jobs_with_sql():
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
 def test_job_matches_its_sql(spark, data_dir, job, sql):
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+
+def test_published_tables_are_whole_and_described(spark, data_dir):
+    found = rows_of(layers.publish_table(spark, data_dir))
+    expected = []
+    for schema, table in (("stg_survey", "response_feed"), ("psa_survey", "response_store")):
+        counts = run_sql(data_dir, f"SELECT count(*), count(COLUMNS(*)) FROM {table}")
+        n_rows, *filled = counts.fetchall()[0]
+        columns = enumerate(zip(counts.columns[1:], filled), start=1)
+        expected += [(schema, "responses", name, no, n_rows, n) for no, (name, n) in columns]
+        assert_matches_sql(spark.table(f"{schema}.responses"), data_dir, f"FROM {table}")
+    assert [row[:6] for row in found] == in_any_order(expected)
+    assert all(row[6] and row[7] for row in found)
