@@ -13,8 +13,9 @@ from tablekeep.operators.checks import (
 from tablekeep.plans.checking import load_test_promote, load_with_quarantine, run_checks
 from tablekeep.plans.layers import Layer, TableLoad, layered_load, load_source_system
 from tablekeep.plans.loading import LoadCounts, load_table
+from tablekeep.plans.monitoring import Monitor, monitor_source
 from tablekeep.plans.records import monitoring_log
-from tablekeep.plans.replaying import backfill, catch_up
+from tablekeep.plans.replaying import backfill, catch_up, repair
 from tablekeep.sources.catalog import Docs
 from tablekeep.sources.readers import ingest_files, scan_source
 from tablekeep.sources.warehouse import Warehouse, layer_name
@@ -29,6 +30,7 @@ __all__ = [
     "LoadCounts",
     "LoadSpec",
     "MatchCheck",
+    "Monitor",
     "RowCheck",
     "Run",
     "StreamRun",
@@ -47,9 +49,11 @@ __all__ = [
     "load_test_promote",
     "load_with_quarantine",
     "matches",
+    "monitor_source",
     "monitoring_log",
     "not_null",
     "read_arrivals",
+    "repair",
     "run_checks",
     "scan_source",
     "stream_load",

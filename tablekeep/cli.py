@@ -35,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     try:
-        return args.command(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+        spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+        return args.command(spark, args)
     except* (ValueError, LookupError, FileNotFoundError) as refusals:
         for refusal in refusals.exceptions:
             print(f"tablekeep: {refusal}", file=sys.stderr)
@@ -54,7 +55,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     for definition in project.selected([args.table]):
         table = project.table(definition)
         counts = backfill(
-            project.read(definition.source),
+            project.source_of(definition),
             table,
             definition.load,
             args.ts_col,
@@ -78,6 +79,14 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     return status
 
 
+def _monitor(spark: SparkSession, args: argparse.Namespace) -> int:
+    run = Run(args.start, args.end, args.job_id, args.actor)
+    for name, alerts in _project(spark, args).monitor(run, args.select).items():
+        for alert in alerts.orderBy("day", "column_name", "metric").collect():
+            _report(table=name, **alert.asDict())
+    return 0
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> int:
     job = _jobs()[args.name]
     if ("inbox" in inspect.signature(job).parameters) != bool(args.inbox):
@@ -108,7 +117,7 @@ def _project(spark: SparkSession, args: argparse.Namespace) -> Project:
 
 
 def _report(**fields: object) -> None:
-    print(json.dumps(fields))
+    print(json.dumps(fields, default=str))
 
 
 def _variable(text: str) -> tuple[str, str]:
@@ -133,8 +142,10 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     load = project_command("load", _load, "merge an interval into the declared tables")
-    load.add_argument("--start", default="", help="ISO date or time; its day is included")
-    load.add_argument("--end", default="", help="ISO date or time; its day is excluded")
+    monitor = project_command("monitor", _monitor, "measure an interval's days and list anomalies")
+    for sub in (load, monitor):
+        sub.add_argument("--start", default="", help="ISO date or time; its day is included")
+        sub.add_argument("--end", default="", help="ISO date or time; its day is excluded")
 
     rebuild = project_command("backfill", _backfill, "load many days of a table in one job")
     rebuild.add_argument("table", help="the declared table to load")
@@ -143,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--end", help="day after the last")
 
     check = project_command("check", _check, "test the declared tables; exit with 3 on an error")
-    for sub in (load, check):
+    for sub in (load, check, monitor):
         sub.add_argument("--select", nargs="+", default=[], help="only these tables or schemas")
     for sub in (load, rebuild):
         sub.add_argument("--full-refresh", action="store_true", help="discard the stored rows")

@@ -9,8 +9,6 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_HOUR = 3600
-
 
 def timestamp_literal(moment: datetime) -> Column:
     """A `timestamp_ntz` constant."""

@@ -46,7 +46,7 @@ def audit_trail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vanished_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find contacts that dropped out of the exports, which a merge keeps, and those that are back."""
+    """Find contacts that dropped out of the exports, which a merge keeps, or that came back."""
     exports = Service(spark, data_dir).read("contact_exports")
     return keys.vanished_keys(exports, ["contact_id"], "export_date")
 
@@ -54,7 +54,8 @@ def vanished_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed rows that no scheduled run reads, whole and with the reason, for a repair."""
     service = Service(spark, data_dir)
-    missed = schedule.missed_rows(service.feed, service.read("load_runs"), SOURCE_TIMES, "landed_ts")
+    runs = service.read("load_runs")
+    missed = schedule.missed_rows(service.feed, runs, SOURCE_TIMES, "landed_ts")
     table = service.table(STAGING, "missed_responses", "Delivered rows that no scheduled run read")
     table.replace(missed.distinct())
     return table.read().select("record_id", *KEY, "landed_ts", "reason")

@@ -1,12 +1,12 @@
 """What the jobs in `auditing` return, in DuckDB's SQL."""
 
-from tablekeep.jobs.loading_sql import DATED_RUNS
-from tablekeep.jobs.service_sql import RECORDS, STORE, VALUES, newest, paired
+from tablekeep.jobs.service_sql import DATED_RUNS, RECORDS, STORE, VALUES, newest, paired
 
 
 def _differing(one: str, other: str) -> str:
     tests = [
-        f"if({one.format(col)} IS DISTINCT FROM {other.format(col)}, '{col}', NULL)" for col in VALUES
+        f"if({one.format(col)} IS DISTINCT FROM {other.format(col)}, '{col}', NULL)"
+        for col in VALUES
     ]
     return f"nullif(concat_ws(',', {', '.join(tests)}), '')"
 
@@ -37,7 +37,8 @@ WITH changes AS (
     SELECT tenant, response_id,
            coalesce({_differing("{}", "lag({}) OVER in_order")}, 'none') AS changed_columns
     FROM {RECORDS}
-    WINDOW in_order AS (PARTITION BY tenant, response_id ORDER BY modified_ts NULLS FIRST, record_id)
+    WINDOW in_order AS (
+        PARTITION BY tenant, response_id ORDER BY modified_ts NULLS FIRST, record_id)
     QUALIFY row_number() OVER in_order > 1
 )
 SELECT tenant, changed_columns, count(*) AS n_versions, count(DISTINCT [response_id]) AS n_keys

@@ -91,7 +91,7 @@ def json_answers_load(spark: SparkSession, data_dir: str) -> DataFrame:
         {"question": F.col("answer.question"), "answer_value": F.col("answer.value")}
     ).where(F.col("question").isNotNull())
 
-    table = service.table(PERSISTENT, "answers", "The current answer to each question of a response")
+    table = service.table(PERSISTENT, "answers", "The current answers of each response")
     in_january = F.col("landed_ts") < F.lit("2024-02-01").cast("date")
     january = Run(job_id="january", run_ts=datetime(2024, 2, 1, 1))
     february = Run(job_id="february", run_ts=AFTER_FEBRUARY)

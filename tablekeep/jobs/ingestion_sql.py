@@ -103,7 +103,8 @@ WITH elements AS (
         PARTITION BY tenant, response_id, question, run_ts
         ORDER BY landed_ts DESC, file_name DESC, line_no DESC, element_no DESC) = 1
 )
-SELECT tenant, response_id, question, answer_value, file_name, min(run_ts) OVER of_key AS created_ts,
+SELECT tenant, response_id, question, answer_value, file_name,
+       min(run_ts) OVER of_key AS created_ts,
        min(run_ts) OVER (PARTITION BY tenant, response_id, question, answer_value, file_name)
            AS modified_ts
 FROM taken

@@ -200,7 +200,8 @@ def summary_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = service.table(WAREHOUSE, "daily_responses", "Responses per survey_id and creation date")
     spec = LoadSpec(["survey_id", "created_date"], ["n_responses", "n_closed", "amount_sum"])
     for run, until in MONTHLY_RUNS:
-        responses = service.current_responses(["survey_id", "created_ts", "status", "amount"], until)
+        needed = ["survey_id", "created_ts", "status", "amount"]
+        responses = service.current_responses(needed, until)
         figures = responses.groupBy("survey_id", day_of("created_ts").alias("created_date")).agg(
             F.count("*").alias("n_responses"),
             F.count_if(F.col("status") == "closed").alias("n_closed"),

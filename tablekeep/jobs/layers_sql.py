@@ -34,7 +34,8 @@ FROM ({merged("FROM dwh", _STAMPED_IN_WEEK_2, "week_2", "2024-01-15 01:00:00")})
 LOAD_TEST_PROMOTE = f"""
 WITH after_b AS ({AFTER_FIRST_RUN}),
      after_c AS ({after_run("FROM after_b", "run_c", "2024-01-25", "2024-01-28")}),
-     written AS (FROM (FROM after_b UNION ALL FROM after_c) WHERE last_change IN ('insert', 'update')),
+     written AS (
+         FROM (FROM after_b UNION ALL FROM after_c) WHERE last_change IN ('insert', 'update')),
      tests AS (
          SELECT unnest(['run_b', 'run_c']) AS job_id, check_name
          FROM (SELECT unnest(['key_not_null', 'status_accepted', 'amount_range']) AS check_name)),
@@ -59,7 +60,8 @@ WITH contacts AS (
 ), changes AS (
     SELECT 'responses' AS table_name, last_change FROM ({AFTER_FIRST_RUN})
     UNION ALL
-    SELECT 'contacts', CASE WHEN b.payload IS NULL THEN 'not_read' WHEN s.payload IS NULL THEN 'insert'
+    SELECT 'contacts', CASE WHEN b.payload IS NULL THEN 'not_read'
+                            WHEN s.payload IS NULL THEN 'insert'
                             WHEN b.payload <> s.payload THEN 'update' ELSE 'unchanged' END
     FROM (FROM contacts WHERE export_date = (SELECT max(export_date) FROM contacts)) b
     FULL JOIN (FROM contacts WHERE export_date = (SELECT min(export_date) FROM contacts)) s
@@ -71,7 +73,8 @@ WITH contacts AS (
 )
 SELECT table_name, count(*) FILTER (last_change = 'insert') AS n_inserted,
        count(*) FILTER (last_change = 'update') AS n_updated,
-       count(*) FILTER (last_change = 'unchanged') AS n_unchanged, count(last_change) AS n_rows_after
+       count(*) FILTER (last_change = 'unchanged') AS n_unchanged,
+       count(last_change) AS n_rows_after
 FROM changes GROUP BY 1"""
 
 INCREMENTAL_LOAD_UNFILTERED = f"""
@@ -79,7 +82,8 @@ WITH changes AS (
     SELECT *, export_date + INTERVAL 1 HOUR AS run_ts,
            to_json((email, segment, opted_out, tags, address, file_name)) AS payload
     FROM ({_CONTACTS_PER_EXPORT})
-    QUALIFY payload IS DISTINCT FROM lag(payload) OVER (PARTITION BY contact_id ORDER BY export_date)
+    QUALIFY payload IS DISTINCT FROM
+            lag(payload) OVER (PARTITION BY contact_id ORDER BY export_date)
 )
 SELECT contact_id, email, segment, opted_out, tags, address.city, address.postcode, address.country,
        file_name, min(run_ts) OVER (PARTITION BY contact_id) AS created_ts, run_ts AS modified_ts

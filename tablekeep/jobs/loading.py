@@ -16,6 +16,7 @@ from tablekeep.jobs.service import (
     KEY_NOT_NULL,
     MAIN_COLUMNS,
     RESPONSES,
+    SOURCE_TIMES,
     STATUS_ACCEPTED,
     VALUES,
     WEEK_1,
@@ -25,6 +26,7 @@ from tablekeep.jobs.service import (
 )
 from tablekeep.operators import merge
 from tablekeep.operators.columns import stamp_audit_columns, stamp_load_metadata
+from tablekeep.operators.schedule import missed_rows
 from tablekeep.plans import replaying
 from tablekeep.plans.checking import load_with_quarantine
 from tablekeep.plans.loading import import_table, load_table
@@ -37,6 +39,7 @@ FIRST_LOAD = Run(actor="loader_a", run_ts=AFTER_FEBRUARY)
 REFRESH = Run("2024-02-29", "2024-03-01", "refresh", "loader_c", AFTER_FEBRUARY)
 FIRST_DAY = Run("2024-01-01", "2024-01-02", "first_day", "dated_loader", datetime(2024, 1, 2, 1))
 REDO_WEEK_1 = replace(WEEK_1, job_id="redo_1", run_ts=datetime(2024, 1, 16, 1))
+REPAIR = Run(job_id="repair", actor="loader_b", run_ts=datetime(2024, 3, 2, 1))
 OVERWRITE = Run(actor="loader_b", run_ts=AFTER_FEBRUARY)
 
 
@@ -160,14 +163,25 @@ def backfill(
     """Rebuild the table in one job, with the rows and stamps of one load per landing day."""
     service = Service(spark, data_dir)
     responses = service.responses(from_store=False)
-    replaying.backfill(service.feed, responses, RESPONSES, "landed_ts", start, end, actor="loader_a")
+    replaying.backfill(
+        service.feed, responses, RESPONSES, "landed_ts", start, end, actor="loader_a"
+    )
     return responses.read()
 
 
 def scheduled_runs_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off the scheduler's backlog, retries and manual runs included, as if each ran on time."""
+    """Work off the scheduler's backlog, with its retries and gaps, as if each run were on time."""
     service = Service(spark, data_dir)
     responses, refusals = service.responses(), service.monitoring("refused_runs")
     runs = service.read("load_runs")
     replaying.catch_up(service.feed, runs, responses, RESPONSES, "landed_ts", refusals)
     return responses.read().drop(KEY_HASH, "loaded_at")
+
+
+def repair_load(spark: SparkSession, data_dir: str, run: Run = REPAIR) -> DataFrame:
+    """Bring each response with a version that no scheduled run reads to its newest state."""
+    service = Service(spark, data_dir)
+    responses = service.responses()
+    missed = missed_rows(service.feed, service.read("load_runs"), SOURCE_TIMES, "landed_ts")
+    replaying.repair(service.feed, missed, responses, RESPONSES, run)
+    return responses.read().select(*MAIN_COLUMNS)

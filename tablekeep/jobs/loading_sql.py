@@ -1,8 +1,10 @@
 """What the jobs in `loading` return, in DuckDB's SQL."""
 
+from tablekeep.jobs.auditing_sql import MISSED_ROWS
 from tablekeep.jobs.service_sql import (
     AFTER_FIRST_RUN,
     AFTER_WEEK_2,
+    DATED_RUNS,
     FAILS,
     FIRST_BATCH,
     FIRST_RUN,
@@ -53,7 +55,8 @@ SELECT {MAIN_COLUMNS}, channel
 FROM ({merged(_WIDENED_STORE, FIRST_BATCH, *FIRST_RUN, _WITH_CHANNEL, _WITH_CHANNEL)})"""
 
 INCREMENTAL_LOAD_UNTRACKED_COLUMNS = f"""
-SELECT {MAIN_COLUMNS} FROM ({merged(STORE, FIRST_BATCH, *FIRST_RUN, tracked=["status", "amount"])})"""
+SELECT {MAIN_COLUMNS}
+FROM ({merged(STORE, FIRST_BATCH, *FIRST_RUN, tracked=["status", "amount"])})"""
 
 INCREMENTAL_LOAD_PARTITIONED = f"""
 SELECT created_ts::DATE AS created_date, count(*) AS n_rows, sum(amount) AS amount_sum,
@@ -72,7 +75,8 @@ _PASSES = " AND ".join(
     for name in ("key_not_null", "status_accepted", "amount_range", "survey_known")
 )
 QUARANTINE_LOAD = f"""
-SELECT {MAIN_COLUMNS} FROM ({merged(STORE, newest(IN_FIRST_WEEK + " AND " + _PASSES), *FIRST_RUN)})"""
+SELECT {MAIN_COLUMNS}
+FROM ({merged(STORE, newest(IN_FIRST_WEEK + " AND " + _PASSES), *FIRST_RUN)})"""
 
 MERGE_UPSERT = f"""
 SELECT unnest(if(
@@ -96,7 +100,8 @@ WITH daily AS (
         ORDER BY modified_ts DESC NULLS LAST, record_id DESC) = 1
 ), changes AS (
     SELECT * FROM daily
-    QUALIFY payload IS DISTINCT FROM lag(payload) OVER (PARTITION BY tenant, response_id ORDER BY day)
+    QUALIFY payload IS DISTINCT FROM
+            lag(payload) OVER (PARTITION BY tenant, response_id ORDER BY day)
 ), stamped AS (
     SELECT tenant, response_id, status, amount, note, file_name, (day + 1)::TIMESTAMP AS loaded_at,
            day::VARCHAR AS data_interval_start, (day + 1)::VARCHAR AS data_interval_end,
@@ -108,11 +113,6 @@ WITH daily AS (
 )
 SELECT {TABLE_COLUMNS} FROM stamped"""
 
-DATED_RUNS = """
-SELECT *, try_strptime(left(data_interval_start, 10), '%Y-%m-%d')::DATE AS first_day,
-          try_strptime(left(data_interval_end, 10), '%Y-%m-%d')::DATE - 1 AS last_day
-FROM load_runs"""
-
 SCHEDULED_RUNS_CATCH_UP = f"""
 WITH taken AS (
     SELECT f.tenant, f.response_id, f.status, f.amount, f.note, f.file_name,
@@ -132,7 +132,8 @@ WITH taken AS (
     FROM (FROM taken UNION ALL BY NAME SELECT *, 0 AS step FROM response_store)
 ), changes AS (
     SELECT * FROM states
-    QUALIFY payload IS DISTINCT FROM lag(payload) OVER (PARTITION BY tenant, response_id ORDER BY step)
+    QUALIFY payload IS DISTINCT FROM
+            lag(payload) OVER (PARTITION BY tenant, response_id ORDER BY step)
 )
 SELECT tenant, response_id, status, amount, note, file_name, data_interval_start, data_interval_end,
        job_id, first_value(created_ts) OVER in_order AS created_ts,
@@ -140,3 +141,11 @@ SELECT tenant, response_id, status, amount, note, file_name, data_interval_start
 FROM changes
 WINDOW in_order AS (PARTITION BY tenant, response_id ORDER BY step)
 QUALIFY lead(step) OVER in_order IS NULL"""
+
+_NEWEST_OF_MISSED = f"""
+SELECT n.* FROM ({newest()}) n
+SEMI JOIN ({MISSED_ROWS}) m
+  ON m.tenant IS NOT DISTINCT FROM n.tenant AND m.response_id IS NOT DISTINCT FROM n.response_id"""
+
+REPAIR_LOAD = f"""
+SELECT {MAIN_COLUMNS} FROM ({merged(STORE, _NEWEST_OF_MISSED, "repair", "2024-03-02 01:00:00")})"""

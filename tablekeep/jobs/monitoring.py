@@ -37,7 +37,8 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the feed's daily volume, freshness and column metrics, empty days included."""
     service = Service(spark, data_dir)
-    return service.record("table_metrics", metrics.table_metrics(service.feed, "landed_ts", MEASURED))
+    measured = metrics.table_metrics(service.feed, "landed_ts", MEASURED)
+    return service.record("table_metrics", measured)
 
 
 def metrics_store_refresh(spark: SparkSession, data_dir: str, cut: str = "2024-02-01") -> DataFrame:
@@ -62,7 +63,8 @@ def metrics_store_refresh(spark: SparkSession, data_dir: str, cut: str = "2024-0
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record how stale each tenant's deliveries are, and its longest silence so far."""
     service = Service(spark, data_dir)
-    return service.record("freshness", metrics.source_freshness(service.feed, "landed_ts", ["tenant"]))
+    freshness = metrics.source_freshness(service.feed, "landed_ts", ["tenant"])
+    return service.record("freshness", freshness)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge daily volume, missing scores and mean reward against the two weeks before, and alert."""
+    """Alert on daily volume, missing scores and mean reward that stray from the last two weeks."""
     service = Service(spark, data_dir)
     return _alerted(service, "metric_alerts", _judged_metrics(service.feed))
 
@@ -127,7 +129,7 @@ def learned_volume_forecast(spark: SparkSession, data_dir: str, new_days: int =
 
 
 def approx_distinct_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day and column, and estimate daily and weekly distinct counts from them."""
+    """Store a sketch per day and column, and estimate daily and weekly distinct counts from it."""
     service = Service(spark, data_dir)
     daily = sketches.distinct_summaries(
         service.feed, "landed_ts", ["response_id", "contact_id", "note"]

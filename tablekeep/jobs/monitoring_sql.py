@@ -8,12 +8,14 @@ _ROWS_ON_CALENDAR = f"({LANDING_DAYS}) LEFT JOIN response_feed ON landed_ts::DAT
 
 def _judged(series: str, value: str, group: str) -> str:
     return f"""
-        SELECT *, if(count({value}) OVER before >= 7, avg({value}) OVER before, NULL) AS baseline_mean,
+        SELECT *,
+               if(count({value}) OVER before < 7, NULL, avg({value}) OVER before) AS baseline_mean,
                if(baseline_mean IS NULL, NULL, stddev_samp({value}) OVER before) AS baseline_stddev,
                coalesce(round(abs({value} - baseline_mean) - 3 * baseline_stddev, 10) > 0, false)
                    AS is_anomaly
         FROM ({series})
-        WINDOW before AS (PARTITION BY {group} ORDER BY day ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)"""
+        WINDOW before AS (
+            PARTITION BY {group} ORDER BY day ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)"""
 
 
 DATE_SPINE = f"""
@@ -30,7 +32,8 @@ _NUMBER_METRICS = _COLUMN_METRICS | {"min": "min({})", "max": "max({})", "mean":
 _METRICS = {
     "*": {
         "row_count": "count(record_id)",
-        "freshness_seconds": "epoch((day + 1)::TIMESTAMP - max(max(landed_ts)) OVER (ORDER BY day))",
+        "freshness_seconds": """
+            epoch((day + 1)::TIMESTAMP - max(max(landed_ts)) OVER (ORDER BY day))""",
     },
     "amount": _NUMBER_METRICS,
     "score": _NUMBER_METRICS,
@@ -111,13 +114,15 @@ WITH objects AS (
 ), fields AS (
     SELECT DISTINCT day_no, field_name,
            CASE WHEN kind = 'VARCHAR' THEN 'string'
-                WHEN kind IN ('ARRAY', 'BOOLEAN', 'OBJECT') THEN lower(kind) ELSE 'number' END AS kind
+                WHEN kind IN ('ARRAY', 'BOOLEAN', 'OBJECT') THEN lower(kind)
+                ELSE 'number' END AS kind
     FROM (
         SELECT day_no, unnest(json_keys(doc)) AS field_name, unnest(json_type(doc, '$.*')) AS kind
         FROM objects)
     WHERE kind <> 'NULL'
 ), schemas AS (
-    SELECT day_no, field_name, string_agg(kind, ',' ORDER BY kind) AS kinds FROM fields GROUP BY 1, 2
+    SELECT day_no, field_name, string_agg(kind, ',' ORDER BY kind) AS kinds
+    FROM fields GROUP BY 1, 2
 )
 SELECT day, field_name,
        CASE WHEN old_types IS NULL THEN 'added' WHEN new_types IS NULL THEN 'removed'

@@ -27,12 +27,14 @@ SELECT *, TIMESTAMP '2024-01-08 01:00:00' AS loaded_at,
 FROM ({PROJECT_COLUMNS})"""
 
 STAMP_AUDIT_COLUMNS = f"""
-SELECT *, 'run_b' AS job_id, TIMESTAMP '2024-01-08 01:00:00' AS created_ts, 'loader_b' AS created_by,
+SELECT *, 'run_b' AS job_id,
+       TIMESTAMP '2024-01-08 01:00:00' AS created_ts, 'loader_b' AS created_by,
        created_ts AS modified_ts, created_by AS modified_by
 FROM ({PROJECT_COLUMNS})"""
 
 ADD_HASHES = f"""
-SELECT record_id, {hash_of(["tenant", "response_id"])} AS tech_key_hash, {hash_of(VALUES)} AS data_hash
+SELECT record_id, {hash_of(["tenant", "response_id"])} AS tech_key_hash,
+       {hash_of(VALUES)} AS data_hash
 FROM {RECORDS}"""
 
 

@@ -62,7 +62,7 @@ def failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         service.survey_known(),
     ]
     failures = checks.failing_rows(service.feed, suite, ["record_id", *KEY, "file_name"])
-    return service.record("failing_rows", failures)
+    return service.record("failing_rows", failures.sortWithinPartitions("check_name"))
 
 
 def failing_row_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +169,8 @@ def reference_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow `merged_into` from every contact to where the chain ends, breaks or loops."""
     order = ["export_date", "export_row_id"]
     exports = Service(spark, data_dir).read("contact_exports")
-    newest = latest_per_key(exports.select("contact_id", "merged_into", *order), ["contact_id"], order)
+    merges = exports.select("contact_id", "merged_into", *order)
+    newest = latest_per_key(merges, ["contact_id"], order)
     return links.follow_chains(newest, "contact_id", "merged_into")
 
 
@@ -187,7 +188,8 @@ def line_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List rewards that lie more than three deviations from the mean of their questionnaire."""
-    return outliers.outlier_rows(Service(spark, data_dir).feed, "record_id", ["survey_id"], "amount")
+    feed = Service(spark, data_dir).feed
+    return outliers.outlier_rows(feed, "record_id", ["survey_id"], "amount")
 
 
 def robust_value_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,8 +198,10 @@ def robust_value_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.robust_limits(records, ["survey_id"], "amount")
 
 
-def learned_column_rules(spark: SparkSession, data_dir: str, until: str = "2024-02-01") -> DataFrame:
-    """Learn and store each tenant's range of rewards and scores, then test later deliveries on it."""
+def learned_column_rules(
+    spark: SparkSession, data_dir: str, until: str = "2024-02-01"
+) -> DataFrame:
+    """Learn and store each tenant's range of rewards and scores, and test later rows against it."""
     service, cols = Service(spark, data_dir), ["amount", "score"]
     learned = learning.learn_ranges(service.feed_until(until), ["tenant"], cols)
     ranges = service.record("learned_ranges", learned)

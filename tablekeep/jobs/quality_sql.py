@@ -118,7 +118,8 @@ WITH findings AS (
         {finding: 'survey_other_tenant', parent_id: f.survey_id, applies: f.tenant <> s.tenant},
         {finding: 'survey_closed', parent_id: f.survey_id, applies: created_ts::DATE > closed_on},
         {finding: 'contact_unknown', parent_id: f.contact_id, applies: c.contact_id IS NULL},
-        {finding: 'contact_exported_later', parent_id: f.contact_id, applies: since > landed_ts::DATE}
+        {finding: 'contact_exported_later', parent_id: f.contact_id,
+         applies: since > landed_ts::DATE}
     ], recursive := true)
     FROM response_feed f
     LEFT JOIN surveys s ON s.survey_id = f.survey_id
@@ -164,7 +165,8 @@ SELECT record_id, 'created_changed', tenant, response_id, created_ts, first_crea
 FROM versions WHERE created_ts <> first_created"""
 
 LINE_SEQUENCE_GAPS = """
-SELECT file_name, lag(line_no, 1, 0) OVER (PARTITION BY file_name ORDER BY line_no) + 1 AS gap_start,
+SELECT file_name,
+       lag(line_no, 1, 0) OVER (PARTITION BY file_name ORDER BY line_no) + 1 AS gap_start,
        line_no - 1 AS gap_end, (gap_end - gap_start + 1)::BIGINT AS n_missing
 FROM csv_lines WHERE line_no >= 1
 QUALIFY n_missing > 0"""

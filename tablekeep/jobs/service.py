@@ -20,7 +20,7 @@ from tablekeep.operators.checks import (
 )
 from tablekeep.operators.versions import latest_per_key
 from tablekeep.plans.records import monitoring_log, record
-from tablekeep.session import shuffle_partitions
+from tablekeep.session import shuffle_partitions, task_slots
 from tablekeep.sources.catalog import Docs
 from tablekeep.sources.folders import Folder
 from tablekeep.sources.scratch import scratch_folder
@@ -102,6 +102,7 @@ class Service:
 
     spark: SparkSession
     data_dir: str
+    into: Warehouse | None = None
 
     def path(self, table: str) -> str:
         """Where a delivered table lies."""
@@ -132,19 +133,18 @@ class Service:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        """The warehouse in the folder that `spark.tablekeep.warehouse` names.
+        """`into`, or the warehouse in the folder that `spark.tablekeep.warehouse` names.
 
-        Without that setting each job gets an empty one in the shared scratch folder, with schema
-        names of its own and no more buckets than the data can fill.
+        Without either the job is a trial. It gets an empty warehouse in the shared scratch folder,
+        with schema names of its own and no more buckets than the data can fill.
         """
+        if self.into:
+            return self.into
         if root := self.spark.conf.get(WAREHOUSE_SETTING, None):
             return Warehouse(self.spark, root)
         folder = scratch_folder(self.spark, "warehouse")
         filled = Folder(self.spark, self.data_dir).size() // _BYTES_PER_BUCKET
-        buckets = min(
-            shuffle_partitions(self.spark),
-            max(self.spark.sparkContext.defaultParallelism, filled),
-        )
+        buckets = min(shuffle_partitions(self.spark), max(task_slots(self.spark), filled))
         return Warehouse(self.spark, folder.path, f"trial_{folder.name[-12:]}_", buckets)
 
     def responses(self, layer: str = PERSISTENT, *, from_store: bool = True) -> Table:

@@ -6,7 +6,7 @@ Merges are stated as full outer joins on the raw columns, so they share no hashi
 from collections.abc import Sequence
 
 VALUES = ("status", "amount", "note", "file_name")
-MAIN_COLUMNS = "tenant, response_id, status, amount, note, file_name, job_id, created_ts, modified_ts"
+MAIN_COLUMNS = f"tenant, response_id, {', '.join(VALUES)}, job_id, created_ts, modified_ts"
 STORE = "FROM response_store"
 RECORDS = "(SELECT DISTINCT * FROM response_feed)"
 
@@ -15,6 +15,11 @@ SELECT unnest(generate_series(min(landed_ts)::DATE, max(landed_ts)::DATE, INTERV
        AS day
 FROM response_feed"""
 
+DATED_RUNS = """
+SELECT *, try_strptime(left(data_interval_start, 10), '%Y-%m-%d')::DATE AS first_day,
+          try_strptime(left(data_interval_end, 10), '%Y-%m-%d')::DATE - 1 AS last_day
+FROM load_runs"""
+
 # For each check on the feed, the condition under which a row fails.
 FAILS = {
     "tenant_not_null": "tenant IS NULL",
@@ -48,7 +53,8 @@ def hash_of(cols: Sequence[str]) -> str:
 
 def in_interval(start: str, end: str) -> str:
     """The condition that a row was modified or created in [start, end)."""
-    either = [f"{ts} >= DATE '{start}' AND {ts} < DATE '{end}'" for ts in ("modified_ts", "created_ts")]
+    times = ("modified_ts", "created_ts")
+    either = [f"{ts} >= DATE '{start}' AND {ts} < DATE '{end}'" for ts in times]
     return f"({' OR '.join(either)})"
 
 
@@ -96,7 +102,9 @@ def merged(
         "modified_ts": f"TIMESTAMP '{run_ts}'",
         "modified_by": "'loader_b'",
     }
-    columns = [f"if(done IN ('insert', 'update'), {new}, s.{c}) AS {c}" for c, new in written.items()]
+    columns = [
+        f"if(done IN ('insert', 'update'), {new}, s.{col}) AS {col}" for col, new in written.items()
+    ]
     return f"""
         SELECT * EXCLUDE (done), done AS last_change FROM (
             SELECT {change_type(tracked)} AS done,

@@ -13,8 +13,9 @@ from tablekeep.jobs.ingestion import upload_intake
 from tablekeep.jobs.service import KEY, KEY_NOT_NULL, SCHEMAS, VALUE_CHECKS, VALUES, Service
 from tablekeep.operators.parsing import OK
 from tablekeep.plans.ingestion import ingested_lines
+from tablekeep.session import task_slots
 from tablekeep.sources.catalog import Docs
-from tablekeep.sources.warehouse import MONITORING, STAGING, WAREHOUSE
+from tablekeep.sources.warehouse import MONITORING, STAGING, WAREHOUSE, Warehouse
 from tablekeep.spec import LoadSpec
 from tablekeep.streaming import loads, monitors
 from tablekeep.streaming.arrivals import StreamRun, read_arrivals
@@ -22,18 +23,22 @@ from tablekeep.streaming.arrivals import StreamRun, read_arrivals
 _VERSION = ("source_modified_ts", "record_id")
 
 
-def stream_load(spark: SparkSession, data_dir: str, inbox: str) -> DataFrame:
+def stream_load(
+    spark: SparkSession, data_dir: str, inbox: str, into: Warehouse | None = None
+) -> DataFrame:
     """Merge arriving versions into the stored responses; an older one never replaces a newer."""
-    service, feed = Service(spark, data_dir), _arrivals(spark, inbox, "response_feed")
+    service, feed = Service(spark, data_dir, into), _arrivals(spark, inbox, "response_feed")
     responses = service.responses()
     spec = LoadSpec(KEY, [*VALUES, *_VERSION], order_by=_VERSION)
     loads.stream_load(_versioned(feed), responses, spec, _how(service, "load")).awaitTermination()
     return responses.read().select(*KEY, *VALUES, "record_id", "source_modified_ts", "created_by")
 
 
-def stream_layered_load(spark: SparkSession, data_dir: str, inbox: str) -> DataFrame:
+def stream_layered_load(
+    spark: SparkSession, data_dir: str, inbox: str, into: Warehouse | None = None
+) -> DataFrame:
     """Keep the responses, and a summary that follows them from one status to the next."""
-    service, feed = Service(spark, data_dir), _arrivals(spark, inbox, "response_feed")
+    service, feed = Service(spark, data_dir, into), _arrivals(spark, inbox, "response_feed")
 
     def by_status(responses: DataFrame) -> DataFrame:
         return responses.groupBy("survey_id", "status").agg(
@@ -51,18 +56,22 @@ def stream_layered_load(spark: SparkSession, data_dir: str, inbox: str) -> DataF
     return summary.read()
 
 
-def stream_deduplicate(spark: SparkSession, data_dir: str, inbox: str) -> DataFrame:
+def stream_deduplicate(
+    spark: SparkSession, data_dir: str, inbox: str, into: Warehouse | None = None
+) -> DataFrame:
     """Keep a staging table that holds each record once, however often the feed delivers it."""
-    service, feed = Service(spark, data_dir), _arrivals(spark, inbox, "response_feed")
+    service, feed = Service(spark, data_dir, into), _arrivals(spark, inbox, "response_feed")
     staging = service.log(STAGING, "response_versions", "Every delivered version, each once")
     how = _how(service, "deduplicate")
     loads.stream_deduplicate(feed, staging, ["record_id"], how).awaitTermination()
     return staging.read()
 
 
-def stream_ingest_csv(spark: SparkSession, data_dir: str, inbox: str) -> DataFrame:
+def stream_ingest_csv(
+    spark: SparkSession, data_dir: str, inbox: str, into: Warehouse | None = None
+) -> DataFrame:
     """Route arriving upload lines to the raw table or to quarantine, and report on each file."""
-    service, lines = Service(spark, data_dir), _arrivals(spark, inbox, "csv_lines")
+    service, lines = Service(spark, data_dir, into), _arrivals(spark, inbox, "csv_lines")
     intake = upload_intake(service)
     loads.stream_ingest(lines, intake, _how(service, "ingest_csv")).awaitTermination()
     per_file = ingested_lines(intake).groupBy("file_name")
@@ -73,9 +82,11 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str, inbox: str) -> DataFra
     )
 
 
-def stream_checks(spark: SparkSession, data_dir: str, inbox: str) -> DataFrame:
+def stream_checks(
+    spark: SparkSession, data_dir: str, inbox: str, into: Warehouse | None = None
+) -> DataFrame:
     """Check rows as they arrive, and keep the results per landing day current."""
-    service, feed = Service(spark, data_dir), _arrivals(spark, inbox, "response_feed")
+    service, feed = Service(spark, data_dir, into), _arrivals(spark, inbox, "response_feed")
     tables = monitors.CheckTables(
         results=service.warehouse.table(
             f"{MONITORING}.arrival_check_results", Docs("Check results per landing day")
@@ -89,9 +100,11 @@ def stream_checks(spark: SparkSession, data_dir: str, inbox: str) -> DataFrame:
     return tables.results.read()
 
 
-def stream_window_metrics(spark: SparkSession, data_dir: str, inbox: str) -> DataFrame:
+def stream_window_metrics(
+    spark: SparkSession, data_dir: str, inbox: str, into: Warehouse | None = None
+) -> DataFrame:
     """Keep volume, lateness, missing scores and rewards per tenant and hour of source time."""
-    service, feed = Service(spark, data_dir), _arrivals(spark, inbox, "response_feed")
+    service, feed = Service(spark, data_dir, into), _arrivals(spark, inbox, "response_feed")
     source_time = F.coalesce("modified_ts", "created_ts")
     rows = feed.where(source_time.isNotNull()).withColumn("window_start", hour_start(source_time))
     metrics = {
@@ -110,8 +123,7 @@ def stream_window_metrics(spark: SparkSession, data_dir: str, inbox: str) -> Dat
 
 def _arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """A batch takes one file per core."""
-    cores = spark.sparkContext.defaultParallelism
-    return read_arrivals(spark, inbox, SCHEMAS[table], files_per_batch=cores)
+    return read_arrivals(spark, inbox, SCHEMAS[table], files_per_batch=task_slots(spark))
 
 
 def _versioned(feed: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def date_spine(spark: SparkSession, start: str | date, end: str | date) -> DataF
 
 
 def on_calendar(figures: DataFrame) -> DataFrame:
-    """Figures per `day`, with a row of nulls for each day missing between the first and the last."""
+    """Figures per `day`, with a row of nulls for each missing day between the first and last."""
     daily = with_span(figures)
     days = date_spine(figures.sparkSession, daily.start, daily.end).select("day")
     return days.join(daily.rows, "day", "left")

@@ -37,7 +37,7 @@ class UniqueCheck:
     cols: Sequence[str]
 
     def counterpart(self, df: DataFrame) -> DataFrame:
-        """The repeated keys. They are written, to learn whether they are few enough to broadcast."""
+        """The repeated keys, written out to learn whether they are few enough to broadcast."""
         return materialize(_key_counts(df, self.cols).where(_is_repeated()).select(*self.cols))
 
     def fails(self, has_counterpart: Column) -> Column:

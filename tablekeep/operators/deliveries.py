@@ -49,7 +49,8 @@ def resent_files(lines: DataFrame) -> DataFrame:
     A file's content is fingerprinted by adding up 180 bits of each line's SHA-256. Sums ignore
     order and combine across tasks, so no file is ever gathered or sorted.
     """
-    hashed = lines.select("file_name", "line_no", "landed_ts", F.sha2("raw_line", 256).alias("_sha"))
+    sha = F.sha2("raw_line", 256).alias("_sha")
+    hashed = lines.select("file_name", "line_no", "landed_ts", sha)
     starts = range(1, _N_SUMS * _HEX_DIGITS_PER_SUM, _HEX_DIGITS_PER_SUM)
     parts = [F.conv(F.substring("_sha", start, _HEX_DIGITS_PER_SUM), 16, 10) for start in starts]
     sums = [F.sum(part.cast("long").cast("decimal(20,0)")) for part in parts]

@@ -1,7 +1,8 @@
 """Which parts of a table made a daily metric shift.
 
 The choice of an explanation follows Bhagwan et al., "Adtributor: Revenue Debugging in Advertising
-Systems", NSDI 2014: the fewest segments of one breakdown that account for most of the change.
+Systems", NSDI 2014: few segments of one breakdown that account for most of the change, and for much
+more of it than their size would suggest.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,6 +17,10 @@ from tablekeep.operators.joins import lookup
 from tablekeep.sources.scratch import materialize
 
 _FLAG = ("day", "metric", "metric_value", "baseline_mean")
+# How much more of the shift than of the rows a further segment must cover to be worth reading,
+# and how much more an explanation must cover to count as localized.
+_COST_OF_SEGMENT = 0.02
+_LOCALIZED = 0.3
 
 
 def explain_anomalies(
@@ -35,9 +40,9 @@ def explain_anomalies(
     other dimension columns are null. The `contribution`s of all segments of a breakdown add up to
     the distance of the metric from its baseline mean.
 
-    The breakdown that reaches `enough` of the shift with the fewest segments is reported, the one
-    with fewer rows on a tie. A `share_of_shift` far above `share_of_rows` points to a cause; if the
-    two are alike, the whole table moved.
+    Of the breakdowns whose `max_segments` largest segments reach `enough` of the shift, the one
+    whose `share_of_shift` most exceeds its `share_of_rows` is reported. If even that one is not
+    `is_localized`, the whole table moved and the cause lies in none of these dimensions.
     """
     cells = materialize(_cells(df, ts_col, dimensions, metrics))
     parts = _contributions(cells, dimensions, judged, rule)
@@ -50,11 +55,11 @@ def explain_anomalies(
     segments = parts.groupingSets(breakdowns, *_FLAG, *dimensions).agg(
         fixed.alias("dimensions"),
         F.sum("contribution").alias("contribution"),
-        F.round(F.sum("share_of_rows"), 6).alias("share_of_rows"),
+        F.round(F.greatest(F.sum("_rows_now"), F.sum("_rows_before")), 6).alias("share_of_rows"),
     )
     shift = F.col("metric_value") - F.col("baseline_mean")
     shares = segments.withColumn("share_of_shift", F.round(F.col("contribution") / shift, 6))
-    figures = ("contribution", "share_of_shift", "share_of_rows")
+    figures = ("contribution", "share_of_shift", "share_of_rows", "is_localized")
     best = _best_breakdown(shares, dimensions, enough, max_segments)
     return best.select(*_FLAG, "dimensions", "segment_no", *dimensions, *figures)
 
@@ -81,13 +86,15 @@ def _contributions(
 ) -> DataFrame:
     """Each cell's part of the flagged day's value, less its mean part on the baseline days."""
     preceding = Window.partitionBy("metric").orderBy("day").rowsBetween(-rule.lookback, -1)
-    flags = judged.withColumn("_n_days", F.count("metric_value").over(preceding)).where("is_anomaly")
+    n_days = F.count("metric_value").over(preceding)
+    flags = judged.withColumn("_n_days", n_days).where("is_anomaly")
     days = F.explode(F.sequence(F.date_sub("day", rule.lookback), "day"))
     day_sizes = cells.groupBy("_day", "metric").agg(
         F.sum("_n_values").alias("_day_values"), F.sum("_n_rows").alias("_day_rows")
     )
-    weight = F.when(F.col("_day") == F.col("day"), 1.0).otherwise(-1 / F.col("_n_days"))
-    all_rows = F.sum("_day_rows").over(Window.partitionBy("day", "metric"))
+    is_flagged_day = F.col("_day") == F.col("day")
+    weight = F.when(is_flagged_day, 1.0).otherwise(-1 / F.col("_n_days"))
+    all_rows = F.sum("_day_rows").over(Window.partitionBy("day", "metric", is_flagged_day))
     weights = materialize(
         flags.select(*_FLAG, "_n_days", days.alias("_day"))
         .join(day_sizes, ["_day", "metric"])
@@ -98,12 +105,14 @@ def _contributions(
     part = F.when(F.col("_n_values").isNull(), F.col("_total")).otherwise(
         F.try_divide(excess, "_day_values")
     )
+    share_of_rows = F.col("_n_rows") / F.col("_all_rows")
     return (
         lookup(cells, weights, ["_day", "metric"], "inner")
         .groupBy(*_FLAG, *dimensions)
         .agg(
             F.sum(F.col("_weight") * part).alias("contribution"),
-            F.sum(F.col("_n_rows") / F.col("_all_rows")).alias("share_of_rows"),
+            F.sum(F.when(is_flagged_day, share_of_rows)).alias("_rows_now"),
+            F.sum(F.when(~is_flagged_day, share_of_rows)).alias("_rows_before"),
         )
     )
 
@@ -121,12 +130,14 @@ def _best_breakdown(
         .withColumn("_share_before", F.sum(share).over(largest_first) - share)
         .where(F.col("_share_before") < enough)
     )
+    explained = F.least(F.sum(share).over(breakdown), F.lit(1.0))
+    surplus = explained - F.sum("share_of_rows").over(breakdown)
     cost = F.struct(
-        -F.least(F.sum(share).over(breakdown), F.lit(enough)),
-        F.count("*").over(breakdown),
-        F.sum("share_of_rows").over(breakdown),
+        -F.least(explained, F.lit(enough)),
+        F.count("*").over(breakdown) * _COST_OF_SEGMENT - surplus,
         F.length("dimensions"),
         "dimensions",
     )
+    costed = needed.withColumns({"_cost": cost, "is_localized": surplus >= _LOCALIZED})
     place = F.rank().over(Window.partitionBy("day", "metric").orderBy("_cost"))
-    return needed.withColumn("_cost", cost).withColumn("_place", place).where(F.col("_place") == 1)
+    return costed.withColumn("_place", place).where(F.col("_place") == 1)

@@ -30,7 +30,11 @@ def check_groups(df: DataFrame, by: Sequence[str], checks: Sequence[GroupCheck])
     """Per group and check, the `observed` statistic and 'pass', 'fail' or 'no_data'."""
     named = {f"_observed_{position}": check for position, check in enumerate(checks)}
     medians = {name: check for name, check in named.items() if check.statistic == "median"}
-    others = [statistic(df, c.statistic, c.col).alias(n) for n, c in named.items() if n not in medians]
+    others = [
+        statistic(df, check.statistic, check.col).alias(name)
+        for name, check in named.items()
+        if name not in medians
+    ]
     groups = df.groupBy(*by).agg(F.count("*"), *others)
     for name, check in medians.items():
         groups = join_on(groups, exact_median(df, by, check.col).toDF(*by, name), by, "left")

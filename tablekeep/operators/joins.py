@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tablekeep.session import shuffle_partitions
 
-_HOT_KEYS_PER_PARTITION = 4
-_ROWS_PER_SALT = 1000
+_PORTIONS_PER_PARTITION = 4
+_LEAST_PORTION = 1000
 _RIGHT = "_right_"
 
 
@@ -31,7 +31,7 @@ def lookup(
     """Attach to `rows` the matching rows of `other`. Null equals null.
 
     `other` is broadcast if it is within the session's broadcast limit. Otherwise both sides are
-    shuffled, with the commonest keys of `rows` salted so that no task gets all rows of one. They are
+    shuffled, with the hot keys of `rows` salted so that no task gets all rows of one. They are
     counted in `keys_like` if that is given, a frame with the same keys that is cheaper to read.
     """
     if fits_broadcast(other):
@@ -58,17 +58,13 @@ def fits_broadcast(df: DataFrame, n_bytes: int | None = None) -> bool:
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The commonest keys, each with the number of tasks to spread it over as `_n_salts`.
+    """The keys with more than one portion of the rows, and how many portions as `_n_salts`.
 
-    There are at most a few per shuffle partition, so they can always be broadcast, and any other
-    key has only a fraction of a partition's fair share of the rows.
+    A portion is a quarter of a shuffle partition's fair share. So there are under four hot keys
+    per partition whatever the size of the table, and they can always be broadcast.
     """
-    n_partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*on).agg(F.count("*").alias("_n_rows"))
-    commonest = (
-        counts.where(F.col("_n_rows") > _ROWS_PER_SALT)
-        .orderBy(F.desc("_n_rows"), *on)
-        .limit(_HOT_KEYS_PER_PARTITION * n_partitions)
-    )
-    n_salts = F.least(F.ceil(F.col("_n_rows") / _ROWS_PER_SALT), F.lit(n_partitions))
-    return commonest.select(*on, n_salts.cast("int").alias("_n_salts"))
+    n_portions = _PORTIONS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    portion = F.greatest(counts.agg(F.sum("_n_rows")).scalar() / n_portions, F.lit(_LEAST_PORTION))
+    n_salts = F.ceil(F.col("_n_rows") / portion).cast("int")
+    return counts.select(*on, n_salts.alias("_n_salts")).where(F.col("_n_salts") > 1)

@@ -10,7 +10,7 @@ from tablekeep.functions.quoting import identifier
 from tablekeep.functions.times import is_weekend
 from tablekeep.operators.checks import MatchCheck
 from tablekeep.operators.joins import join_on
-from tablekeep.operators.sketches import QUANTILE_ACCURACY
+from tablekeep.operators.sketches import QUANTILE_ACCURACY, in_few_tasks
 
 
 def learn_volume(
@@ -87,7 +87,7 @@ def learn_ranges(
             bounds[1].alias("upper_bound"),
         )
 
-    ranges = df.groupBy(*by).agg(F.array(*map(learned, cols)).alias("_ranges"))
+    ranges = in_few_tasks(df).groupBy(*by).agg(F.array(*map(learned, cols)).alias("_ranges"))
     return ranges.select(*by, F.inline("_ranges")).where(F.col("n_train") > 0)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeep.functions.hashing import surrogate_key
+from tablekeep.functions.quoting import identifier
 from tablekeep.functions.schemas import lacking
 from tablekeep.operators.columns import (
     add_data_hash,
@@ -37,6 +38,8 @@ INSERT, UPDATE, UNCHANGED, NOT_READ = "insert", "update", "unchanged", "not_read
 N_SOURCE_ROWS = "_n_source_rows"
 _STORED = "_stored_"
 _KEY = "_key"
+_IS_INSERTED = f"{CHANGE_TYPE} = '{INSERT}'"
+_IS_WRITTEN = f"{CHANGE_TYPE} IN ('{INSERT}', '{UPDATE}')"
 
 
 def full_load(source: DataFrame, spec: LoadSpec, run: Run) -> DataFrame:
@@ -63,14 +66,14 @@ def detect_changes(source: DataFrame, target: DataFrame, spec: LoadSpec, run: Ru
     """Preview a run: the rows it would insert or update, with the stored values as `old_*`."""
     spec = fit_to_source(spec, source, target)
     values = lacking(spec.columns, spec.key_cols)
-    changed = classify(source, target, spec, run, "left").where(_is_written())
+    changed = classify(source, target, spec, run, "left").where(_IS_WRITTEN)
     old_values = [_stored(name).alias(f"old_{name}") for name in values]
     return changed.select(*spec.key_cols, CHANGE_TYPE, *values, *old_values)
 
 
 def resolve_modified(compared: DataFrame, spec: LoadSpec) -> DataFrame:
     """For each key that a run reads, the change time and actor that it will carry."""
-    stamps = [_new_if(_is_written(), name).alias(name) for name in ("modified_ts", "modified_by")]
+    stamps = [F.expr(_new_if(_IS_WRITTEN, name)) for name in ("modified_ts", "modified_by")]
     read = compared.where(F.col(CHANGE_TYPE) != NOT_READ)
     return read.select(*spec.key_cols, CHANGE_TYPE, *stamps)
 
@@ -169,7 +172,7 @@ def written_rows(compared: DataFrame, insert_only: Sequence[str] = ()) -> DataFr
     Of the stored side this needs just the hashes and the kept columns, so the join stays narrow.
     """
     kept = [*CREATION_STAMPS, *insert_only]
-    return _resolved(compared.where(_is_written()), kept, all_written=True)
+    return _resolved(compared.where(_IS_WRITTEN), kept, all_written=True)
 
 
 def change_counts() -> dict[str, Column]:
@@ -222,27 +225,22 @@ def _paired(batch: DataFrame, stored: DataFrame, key: str, differs: Column, how:
 def _resolved(paired: DataFrame, kept: Sequence[str], all_written: bool = False) -> DataFrame:
     stored = [name.removeprefix(_STORED) for name in paired.columns if name.startswith(_STORED)]
     columns = lacking(stored, [DATA_HASH, _KEY])
-    not_sent = lacking(columns, paired.columns)
-    overwritten = lacking(columns, kept)
-    is_written, is_inserted = _is_written(), F.col(CHANGE_TYPE) == INSERT
+    not_sent, overwritten = lacking(columns, paired.columns), lacking(columns, kept)
 
-    def value(name: str) -> Column:
+    def value(name: str) -> str:
         if name in not_sent:
-            return _stored(name)
+            return f"{identifier(_STORED + name)} AS {identifier(name)}"
         if name in overwritten:
-            return F.col(name) if all_written else _new_if(is_written, name)
+            return _new_if("true" if all_written else _IS_WRITTEN, name)
         # Chosen by the match and not by `coalesce`, which would overwrite a stored null.
-        return _new_if(is_inserted, name)
+        return _new_if(_IS_INSERTED, name)
 
-    return paired.select(*[value(name).alias(name) for name in columns])
+    return paired.selectExpr(*map(value, columns))
 
 
-def _new_if(condition: Column, name: str) -> Column:
-    return F.when(condition, F.col(name)).otherwise(_stored(name))
-
-
-def _is_written() -> Column:
-    return F.col(CHANGE_TYPE).isin(INSERT, UPDATE)
+def _new_if(condition: str, name: str) -> str:
+    new, stored = identifier(name), identifier(_STORED + name)
+    return f"if({condition}, {new}, {stored}) AS {new}"
 
 
 def _stored(name: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.operators.joins import hot_keys, join_on
 from tablekeep.operators.versions import latest_per_key
-from tablekeep.session import shuffle_partitions
+from tablekeep.session import shuffle_partitions, task_slots
 from tablekeep.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -88,7 +88,7 @@ def in_order(
         return rows.distinct()
 
     spark = df.sparkSession
-    n_slices = max(shuffle_partitions(spark), _SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+    n_slices = max(shuffle_partitions(spark), _SLICES_PER_CORE * task_slots(spark))
     hot = F.broadcast(materialize(hot_keys(df, key_cols)))
     ordinary = one_per_place(join_on(df, hot, key_cols, "left_anti").repartition(*key_cols))
     reduced = one_per_place(join_on(df, hot, key_cols, "left_semi"))
@@ -104,7 +104,8 @@ def steps(df: DataFrame, group_cols: Sequence[str], number: Column) -> DataFrame
     the window over the group.
     """
     numbered = df.select(*group_cols, number.alias("_number")).where(F.col("_number").isNotNull())
-    blocks = numbered.groupBy(*group_cols, F.shiftright("_number", _BLOCK_BITS).alias("_block")).agg(
+    block = F.shiftright("_number", _BLOCK_BITS).alias("_block")
+    blocks = numbered.groupBy(*group_cols, block).agg(
         F.sort_array(F.collect_set("_number")).alias("_numbers")
     )
     n_steps = F.size("_numbers") - 1

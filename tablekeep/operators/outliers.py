@@ -37,7 +37,8 @@ def robust_limits(
     distributed passes; once it has no more than that, one task takes it to the end.
     """
     present = df.where(F.col(col).isNotNull())
-    values = materialize(present.groupBy(*by, F.col(col).alias("value")).agg(F.count("*").alias("n")))
+    per_value = present.groupBy(*by, F.col(col).alias("value"))
+    values = materialize(per_value.agg(F.count("*").alias("n")))
     is_large = F.col("_n_distinct") > values_per_task
     is_open = is_large & F.col("_shrank")
 
@@ -97,7 +98,8 @@ def _clip_to_the_end(values: DataFrame, by: Sequence[str], z: float) -> DataFram
 
         def next_limits(n: Column, mean: Column, stddev: Column) -> Column:
             inliers = F.filter(kept, lambda i: (n == 1) | ~deviates(i["value"], mean, stddev, z))
-            return F.transform(F.array(inliers), lambda once: limits(n, once, mean, F.size(kept)))[0]
+            # Mapping over an array of one evaluates `inliers` once for all its uses.
+            return F.transform(F.array(inliers), lambda it: limits(n, it, mean, F.size(kept)))[0]
 
         return F.when(before["_is_settled"], before).otherwise(with_moments(kept, next_limits))
 

@@ -34,7 +34,8 @@ def parse_csv_lines(lines: DataFrame, schema: StructType | str) -> DataFrame:
     )
     covers_line = F.octet_length(F.concat_ws(",", fields)) == F.octet_length(line)
     texts = {f"_text_{f.name}": _unquoted(F.get(fields, i)) for i, f in enumerate(schema)}
-    unquoted = split.withColumns(texts | {"_is_whole": (F.size(fields) == len(schema)) & covers_line})
+    is_whole = (F.size(fields) == len(schema)) & covers_line
+    unquoted = split.withColumns(texts | {"_is_whole": is_whole})
     typed = unquoted.withColumns(
         {f"_value_{f.name}": parse_text(F.col(f"_text_{f.name}"), f.dataType) for f in schema}
     )

@@ -79,7 +79,7 @@ def missed_rows(
 def schedule_coverage(
     source: DataFrame, runs: DataFrame, ts_col: str, landed_col: str
 ) -> DataFrame:
-    """Per day from the first to the last covered one: its runs, its rows, and those still unread."""
+    """Per day from the first to the last covered one: its runs, its rows and the unread ones."""
     per_day = covered_days(runs).groupBy("day")
     schedule = per_day.agg(F.count("*").alias("n_runs"), F.max("run_ts").alias("last_run_ts"))
     calendar = materialize(on_calendar(schedule))

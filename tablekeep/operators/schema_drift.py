@@ -39,7 +39,9 @@ def schema_changes(schemas: DataFrame) -> DataFrame:
         F.get("_days", F.col("_position") + 1).alias("_next_day"),
     )
     fields = lookup(schemas.where(F.col("types").isNotNull()), neighbours, ["day"], "inner")
-    new = fields.where("_has_previous").select("day", "field_name", F.col("types").alias("new_types"))
+    new = fields.where("_has_previous").select(
+        "day", "field_name", F.col("types").alias("new_types")
+    )
     old = fields.where(F.col("_next_day").isNotNull()).select(
         F.col("_next_day").alias("day"), "field_name", F.col("types").alias("old_types")
     )

@@ -9,15 +9,25 @@ from pyspark.sql import functions as F
 from tablekeep.functions.times import day_of
 from tablekeep.operators.calendar import on_calendar
 from tablekeep.operators.joins import join_on, lookup
+from tablekeep.session import shuffle_partitions, task_slots
 from tablekeep.sources.scratch import materialize
 
 # 2^15 registers: at most 32 KiB per sketch and a standard error of 0.6%.
 _HLL_LOG_SIZE = 15
 # Quantiles are off by at most one row in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2000
 _VALUE_SHARDS = 16
 
 
+def in_few_tasks(df: DataFrame) -> DataFrame:
+    """`df`, read by no more tasks than a shuffle has, without a shuffle.
+
+    Every task sends a sketch per group to the one that merges that group. With a task for each
+    file split of a very large table, the sketches would add up to more than one task can merge.
+    """
+    return df.coalesce(max(shuffle_partitions(df.sparkSession), task_slots(df.sparkSession)))
+
+
 def distinct_summaries(df: DataFrame, ts_col: str, cols: Sequence[str]) -> DataFrame:
     """Per `day` and `column_name`: the day's `n_rows` and a HyperLogLog `sketch` of its values.
 
@@ -29,9 +39,10 @@ def distinct_summaries(df: DataFrame, ts_col: str, cols: Sequence[str]) -> DataF
         hashed = F.when(F.col(col).isNotNull(), F.xxhash64(col))
         return F.hll_sketch_agg(hashed, _HLL_LOG_SIZE).alias(col)
 
-    daily = df.where(F.col(ts_col).isNotNull()).groupBy(day_of(ts_col).alias("day"))
+    daily = in_few_tasks(df.dropna(subset=ts_col)).groupBy(day_of(ts_col).alias("day"))
     days = on_calendar(daily.agg(F.count("*").alias("n_rows"), *map(sketch, cols)))
-    return days.fillna({"n_rows": 0}).unpivot(["day", "n_rows"], list(cols), "column_name", "sketch")
+    counted = days.fillna({"n_rows": 0})
+    return counted.unpivot(["day", "n_rows"], list(cols), "column_name", "sketch")
 
 
 def trailing_distinct(summaries: DataFrame, **n_days: int) -> DataFrame:
@@ -55,7 +66,7 @@ def approx_quantiles(
     """
     estimates = F.percentile_approx(col, list(quantiles.values()), QUANTILE_ACCURACY)
     return (
-        df.where(F.col(col).isNotNull())
+        in_few_tasks(df.dropna(subset=col))
         .groupBy(*by)
         .agg(
             F.count("*").alias("n_rows"),
@@ -78,7 +89,8 @@ def frequent_values(df: DataFrame, cols: Sequence[str], share: float = 0.01) ->
     value = F.col("value")
     top = F.call_function("approx_top_k", value, F.lit(n_candidates), F.lit(n_tracked))
     shards = (
-        df.unpivot([], list(cols), "column_name", "value")
+        in_few_tasks(df)
+        .unpivot([], list(cols), "column_name", "value")
         .groupBy("column_name", F.xxhash64(value).bitwiseAND(_VALUE_SHARDS - 1).alias("_shard"))
         .agg(top.alias("_top"), F.count("*").alias("_n_rows"))
     )
@@ -107,11 +119,9 @@ def estimate_new_keys(
     key_hash = F.shiftrightunsigned(F.xxhash64(*fields), 1).alias("_hash")
     hashes = source.select(period_col, key_hash)
     n_keys = F.hll_sketch_estimate(F.hll_sketch_agg("_hash"))
-    periods = materialize(
-        hashes.groupBy(period_col).agg(
-            F.count("*").alias("n_rows"), F.least(F.lit(1.0), sketch_size / n_keys).alias("_theta")
-        )
-    )
+    theta = F.least(F.lit(1.0), sketch_size / n_keys).alias("_theta")
+    per_period = in_few_tasks(hashes).groupBy(period_col)
+    periods = materialize(per_period.agg(F.count("*").alias("n_rows"), theta))
     is_smallest = F.col("_hash") / float(2**63) <= F.col("_theta")
     smallest = lookup(hashes, periods, [period_col], "inner").where(is_smallest)
     sketches = materialize(smallest.select(period_col, "_hash").distinct())

@@ -58,7 +58,7 @@ class _Profile:
     n_repeated: int
     n_negative: int
     n_common: int
-    common_values: list[str]
+    common_values: list[tuple[int, str]]
     n_matching: list[int]
     least: float | None
     middle: float | None
@@ -104,7 +104,8 @@ def _profile(df: DataFrame) -> list[_Profile]:
     if not types:
         return []
     value, n_rows = F.col("value"), F.col("n_rows")
-    is_numeric = F.col("column_name").isin([n for n in types if isinstance(types[n], T.NumericType)])
+    numeric_cols = [name for name in types if isinstance(types[name], T.NumericType)]
+    is_numeric = F.col("column_name").isin(numeric_cols)
     is_text = F.col("column_name").isin([n for n in types if isinstance(types[n], T.StringType)])
     number = F.when(is_numeric, value.try_cast("double"))
     is_common = value.isNotNull() & (n_rows > 1) & (n_rows * _ROWS_PER_COMMON_VALUE >= df.count())
@@ -115,7 +116,7 @@ def _profile(df: DataFrame) -> list[_Profile]:
         "n_repeated": rows_where(value.isNotNull() & (n_rows > 1)),
         "n_negative": rows_where(number < 0),
         "n_common": rows_where(is_common),
-        "common_values": F.sort_array(F.collect_list(F.when(is_common, value))),
+        "common_values": F.collect_list(F.when(is_common, F.struct(n_rows, value))),
         "n_matching": F.array(*[rows_where(is_text & value.rlike(rf"\A{p}\z")) for p in _PATTERNS]),
         "least": F.min(number),
         "middle": F.percentile_approx(number, 0.5, 100),
@@ -133,17 +134,24 @@ def _value_rules(column: _Profile, nearly_all: float) -> Iterator[tuple[str, str
     if isinstance(column.dtype, T.StringType):
         patterns = [p for p, n in zip(_PATTERNS, column.n_matching) if n >= enough]
         if is_category:
-            yield name, "accepted_values", checks.accepted_values(name, column.common_values)
+            yield name, "accepted_values", checks.accepted_values(name, _vocabulary(column))
         elif patterns:
             yield name, "pattern", checks.matches(name, patterns[0])
     elif isinstance(column.dtype, T.IntegralType):
         if is_category:
-            scale = [int(value) for value in column.common_values]
+            scale = [int(value) for _, value in column.common_values]
             yield name, "range", checks.in_range(name, min(scale), max(scale))
     elif isinstance(column.dtype, T.NumericType) and column.n_filled - column.n_negative >= enough:
         yield name, "range", checks.in_range(name, low=0)
 
 
+def _vocabulary(column: _Profile) -> list[str]:
+    """The common values, without rarer spellings of another and error markers such as '#N/A'."""
+    spellings = {value.strip().casefold(): value for _, value in sorted(column.common_values)}
+    words = [value for value in spellings.values() if value[:1].isalnum()]
+    return sorted(words or spellings.values())
+
+
 def _keys(df: DataFrame, columns: Sequence[_Profile], nearly_all: float) -> list[list[str]]:
     """Single columns by their exact counts, and pairs of the others by an estimate."""
     key_types = T.IntegralType | T.StringType | T.DateType
@@ -186,7 +194,8 @@ def _foreign_keys(
 def _may_point_to(child: _Profile, parent: _Profile) -> bool:
     if child.dtype != parent.dtype or not child.n_filled:
         return False
-    holds_ids = isinstance(child.dtype, T.IntegralType) and child.n_distinct > 2 * _MAX_ACCEPTED_VALUES
+    has_many_values = child.n_distinct > 2 * _MAX_ACCEPTED_VALUES
+    holds_ids = isinstance(child.dtype, T.IntegralType) and has_many_values
     return child.column_name == parent.column_name or (
         holds_ids and parent.least <= child.middle <= parent.greatest
     )

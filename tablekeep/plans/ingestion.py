@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablekeep.operators.joins import fits_broadcast
 from tablekeep.operators.parsing import OK
+from tablekeep.session import task_slots
 from tablekeep.sources.scratch import temporarily
 from tablekeep.sources.tables import LogTable
 
@@ -34,7 +36,11 @@ def ingest_lines(lines: DataFrame, intake: Intake) -> None:
     if intake.has_header:
         lines = lines.where(F.col("line_no") != 1)
     is_good = F.col("outcome") == OK
-    parsed = intake.parse(lines.dropDuplicates(list(LINE_KEY)), intake.schema)
+    distinct = lines.dropDuplicates(list(LINE_KEY))
+    if fits_broadcast(lines):
+        # Spark would give so few bytes to a single task, but parsing them is a lot of work.
+        distinct = distinct.repartition(task_slots(lines.sparkSession))
+    parsed = intake.parse(distinct, intake.schema)
     with temporarily(parsed.withColumn("raw_line", F.when(~is_good, F.col("raw_line")))) as routed:
         good = routed.where(is_good).drop("raw_line", "outcome", "reason")
         intake.raw.append_unseen(good, LINE_KEY)

@@ -1,17 +1,20 @@
-"""Working off many runs in one job: backfills, backlogs of scheduled runs, series of exports."""
+"""Making up for runs that did not happen: backfills, backlogs, and rows that no run read."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import functions as F
 
 from tablekeep.functions.times import day_of
+from tablekeep.operators.joins import lookup
 from tablekeep.operators.replay import STEP, daily_runs, stage_runs
 from tablekeep.operators.schedule import assign_runs, refused_runs, scheduled_runs
-from tablekeep.plans.loading import LoadCounts, stage_and_write
+from tablekeep.plans.loading import LoadCounts, load_table, stage_and_write
 from tablekeep.sources.readers import Source, scan_source
+from tablekeep.sources.scratch import temporarily
 from tablekeep.sources.tables import LogTable, Table
-from tablekeep.spec import LoadSpec, parse_bound
+from tablekeep.spec import LoadSpec, Run, parse_bound
 
 
 def backfill(
@@ -62,3 +65,14 @@ def catch_up(
     rows = assign_runs(scan_source(target.spark, source), backlog, spec.ts_cols, landed_col)
     stage = partial(stage_runs, run_of_step=scheduled_runs(backlog))
     return stage_and_write(rows, stage, target, spec)
+
+
+def repair(source: Source, missed: Source, target: Table, spec: LoadSpec, run: Run) -> LoadCounts:
+    """Bring the keys of `missed` rows to their newest version in the whole of `source`.
+
+    Loading the missed rows themselves could overwrite newer versions that the runs did read.
+    """
+    keys = scan_source(target.spark, missed).select(*spec.key_cols).distinct()
+    with temporarily(keys) as affected:
+        versions = lookup(scan_source(target.spark, source), affected, spec.key_cols, "left_semi")
+        return load_table(versions, target, replace(spec, ts_cols=()), run)

@@ -18,9 +18,10 @@ from tablekeep.operators import checks
 from tablekeep.plans.checking import run_checks
 from tablekeep.plans.layers import Layer, TableLoad, handed_down, load_source_system
 from tablekeep.plans.loading import LoadCounts
+from tablekeep.plans.monitoring import Monitor, monitor_source
 from tablekeep.plans.records import monitoring_log
 from tablekeep.sources.catalog import Docs
-from tablekeep.sources.readers import scan_source
+from tablekeep.sources.readers import ingest_files, scan_source
 from tablekeep.sources.tables import Table
 from tablekeep.sources.warehouse import Warehouse
 from tablekeep.spec import LoadSpec, Run
@@ -35,10 +36,17 @@ class TableDefinition:
     load: LoadSpec
     description: str = ""
     columns: Mapping[str, str] = field(default_factory=dict)
+    file_format: str | None = None
+    file_schema: str | None = None
     adopts: str | None = None
     by_created_date: bool = False
     checks: Sequence[Mapping[str, Any]] = ()
     tolerated_percent: float = 0
+    monitor: Monitor | None = None
+
+    def __post_init__(self) -> None:
+        if bool(self.file_format) != bool(self.file_schema):
+            raise ValueError("file_format and file_schema go together")
 
     @property
     def schema(self) -> str:
@@ -59,8 +67,10 @@ class Project:
         definitions: dict[str, TableDefinition] = {}
         for settings in tomllib.loads(Path(path).read_text(encoding="utf-8")).get("table", []):
             try:
-                spec = LoadSpec(**settings.get("load", {}))
-                definition = TableDefinition(**settings | {"load": spec})
+                settings["load"] = LoadSpec(**settings.get("load", {}))
+                if "monitor" in settings:
+                    settings["monitor"] = Monitor(**settings["monitor"])
+                definition = TableDefinition(**settings)
             except (TypeError, ValueError) as error:
                 raise ValueError(f"{path}, table {settings.get('name')}: {error}") from error
             if definitions.setdefault(definition.name, definition) is not definition:
@@ -97,6 +107,13 @@ class Project:
             return self.table(self.definitions[source]).read()
         return scan_source(self.warehouse.spark, self._filled_in(source))
 
+    def source_of(self, definition: TableDefinition) -> DataFrame:
+        """All rows of a definition's source. Those of delivered files get a `file_name`."""
+        if not definition.file_format:
+            return self.read(definition.source)
+        folder, spark = self._filled_in(definition.source), self.warehouse.spark
+        return ingest_files(spark, folder, definition.file_format, definition.file_schema)
+
     def load(
         self, run: Run, names: Sequence[str] = (), full_refresh: bool = False
     ) -> dict[str, LoadCounts]:
@@ -123,12 +140,20 @@ class Project:
             if d.checks
         }
 
+    def monitor(self, run: Run, names: Sequence[str] = ()) -> dict[str, DataFrame]:
+        """Measure the sources of the tables that declare a monitor; return the alerts by table."""
+        return {
+            d.name: monitor_source(self.source_of(d), d.name, d.monitor, run, self.warehouse)
+            for d in self.selected(names)
+            if d.monitor
+        }
+
     def _table_load(self, definition: TableDefinition, run: Run, full_refresh: bool) -> TableLoad:
         layer = Layer(self.table(definition), definition.load)
         upstream = self.definitions.get(definition.source)
         if upstream and not full_refresh:
             return TableLoad(handed_down(self.table(upstream), layer, run), layer.table, layer.spec)
-        return TableLoad(self.read(definition.source), layer.table, layer.spec)
+        return TableLoad(self.source_of(definition), layer.table, layer.spec)
 
     def _check(self, kind: str = "", **settings: Any) -> checks.Check:
         kinds = {

@@ -18,3 +18,8 @@ def session_builder(app_name: str = "tablekeep") -> SparkSession.Builder:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is set to give a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_slots(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism

@@ -119,12 +119,14 @@ class Table(_Published):
             return self.buckets
         version = self._newest()
         stored = version and self._details(version).get("buckets")
-        return stored or shuffle_partitions(self.spark)
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return stored or min(shuffle_partitions(self.spark), most)
 
     def draft(self) -> Draft:
         """Begin the next version. Call this before reading the rows that it will be based on."""
-        self._entry.require_free()
         newest = self._newest()
+        if newest is None:
+            self._entry.require_free()
         return Draft(NewFolder(self._home, f"table_version={_number(newest) + 1:08d}"), newest)
 
     def write(self, draft: Draft, df: DataFrame, buckets: int | None = None) -> None:
@@ -223,7 +225,8 @@ class DatedTable(Table):
         if newest is None:
             return []
         needed = set(self._locations(self._details(newest)).values())
-        older = [name for name in self._home.find(f"table_version=*/{CREATED_DATE}=*") if name < newest]
+        folders = self._home.find(f"table_version=*/{CREATED_DATE}=*")
+        older = [name for name in folders if name < newest]
         return [path for name in older if (path := (self._home / name).path) not in needed]
 
     def _locations(self, details: dict[str, Any]) -> dict[str, str]:
@@ -296,8 +299,9 @@ class LogTable(_Published):
         return reader.parquet(*[(self._home / entry).path for entry in entries])
 
     def _write(self, df: DataFrame, label: str) -> Draft:
-        self._entry.require_free()
         entries = self.writes()
+        if not entries:
+            self._entry.require_free()
         newest, schema = max(entries, default=None), _widened(self._columns(entries), df.schema)
         folder = NewFolder(self._home, f"log_entry={_number(newest) + 1:08d}-{label}")
         df.write.parquet(folder.path)

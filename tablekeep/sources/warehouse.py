@@ -55,7 +55,7 @@ class Warehouse:
         return table
 
     def staging_view(self, source: str, name: str, description: str = "") -> str:
-        """Expose a raw table or Parquet path unchanged, storing no copy. Returns the view's name."""
+        """Expose a raw table or Parquet path unchanged, with no copy. Returns the view's name."""
         view, _ = self._place(name)
         if is_path(source):
             relation = f"parquet.{identifier(Folder(self.spark, source).absolute().path)}"

@@ -34,7 +34,8 @@ def read_arrivals(
     file_col: str | None = None,
 ) -> DataFrame:
     """The files that arrive in `inbox`, under a declared schema, tagged in `file_col` if given."""
-    reader = spark.readStream.format(file_format).schema(schema).options(**read_options(file_format))
+    options = read_options(file_format)
+    reader = spark.readStream.format(file_format).schema(schema).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = reader.load(inbox)

@@ -18,7 +18,7 @@ from tests.support import arrow_table
 TENANTS = [None, "", "acme", "Acme", "acme ", " ACME", "äcme", "acme\n", "N", "zed", "🙂"]
 STATUSES = [None, "", "open", "open", "closed", "closed", "Closed", "partial", "N"]
 AMOUNTS = [None, *map(Decimal, ["0", "0.5", "-12", "10.1", "10.1", "10.1", "20.2", "987654321.99"])]
-NOTES = [None, "", "N", " a ", 'say "hi", ok', "a\nb", "a\r\nb", "c:\\", "1:a|b", "#x", "𝒳", "é" * 900]
+NOTES = [None, "", "N", " a ", '"hi", ok', "a\nb", "a\r\nb", "c:\\", "1:a|b", "#x", "𝒳", "é" * 900]
 FILES = ["a.csv", "b.csv", "B.csv", "ü.csv"]
 DAYS = [
     *[datetime(2024, 1, day) for day in (1, 2, 3, 5, 7, 8, 9, 14, 15, 25, 27, 31)],
@@ -57,7 +57,7 @@ JSON_FIELDS = {
     "answers": ANSWER_LISTS,
     "Tenant": [None, None, None, {"a": 1}],
 }
-NOT_OBJECTS = ["", " ", "timed out", "[1]", "null", "7", '{"tenant":', '{"a":1} x', '{"a":1},{"a":2}']
+NOT_OBJECTS = ["", " ", "timed out", "[1]", "null", "7", '{"a":', '{"a":1} x', '{"a":1},{"a":2}']
 
 OTHER_SCHEMAS = {
     "response_store": """
@@ -79,7 +79,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     pick = dice.choice
     tables = {
         "response_feed": _with_copies(dice, [_version(dice, n) for n in range(3600)]),
-        "response_store": [_stored(dice, t, i) for t in TENANTS[:8] for i in (None, 1, 2, 3, 4, 99)],
+        "response_store": [
+            _stored(dice, tenant, id_) for tenant in TENANTS[:8] for id_ in (None, 1, 2, 3, 4, 99)
+        ],
         "contact_exports": [_contact(dice, n) for n in range(150)],
         "surveys": [
             (n, pick(TENANTS), "t", pick([None, "x", "y"]), pick([None, date(2024, 1, 7)]))
@@ -89,7 +91,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "csv_lines": _lines(dice, _csv_line),
         "json_lines": _lines(dice, _json_line),
         "orders": [(n, pick([None, 1, 2, 9]), _source_time(dice)) for n in range(20)],
-        "lineitem": [(pick(range(5, 25)), pick([None, 1, 2]), _source_time(dice)) for _ in range(50)],
+        "lineitem": [
+            (pick(range(5, 25)), pick([None, 1, 2]), _source_time(dice)) for _ in range(50)
+        ],
         "customer": [(1, -0.01), (2, None), (3, 0.0)],
     }
     for name, rows in tables.items():
@@ -163,7 +167,8 @@ def _scheduled_run(dice: Random, run_no: int) -> tuple:
         dice.choice([f"{day:%Y-%m-%d}", f"{day:%Y-%m-%d}T18:00:00+00:00"] * 9 + ["", "2024-13-01"])
         for day in (start, end)
     ]
-    return (run_no, dice.choice([None, "x", f"job_{run_no}"]), dice.choice("pq"), *bounds, _time(dice))
+    job_id = dice.choice([None, "x", f"job_{run_no}"])
+    return (run_no, job_id, dice.choice("pq"), *bounds, _time(dice))
 
 
 def _lines(dice: Random, make_line) -> list:

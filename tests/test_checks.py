@@ -108,7 +108,10 @@ def test_bad_days_in_a_row_make_one_incident(frame):
 def test_group_checks_have_inclusive_limits_and_know_when_there_is_no_data(frame):
     amounts = {None: ["0.01", "0.02", None], "a": ["1", "1", "9"], "b": [None]}
     rows = [(shop, text and Decimal(text)) for shop, texts in amounts.items() for text in texts]
-    checks = [GroupCheck("middle", "median", "amount", 1, 2), GroupCheck("size", "row_count", low=3)]
+    checks = [
+        GroupCheck("middle", "median", "amount", 1, 2),
+        GroupCheck("size", "row_count", low=3),
+    ]
     found = check_groups(frame("shop string, amount decimal(18,2)", rows), ["shop"], checks)
     assert set(rows_of(found)) == {
         (None, "middle", 0.015, "fail"),

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tablekeep import cli
+from tablekeep import Run, cli
 from tablekeep.jobs import loading_sql
 from tablekeep.jobs.service import WAREHOUSE_SETTING
 from tablekeep.project import Project
@@ -45,6 +45,33 @@ def test_declared_tables_are_loaded_through_their_layers_and_tested(call, wareho
     assert (status, len(results)) == (0, 7)
 
 
+def test_monitoring_judges_new_days_by_the_metrics_of_earlier_runs(call, sample_dir):
+    call("monitor", sample_dir, "--start", "2024-01-01", "--end", "2024-01-20")
+    status, alerts, _ = call("monitor", sample_dir, "--start", "2024-01-20", "--end", "2024-01-21")
+    assert status == 0
+    assert [(a["day"], a["metric"], a["metric_value"]) for a in alerts] == [
+        ("2024-01-20", "row_count", 0)
+    ]
+
+
+def test_a_declared_table_can_be_loaded_from_delivered_files(tmp_path, warehouse):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_text("id\n7\n")
+    (tmp_path / "tables.toml").write_text(
+        """
+        [[table]]
+        name = "psa_shop.ids"
+        source = "{inbox}"
+        file_format = "csv"
+        file_schema = "id int"
+        load = { key_cols = ["id"], tracked_cols = ["file_name"] }
+        """
+    )
+    project = Project.from_file(tmp_path / "tables.toml", warehouse, inbox=str(tmp_path / "inbox"))
+    project.load(Run())
+    assert rows_of(warehouse.table("psa_shop.ids").read(), "id", "file_name") == [(7, "a.csv")]
+
+
 def test_a_check_that_errs_fails_the_command(call, awkward_dir):
     call("load", awkward_dir, "--select", "psa_survey.surveys")
     call("backfill", awkward_dir, "psa_survey.responses", "--ts-col", "landed_ts", "--full-refresh")
@@ -55,7 +82,10 @@ def test_a_check_that_errs_fails_the_command(call, awkward_dir):
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
-    [(["--select", "psa_survey.responses"], "interval bound"), (["--select", "psa"], "no table or schema")],
+    [
+        (["--select", "psa_survey.responses"], "interval bound"),
+        (["--select", "psa"], "no table or schema"),
+    ],
 )
 def test_a_bad_request_is_refused_with_its_reason(call, sample_dir, arguments, complaint):
     status, output, errors = call("load", sample_dir, *arguments)

@@ -12,7 +12,8 @@ from tests.support import by_key, rows_of, run_sql
 
 
 def test_distinct_counts_of_the_feed_are_within_five_percent(spark, data_dir):
-    found = {row[:2]: row[2:] for row in rows_of(monitoring.approx_distinct_metrics(spark, data_dir))}
+    estimates = monitoring.approx_distinct_metrics(spark, data_dir)
+    found = {row[:2]: row[2:] for row in rows_of(estimates)}
     for col in ("response_id", "contact_id", "note"):
         sql = f"""
             SELECT day, count(*) FILTER (landed_ts::DATE = day),
@@ -26,17 +27,20 @@ def test_distinct_counts_of_the_feed_are_within_five_percent(spark, data_dir):
 
 
 def test_summaries_stay_small_and_accurate_for_many_values(spark):
-    rows = spark.range(900_000).selectExpr("DATE '2024-01-01' + int(id % 3) AS day", "id DIV 2 AS x")
+    columns = ["DATE '2024-01-01' + int(id % 3) AS day", "id DIV 2 AS x"]
+    rows = spark.range(900_000).selectExpr(*columns)
     summaries = sketches.distinct_summaries(rows, "day", ["x"])
     assert summaries.agg(F.max(F.length("sketch"))).first()[0] < 33_000
-    estimates = rows_of(sketches.trailing_distinct(summaries, one=1, three=3), "day", "one", "three")
+    trailing = sketches.trailing_distinct(summaries, one=1, three=3)
+    estimates = rows_of(trailing, "day", "one", "three")
     assert [row[1] for row in estimates] == pytest.approx([300_000] * 3, rel=0.02)
     assert [row[2] for row in estimates] == pytest.approx([300_000, 450_000, 450_000], rel=0.02)
 
 
 def test_lag_quantiles_are_lags_of_about_the_right_rank(spark, data_dir):
     sql = """
-        SELECT tenant, list_sort(list((floor(epoch(landed_ts)) - floor(epoch(modified_ts)))::BIGINT))
+        SELECT tenant,
+               list_sort(list((floor(epoch(landed_ts)) - floor(epoch(modified_ts)))::BIGINT))
         FROM response_feed WHERE modified_ts IS NOT NULL GROUP BY 1"""
     found = by_key(monitoring.approx_lag_quantiles(spark, data_dir), "tenant")
     for tenant, lags in run_sql(data_dir, sql).fetchall():
@@ -50,7 +54,8 @@ def test_lag_quantiles_are_lags_of_about_the_right_rank(spark, data_dir):
 
 
 def test_frequent_ids_of_the_feed_are_all_found(spark, data_dir):
-    found = {row[:2]: row[2:] for row in rows_of(monitoring.approx_frequent_values(spark, data_dir))}
+    frequent = monitoring.approx_frequent_values(spark, data_dir)
+    found = {row[:2]: row[2:] for row in rows_of(frequent)}
     sql = """
         SELECT name, value, count(*), (SELECT count(*) FROM response_feed)
         FROM (UNPIVOT response_feed ON response_id, survey_id, contact_id) GROUP BY 1, 2"""
@@ -69,10 +74,12 @@ def test_frequent_values_stand_out_among_more_values_than_the_sketches_hold(spar
 
 def test_new_keys_of_the_feed_are_within_five_percent(spark, data_dir):
     sql = """
-        SELECT date_trunc('week', landed_ts)::DATE, count(*), count(DISTINCT (f.tenant, f.response_id)),
+        SELECT date_trunc('week', landed_ts)::DATE, count(*),
+               count(DISTINCT (f.tenant, f.response_id)),
                count(DISTINCT (f.tenant, f.response_id)) FILTER (s.job_id IS NOT NULL)
         FROM response_feed f LEFT JOIN response_store s
-          ON f.tenant IS NOT DISTINCT FROM s.tenant AND f.response_id IS NOT DISTINCT FROM s.response_id
+          ON f.tenant IS NOT DISTINCT FROM s.tenant
+         AND f.response_id IS NOT DISTINCT FROM s.response_id
         GROUP BY 1"""
     found = by_key(monitoring.approx_delta_estimate(spark, data_dir), "week_start")
     for week, n_rows, keys, stored in run_sql(data_dir, sql).fetchall():
@@ -83,7 +90,7 @@ def test_new_keys_of_the_feed_are_within_five_percent(spark, data_dir):
 
 def test_the_error_on_new_keys_does_not_grow_with_the_target(spark):
     target = spark.range(0, 3_000_000, 3)
-    source = spark.range(300_030).withColumn("week", F.when(F.col("id") < 30, "small").otherwise("large"))
+    source = spark.range(300_030).selectExpr("id", "if(id < 30, 'small', 'large') AS week")
     found = by_key(sketches.estimate_new_keys(source, target, ["id"], "week"), "week")
     assert found["small"][1:] == (30, 30, 10, 20)
     assert found["large"][1:] == pytest.approx((300_000, 300_000, 100_000, 200_000), abs=6000)

@@ -3,7 +3,6 @@ from decimal import Decimal
 from hashlib import md5
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablekeep.functions import times
 from tablekeep.functions.hashing import surrogate_key
@@ -67,7 +66,9 @@ def test_hashes_do_not_depend_on_the_session(frame, set_conf):
 def test_time_arithmetic_stays_in_wall_time(spark, moment):
     ts = times.timestamp_literal(moment)
     cut, hour, monday = spark.range(1).select(
-        times.from_whole_seconds(times.whole_seconds(ts)), times.hour_start(ts), times.week_start(ts)
+        times.from_whole_seconds(times.whole_seconds(ts)),
+        times.hour_start(ts),
+        times.week_start(ts),
     ).first()
     assert cut == moment.replace(microsecond=0)
     assert hour == moment.replace(minute=0, second=0, microsecond=0)
@@ -82,7 +83,15 @@ def test_equal_means_are_equal_doubles(frame):
 
 @pytest.mark.parametrize(
     "value",
-    ["it's \\ \"x\"\n", "${java:user.home}", -3, Decimal("1.50"), True, date(2024, 2, 29), datetime(2024, 3, 10, 2, 30)],
+    [
+        "it's \\ \"x\"\n",
+        "${env:HOME}",
+        -3,
+        Decimal("1.50"),
+        True,
+        date(2024, 2, 29),
+        datetime(2024, 3, 10, 2, 30),
+    ],
 )
 def test_constants_and_names_survive_quoting(spark, value):
     row = spark.sql(f"SELECT {literal(value)} AS {identifier('a`b.c')}").first()

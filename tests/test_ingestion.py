@@ -39,9 +39,10 @@ CSV_LINES = {
     ",,,2024-01-01 00:00:00\n": "bad_value",
 }
 
-JSON_SCHEMA = "id int NOT NULL, ok boolean, day date, price decimal(4,2), items array<struct<a:string>>"
+JSON_SCHEMA = """
+    id int NOT NULL, ok boolean, day date, price decimal(4,2), items array<struct<a:string>>"""
 JSON_LINES = {
-    ' {"items":[{"a":"\\u00e9 ","b":1},{}],"new":1,"id":1} ': (1, None, None, None, [("é ",), (None,)]),
+    ' {"items":[{"a":"\\u00e9 ","b":1},{}],"new":1,"id":1} ': (1, *[None] * 3, [("é ",), (None,)]),
     '{"id":2,"ok":false,"OK":5,"day":"2024-02-29","price":1.5,"items":null}': (
         2,
         False,
@@ -91,7 +92,8 @@ def test_each_line_gets_its_values_or_a_reason(frame, set_conf, parse, schema, e
 
 def test_lines_are_stored_once_however_often_they_are_delivered(frame, warehouse):
     raw, quarantine = warehouse.log("raw_s.rows"), warehouse.log("raw_s.rejected")
-    intake = Intake(parse_csv_lines, "id int NOT NULL, note string", raw, quarantine, has_header=True)
+    schema = "id int NOT NULL, note string"
+    intake = Intake(parse_csv_lines, schema, raw, quarantine, has_header=True)
     first = [("a", 1, "id,note"), ("a", 2, "1,x"), ("a", 2, "1,x"), ("a", 3, ",y")]
     for lines in (first, [*first, ("b", 2, "1,x")]):
         ingest_lines(frame("file_name string, line_no int, raw_line string", lines), intake)

@@ -39,7 +39,8 @@ def test_a_retry_after_a_stop_between_the_layers_delivers_the_rows(frame, layers
 
     upper, lower = layered_load(delivery, layers, replace(TUESDAY, run_ts=datetime(2024, 1, 4)))
     assert (upper.n_written, lower.n_source_rows, lower.n_written) == (0, 2, 2)
-    assert rows_of(layers[1].table.read(), "id", "status") == [(1, "open"), (2, "closed"), (3, "open")]
+    reported = rows_of(layers[1].table.read(), "id", "status")
+    assert reported == [(1, "open"), (2, "closed"), (3, "open")]
 
 
 def test_a_layer_that_is_added_later_starts_with_all_rows(frame, layers):
@@ -63,7 +64,7 @@ def test_a_failing_table_does_not_stop_the_others_and_a_rerun_completes_it(frame
 
 
 def test_bad_rows_go_to_quarantine_once_and_never_replace_good_ones(frame, warehouse):
-    rows = [(1, "open", None, 1), (1, "garbled", None, 2), (1, "garbled", None, 2), (None, "?", "", 3)]
+    rows = [(1, "open", None, 1), *[(1, "garbled", None, 2)] * 2, (None, "?", "", 3)]
     table, quarantine = warehouse.table("psa_s.t"), warehouse.log("stg_s.rejected")
     for run in (MONDAY, replace(MONDAY, run_ts=datetime(2024, 2, 1))):
         load_with_quarantine(frame(SOURCE, rows), table, SPEC, CHECKS, run, quarantine, ["version"])
@@ -79,7 +80,9 @@ def test_too_many_failures_keep_a_run_out_of_the_next_layer(frame, warehouse, la
 
     def deliver(statuses, run):
         rows = frame(SOURCE, [(id_, status, None, 1) for id_, status in enumerate(statuses)])
-        graded = load_test_promote(rows, *layers, CHECKS, run, results, run_log, tolerated_percent=25)
+        graded = load_test_promote(
+            rows, *layers, CHECKS, run, results, run_log, tolerated_percent=25
+        )
         return rows_of(graded, "status", "promoted")
 
     assert deliver(["open", "open", "open", "?"], MONDAY) == [("pass", True), ("warn", True)]

@@ -3,8 +3,6 @@
 from datetime import date, timedelta
 from statistics import mean
 
-import pytest
-
 from tablekeep import Run, monitoring_log, run_checks
 from tablekeep.jobs import monitoring, quality
 from tablekeep.operators import learning
@@ -36,7 +34,8 @@ def test_the_forecast_learns_the_weekly_rhythm_and_ignores_the_days_it_scores(fr
     days = [date(2024, 1, 1) + timedelta(days=n) for n in range(28)]
     usual = {day: 20 if day.weekday() >= 5 else 100 for day in days}
     outage = {days[23]: 0}
-    volume = frame("shop int, day date, n_rows long", [(None, *day) for day in (usual | outage).items()])
+    counts = [(None, *day) for day in (usual | outage).items()]
+    volume = frame("shop int, day date, n_rows long", counts)
     model = learning.learn_volume(volume, ["shop"], until=days[21])
     assert rows_of(model) == [(None, False, 100, 100, 100), (None, True, 20, 20, 20)]
     scored = learning.score_volume(volume, model, ["shop"])
@@ -64,7 +63,8 @@ def test_learned_ranges_cut_only_thin_tails_and_count_later_violations_exactly(s
 
 def test_stored_ranges_serve_as_checks_in_a_test_run(frame, warehouse):
     past = frame("shop string, x int", [("a", 1), ("a", 5), (None, 100)])
-    stored = warehouse.publish_table(learning.learn_ranges(past, ["shop"], ["x"]), "monitoring.ranges")
+    ranges = learning.learn_ranges(past, ["shop"], ["x"])
+    stored = warehouse.publish_table(ranges, "monitoring.ranges")
     new = frame("shop string, x int", [("a", 5), ("a", 6), ("a", None), (None, 5), ("unseen", 0)])
     checks = learning.range_checks(stored.read(), ["shop"], ["x"])
     results = run_checks(new, "sales", checks, Run(), monitoring_log(warehouse, "results"))
@@ -72,7 +72,8 @@ def test_stored_ranges_serve_as_checks_in_a_test_run(frame, warehouse):
 
 
 def test_suggestions_find_the_planted_structure_despite_some_dirt(frame):
-    shops = frame("shop_no bigint, tags array<int>, unused string", [(1000 + n, [], None) for n in range(50)])
+    shop_rows = [(1000 + n, [], None) for n in range(50)]
+    shops = frame("shop_no bigint, tags array<int>, unused string", shop_rows)
     orders = [
         (n, 1000 + n % 50, ["new", "paid"][n % 2], f"u{n % 100}@example.org", n % 5 + 1, n / 7)
         for n in range(10_000, 10_396)

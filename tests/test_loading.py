@@ -63,7 +63,8 @@ def test_a_run_counts_what_it_does_and_a_repeat_publishes_nothing(frame, warehou
     table, run_log = new_table(), monitoring_log(warehouse, "load_counts")
     load_table(frame(SOURCE, versions([1, 2, 3, 4])), table, SPEC, run_on(1), run_log=run_log)
     delivery = frame(SOURCE, versions([1, 1, 5]) + versions([2], "closed"))
-    assert load_table(delivery, table, SPEC, run_on(2), run_log=run_log) == LoadCounts(4, 1, 1, 1, 2)
+    counts = load_table(delivery, table, SPEC, run_on(2), run_log=run_log)
+    assert counts == LoadCounts(4, n_inserted=1, n_updated=1, n_unchanged=1, n_not_read=2)
     folders = sorted(Path(table.path.removeprefix("file:")).iterdir())
     assert load_table(delivery, table, SPEC, run_on(3)) == LoadCounts(4, 0, 0, 3, 2)
     assert sorted(Path(table.path.removeprefix("file:")).iterdir()) == folders
@@ -104,7 +105,8 @@ def test_a_table_loaded_elsewhere_keeps_its_stamps_and_gets_new_hashes(
 ):
     schema = "ID int, STATUS string, TECH_KEY_HASH string, CREATED_TS timestamp_ntz, EXTRA int"
     path = str(tmp_path / "existing")
-    frame(schema, [(1, "open", "x", datetime(2020, 1, 1), 5), (2, "open", "y", None, 6)]).write.parquet(path)
+    existing = [(1, "open", "x", datetime(2020, 1, 1), 5), (2, "open", "y", None, 6)]
+    frame(schema, existing).write.parquet(path)
     table = new_table() if copied else new_table(adopts=path)
     if copied:
         import_table(path, table, SPEC)
@@ -171,7 +173,8 @@ def test_a_dated_table_rewrites_only_the_dates_that_change(
     load_table(frame(SOURCE, versions([3, 4])), table, SPEC, run_on(2))
     before = set(table.read().inputFiles())
 
-    wider = frame(SOURCE, versions([1, 3, 5])).withColumn("channel", F.when(F.col("id") == 3, "web"))
+    channel = F.when(F.col("id") == 3, "web")
+    wider = frame(SOURCE, versions([1, 3, 5])).withColumn("channel", channel)
     load_table(wider, table, replace(SPEC, tracked_cols=["status", "channel"]), run_on(3))
     untouched = before & set(table.read().inputFiles())
     assert {Path(file).parent.name for file in untouched} == {"created_date=2024-01-01"}

@@ -91,7 +91,8 @@ def test_a_run_inserts_new_keys_updates_changed_ones_and_keeps_the_rest(stored,
 
 def test_running_again_changes_nothing(stored, delivery):
     once = merge.incremental_load(delivery, stored, SPEC, RUN_B)
-    again = merge.incremental_load(delivery, once, SPEC, replace(RUN_B, run_ts=datetime(2025, 1, 1)))
+    later = replace(RUN_B, run_ts=datetime(2025, 1, 1))
+    again = merge.incremental_load(delivery, once, SPEC, later)
     assert rows_of(again) == rows_of(once)
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekeep.jobs import monitoring, quality
+from tablekeep.jobs.monitoring_sql import METRIC_ANOMALIES
 from tablekeep.operators.anomalies import clean_baseline_anomalies, metric_anomalies
 from tablekeep.operators.calendar import date_spine
 from tablekeep.operators.explanation import explain_anomalies
@@ -59,7 +60,8 @@ def test_the_calendar_follows_iso_weeks_across_a_new_year(spark):
 
 def test_metrics_cover_the_empty_days_of_a_range(frame):
     at = datetime(2024, 1, 2, 23, 59, 58, 500_000)
-    rows = frame("at timestamp_ntz, x int", [(at, 1), (at, None), (None, 5), (datetime(2025, 1, 1), 9)])
+    outside = [(None, 5), (datetime(2025, 1, 1), 9)]
+    rows = frame("at timestamp_ntz, x int", [(at, 1), (at, None), *outside])
     found = table_metrics(rows, "at", {"x": ["null_rate", "distinct_count"]}, (day(0), day(3)))
     series = defaultdict(list)
     for _, _, metric, value in rows_of(found):
@@ -90,7 +92,8 @@ def test_only_values_strictly_beyond_three_deviations_of_enough_history_are_flag
 
 def test_one_incident_does_not_hide_the_next(frame):
     values = [*[10, 11] * 5, 1000, 10, 20]
-    series = frame("shop int, day date, x double", [(None, day(n), x) for n, x in enumerate(values)])
+    rows = [(None, day(n), x) for n, x in enumerate(values)]
+    series = frame("shop int, day date, x double", rows)
     assert rows_of(metric_anomalies(series, ["shop"], "x").where("is_anomaly"), "x") == [(1000,)]
     expected = judged_cleanly(None, {day(n): Fraction(x) for n, x in enumerate(values)})
     assert [row[2] for row in expected if row[-1]] == [1000, 20]
@@ -155,7 +158,35 @@ def test_an_explanation_names_the_segment_in_which_a_shift_was_planted(frame):
     metrics = {"rows": None, "price": F.col("price")}
     found = by_key(explain_anomalies(sales, "day", ["shop", "channel"], metrics, judged), "metric")
     price, volume = found["price"], found["rows"]
-    assert (price.day, price.dimensions, price.shop, price.channel) == (day(9), "shop,channel", None, "app")
+    assert (price.day, price.dimensions) == (day(9), "shop,channel")
+    assert (price.shop, price.channel, price.is_localized) == (None, "app", True)
     assert (volume.day, volume.dimensions, volume.shop) == (day(11), "shop", "b")
     assert (price.share_of_shift, volume.share_of_shift) == (1, 1)
     assert volume.contribution == pytest.approx(-10)
+
+
+def test_every_flagged_metric_of_the_feed_is_explained_by_its_true_parts(spark, data_dir):
+    flagged = run_sql(data_dir, f"SELECT day, metric FROM ({METRIC_ANOMALIES}) WHERE is_anomaly")
+    segments = monitoring.anomaly_explanation(spark, data_dir).collect()
+    assert {(row.day, row.metric) for row in segments} == set(flagged.fetchall())
+
+    feed = run_sql(data_dir, "SELECT landed_ts::DATE AS day, * FROM response_feed")
+    by_day = defaultdict(list)
+    for values in feed.fetchall():
+        by_day[values[0]].append(dict(zip(feed.columns, values)))
+
+    def part(segment, on: date) -> float | None:
+        rows = by_day.get(on, [])
+        inside = [all(row[d] == segment[d] for d in segment.dimensions.split(",")) for row in rows]
+        if segment.metric == "row_count":
+            return sum(inside) if on >= min(by_day) else None
+        of_amounts = segment.metric == "amount_mean"
+        values = [row["amount"] if of_amounts else row["score"] is None for row in rows]
+        present = [(float(v), counts) for v, counts in zip(values, inside) if v is not None]
+        excess = [(value - segment.baseline_mean) * counts for value, counts in present]
+        return mean(excess) if excess else None
+
+    for segment in segments:
+        earlier = [part(segment, segment.day - timedelta(days=n)) for n in range(1, 15)]
+        usual = mean(value for value in earlier if value is not None)
+        assert segment.contribution == pytest.approx(part(segment, segment.day) - usual)

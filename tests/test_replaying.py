@@ -52,7 +52,8 @@ def test_a_backfill_continues_a_stored_table(frame, warehouse, changelog, layout
     backfill(frame(CHANGELOG, changelog), table, SPEC, "landed", end=DAYS[2])
     backfill(frame(CHANGELOG, changelog), table, SPEC, "landed", start=DAYS[2])
     for day in DAYS:
-        apply_run(expected, [row for row in changelog if row[-1].date() == day.date()], daily_run(day))
+        landed = [row for row in changelog if row[-1].date() == day.date()]
+        apply_run(expected, landed, daily_run(day))
     assert rows_of(table.read(), *COLUMNS) == in_any_order(expected.values())
 
 

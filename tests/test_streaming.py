@@ -99,7 +99,8 @@ def test_each_record_is_staged_once(monkeypatch, inbox, warehouse):
     def start():
         return stream_deduplicate(inbox.stream(), staging, ["version"], inbox.how)
 
-    run_with_a_stop(monkeypatch, inbox, shuffled_files(RECORDS * 2), start, staging, "append_unseen")
+    files = shuffled_files(RECORDS * 2)
+    run_with_a_stop(monkeypatch, inbox, files, start, staging, "append_unseen")
     assert_rows(staging.read(), RECORDS)
 
 
@@ -113,13 +114,14 @@ def test_a_stop_between_the_raw_table_and_quarantine_loses_no_line(
     def start():
         return stream_ingest(inbox.stream(), intake, inbox.how)
 
-    run_with_a_stop(monkeypatch, inbox, shuffled_files(lines * 2), start, intake.raw, "append_unseen")
+    files = shuffled_files(lines * 2)
+    run_with_a_stop(monkeypatch, inbox, files, start, intake.raw, "append_unseen")
     assert_rows(intake.raw.read().select("n"), [(n,) for n in range(1, 12, 2)])
     assert_rows(intake.quarantine.read().select("line_no"), [(n,) for n in range(0, 12, 2)])
 
 
 def test_checks_count_no_batch_twice(monkeypatch, inbox, warehouse):
-    tables = CheckTables(warehouse.table("m.results"), warehouse.log("m.parts"), warehouse.log("m.bad"))
+    tables = CheckTables(warehouse.table("m.results"), *map(warehouse.log, ["m.parts", "m.bad"]))
 
     def start():
         rows = inbox.stream().withColumn("state", F.col("status"))
@@ -128,7 +130,7 @@ def test_checks_count_no_batch_twice(monkeypatch, inbox, warehouse):
     run_with_a_stop(monkeypatch, inbox, shuffled_files(RECORDS), start, tables.results, "replace")
     failing = [record for record in RECORDS if record[1] is None]
     n_rows, n_failed = (Counter(record[2] for record in rows) for rows in (RECORDS, failing))
-    expected = [(status, "id_not_null", n, n_failed[status], "fail") for status, n in n_rows.items()]
+    expected = [(state, "id_not_null", n, n_failed[state], "fail") for state, n in n_rows.items()]
     assert_rows(tables.results.read(), expected)
     assert_rows(tables.failures.read().select("version", "id", "status"), failing)
     with pytest.raises(ValueError, match="batch by batch"):
@@ -146,8 +148,10 @@ def test_metrics_count_no_batch_twice(monkeypatch, inbox, warehouse):
 
 
 def test_a_running_stream_picks_up_csv_files_and_names_them(spark, inbox, warehouse):
-    table, spec = warehouse.table("psa_s.t"), LoadSpec(["id"], ["version", "file"], order_by=["version"])
-    arrivals = read_arrivals(spark, str(inbox.folder), "id int, version int", "csv", file_col="file")
+    table = warehouse.table("psa_s.t")
+    spec = LoadSpec(["id"], ["version", "file"], order_by=["version"])
+    schema = "id int, version int"
+    arrivals = read_arrivals(spark, str(inbox.folder), schema, "csv", file_col="file")
     (inbox.folder / "first.csv").write_text("id,version\n1,1\n")
     query = stream_load(arrivals, table, spec, StreamRun(inbox.how.checkpoint, every="1 second"))
     try:

@@ -108,7 +108,8 @@ def test_a_log_takes_each_entry_once_and_gains_columns(spark, frame, warehouse):
     log.append(frame("id int", [(1,)]), "first")
     assert rows_of(log.append(frame("id int", [(9,)]), "first")) == [(1,)]
     log.append(frame("note string, id int", [("x", 2)]), "second")
-    assert rows_of(log.read()) == rows_of(spark.table(log.name), "id", "note") == [(1, None), (2, "x")]
+    assert rows_of(log.read()) == [(1, None), (2, "x")]
+    assert rows_of(spark.table(log.name), "id", "note") == rows_of(log.read())
     with pytest.raises(TypeError, match="stored as int"):
         log.append(frame("id string", [("3",)]), "third")
 
