@@ -1,5 +1,8 @@
 """The Spark session. The library works with any; this one is for its own command line."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +23,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def using_shuffle_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """Change that number for the length of a `with` block."""
+    before = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

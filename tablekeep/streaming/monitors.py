@@ -16,6 +16,7 @@ from tablekeep.operators.checks import (
     with_status,
 )
 from tablekeep.plans.loading import load_table
+from tablekeep.session import shuffle_partitions, task_slots, using_shuffle_partitions
 from tablekeep.sources.tables import LogTable, Table
 from tablekeep.spec import LoadSpec, Run
 from tablekeep.streaming.arrivals import StreamRun, for_each_batch
@@ -69,6 +70,12 @@ def stream_metrics(
     """
     totals = stream.groupBy(*by).agg(*[metric.alias(name) for name, metric in metrics.items()])
     spec = LoadSpec(key_cols=by, tracked_cols=list(metrics))
-    return for_each_batch(
-        totals, how, lambda batch, run: load_table(batch, target, spec, run), output_mode="update"
-    )
+
+    def merge_totals(batch: DataFrame, run: Run) -> None:
+        load_table(batch, target, spec, run)
+
+    # A stream keeps the partition count that it starts with, and writes state files for every
+    # partition in every batch. The session's count suits the source, not this small state.
+    spark = stream.sparkSession
+    with using_shuffle_partitions(spark, min(shuffle_partitions(spark), task_slots(spark))):
+        return for_each_batch(totals, how, merge_totals, output_mode="update")
