@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
         return args.command(spark, args)
-    except* (ValueError, LookupError, FileNotFoundError) as refusals:
+    except* (ValueError, FileNotFoundError) as refusals:
         for refusal in refusals.exceptions:
             print(f"tablekeep: {refusal}", file=sys.stderr)
     return REFUSED

@@ -1,5 +1,6 @@
 """Names and values as Spark SQL text, for table definitions and stored checks."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -20,7 +21,9 @@ def literal(value: Scalar) -> str:
     """A constant."""
     match value:
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            # Besides quotes and backslashes, Spark would act on a ${variable} inside the text.
+            escaped = re.sub(r"['\\]|(?<=\$)\{", r"\\\g<0>", value)
+            return f"'{escaped}'"
         case datetime():
             return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
         case date():

@@ -31,5 +31,7 @@ def added_fields(stored: StructType, arriving: StructType) -> list[StructField]:
         arriving_type = column.dataType.simpleString().lower()
         stored_type = stored_types.get(column.name.lower(), arriving_type)
         if stored_type != arriving_type:
-            raise TypeError(f"{column.name} arrives as {arriving_type}, is stored as {stored_type}")
+            raise ValueError(
+                f"{column.name} arrives as {arriving_type} but is stored as {stored_type}"
+            )
     return [column for column in arriving if column.name.lower() not in stored_types]

@@ -15,6 +15,12 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column) -> Column:
+    """A zoned `timestamp` as the `timestamp_ntz` that a clock in UTC showed."""
+    since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return timestamp_literal(datetime(1970, 1, 1)) + since_epoch
+
+
 def whole_seconds(ts: Column) -> Column:
     """Seconds since the start of year 1. The count is positive, so cutting always goes down."""
     return (ts.cast("timestamp_ntz") - timestamp_literal(datetime.min)).cast("long")

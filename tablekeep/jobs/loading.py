@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.statistics import money_sum
+from tablekeep.functions.times import day_of
 from tablekeep.jobs.service import (
     AFTER_FEBRUARY,
     AMOUNT_RANGE,
@@ -114,7 +115,7 @@ def incremental_load_partitioned(
     is_new = F.col("created_by").eqNullSafe(run.actor) & (F.col("created_ts") == F.col("loaded_at"))
     return (
         responses.read()
-        .groupBy(CREATED_DATE)
+        .groupBy(day_of("created_ts").alias(CREATED_DATE))
         .agg(
             F.count("*").alias("n_rows"),
             money_sum("amount").alias("amount_sum"),

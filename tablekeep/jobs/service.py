@@ -23,8 +23,9 @@ from tablekeep.plans.records import monitoring_log, record
 from tablekeep.session import shuffle_partitions, task_slots
 from tablekeep.sources.catalog import Docs
 from tablekeep.sources.folders import Folder
+from tablekeep.sources.logs import LogTable
 from tablekeep.sources.scratch import scratch_folder
-from tablekeep.sources.tables import LogTable, Table
+from tablekeep.sources.tables import Table
 from tablekeep.sources.warehouse import PERSISTENT, Warehouse, layer_name
 from tablekeep.spec import LoadSpec, Run
 

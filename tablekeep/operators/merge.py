@@ -9,10 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tablekeep.functions.hashing import surrogate_key
 from tablekeep.functions.quoting import identifier
-from tablekeep.functions.schemas import lacking
+from tablekeep.functions.schemas import lacking, type_of
+from tablekeep.functions.times import in_utc
 from tablekeep.operators.columns import (
     add_data_hash,
     add_key_hash,
@@ -127,12 +129,14 @@ def hashed_versions(source: DataFrame, spec: LoadSpec, per: Sequence[str] = ())
 def scan_target(target: DataFrame, spec: LoadSpec, staged: DataFrame | None = None) -> DataFrame:
     """The stored rows with their payload hash, which is always derived from the stored values.
 
-    A table without key hashes gets them, in front of its other technical columns. Columns that are
-    new in `staged` are added first, so that a newly tracked column counts as null.
+    A table from elsewhere gets key hashes, in front of its other technical columns, and its stamps
+    in UTC. Columns that are new in `staged` are added first, so a newly tracked one counts as null.
     """
     if lacking([KEY_HASH], target.columns):
         business = lacking(target.columns, TECHNICAL_COLUMNS)
         technical = lacking(target.columns, business)
+        zoned = [name for name in technical if isinstance(type_of(target, name), TimestampType)]
+        target = target.withColumns({name: in_utc(F.col(name)) for name in zoned})
         target = add_key_hash(target, spec).select(*business, KEY_HASH, *technical)
     if staged is not None:
         target = append_new_columns(target, first_state(staged))

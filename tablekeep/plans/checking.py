@@ -16,8 +16,9 @@ from tablekeep.operators.intervals import interval_filter
 from tablekeep.plans.layers import Layer, stamped_with
 from tablekeep.plans.loading import LoadCounts, load_table
 from tablekeep.plans.records import record
+from tablekeep.sources.logs import LogTable
 from tablekeep.sources.readers import Source, scan_source
-from tablekeep.sources.tables import LogTable, Table
+from tablekeep.sources.tables import Table
 from tablekeep.spec import LoadSpec, Run
 
 
@@ -34,8 +35,8 @@ def run_checks(
     A failing check is a result and not an error, so it stops nothing.
     """
     counts = count_failures(scan_source(results.spark, source), checks)
-    graded = with_status(counts, tolerated_percent)
-    return record(results, graded.select(F.lit(run.job_id).alias("job_id"), "*"), table_name, run)
+    graded = with_status(counts, tolerated_percent).select(F.lit(run.job_id).alias("job_id"), "*")
+    return record(results, graded, table_name, run, part=",".join(check.name for check in checks))
 
 
 def load_with_quarantine(

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from tablekeep.operators.joins import fits_broadcast
 from tablekeep.operators.parsing import OK
 from tablekeep.session import task_slots
+from tablekeep.sources.logs import LogTable
 from tablekeep.sources.scratch import temporarily
-from tablekeep.sources.tables import LogTable
 
 LINE_KEY = ("file_name", "line_no")
 

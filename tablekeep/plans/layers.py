@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekeep.plans.loading import LoadCounts, load_table
+from tablekeep.sources.logs import LogTable
 from tablekeep.sources.readers import Source
-from tablekeep.sources.tables import LogTable, Table
+from tablekeep.sources.tables import Table
 from tablekeep.spec import LoadSpec, Run
 
 

@@ -9,14 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekeep.functions.times import day_of
 from tablekeep.operators import merge
 from tablekeep.operators.columns import append_new_columns
 from tablekeep.operators.intervals import interval_filter
 from tablekeep.operators.joins import fits_broadcast
 from tablekeep.plans.records import record
+from tablekeep.sources.logs import LogTable
 from tablekeep.sources.readers import Source, scan_source
 from tablekeep.sources.scratch import observed, temporarily
-from tablekeep.sources.tables import CREATED_DATE, DatedTable, Draft, LogTable, Table
+from tablekeep.sources.tables import DatedTable, Draft, Table
 from tablekeep.spec import CHANGE_TYPE, DATA_HASH, KEY_HASH, LoadSpec, Run
 
 _BYTES_PER_KEY_HASH = 64
@@ -68,9 +70,9 @@ def load_table(
 
 def import_table(existing: Source, target: Table, spec: LoadSpec) -> None:
     """Copy a table that was loaded elsewhere into `target`'s layout, keeping all its stamps."""
+    draft = target.draft(spec.key_cols)
     rows = merge.scan_target(scan_source(target.spark, existing).drop(KEY_HASH), spec)
-    draft, buckets = target.draft(), target.bucket_count()
-    target.write(draft, _in_buckets(rows.drop(DATA_HASH), buckets), buckets)
+    target.write(draft, target.arranged(draft, rows.drop(DATA_HASH)))
     target.publish(draft)
 
 
@@ -82,22 +84,33 @@ def stage_and_write(
     full_refresh: bool = False,
 ) -> LoadCounts:
     """Merge `stage(rows, spec)` into `target` in the cheapest way that its layout allows."""
-    draft = target.draft()
-    before = None if full_refresh or not target.exists() else target.read()
+    draft = target.draft(spec.key_cols)
+    before = None if full_refresh or not target.exists() else _stored_rows(target, spec)
     spec = merge.fit_to_source(spec, rows, before)
-    staged = stage(rows, spec)
     if before is None:
-        return _write_first(staged, target, draft)
-    if isinstance(target, DatedTable) and KEY_HASH in before.columns:
-        return _merge_touched_dates(staged, before.drop(CREATED_DATE), spec, target, draft)
-    return _merge_whole(staged, before, spec, target, draft)
+        return _write_first(stage(rows, spec), target, draft)
+    if not isinstance(target, DatedTable):
+        return _merge_whole(stage(rows, spec), before, spec, target, draft)
+    if KEY_HASH not in before.columns:
+        import_table(before, target, spec)
+        draft, before = target.draft(spec.key_cols), target.read()
+    return _merge_touched_dates(stage(rows, spec), before, spec, target, draft)
+
+
+def _stored_rows(target: Table, spec: LoadSpec) -> DataFrame:
+    """The table, without its key hashes unless a load made them from this same key."""
+    hashed_key = target.hashed_key()
+    if not hashed_key:
+        return target.read().drop(KEY_HASH)
+    if hashed_key != [name.lower() for name in spec.key_cols]:
+        raise ValueError(f"{target.name} is keyed by {hashed_key}; a full refresh changes that")
+    return target.read()
 
 
 def _write_first(staged: DataFrame, target: Table, draft: Draft) -> LoadCounts:
-    buckets = target.bucket_count()
-    inserts = _in_buckets(staged, buckets).withColumn(CHANGE_TYPE, F.lit(merge.INSERT))
+    inserts = target.arranged(draft, staged).withColumn(CHANGE_TYPE, F.lit(merge.INSERT))
     inserts, observation = observed(inserts, **merge.change_counts())
-    target.write(draft, merge.first_state(inserts.drop(CHANGE_TYPE)), buckets)
+    target.write(draft, merge.first_state(inserts.drop(CHANGE_TYPE)))
     target.publish(draft)
     return LoadCounts(**observation.get)
 
@@ -106,12 +119,11 @@ def _merge_whole(
     staged: DataFrame, before: DataFrame, spec: LoadSpec, target: Table, draft: Draft
 ) -> LoadCounts:
     """One job in which each task joins, counts and writes one bucket."""
-    buckets = target.bucket_count()
-    stored = _in_buckets(merge.scan_target(before, spec, staged), buckets)
-    compared = merge.compare(_in_buckets(staged, buckets), stored, spec)
+    stored = target.arranged(draft, merge.scan_target(before, spec, staged))
+    compared = merge.compare(target.arranged(draft, staged), stored, spec)
     compared, observation = observed(compared, **merge.change_counts())
     after = merge.next_state(compared, spec.insert_only)
-    target.write(draft, after, buckets)
+    target.write(draft, after)
     counts = LoadCounts(**observation.get)
     if counts.n_written or after.columns != before.columns:
         target.publish(draft)
@@ -134,14 +146,12 @@ def _merge_touched_dates(
         with temporarily(merge.written_rows(compared, spec.insert_only)) as changes:
             counts = LoadCounts(**observation.get)
             if counts.n_written or changes.columns != before.columns:
-                dates = changes.select(F.col("created_ts").cast("date")).distinct().collect()
-                touched = target.read([row[0] for row in dates]).drop(CREATED_DATE)
-                others = touched.join(changes.select(KEY_HASH), KEY_HASH, "left_anti")
-                target.write_dates(draft, changes.unionByName(append_new_columns(others, changes)))
+                target.write_dates(draft, _touched_dates_with(changes, target))
                 target.publish(draft)
     return replace(counts, n_not_read=before.count() - counts.n_updated - counts.n_unchanged)
 
 
-def _in_buckets(rows: DataFrame, buckets: int | None) -> DataFrame:
-    """Spark drops a repartition that rows already satisfy, so a bucketed table is not shuffled."""
-    return rows.repartition(buckets, KEY_HASH) if buckets else rows
+def _touched_dates_with(changes: DataFrame, target: DatedTable) -> DataFrame:
+    dates = [row[0] for row in changes.select(day_of("created_ts")).distinct().collect()]
+    others = target.read(dates).join(changes.select(KEY_HASH), KEY_HASH, "left_anti")
+    return changes.unionByName(append_new_columns(others, changes))

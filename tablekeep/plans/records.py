@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablekeep.functions.schemas import lacking
 from tablekeep.functions.times import timestamp_literal
 from tablekeep.sources.catalog import Docs
-from tablekeep.sources.tables import LogTable
+from tablekeep.sources.logs import LogTable
 from tablekeep.sources.warehouse import MONITORING, Warehouse
 from tablekeep.spec import Run
 
@@ -23,10 +23,11 @@ def monitoring_log(warehouse: Warehouse, name: str) -> LogTable:
     return warehouse.log(f"{MONITORING}.{name}", Docs(description, _STAMP_DOCS))
 
 
-def record(log: LogTable, rows: DataFrame, table_name: str, run: Run) -> DataFrame:
+def record(log: LogTable, rows: DataFrame, table_name: str, run: Run, part: str = "") -> DataFrame:
     """Append what a run found out about a table, once per run, and return the stored rows.
 
-    Earlier runs stay in the log. Reading the result back spares computing it a second time.
+    `part` tells several findings of one run apart. Earlier runs stay in the log. Reading the
+    result back spares computing it a second time.
     """
     stamps = {
         "job_id": F.lit(run.job_id),
@@ -34,5 +35,5 @@ def record(log: LogTable, rows: DataFrame, table_name: str, run: Run) -> DataFra
         "table_name": F.lit(table_name),
     }
     added = [stamps[name].alias(name) for name in lacking(stamps, rows.columns)]
-    stored = log.append(rows.select(*added, "*"), entry_id=repr((table_name, run)))
+    stored = log.append(rows.select(*added, "*"), entry_id=repr((table_name, run, part)))
     return stored.select(*rows.columns)

@@ -11,9 +11,10 @@ from tablekeep.operators.joins import lookup
 from tablekeep.operators.replay import STEP, daily_runs, stage_runs
 from tablekeep.operators.schedule import assign_runs, refused_runs, scheduled_runs
 from tablekeep.plans.loading import LoadCounts, load_table, stage_and_write
+from tablekeep.sources.logs import LogTable
 from tablekeep.sources.readers import Source, scan_source
 from tablekeep.sources.scratch import temporarily
-from tablekeep.sources.tables import LogTable, Table
+from tablekeep.sources.tables import Table
 from tablekeep.spec import LoadSpec, Run, parse_bound
 
 

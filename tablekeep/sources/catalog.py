@@ -41,13 +41,14 @@ class Docs:
 
 @dataclass(frozen=True)
 class CatalogEntry:
-    """The catalog's record of one table. It notes which of the table's writes it shows."""
+    """The catalog's record of the table kept at `home`. It notes which write it shows."""
 
     spark: SparkSession
     name: str
+    home: str
 
-    def define(self, schema: StructType, docs: Docs, layout: str, home: str, location: str) -> str:
-        """Create the entry unless it exists with this definition for the table kept at `home`.
+    def define(self, schema: StructType, docs: Docs, layout: str, location: str = "") -> str:
+        """Create the entry unless it exists with this definition.
 
         An entry is kept for as long as its definition holds, and with it any grants on it.
         Returns the write that was last passed to `mark`, which is empty for a new entry.
@@ -56,7 +57,7 @@ class CatalogEntry:
             f"({docs.described(schema).toDDL()}) USING parquet {layout} "
             f"COMMENT {literal(docs.table)}"
         )
-        fingerprint = hashlib.sha256(f"{definition} {home}".encode()).hexdigest()
+        fingerprint = hashlib.sha256(f"{definition} {self.home}".encode()).hexdigest()
         properties = self._properties()
         if properties.get(_DEFINITION) == fingerprint:
             return properties.get(_SHOWS, "")
@@ -64,7 +65,7 @@ class CatalogEntry:
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified(self.name)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified(self.name)} {definition} "
-            f"LOCATION {literal(location)} "
+            f"LOCATION {literal(location or self.home)} "
             f"TBLPROPERTIES ({literal(_DEFINITION)} = {literal(fingerprint)})"
         )
         return ""

@@ -72,7 +72,11 @@ def temporarily(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def observed(df: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that the next action on the returned frame evaluates in passing."""
+    """Attach aggregates that the next action on the returned frame evaluates in passing.
+
+    Attach them after the last shuffle. Only there does Spark count a task that had to be run
+    again, as after the loss of an executor, once.
+    """
     observation = Observation()
     named = [figure.alias(name) for name, figure in figures.items()]
     return df.observe(observation, *named), observation

@@ -1,39 +1,27 @@
-"""Parquet tables that are changed by writing a new folder and then switching readers to it.
-
-Plain Parquet has no MERGE, and overwriting a folder destroys it before the new rows exist. So every
-write goes to a new folder below the table's path and counts only once a marker file is put in it.
-A run that stops earlier leaves a folder that nobody reads, and its restart needs no clean-up.
-Published files are never changed or removed.
-"""
+"""Tables that hold a current state. See `published` for how they are changed safely."""
 
 from __future__ import annotations
 
-import hashlib
-import json
-import threading
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from typing import Any
+from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tablekeep.functions.quoting import qualified
-from tablekeep.functions.schemas import added_fields
+from tablekeep.functions.schemas import lacking
 from tablekeep.functions.times import day_of
 from tablekeep.session import shuffle_partitions
-from tablekeep.sources.catalog import CatalogEntry, Docs
-from tablekeep.sources.folders import Folder
+from tablekeep.sources.published import Marker, PublishedFolders, next_label
 from tablekeep.sources.readers import scan_source
-from tablekeep.sources.scratch import NewFolder, observed
+from tablekeep.sources.scratch import NewFolder
 from tablekeep.spec import KEY_HASH
 
 CREATED_DATE = "created_date"
-_MARKER = "_published.json"
+_VERSION = "table_version"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
-_LOG_REGISTRATION = threading.Lock()
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -46,54 +34,24 @@ class Draft:
 
     folder: NewFolder
     follows: str | None
-    details: dict[str, Any] = field(default_factory=dict)
-
-
-@dataclass
-class _Published:
-    spark: SparkSession
-    name: str
-    path: str
-    docs: Docs = field(default_factory=Docs)
-
-    def exists(self) -> bool:
-        """Whether there is anything to read."""
-        return bool(self.writes())
-
-    def writes(self) -> list[str]:
-        """The names of the published folders, oldest first."""
-        return [marker.split("/")[0] for marker in self._home.find(f"*/{_MARKER}")]
-
-    @property
-    def _home(self) -> Folder:
-        return Folder(self.spark, self.path)
-
-    @property
-    def _entry(self) -> CatalogEntry:
-        return CatalogEntry(self.spark, self.name)
-
-    def _newest(self) -> str | None:
-        return max(self.writes(), default=None)
-
-    def _details(self, write: str) -> dict[str, Any]:
-        return json.loads((self._home / write).read_text(_MARKER))
-
-    def _missing(self) -> LookupError:
-        return LookupError(f"{self.name} has not been written to {self.path} yet")
+    layout: dict[str, Any]
+    schema: StructType = field(default_factory=StructType)
 
 
 @dataclass
-class Table(_Published):
+class Table(PublishedFolders):
     """A table whose every version is complete. One run at a time may write it.
 
     buckets: loads bucket the table by key hash, so that the next merge does not shuffle it. The
              count defaults to the stored one, and at first to `spark.sql.shuffle.partitions`.
     adopts:  name or path of an existing table that serves as the content until the first write.
-             It is neither copied nor changed. Key hashes in it are ignored and derived anew.
+             It is neither copied nor changed.
     """
 
     buckets: int | None = None
     adopts: str | None = None
+    _stored_by: ClassVar[str] = "buckets"
+    _data_folders: ClassVar[str] = f"{_VERSION}=*"
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
@@ -107,31 +65,37 @@ class Table(_Published):
             return self.spark.table(qualified(self.name))
         return self._adopted()
 
+    def hashed_key(self) -> list[str]:
+        """The columns that the stored key hashes were made from; none unless a load wrote them."""
+        version = self._newest()
+        return self._marker(version).layout["key"] if version else []
+
     def replace(self, df: DataFrame) -> None:
         """Make `df` the table's content."""
         draft = self.draft()
-        self.write(draft, df)
+        self.write(draft, self.arranged(draft, df))
         self.publish(draft)
 
-    def bucket_count(self) -> int | None:
-        """The number of buckets that the next load writes."""
-        if self.buckets:
-            return self.buckets
-        version = self._newest()
-        stored = version and self._details(version).get("buckets")
-        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        return stored or min(shuffle_partitions(self.spark), most)
-
-    def draft(self) -> Draft:
+    def draft(self, hashed_key: Sequence[str] = ()) -> Draft:
         """Begin the next version. Call this before reading the rows that it will be based on."""
         newest = self._newest()
         if newest is None:
             self._entry.require_free()
-        return Draft(NewFolder(self._home, f"table_version={_number(newest) + 1:08d}"), newest)
+        layout = {"key": [name.lower() for name in hashed_key]}
+        layout[self._stored_by] = self._next_layout(newest, bool(hashed_key))
+        return Draft(NewFolder(self._home, next_label(_VERSION, newest)), newest, layout)
 
-    def write(self, draft: Draft, df: DataFrame, buckets: int | None = None) -> None:
-        """Fill a draft. With `buckets`, no bucket's rows should be spread over several tasks."""
-        draft.details = {"schema": df.schema.jsonValue(), "buckets": buckets}
+    def arranged(self, draft: Draft, df: DataFrame) -> DataFrame:
+        """`df`, spread over tasks the way that `write` needs it to make few and large files.
+
+        Spark drops a repartition that rows already satisfy, so a stored version is not shuffled.
+        """
+        buckets = draft.layout["buckets"]
+        return df.repartition(buckets, KEY_HASH) if buckets else df
+
+    def write(self, draft: Draft, df: DataFrame) -> None:
+        """Fill a draft with `arranged` rows."""
+        draft.schema, buckets = df.schema, draft.layout["buckets"]
         if not buckets:
             df.write.parquet(draft.folder.path)
             return
@@ -148,26 +112,48 @@ class Table(_Published):
         """Switch readers to a written draft, unless that would undo another run's work."""
         if self._newest() != draft.follows:
             raise ConcurrentWriteError(f"{self.name} was changed by another run; run again")
-        draft.folder.create_text(_MARKER, json.dumps(draft.details))
+        self._mark(draft.folder, draft.follows, draft.schema, **draft.layout)
         self._register(draft.folder.name)
 
     def superseded(self) -> list[str]:
         """The folders that the newest version no longer needs, for a retention job to delete."""
-        newest = self._newest() or ""
-        older = [name for name in self._home.find("table_version=*") if name < newest]
-        return [(self._home / name).path for name in older]
+        newest = self._newest()
+        if newest is None:
+            return []
+        needed = set(self._locations(self._readable(newest)).values())
+        older = [name for name in self._home.find(self._data_folders) if name < newest]
+        return [path for name in older if (path := (self._home / name).path) not in needed]
+
+    def _newest(self) -> str | None:
+        return max(self.writes(), default=None)
+
+    def _locations(self, marker: Marker) -> dict[str, str]:
+        """The folders of a version's partitions, which may lie in older versions."""
+        return {}
 
     def _adopted(self) -> DataFrame:
         if self.adopts is None:
             raise self._missing()
-        return scan_source(self.spark, self.adopts).drop(KEY_HASH)
+        return scan_source(self.spark, self.adopts)
+
+    def _next_layout(self, newest: str | None, has_key_hash: bool) -> Any:
+        if not has_key_hash:
+            return None
+        chosen = self.buckets or (newest and self._marker(newest).layout.get("buckets"))
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return chosen or min(shuffle_partitions(self.spark), most)
+
+    def _readable(self, version: str) -> Marker:
+        marker = self._marker(version)
+        if self._stored_by not in marker.layout:
+            raise ValueError(f"{self.name} is stored in another layout; a full refresh changes it")
+        return marker
 
     def _register(self, version: str) -> None:
-        details = self._details(version)
-        buckets = details["buckets"]
-        layout = f"CLUSTERED BY ({KEY_HASH}) INTO {buckets} BUCKETS" if buckets else ""
-        location = (self._home / version).path
-        if self._entry.define(_schema(details), self.docs, layout, self.path, location) != version:
+        marker, location = self._readable(version), (self._home / version).path
+        buckets = marker.layout["buckets"]
+        clause = f"CLUSTERED BY ({KEY_HASH}) INTO {buckets} BUCKETS" if buckets else ""
+        if self._entry.define(marker.schema, marker.docs, clause, location) != version:
             self._entry.move(location)
             self._entry.mark(version)
 
@@ -177,165 +163,60 @@ class DatedTable(Table):
     """A table with one folder per creation date, of which a load rewrites only those it changes.
 
     `created_ts` never changes for a key, so no row moves between dates. Each date is read from the
-    newest version that wrote it.
+    newest version that wrote it. There are no buckets, which would multiply the files.
     """
 
+    _stored_by: ClassVar[str] = "dates"
+    _data_folders: ClassVar[str] = f"{_VERSION}=*/{CREATED_DATE}=*"
+
     def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
-        """The table, or some dates of it, with `created_date` as its last column."""
+        """The table, or only the folders of some dates. By name it also shows `created_date`."""
         version = self._newest()
         if version is None:
-            return self._adopted().withColumn(CREATED_DATE, day_of("created_ts"))
+            return self._adopted()
         self._register(version)
-        details = self._details(version)
-        schema = _schema(details).add(CREATED_DATE, "date")
-        locations = self._locations(details)
+        marker = self._marker(version)
+        locations = self._locations(marker)
         if dates is not None:
             wanted = {str(day or _NO_DATE) for day in dates}
             locations = {day: path for day, path in locations.items() if day in wanted}
-        if not locations:
-            return self.spark.table(qualified(self.name)).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*locations.values()).select(*schema.names)
-
-    def bucket_count(self) -> None:
-        """Dated tables are not bucketed, which would multiply their files by the bucket count."""
-        return None
-
-    def write(self, draft: Draft, df: DataFrame, buckets: None = None) -> None:
-        """Fill a draft with the whole table."""
-        rows = df.drop(CREATED_DATE)
-        dated = rows.withColumn(CREATED_DATE, day_of("created_ts"))
-        # Rebalancing gives small dates one file each and spreads a large date over many tasks.
-        writer = dated.hint("rebalance", CREATED_DATE).write
-        writer.partitionBy(CREATED_DATE).parquet(draft.folder.path)
+        return self.spark.read.schema(marker.schema).parquet(*locations.values())
+
+    def arranged(self, draft: Draft, df: DataFrame) -> DataFrame:
+        """`df` rebalanced, so that a small date gets one file and a large one many tasks."""
+        if not lacking([CREATED_DATE], df.columns):
+            raise ValueError(f"{self.name} derives {CREATED_DATE} itself; rename that column")
+        return _with_date(df).hint("rebalance", CREATED_DATE).drop(CREATED_DATE)
+
+    def write(self, draft: Draft, df: DataFrame) -> None:
+        """Fill a draft with the `arranged` rows of the whole table."""
+        _with_date(df).write.partitionBy(CREATED_DATE).parquet(draft.folder.path)
         written = [name.split("=")[1] for name in draft.folder.find(f"{CREATED_DATE}=*")]
-        draft.details = {
-            "schema": rows.schema.jsonValue(),
-            "dates": dict.fromkeys(written, draft.folder.name),
-        }
+        draft.schema, draft.layout["dates"] = df.schema, dict.fromkeys(written, draft.folder.name)
 
     def write_dates(self, draft: Draft, df: DataFrame) -> None:
         """Fill a draft that replaces the dates in `df` and keeps the files of all others."""
-        self.write(draft, df)
-        draft.details["dates"] = self._details(draft.follows)["dates"] | draft.details["dates"]
+        self.write(draft, self.arranged(draft, df))
+        draft.layout["dates"] = self._marker(draft.follows).layout["dates"] | draft.layout["dates"]
 
-    def superseded(self) -> list[str]:
-        """The folders that the newest version no longer needs, for a retention job to delete."""
-        newest = self._newest()
-        if newest is None:
-            return []
-        needed = set(self._locations(self._details(newest)).values())
-        folders = self._home.find(f"table_version=*/{CREATED_DATE}=*")
-        older = [name for name in folders if name < newest]
-        return [path for name in older if (path := (self._home / name).path) not in needed]
+    def _next_layout(self, newest: str | None, has_key_hash: bool) -> Any:
+        return {}
 
-    def _locations(self, details: dict[str, Any]) -> dict[str, str]:
+    def _locations(self, marker: Marker) -> dict[str, str]:
         return {
             day: (self._home / version / f"{CREATED_DATE}={day}").path
-            for day, version in details["dates"].items()
+            for day, version in marker.layout["dates"].items()
         }
 
     def _register(self, version: str) -> None:
-        details = self._details(version)
-        schema = _schema(details).add(CREATED_DATE, "date")
-        layout = f"PARTITIONED BY ({CREATED_DATE})"
-        shown = self._entry.define(schema, self.docs, layout, self.path, self.path)
+        marker = self._readable(version)
+        schema = marker.schema.add(CREATED_DATE, "date")
+        shown = self._entry.define(schema, marker.docs, f"PARTITIONED BY ({CREATED_DATE})")
         if shown != version:
-            moved = {day for day, written_by in details["dates"].items() if written_by > shown}
-            self._entry.set_partitions(CREATED_DATE, self._locations(details), moved)
+            moved = {day for day, writer in marker.layout["dates"].items() if writer > shown}
+            self._entry.set_partitions(CREATED_DATE, self._locations(marker), moved)
             self._entry.mark(version)
 
 
-@dataclass
-class LogTable(_Published):
-    """A table that only grows: results, quarantined rows, raw deliveries.
-
-    Each append is one folder that counts whole or not at all, and repeating it adds nothing.
-    Several runs may append at once, and an append may bring new columns.
-    """
-
-    def read(self) -> DataFrame:
-        """All appended rows."""
-        entries = self.writes()
-        if not entries:
-            raise self._missing()
-        self._register(entries)
-        return self._read(entries)
-
-    def append(self, df: DataFrame, entry_id: str) -> DataFrame:
-        """Append `df` unless `entry_id` was appended before. Returns the entry's stored rows."""
-        label = hashlib.sha256(entry_id.encode()).hexdigest()[:24]
-        entry = next((name for name in self.writes() if f"-{label}-" in name), None)
-        if entry is None:
-            entry = self._publish(self._write(df, label))
-        self._register(self.writes())
-        return self._read([entry])
-
-    def append_unseen(self, df: DataFrame, key: Sequence[str]) -> int:
-        """Append the rows of `df`, one per key, whose key is not stored yet. Returns their number.
-
-        The table itself remembers the keys, so a copy is recognized however late it comes. Only
-        stored keys within the range of the first key column in `df` are compared, which for ids
-        and dated file names spares nearly all of the table.
-        """
-        entries = self.writes()
-        if entries:
-            low, high = df.agg(F.min(key[0]), F.max(key[0])).first()
-            in_range = F.col(key[0]).between(low, high) | F.col(key[0]).isNull()
-            seen = self._read(entries).where(in_range).select(F.struct(*key).alias("_seen"))
-            df = df.join(seen, F.struct(*key) == F.col("_seen"), "left_anti")
-        df, observation = observed(df, n_rows=F.count("*"))
-        draft = self._write(df, "unseen")
-        n_rows = observation.get["n_rows"]
-        if n_rows or not entries:
-            self._publish(draft)
-        else:
-            draft.folder.remove()
-        self._register(self.writes())
-        return n_rows
-
-    def _read(self, entries: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._columns(entries))
-        return reader.parquet(*[(self._home / entry).path for entry in entries])
-
-    def _write(self, df: DataFrame, label: str) -> Draft:
-        entries = self.writes()
-        if not entries:
-            self._entry.require_free()
-        newest, schema = max(entries, default=None), _widened(self._columns(entries), df.schema)
-        folder = NewFolder(self._home, f"log_entry={_number(newest) + 1:08d}-{label}")
-        df.write.parquet(folder.path)
-        return Draft(folder, newest, {"schema": schema.jsonValue()})
-
-    def _publish(self, draft: Draft) -> str:
-        draft.folder.create_text(_MARKER, json.dumps(draft.details))
-        return draft.folder.name
-
-    def _columns(self, entries: Sequence[str]) -> StructType:
-        """Each entry knows the columns of those before it, but not of those written beside it."""
-        schema = StructType()
-        for entry in entries:
-            if _number(entry) == _number(entries[-1]):
-                schema = _widened(schema, _schema(self._details(entry)))
-        return schema
-
-    def _register(self, entries: Sequence[str]) -> None:
-        schema = self._columns(entries).add("log_entry", "string")
-        layout, state = "PARTITIONED BY (log_entry)", f"{len(entries)} up to {entries[-1]}"
-        with _LOG_REGISTRATION:
-            if self._entry.define(schema, self.docs, layout, self.path, self.path) != state:
-                locations = {name.split("=")[1]: (self._home / name).path for name in entries}
-                self._entry.add_partitions("log_entry", locations)
-                self._entry.mark(state)
-
-
-def _schema(details: dict[str, Any]) -> StructType:
-    return StructType.fromJson(details["schema"])
-
-
-def _widened(stored: StructType, arriving: StructType) -> StructType:
-    return StructType([*stored, *added_fields(stored, arriving)])
-
-
-def _number(write: str | None) -> int:
-    return int(write.split("=")[1].split("-")[0]) if write else 0
+def _with_date(df: DataFrame) -> DataFrame:
+    return df.withColumn(CREATED_DATE, day_of("created_ts"))

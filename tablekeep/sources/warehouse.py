@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablekeep.functions.quoting import identifier, literal, qualified
 from tablekeep.sources.catalog import Docs
 from tablekeep.sources.folders import Folder
+from tablekeep.sources.logs import LogTable
 from tablekeep.sources.readers import is_path
-from tablekeep.sources.tables import DatedTable, LogTable, Table
+from tablekeep.sources.tables import DatedTable, Table
 
 RAW, STAGING, PERSISTENT, WAREHOUSE = "raw", "stg", "psa", "dwh"
 MONITORING = "monitoring"
@@ -36,19 +37,21 @@ class Warehouse:
     prefix: str = ""
     buckets: int | None = None
 
-    def table(self, name: str, docs: Docs = Docs(), adopts: str | None = None) -> Table:
+    def table(self, name: str, docs: Docs | None = None, adopts: str | None = None) -> Table:
         """A table that each load replaces as a whole."""
         return Table(self.spark, *self._place(name), docs, self.buckets, adopts)
 
-    def dated_table(self, name: str, docs: Docs = Docs(), adopts: str | None = None) -> DatedTable:
+    def dated_table(
+        self, name: str, docs: Docs | None = None, adopts: str | None = None
+    ) -> DatedTable:
         """A table stored by creation date, of which a load rewrites only the dates it changes."""
         return DatedTable(self.spark, *self._place(name), docs, adopts=adopts)
 
-    def log(self, name: str, docs: Docs = Docs()) -> LogTable:
+    def log(self, name: str, docs: Docs | None = None) -> LogTable:
         """A table that is only appended to."""
         return LogTable(self.spark, *self._place(name), docs)
 
-    def publish_table(self, df: DataFrame, name: str, docs: Docs = Docs()) -> Table:
+    def publish_table(self, df: DataFrame, name: str, docs: Docs | None = None) -> Table:
         """Write `df` unchanged under `name`, with its descriptions, replacing an earlier table."""
         table = self.table(name, docs)
         table.replace(df)

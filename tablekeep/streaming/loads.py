@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablekeep.plans.ingestion import Intake, ingest_lines
 from tablekeep.plans.loading import load_table
-from tablekeep.sources.tables import LogTable, Table
+from tablekeep.sources.logs import LogTable
+from tablekeep.sources.tables import Table
 from tablekeep.spec import LoadSpec, Run
 from tablekeep.streaming.arrivals import StreamRun, for_each_batch
 

@@ -17,7 +17,8 @@ from tablekeep.operators.checks import (
 )
 from tablekeep.plans.loading import load_table
 from tablekeep.session import shuffle_partitions, task_slots, using_shuffle_partitions
-from tablekeep.sources.tables import LogTable, Table
+from tablekeep.sources.logs import LogTable
+from tablekeep.sources.tables import Table
 from tablekeep.spec import LoadSpec, Run
 from tablekeep.streaming.arrivals import StreamRun, for_each_batch
 

@@ -93,6 +93,13 @@ def test_test_runs_add_to_the_results_of_earlier_ones(frame, warehouse):
     ]
 
 
+def test_one_run_can_test_a_table_with_several_suites(frame, warehouse):
+    results, run = monitoring_log(warehouse, "check_results"), Run()
+    for check in (not_null("n"), not_null("code")):
+        found = run_checks(frame(SCHEMA, ROWS), "orders", [check], run, results)
+        assert rows_of(found, "check_name") == [(check.name,)]
+
+
 def test_bad_days_in_a_row_make_one_incident(frame):
     failed_by_day = {1: 6, 2: 9, 3: 5, 4: 6, 6: 7}
     days = [("c", None, date(2024, 1, day), 100, n) for day, n in failed_by_day.items()]

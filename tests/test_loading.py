@@ -2,7 +2,7 @@
 
 import uuid
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablekeep import Docs, LoadCounts, LoadSpec, Run, load_table, monitoring_log
 from tablekeep.plans.loading import import_table
 from tablekeep.plans.refreshing import refresh_metrics
-from tablekeep.sources.tables import Table
+from tablekeep.sources.tables import CREATED_DATE, Table
 from tests.model import COLUMNS, SOURCE, SPEC, apply_run
 from tests.support import by_key, final_plan, in_any_order, rows_of
 
@@ -56,7 +56,7 @@ def test_any_series_of_loads_equals_the_model(spark, frame, new_table, deliverie
         load_table(frame(SOURCE, rows), table, SPEC, run_on(day))
         apply_run(expected, rows, run_on(day))
     assert rows_of(table.read(), *COLUMNS) == in_any_order(expected.values())
-    assert rows_of(spark.table(table.name)) == rows_of(table.read())
+    assert rows_of(spark.table(table.name).drop(CREATED_DATE)) == rows_of(table.read())
 
 
 def test_a_run_counts_what_it_does_and_a_repeat_publishes_nothing(frame, warehouse, new_table):
@@ -103,9 +103,9 @@ def test_a_source_can_be_a_name_or_a_path(frame, tmp_path, warehouse):
 def test_a_table_loaded_elsewhere_keeps_its_stamps_and_gets_new_hashes(
     frame, tmp_path, new_table, copied
 ):
-    schema = "ID int, STATUS string, TECH_KEY_HASH string, CREATED_TS timestamp_ntz, EXTRA int"
+    schema = "ID int, STATUS string, TECH_KEY_HASH string, CREATED_TS timestamp, EXTRA int"
     path = str(tmp_path / "existing")
-    existing = [(1, "open", "x", datetime(2020, 1, 1), 5), (2, "open", "y", None, 6)]
+    existing = [(1, "open", "x", datetime(2020, 1, 1, tzinfo=UTC), 5), (2, "open", "y", None, 6)]
     frame(schema, existing).write.parquet(path)
     table = new_table() if copied else new_table(adopts=path)
     if copied:
@@ -118,6 +118,42 @@ def test_a_table_loaded_elsewhere_keeps_its_stamps_and_gets_new_hashes(
     ]
 
 
+def test_another_key_needs_a_full_refresh(frame, new_table):
+    table, rows = new_table(), frame(SOURCE, versions([1]))
+    load_table(rows, table, SPEC, Run())
+    rekeyed = replace(SPEC, key_cols=["id", "version"])
+    with pytest.raises(ValueError, match="is keyed by"):
+        load_table(rows, table, rekeyed, Run())
+    load_table(rows, table, rekeyed, Run(), full_refresh=True)
+    assert load_table(rows, table, rekeyed, Run()).n_unchanged == 1
+
+
+def test_rows_edited_by_hand_get_their_hashes_anew(frame, new_table):
+    table = new_table()
+    load_table(frame(SOURCE, versions([1])), table, SPEC, Run())
+    table.replace(table.read().withColumn("id", F.lit(2)))
+    load_table(frame(SOURCE, versions([1, 2])), table, SPEC, Run())
+    assert rows_of(table.read(), "id") == [(1,), (2,)]
+
+
+def test_another_layout_needs_a_full_refresh(spark, frame, warehouse):
+    plain, dated = warehouse.table("psa_shop.t"), warehouse.dated_table("psa_shop.t")
+    rows = frame(SOURCE, versions([1]))
+    load_table(rows, plain, SPEC, Run())
+    with pytest.raises(ValueError, match="another layout"):
+        load_table(rows, dated, SPEC, Run())
+    load_table(rows, dated, SPEC, Run(), full_refresh=True)
+    assert spark.table(dated.name).select("created_date").count() == 1
+    with pytest.raises(ValueError, match="another layout"):
+        plain.superseded()
+
+
+def test_a_dated_table_refuses_a_business_column_named_like_its_folders(frame, warehouse):
+    rows = frame("id int, created_date date", [(1, date(2020, 1, 1))])
+    with pytest.raises(ValueError, match="rename that column"):
+        load_table(rows, warehouse.dated_table("s.t"), LoadSpec(["id"], ["created_date"]), Run())
+
+
 def test_only_a_newer_version_passes_the_order_guard(frame, new_table):
     spec = LoadSpec(["id"], ["status", "version"], order_by=["version"], newer_only=True)
     table = new_table()
@@ -135,8 +171,8 @@ def test_a_merge_shuffles_the_delivery_but_never_the_stored_table(
     plans = []
 
     class Watched(Table):
-        def write(self, draft, df, buckets=None):
-            super().write(draft, df, buckets)
+        def write(self, draft, df):
+            super().write(draft, df)
             plans.append(final_plan(df))
 
     set_conf("spark.sql.shuffle.partitions", shuffle_partitions)

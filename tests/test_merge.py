@@ -166,7 +166,7 @@ def test_names_match_whatever_their_case(stored, delivery):
 
 def test_a_changed_type_is_refused(stored, delivery):
     as_double = delivery.withColumn("amount", F.col("amount").cast("double"))
-    with pytest.raises(TypeError, match="amount arrives as double"):
+    with pytest.raises(ValueError, match="amount arrives as double"):
         merge.incremental_load(as_double, stored, SPEC, RUN_B)
 
 

@@ -27,6 +27,13 @@ def test_a_published_table_has_its_rows_and_descriptions_under_its_name(spark, f
     ]
 
 
+def test_descriptions_outlast_readers_and_writers_that_bring_none(spark, warehouse):
+    warehouse.publish_table(spark.range(1), "s.t", Docs("Numbers"))
+    plain = warehouse.table("s.t")
+    plain.replace(plain.read())
+    assert spark.catalog.getTable(plain.name).description == "Numbers"
+
+
 def test_a_table_can_be_rewritten_from_itself_and_earlier_frames_stay_valid(spark, warehouse):
     table = warehouse.publish_table(spark.range(2), "s.t")
     first = table.read()
@@ -77,7 +84,7 @@ def test_a_name_that_belongs_to_another_table_is_left_alone(spark, warehouse):
 def test_reading_a_table_that_was_never_written_says_so(warehouse):
     for table in (warehouse.table("s.a"), warehouse.dated_table("s.b"), warehouse.log("s.c")):
         assert not table.exists()
-        with pytest.raises(LookupError, match="has not been written"):
+        with pytest.raises(FileNotFoundError, match="has not been written"):
             table.read()
 
 
@@ -110,7 +117,7 @@ def test_a_log_takes_each_entry_once_and_gains_columns(spark, frame, warehouse):
     log.append(frame("note string, id int", [("x", 2)]), "second")
     assert rows_of(log.read()) == [(1, None), (2, "x")]
     assert rows_of(spark.table(log.name), "id", "note") == rows_of(log.read())
-    with pytest.raises(TypeError, match="stored as int"):
+    with pytest.raises(ValueError, match="stored as int"):
         log.append(frame("id string", [("3",)]), "third")
 
 
