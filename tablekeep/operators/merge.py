@@ -191,10 +191,14 @@ def change_counts() -> dict[str, Column]:
     }
 
 
+def count_changes(compared: DataFrame) -> DataFrame:
+    """One row of `change_counts`."""
+    return compared.agg(*[count.alias(name) for name, count in change_counts().items()])
+
+
 def load_summary(compared: DataFrame, run: Run) -> DataFrame:
     """One row that says what a run would do. A real run reports the same while it writes."""
-    counts = compared.agg(*[count.alias(name) for name, count in change_counts().items()])
-    return summary_of(counts, run)
+    return summary_of(count_changes(compared), run)
 
 
 def summary_of(counts: DataFrame, run: Run) -> DataFrame:

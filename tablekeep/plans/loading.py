@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekeep.functions.schemas import lacking
 from tablekeep.functions.times import day_of
 from tablekeep.operators import merge
 from tablekeep.operators.columns import append_new_columns
@@ -18,7 +19,7 @@ from tablekeep.plans.records import record
 from tablekeep.sources.logs import LogTable
 from tablekeep.sources.readers import Source, scan_source
 from tablekeep.sources.scratch import observed, temporarily
-from tablekeep.sources.tables import DatedTable, Draft, Table
+from tablekeep.sources.tables import DatedTable, Draft, Origin, Table
 from tablekeep.spec import CHANGE_TYPE, DATA_HASH, KEY_HASH, LoadSpec, Run
 
 _BYTES_PER_KEY_HASH = 64
@@ -62,7 +63,8 @@ def load_table(
     rows = scan_source(target.spark, source)
     if target.exists() and not full_refresh:
         rows = interval_filter(rows, spec.ts_cols, run.start, run.end)
-    counts = stage_and_write(rows, partial(merge.stage_batch, run=run), target, spec, full_refresh)
+    stage, run_id = partial(merge.stage_batch, run=run), f"{run.job_id} [{run.start}, {run.end})"
+    counts = stage_and_write(rows, stage, target, spec, full_refresh, run_id)
     if run_log is not None:
         record(run_log, counts.summary(target.spark, run), target.name, run)
     return counts
@@ -70,7 +72,7 @@ def load_table(
 
 def import_table(existing: Source, target: Table, spec: LoadSpec) -> None:
     """Copy a table that was loaded elsewhere into `target`'s layout, keeping all its stamps."""
-    draft = target.draft(spec.key_cols)
+    draft = target.draft(_origin(spec))
     rows = merge.scan_target(scan_source(target.spark, existing).drop(KEY_HASH), spec)
     target.write(draft, target.arranged(draft, rows.drop(DATA_HASH)))
     target.publish(draft)
@@ -82,29 +84,32 @@ def stage_and_write(
     target: Table,
     spec: LoadSpec,
     full_refresh: bool = False,
+    run_id: str = "",
 ) -> LoadCounts:
     """Merge `stage(rows, spec)` into `target` in the cheapest way that its layout allows."""
-    draft = target.draft(spec.key_cols)
-    before = None if full_refresh or not target.exists() else _stored_rows(target, spec)
+    origin = _origin(spec, run_id)
+    draft = target.draft(origin)
+    if full_refresh or not target.exists():
+        return _write_first(stage(rows, merge.fit_to_source(spec, rows, None)), target, draft)
+
+    before, stored_origin = target.read(), target.origin()
+    if not stored_origin.hashed_key:
+        before = before.drop(KEY_HASH)
+    elif stored_origin.hashed_key != origin.hashed_key:
+        stored_key = stored_origin.hashed_key
+        raise ValueError(f"{target.name} is keyed by {stored_key}; a full refresh changes that")
     spec = merge.fit_to_source(spec, rows, before)
-    if before is None:
-        return _write_first(stage(rows, spec), target, draft)
     if not isinstance(target, DatedTable):
-        return _merge_whole(stage(rows, spec), before, spec, target, draft)
-    if KEY_HASH not in before.columns:
+        is_repeat = bool(run_id) and stored_origin == origin
+        return _merge_whole(stage(rows, spec), before, spec, target, draft, is_repeat)
+    if not stored_origin.hashed_key:
         import_table(before, target, spec)
-        draft, before = target.draft(spec.key_cols), target.read()
+        draft, before = target.draft(origin), target.read()
     return _merge_touched_dates(stage(rows, spec), before, spec, target, draft)
 
 
-def _stored_rows(target: Table, spec: LoadSpec) -> DataFrame:
-    """The table, without its key hashes unless a load made them from this same key."""
-    hashed_key = target.hashed_key()
-    if not hashed_key:
-        return target.read().drop(KEY_HASH)
-    if hashed_key != [name.lower() for name in spec.key_cols]:
-        raise ValueError(f"{target.name} is keyed by {hashed_key}; a full refresh changes that")
-    return target.read()
+def _origin(spec: LoadSpec, run_id: str = "") -> Origin:
+    return Origin([name.lower() for name in spec.key_cols], run_id)
 
 
 def _write_first(staged: DataFrame, target: Table, draft: Draft) -> LoadCounts:
@@ -116,16 +121,29 @@ def _write_first(staged: DataFrame, target: Table, draft: Draft) -> LoadCounts:
 
 
 def _merge_whole(
-    staged: DataFrame, before: DataFrame, spec: LoadSpec, target: Table, draft: Draft
+    staged: DataFrame,
+    before: DataFrame,
+    spec: LoadSpec,
+    target: Table,
+    draft: Draft,
+    is_repeat: bool,
 ) -> LoadCounts:
-    """One job in which each task joins, counts and writes one bucket."""
+    """One job in which each task joins, counts and writes one bucket.
+
+    A repeat of the last run rarely finds anything to do, so it counts before it writes.
+    """
     stored = target.arranged(draft, merge.scan_target(before, spec, staged))
     compared = merge.compare(target.arranged(draft, staged), stored, spec)
+    gains_columns = bool(lacking(stored.columns, [*before.columns, DATA_HASH]))
+    if is_repeat and not gains_columns:
+        counts = LoadCounts(**merge.count_changes(compared).first().asDict())
+        if not counts.n_written:
+            return counts
+
     compared, observation = observed(compared, **merge.change_counts())
-    after = merge.next_state(compared, spec.insert_only)
-    target.write(draft, after)
+    target.write(draft, merge.next_state(compared, spec.insert_only))
     counts = LoadCounts(**observation.get)
-    if counts.n_written or after.columns != before.columns:
+    if counts.n_written or gains_columns:
         target.publish(draft)
     else:
         draft.folder.remove()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any, ClassVar
 
@@ -28,6 +28,14 @@ class ConcurrentWriteError(RuntimeError):
     """Another run published the table while this one was working on it."""
 
 
+@dataclass(frozen=True)
+class Origin:
+    """The key that a load hashed, and the run it served. Both are empty for other writes."""
+
+    hashed_key: Sequence[str] = ()
+    run: str = ""
+
+
 @dataclass
 class Draft:
     """The next version of a table, which readers do not see until it is published."""
@@ -65,10 +73,10 @@ class Table(PublishedFolders):
             return self.spark.table(qualified(self.name))
         return self._adopted()
 
-    def hashed_key(self) -> list[str]:
-        """The columns that the stored key hashes were made from; none unless a load wrote them."""
+    def origin(self) -> Origin:
+        """What made the newest version."""
         version = self._newest()
-        return self._marker(version).layout["key"] if version else []
+        return Origin(**self._marker(version).layout["origin"]) if version else Origin()
 
     def replace(self, df: DataFrame) -> None:
         """Make `df` the table's content."""
@@ -76,13 +84,12 @@ class Table(PublishedFolders):
         self.write(draft, self.arranged(draft, df))
         self.publish(draft)
 
-    def draft(self, hashed_key: Sequence[str] = ()) -> Draft:
+    def draft(self, origin: Origin = Origin()) -> Draft:
         """Begin the next version. Call this before reading the rows that it will be based on."""
         newest = self._newest()
         if newest is None:
             self._entry.require_free()
-        layout = {"key": [name.lower() for name in hashed_key]}
-        layout[self._stored_by] = self._next_layout(newest, bool(hashed_key))
+        layout = {"origin": asdict(origin), self._stored_by: self._next_layout(newest, origin)}
         return Draft(NewFolder(self._home, next_label(_VERSION, newest)), newest, layout)
 
     def arranged(self, draft: Draft, df: DataFrame) -> DataFrame:
@@ -136,8 +143,8 @@ class Table(PublishedFolders):
             raise self._missing()
         return scan_source(self.spark, self.adopts)
 
-    def _next_layout(self, newest: str | None, has_key_hash: bool) -> Any:
-        if not has_key_hash:
+    def _next_layout(self, newest: str | None, origin: Origin) -> Any:
+        if not origin.hashed_key:
             return None
         chosen = self.buckets or (newest and self._marker(newest).layout.get("buckets"))
         most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
@@ -199,7 +206,7 @@ class DatedTable(Table):
         self.write(draft, self.arranged(draft, df))
         draft.layout["dates"] = self._marker(draft.follows).layout["dates"] | draft.layout["dates"]
 
-    def _next_layout(self, newest: str | None, has_key_hash: bool) -> Any:
+    def _next_layout(self, newest: str | None, origin: Origin) -> Any:
         return {}
 
     def _locations(self, marker: Marker) -> dict[str, str]:

@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,9 +21,18 @@ def jobs_with_sql():
                 yield pytest.param(job, statements[name.upper()], id=name)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Starts the selected jobs side by side, as each alone leaves most cores idle."""
+    tests = [t for t in request.session.items if t.originalname == "test_job_matches_its_sql"]
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(job, spark, data_dir) for job in selected}
+
+
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+def test_job_matches_its_sql(results, data_dir, job, sql):
+    assert_matches_sql(results[job].result(), data_dir, sql)
 
 
 def test_published_tables_are_whole_and_described(spark, data_dir):

@@ -74,6 +74,15 @@ def test_a_run_counts_what_it_does_and_a_repeat_publishes_nothing(frame, warehou
     ]
 
 
+def test_a_repeated_run_writes_only_if_it_finds_something_new(frame, warehouse, monkeypatch):
+    table = warehouse.table("psa_shop.orders")
+    load_table(frame(SOURCE, versions([1])), table, SPEC, run_on(1))
+    assert load_table(frame(SOURCE, versions([1, 2])), table, SPEC, run_on(1)).n_inserted == 1
+    monkeypatch.setattr(table, "write", lambda *_: pytest.fail("the repeat wrote files"))
+    counts = load_table(frame(SOURCE, versions([2])), table, SPEC, run_on(1))
+    assert counts == LoadCounts(1, n_inserted=0, n_updated=0, n_unchanged=1, n_not_read=1)
+
+
 def test_a_full_refresh_starts_afresh_or_not_at_all(spark, frame, new_table):
     table = new_table(docs=Docs("Orders", {"status": "How far it is"}))
     load_table(frame(SOURCE, versions([1, 2])), table, SPEC, run_on(1))
