@@ -24,9 +24,9 @@ def learn_volume(
     """From `calendar.daily_volume` before `until`, each group's expected rows and their bounds.
 
     There is one row per group and `is_weekend`. The weekly rhythm is shared by all groups, as a
-    small one has too few rows to show its own. A group's level is its share of that rhythm, with
-    older days fading. The bounds would have held on `coverage` of its last `error_days` days, so
-    an incident or two in the history does not widen them.
+    small one has too few rows to show its own, and each group has a level relative to it. The
+    bounds would have held on `coverage` of its last `error_days` days, so an incident or two in
+    the history does not widen them.
     """
     history = volume.where(F.col("day") < F.lit(until))
     totals = history.groupBy("day").agg(F.sum("n_rows").alias("n_rows"))
@@ -41,13 +41,11 @@ def learn_volume(
         return F.greatest(F.when(on_weekend, typical[0]).otherwise(typical[1]), F.lit(1.0))
 
     age, usual = F.datediff(F.lit(until), "day"), rhythm(is_weekend("day"))
-    weight, group = F.pow(0.5, age / half_life_days), Window.partitionBy(*by)
-    level = F.sum(weight * F.col("n_rows")).over(group) / F.sum(weight * usual).over(group)
     # Counts scatter with the root of their size, which makes the errors of all days comparable.
     error = F.abs(F.col("n_rows") - F.col("_level") * usual) / F.sqrt(usual)
     spread = F.percentile_approx(F.when(age <= error_days, error), coverage, QUANTILE_ACCURACY)
     fitted = (
-        history.withColumn("_level", level)
+        _with_level(history, by, age / half_life_days, usual)
         .groupBy(*by)
         .agg(F.max("_level").alias("_level"), spread.alias("_spread"))
         .withColumn("is_weekend", F.explode(F.lit([False, True])))
@@ -62,6 +60,26 @@ def learn_volume(
     return fitted.select(*by, "is_weekend", *[F.round(v, 3).alias(n) for n, v in figures.items()])
 
 
+def _with_level(
+    history: DataFrame, by: Sequence[str], half_lives: Column, usual: Column
+) -> DataFrame:
+    """Add each group's `_level`: its rows per `usual` row of the table, with older days fading.
+
+    A day counts only up to a generous margin above the recent median, so that one flood of resent
+    rows is not taken for growth. A group's very first row is left out: its history starts there
+    because of that row, which would make a one-off misspelling look like a daily visitor.
+    """
+    group, n_rows = Window.partitionBy(*by), F.col("n_rows")
+    recent_median = F.median(F.when(half_lives <= 2, n_rows / usual)).over(group) * usual
+    is_first_day = F.col("day") == F.min("day").over(group)
+    plausible = F.least(
+        n_rows - is_first_day.cast("int"), 1.5 * recent_median + 3 * F.sqrt(recent_median) + 2
+    )
+    weight = F.pow(0.5, half_lives)
+    level = F.sum(weight * F.col("_plausible")).over(group) / F.sum(weight * usual).over(group)
+    return history.withColumn("_plausible", plausible).withColumn("_level", level)
+
+
 def score_volume(volume: DataFrame, model: DataFrame, by: Sequence[str]) -> DataFrame:
     """Hold daily counts against a model from `learn_volume`. Groups it lacks are left out."""
     days = volume.withColumn("is_weekend", is_weekend("day"))

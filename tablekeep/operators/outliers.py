@@ -81,32 +81,33 @@ def _clip_once(values: DataFrame, groups: DataFrame, by: Sequence[str], z: float
 
 
 def _clip_to_the_end(values: DataFrame, by: Sequence[str], z: float) -> DataFrame:
-    """What remains is always a range of values, so its limits are all that a pass hands on."""
-
-    def limits(n: Column, items: Column, mean: Column, size_before: Column) -> Column:
-        return F.struct(
-            n.alias("n_kept"),
-            F.array_min(items["value"]).alias("lower_limit"),
-            F.array_max(items["value"]).alias("upper_limit"),
-            mean.alias("kept_mean"),
-            (F.size(items) == size_before).alias("_is_settled"),
-        )
+    """What remains is always a stretch of the sorted values, so a pass only moves its two ends."""
+
+    def stretch(first: Column, size: Column, size_before: Column) -> Column:
+        return F.struct(first.alias("first"), size.alias("size"), size_before.alias("size_before"))
+
+    def items_of(kept: Column) -> Column:
+        return F.slice("_items", kept["first"], kept["size"])
 
-    def clip(before: Column, _: Column) -> Column:
-        low, high = before["lower_limit"], before["upper_limit"]
-        kept = F.filter("_items", lambda item: item["value"].between(low, high))
+    def clip(kept: Column, _: Column) -> Column:
+        def without_outliers(n: Column, mean: Column, stddev: Column) -> Column:
+            outliers = F.filter(items_of(kept)["value"], lambda x: deviates(x, mean, stddev, z))
+            n_low = F.size(F.filter(outliers, lambda x: x < mean))
+            return stretch(kept["first"] + n_low, kept["size"] - F.size(outliers), kept["size"])
 
-        def next_limits(n: Column, mean: Column, stddev: Column) -> Column:
-            inliers = F.filter(kept, lambda i: (n == 1) | ~deviates(i["value"], mean, stddev, z))
-            # Mapping over an array of one evaluates `inliers` once for all its uses.
-            return F.transform(F.array(inliers), lambda it: limits(n, it, mean, F.size(kept)))[0]
+        is_settled = kept["size"] == kept["size_before"]
+        return F.when(is_settled, kept).otherwise(with_moments(items_of(kept), without_outliers))
 
-        return F.when(before["_is_settled"], before).otherwise(with_moments(kept, next_limits))
+    def limits(kept: Column) -> Column:
+        exact = F.slice("_exact", kept["first"], kept["size"])
+        low, high = F.array_min(exact), F.array_max(exact)
+        return with_moments(items_of(kept), lambda n, mean, _: F.struct(n, low, high, mean))
 
+    in_order = F.sort_array(F.collect_list(F.struct("value", "n")))
     gathered = values.groupBy(*by, "n_values").agg(
-        F.sort_array(F.collect_list(F.struct("value", "n"))).alias("_items")
+        in_order.cast("array<struct<value:double,n:bigint>>").alias("_items"),
+        in_order["value"].alias("_exact"),
     )
-    start = limits(F.col("n_values"), F.col("_items"), F.lit(0.0), F.lit(0))
     # Every pass but the last discards a distinct value, so one step per value is always enough.
-    final = F.aggregate("_items", start, clip)
-    return gathered.select(*by, "n_values", F.inline(F.array(final))).drop("_is_settled")
+    final = F.aggregate("_items", stretch(F.lit(1), F.size("_items"), F.lit(0)), clip, limits)
+    return gathered.select(*by, "n_values", F.inline(F.array(final))).toDF(*by, *_LIMITS)

@@ -13,6 +13,8 @@ def session_builder(app_name: str = "tablekeep") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Lets a merge rely on the order of a stored bucket instead of sorting it again.
+        .config("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
         # Recording a Python call site for every column operation doubles the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

@@ -109,7 +109,7 @@ class Table(PublishedFolders):
         # Spark writes buckets only through the catalog.
         helper = qualified(f"{self.name}_{draft.folder.name[-12:]}")
         try:
-            df.write.bucketBy(buckets, KEY_HASH).saveAsTable(
+            df.write.bucketBy(buckets, KEY_HASH).sortBy(KEY_HASH).saveAsTable(
                 helper, format="parquet", path=draft.folder.path
             )
         finally:
@@ -159,7 +159,8 @@ class Table(PublishedFolders):
     def _register(self, version: str) -> None:
         marker, location = self._readable(version), (self._home / version).path
         buckets = marker.layout["buckets"]
-        clause = f"CLUSTERED BY ({KEY_HASH}) INTO {buckets} BUCKETS" if buckets else ""
+        bucketing = f"CLUSTERED BY ({KEY_HASH}) SORTED BY ({KEY_HASH}) INTO {buckets} BUCKETS"
+        clause = bucketing if buckets else ""
         if self._entry.define(marker.schema, marker.docs, clause, location) != version:
             self._entry.move(location)
             self._entry.mark(version)

@@ -6,7 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tablekeep.jobs import layers
+from tablekeep.jobs import ingestion, layers, loading
+from tablekeep.jobs.service import WAREHOUSE_SETTING
 from tests.support import assert_matches_sql, in_any_order, rows_of, run_sql
 
 MODULES = ("loading", "previews", "layers", "ingestion", "auditing", "quality", "monitoring")
@@ -35,6 +36,28 @@ def test_job_matches_its_sql(results, data_dir, job, sql):
     assert_matches_sql(results[job].result(), data_dir, sql)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        loading.quarantine_load,
+        loading.scheduled_runs_catch_up,
+        layers.layered_load,
+        ingestion.csv_to_table_load,
+    ],
+)
+def test_a_job_run_again_on_its_warehouse_changes_no_table(
+    spark, set_conf, tmp_path, awkward_dir, job
+):
+    def contents():
+        job(spark, awkward_dir)
+        names = [f"{folder.parent.name}.{folder.name}" for folder in tmp_path.glob("*/*")]
+        return {name: rows_of(spark.table(name)) for name in names}
+
+    set_conf(WAREHOUSE_SETTING, str(tmp_path))
+    first = contents()
+    assert first and contents() == first
+
+
 def test_published_tables_are_whole_and_described(spark, data_dir):
     found = rows_of(layers.publish_table(spark, data_dir))
     expected = []

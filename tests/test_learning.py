@@ -3,6 +3,8 @@
 from datetime import date, timedelta
 from statistics import mean
 
+import pytest
+
 from tablekeep import Run, monitoring_log, run_checks
 from tablekeep.jobs import monitoring, quality
 from tablekeep.operators import learning
@@ -30,16 +32,21 @@ def test_the_volume_forecast_beats_the_plain_mean_on_held_out_days(spark, sample
     assert mean(row.upper_bound - row.lower_bound for row in scored) <= 10 * plain_error
 
 
-def test_the_forecast_learns_the_weekly_rhythm_and_ignores_the_days_it_scores(frame):
-    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(28)]
+def test_the_forecast_learns_the_weekly_rhythm_despite_a_flood_and_flags_an_outage(frame):
+    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(42)]
     usual = {day: 20 if day.weekday() >= 5 else 100 for day in days}
-    outage = {days[23]: 0}
-    counts = [(None, *day) for day in (usual | outage).items()]
+    incidents = {days[32]: 50_000, days[37]: 0}
+    counts = [(None, *day) for day in (usual | incidents).items()] + [(1, days[34], 1)]
     volume = frame("shop int, day date, n_rows long", counts)
-    model = learning.learn_volume(volume, ["shop"], until=days[21])
-    assert rows_of(model) == [(None, False, 100, 100, 100), (None, True, 20, 20, 20)]
-    scored = learning.score_volume(volume, model, ["shop"])
-    assert rows_of(scored.where("is_anomaly"), "day") == [(days[23],)]
+    model = learning.learn_volume(volume, ["shop"], until=days[35])
+    assert rows_of(model, "shop", "is_weekend", "expected") == [
+        (1, False, 0),
+        (1, True, 0),
+        (None, False, pytest.approx(100, rel=0.1)),
+        (None, True, pytest.approx(20, rel=0.1)),
+    ]
+    scored = learning.score_volume(volume.where("shop IS NULL"), model, ["shop"])
+    assert rows_of(scored.where("is_anomaly"), "day") == [(day,) for day in incidents]
 
 
 def test_learned_ranges_cut_only_thin_tails_and_count_later_violations_exactly(spark, data_dir):

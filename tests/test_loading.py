@@ -195,7 +195,7 @@ def test_a_merge_shuffles_the_delivery_but_never_the_stored_table(
     delivery_side, stored_side = plans[1].split("FileScan")[:2]
     assert delivery_side.count("Exchange") == (1 if shuffle_partitions == "2" else 2)
     assert "partial_max" in delivery_side
-    assert "Exchange" not in stored_side
+    assert "Exchange" not in stored_side and "Sort" not in stored_side
     assert "GreaterThanOrEqual(day,2024-01-01)" in stored_side
     assert len(table.read().inputFiles()) == warehouse.buckets
 
@@ -247,3 +247,30 @@ def test_refreshing_metrics_again_counts_nothing_twice_and_undoes_nothing(frame,
         (2, 1, 1, "second", "second"),
         (None, 2, 1, "first", "second"),
     ]
+
+
+def test_two_deliveries_of_orders_give_the_known_counts(spark, warehouse, sample_dir):
+    """The second delivery alters earlier orders by the last digit of their key."""
+    orders = spark.read.parquet(f"{sample_dir}/orders.parquet").selectExpr(
+        "* EXCEPT (o_orderdate)",
+        "'orders.csv' AS file_name",
+        "o_orderdate AS created",
+        "o_orderdate AS modified",
+        "if(o_orderdate < DATE '2000-01-01', o_orderkey % 10, -1) AS digit",
+    )
+    changes = {
+        "o_orderstatus": "if(digit IN (0, 2), 'X', o_orderstatus)",
+        "file_name": "if(digit = 3, 'resent.csv', file_name)",
+        "o_orderpriority": "if(digit = 5, NULL, o_orderpriority)",
+        "modified": """
+            coalesce(to_timestamp_ntz(CASE digit
+                WHEN 0 THEN '2000-01-15' WHEN 1 THEN '2000-01-15' WHEN 2 THEN '2000-02-01'
+                WHEN 3 THEN '2000-01-01' WHEN 5 THEN '2000-01-31 23:59:59' END), modified)""",
+    }
+    second = orders.where("digit <> 4").withColumns({c: F.expr(sql) for c, sql in changes.items()})
+    tracked = ["o_orderstatus", "o_totalprice", "o_orderpriority", "file_name"]
+    spec = LoadSpec(["o_orderkey"], tracked, ts_cols=["modified", "created"])
+    table = warehouse.table("psa_shop.orders")
+    assert load_table(orders.where("digit >= 0"), table, spec, Run()).n_inserted == 11_326
+    counts = load_table(second, table, spec, Run("2000-01-01", "2000-02-01"))
+    assert counts == LoadCounts(4716, 194, n_updated=3381, n_unchanged=1141, n_not_read=6804)
