@@ -22,7 +22,6 @@ from tablekeep.jobs import (
     streams,
 )
 from tablekeep.jobs.service import WAREHOUSE_SETTING
-from tablekeep.plans.replaying import backfill
 from tablekeep.project import Project
 from tablekeep.session import session_builder
 from tablekeep.sources.warehouse import Warehouse
@@ -51,21 +50,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
-    project = _project(spark, args)
-    for definition in project.selected([args.table]):
-        table = project.table(definition)
-        counts = backfill(
-            project.source_of(definition),
-            table,
-            definition.load,
-            args.ts_col,
-            args.start,
-            args.end,
-            job_id=args.job_id,
-            actor=args.actor,
-            full_refresh=args.full_refresh,
-        )
-        _report(table=table.name, **asdict(counts))
+    project, run = _project(spark, args), Run(args.start, args.end, args.job_id, args.actor)
+    for name, counts in project.backfill(run, args.table, args.ts_col, args.full_refresh).items():
+        _report(table=name, **asdict(counts))
     return 0
 
 
@@ -142,18 +129,14 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     load = project_command("load", _load, "merge an interval into the declared tables")
+    rebuild = project_command("backfill", _backfill, "load many days of a table in one job")
+    check = project_command("check", _check, "test the declared tables; exit with 3 on an error")
     monitor = project_command("monitor", _monitor, "measure an interval's days and list anomalies")
-    for sub in (load, monitor):
+    rebuild.add_argument("table", help="the declared table to load, with those that it feeds")
+    rebuild.add_argument("--ts-col", required=True, help="the column that dates a source row")
+    for sub in (load, rebuild, monitor):
         sub.add_argument("--start", default="", help="ISO date or time; its day is included")
         sub.add_argument("--end", default="", help="ISO date or time; its day is excluded")
-
-    rebuild = project_command("backfill", _backfill, "load many days of a table in one job")
-    rebuild.add_argument("table", help="the declared table to load")
-    rebuild.add_argument("--ts-col", required=True, help="the column that dates a source row")
-    rebuild.add_argument("--start", help="first day")
-    rebuild.add_argument("--end", help="day after the last")
-
-    check = project_command("check", _check, "test the declared tables; exit with 3 on an error")
     for sub in (load, check, monitor):
         sub.add_argument("--select", nargs="+", default=[], help="only these tables or schemas")
     for sub in (load, rebuild):

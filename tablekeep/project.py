@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import groupby
 from pathlib import Path
 from typing import Any
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from tablekeep.operators import checks
 from tablekeep.plans.checking import run_checks
 from tablekeep.plans.layers import Layer, TableLoad, handed_down, load_source_system
-from tablekeep.plans.loading import LoadCounts
+from tablekeep.plans.loading import LoadCounts, load_table
 from tablekeep.plans.monitoring import Monitor, monitor_source
 from tablekeep.plans.records import monitoring_log
+from tablekeep.plans.replaying import backfill
 from tablekeep.sources.catalog import Docs
 from tablekeep.sources.readers import ingest_files, scan_source
 from tablekeep.sources.tables import Table
@@ -124,6 +125,38 @@ class Project:
             counts |= load_source_system(loads, run, full_refresh=full_refresh, run_log=run_log)
         return counts
 
+    def backfill(
+        self, run: Run, name: str, ts_col: str, full_refresh: bool = False
+    ) -> dict[str, LoadCounts]:
+        """Load the run's days into one table in a single job; an empty bound is open.
+
+        Its rows then carry the stamps of many days, so the tables that it feeds, directly or not,
+        are compared with all of it.
+        """
+        if name not in self.definitions:
+            raise ValueError(f"no table is declared as {name}")
+        first = self.definitions[name]
+        counts = {
+            name: backfill(
+                self.source_of(first),
+                self.table(first),
+                first.load,
+                ts_col,
+                run.start or None,
+                run.end or None,
+                job_id=run.job_id,
+                actor=run.actor,
+                full_refresh=full_refresh,
+            )
+        }
+        for fed in self.selected():
+            if fed.source in counts:
+                unfiltered = replace(fed.load, ts_cols=())
+                counts[fed.name] = load_table(
+                    self.source_of(fed), self.table(fed), unfiltered, run, full_refresh=full_refresh
+                )
+        return {self.warehouse.prefix + name: count for name, count in counts.items()}
+
     def check(self, run: Run, names: Sequence[str] = ()) -> dict[str, DataFrame]:
         """Test the tables that declare checks, record the results, and return them by table."""
         results = monitoring_log(self.warehouse, "check_results")

@@ -45,6 +45,16 @@ def test_declared_tables_are_loaded_through_their_layers_and_tested(call, wareho
     assert (status, len(results)) == (0, 7)
 
 
+def test_a_backfill_reaches_the_layers_that_the_table_feeds(call, warehouse, awkward_dir):
+    call("load", awkward_dir, *WEEK_1)
+    call("backfill", awkward_dir, "psa_survey.responses", "--ts-col", "landed_ts", *WEEK_2[:2])
+    shared = ("tenant", "response_id", "status", "amount")
+    persistent = warehouse.table("psa_survey.responses").read()
+    assert not persistent.where("data_interval_start = '2024-03-10'").isEmpty()
+    reported = warehouse.dated_table("dwh_survey.responses").read()
+    assert rows_of(reported, *shared) == rows_of(persistent, *shared)
+
+
 def test_monitoring_judges_new_days_by_the_metrics_of_earlier_runs(call, sample_dir):
     call("monitor", sample_dir, "--start", "2024-01-01", "--end", "2024-01-20")
     status, alerts, _ = call("monitor", sample_dir, "--start", "2024-01-20", "--end", "2024-01-21")
