@@ -72,7 +72,8 @@ def csv_to_table_load(spark: SparkSession, data_dir: str, run: Run = UPLOAD) ->
     intake, responses = upload_intake(service), service.responses()
     ingest_lines(service.read("csv_lines"), intake)
     spec = replace(RESPONSES, ts_cols=(), order_by=["modified_ts", *LINE_KEY])
-    load_table(intake.raw.read(), responses, spec, run)
+    after_header = intake.raw.read().where(F.col("line_no") > 1)
+    load_table(after_header, responses, spec, run)
     return responses.read().select(*MAIN_COLUMNS)
 
 

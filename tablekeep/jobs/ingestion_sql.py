@@ -43,7 +43,7 @@ SELECT file_name, line_no, outcome, good[1] AS tenant, good[2]::BIGINT AS respon
 FROM judged"""
 
 _NEWEST_UPLOADED = f"""
-FROM ({INGEST_CSV_DELIVERIES}) WHERE outcome = 'ok'
+FROM ({INGEST_CSV_DELIVERIES}) WHERE outcome = 'ok' AND line_no > 1
 QUALIFY row_number() OVER (
     PARTITION BY tenant, response_id
     ORDER BY modified_ts DESC NULLS LAST, file_name DESC, line_no DESC) = 1"""

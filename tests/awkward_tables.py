@@ -19,6 +19,7 @@ TENANTS = [None, "", "acme", "Acme", "acme ", " ACME", "äcme", "acme\n", "N", "
 STATUSES = [None, "", "open", "open", "closed", "closed", "Closed", "partial", "N"]
 AMOUNTS = [None, *map(Decimal, ["0", "0.5", "-12", "10.1", "10.1", "10.1", "20.2", "987654321.99"])]
 NOTES = [None, "", "N", " a ", '"hi", ok', "a\nb", "a\r\nb", "c:\\", "1:a|b", "#x", "𝒳", "é" * 900]
+NOTES += ["\r", "\0", "\ufeffx", '\\"', '""', "null", "\u2028"]
 FILES = ["a.csv", "b.csv", "B.csv", "ü.csv"]
 DAYS = [
     *[datetime(2024, 1, day) for day in (1, 2, 3, 5, 7, 8, 9, 14, 15, 25, 27, 31)],
