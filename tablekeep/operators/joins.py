@@ -1,14 +1,16 @@
-"""Joining many rows to few in a way that holds when one key has a large share of the rows."""
+"""Joins that hold when one side is far larger, or when one key has a large share of its rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekeep.session import shuffle_partitions
+from tablekeep.functions.hashing import comparable
+from tablekeep.session import broadcast_limit, shuffle_partitions
 
 _PORTIONS_PER_PARTITION = 4
 _LEAST_PORTION = 1000
+_BYTES_PER_BITMAP_WORD = 32
 _RIGHT = "_right_"
 
 
@@ -46,15 +48,27 @@ def lookup(
     return join_on(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(df: DataFrame, n_bytes: int | None = None) -> bool:
-    """Whether `df` is within `spark.sql.autoBroadcastJoinThreshold`.
+def likely_matches(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows of a large `table` whose key occurs in `rows`, and few others, without a shuffle.
 
-    Without `n_bytes` this takes Spark's estimate, which follows the size of the files read.
+    Each key of `rows` sets one bit of a bitmap whose size is the session's broadcast limit. More
+    keys only let more other rows through. The key must have the same types on both sides.
     """
-    if n_bytes is None:
-        n_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return n_bytes <= limit
+    n_words = broadcast_limit(table.sparkSession) // _BYTES_PER_BITMAP_WORD
+    if n_words <= 0 or fits_broadcast(table):
+        return table
+    hashed = F.xxhash64(*[comparable(table, col) for col in on])
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(n_words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return table.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether `df` is within the broadcast limit by Spark's estimate, which follows file sizes."""
+    n_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return n_bytes <= broadcast_limit(df.sparkSession)
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:

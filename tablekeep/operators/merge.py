@@ -25,6 +25,7 @@ from tablekeep.operators.columns import (
     stamp_load_metadata,
 )
 from tablekeep.operators.intervals import interval_filter
+from tablekeep.operators.joins import likely_matches
 from tablekeep.operators.versions import latest_per_key, only_per_key
 from tablekeep.spec import (
     CHANGE_TYPE,
@@ -60,6 +61,8 @@ def classify(
     """Stage the run's interval of `source` and `compare` it with `target`."""
     spec = fit_to_source(spec, source, target)
     delivery = interval_filter(source, spec.ts_cols, run.start, run.end)
+    if how == "left":
+        target = likely_matches(target, delivery, spec.key_cols)
     staged = stage_batch(delivery, spec, run)
     return compare(staged, scan_target(target, spec, staged), spec, how)
 

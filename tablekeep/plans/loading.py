@@ -14,7 +14,7 @@ from tablekeep.functions.times import day_of
 from tablekeep.operators import merge
 from tablekeep.operators.columns import append_new_columns
 from tablekeep.operators.intervals import interval_filter
-from tablekeep.operators.joins import fits_broadcast
+from tablekeep.operators.joins import likely_matches
 from tablekeep.plans.records import record
 from tablekeep.sources.logs import LogTable
 from tablekeep.sources.readers import Source, scan_source
@@ -22,8 +22,6 @@ from tablekeep.sources.scratch import observed, temporarily
 from tablekeep.sources.tables import DatedTable, Draft, Origin, Table
 from tablekeep.spec import CHANGE_TYPE, DATA_HASH, KEY_HASH, LoadSpec, Run
 
-_BYTES_PER_KEY_HASH = 64
-
 
 @dataclass(frozen=True)
 class LoadCounts:
@@ -155,10 +153,7 @@ def _merge_touched_dates(
 ) -> LoadCounts:
     """Find the changed rows by their hashes, then rewrite only the dates that hold one."""
     with temporarily(staged) as batch:
-        stored = before
-        if fits_broadcast(batch, batch.count() * _BYTES_PER_KEY_HASH):
-            stored = before.join(F.broadcast(batch.select(KEY_HASH)), KEY_HASH, "left_semi")
-        stored = merge.scan_target(stored.select(*before.columns), spec, batch)
+        stored = merge.scan_target(likely_matches(before, batch, [KEY_HASH]), spec, batch)
         compared = merge.compare(batch, stored, spec, "left")
         compared, observation = observed(compared, **merge.change_counts())
         with temporarily(merge.written_rows(compared, spec.insert_only)) as changes:

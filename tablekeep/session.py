@@ -1,4 +1,4 @@
-"""The Spark session. The library works with any; this one is for its own command line."""
+"""A session for the command line, and the settings that the library reads from any session."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -39,3 +39,8 @@ def using_shuffle_partitions(spark: SparkSession, n_partitions: int) -> Iterator
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

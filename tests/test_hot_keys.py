@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablekeep.operators.deliveries import sequence_gaps
 from tablekeep.operators.group_checks import exact_median
 from tablekeep.operators.history import change_history, state_as_of
-from tablekeep.operators.joins import lookup
+from tablekeep.operators.joins import likely_matches, lookup
 from tablekeep.operators.links import follow_chains
 from tablekeep.operators.ordered import Running, in_order
 from tests.support import assert_rows, final_plan, rows_of
@@ -46,6 +46,15 @@ def test_a_salted_lookup_equals_a_broadcast_one(frame, skewed, set_conf, how):
     assert tasks_of_null_key.count() >= 4
 
 
+@pytest.mark.parametrize(("n_keys", "most_kept"), [(100, 2000), (50_000, 100_000)])
+def test_a_bitmap_of_any_fill_lets_every_match_through(spark, set_conf, n_keys, most_kept):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "4k")
+    table, rows = (spark.range(n).selectExpr("nullif(id, 0) AS key") for n in (100_000, n_keys))
+    kept = likely_matches(table, rows, ["key"])
+    assert rows.exceptAll(kept).isEmpty()
+    assert kept.count() <= most_kept
+
+
 def test_running_aggregates_equal_plain_windows_without_their_large_task(skewed):
     value, by_id = F.col("value"), Window.partitionBy("key").orderBy("id")
     earlier = by_id.rowsBetween(Window.unboundedPreceding, -1)

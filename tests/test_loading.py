@@ -208,7 +208,7 @@ def test_the_bucket_count_is_kept_until_it_is_changed(frame, warehouse):
         assert rows_of(table.read(), "status") == [(str(day),)] * 60
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "256", "-1"])
 def test_a_dated_table_rewrites_only_the_dates_that_change(
     spark, frame, warehouse, set_conf, broadcast_limit
 ):

@@ -106,7 +106,9 @@ def test_an_incremental_run_needs_its_bounds(stored, delivery):
         merge.incremental_load(delivery, stored, SPEC, Run())
 
 
-def test_the_previews_agree_with_the_load(stored, delivery):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "256"])
+def test_the_previews_agree_with_the_load(stored, delivery, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     changes = merge.detect_changes(delivery, stored, SPEC, RUN_B)
     assert rows_of(changes, "id", "change_type", "status", "old_status") == [
         (2, "update", "closed", "open"),
