@@ -1,7 +1,7 @@
 """Reading delivered text as a declared type, strictly.
 
-Spark's casts trim, round and guess: ' 1', '1.005' and '2024-1-1' would all pass. Here a value must
-be written the way its type is, and fit it exactly.
+Spark's casts are lenient: ' 1', '1.005' and '2024-1-1' would all pass. Here a value must be
+written the way its type is, and fit it exactly.
 """
 
 from pyspark.sql import Column

@@ -68,7 +68,7 @@ def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed and the stored responses with descriptions, and list what readers find.
 
-    These are the names that readers know, so they never get a trial warehouse's prefix.
+    Publishing means taking the names that readers know, so even a trial uses them unprefixed.
     """
     service = Service(spark, data_dir)
     warehouse = replace(service.warehouse, prefix="")

@@ -18,6 +18,7 @@ from tablekeep.operators.calendar import date_spine, with_span
 from tablekeep.operators.intervals import in_interval
 from tablekeep.operators.ordered import steps
 from tablekeep.sources.scratch import materialize_with
+from tablekeep.spec import parse_bound
 
 WHOLE_TABLE = "*"
 FRESHNESS = "freshness_seconds"
@@ -57,8 +58,12 @@ def table_metrics(
     listed = calendar.join(daily.rows, "day", "left").select(
         "day", "_newest", F.inline(F.array(*entries))
     )
-    so_far = Window.partitionBy("column_name", "metric").orderBy("day")
-    freshness = seconds_between(F.max("_newest").over(so_far), at_hour(F.col("day"), 24))
+    newest = F.max("_newest").over(Window.partitionBy("column_name", "metric").orderBy("day"))
+    if days and daily.start != (first_day := parse_bound(days[0])):
+        # Only a range that begins with an empty day has to look at the rows before it.
+        earlier = df.where(F.col(ts_col) < F.lit(first_day))
+        newest = F.coalesce(newest, earlier.agg(F.max(ts_col)).scalar())
+    freshness = seconds_between(newest, at_hour(F.col("day"), 24))
     value = F.when(F.col("metric") == FRESHNESS, freshness).otherwise(F.col("_value"))
     return listed.select("day", "column_name", "metric", value.cast("double").alias("metric_value"))
 

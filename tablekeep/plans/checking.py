@@ -53,7 +53,7 @@ def load_with_quarantine(
     The others go to `quarantine` with the job id and every check they break. `record_cols` identify
     a source row, which a job quarantines once however often it is delivered or the job is run.
     """
-    rows = scan_source(target.spark, source)
+    rows = scan_source(target.spark, source, spec.columns)
     if target.exists():
         rows = interval_filter(rows, spec.ts_cols, run.start, run.end)
     flagged = flag_failures(rows, checks)

@@ -58,7 +58,7 @@ def load_table(
     Otherwise the run's interval is merged into the stored rows. Readers see the previous table
     until the new one is complete, and a run that changes nothing publishes nothing.
     """
-    rows = scan_source(target.spark, source)
+    rows = scan_source(target.spark, source, spec.columns)
     if target.exists() and not full_refresh:
         rows = interval_filter(rows, spec.ts_cols, run.start, run.end)
     stage, run_id = partial(merge.stage_batch, run=run), f"{run.job_id} [{run.start}, {run.end})"

@@ -36,7 +36,7 @@ def backfill(
     A day's run reads the rows whose `ts_col` falls on it, and is stamped `run_hour` hours after
     the day begins. A bound that is left out is open. The counts are per key over all days.
     """
-    rows = scan_source(target.spark, changelog).where(F.col(ts_col).isNotNull())
+    rows = scan_source(target.spark, changelog, spec.columns).where(F.col(ts_col).isNotNull())
     if start is not None:
         rows = rows.where(F.col(ts_col) >= F.lit(parse_bound(start)))
     if end is not None:
@@ -63,7 +63,8 @@ def catch_up(
     backlog = scan_source(target.spark, runs)
     refused = refused_runs(backlog).withColumn("table_name", F.lit(target.name))
     refusals.append_unseen(refused, ["run_no", "table_name"])
-    rows = assign_runs(scan_source(target.spark, source), backlog, spec.ts_cols, landed_col)
+    delivered = scan_source(target.spark, source, spec.columns)
+    rows = assign_runs(delivered, backlog, spec.ts_cols, landed_col)
     stage = partial(stage_runs, run_of_step=scheduled_runs(backlog))
     return stage_and_write(rows, stage, target, spec)
 
@@ -74,6 +75,7 @@ def repair(source: Source, missed: Source, target: Table, spec: LoadSpec, run: R
     Loading the missed rows themselves could overwrite newer versions that the runs did read.
     """
     keys = scan_source(target.spark, missed).select(*spec.key_cols).distinct()
+    delivered = scan_source(target.spark, source, spec.columns)
     with temporarily(keys) as affected:
-        versions = lookup(scan_source(target.spark, source), affected, spec.key_cols, "left_semi")
+        versions = lookup(delivered, affected, spec.key_cols, "left_semi")
         return load_table(versions, target, replace(spec, ts_cols=()), run)

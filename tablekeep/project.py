@@ -102,16 +102,16 @@ class Project:
         adopts = definition.adopts and self._filled_in(definition.adopts)
         return kind(definition.name, Docs(definition.description, definition.columns), adopts)
 
-    def read(self, source: str) -> DataFrame:
+    def read(self, source: str, wanted: Sequence[str] = ()) -> DataFrame:
         """A declared table, any other table by name, or a Parquet path."""
         if source in self.definitions:
             return self.table(self.definitions[source]).read()
-        return scan_source(self.warehouse.spark, self._filled_in(source))
+        return scan_source(self.warehouse.spark, self._filled_in(source), wanted)
 
     def source_of(self, definition: TableDefinition) -> DataFrame:
         """All rows of a definition's source. Those of delivered files get a `file_name`."""
         if not definition.file_format:
-            return self.read(definition.source)
+            return self.read(definition.source, definition.load.columns)
         folder, spark = self._filled_in(definition.source), self.warehouse.spark
         return ingest_files(spark, folder, definition.file_format, definition.file_schema)
 

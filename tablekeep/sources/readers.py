@@ -1,11 +1,13 @@
 """Reading upstream tables and folders of delivered files."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablekeep.functions.schemas import lacking
+
 Source = DataFrame | str
 
 # How each delivery format is read. CSV follows RFC 4180 and keeps white space. A record that does
@@ -28,11 +30,18 @@ def is_path(name_or_path: str) -> bool:
     return "/" in name_or_path
 
 
-def scan_source(spark: SparkSession, source: Source) -> DataFrame:
-    """The rows of a table or view name, a Parquet path, or a frame that is already at hand."""
+def scan_source(spark: SparkSession, source: Source, wanted: Sequence[str] = ()) -> DataFrame:
+    """The rows of a table or view name, a Parquet path, or a frame that is already at hand.
+
+    Spark takes a folder's schema from one of its files. If that lacks a `wanted` column, which
+    newer files may have gained, the schemas of all files are merged.
+    """
     if not isinstance(source, str):
         return source
-    return spark.read.parquet(source) if is_path(source) else spark.table(source)
+    if not is_path(source):
+        return spark.table(source)
+    rows = spark.read.parquet(source)
+    return spark.read.parquet(source, mergeSchema=True) if lacking(wanted, rows.columns) else rows
 
 
 def ingest_files(

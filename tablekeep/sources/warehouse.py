@@ -66,7 +66,7 @@ class Warehouse:
             relation = qualified(source)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {qualified(view)} COMMENT {literal(description)} "
-            f"AS SELECT * FROM {relation}"
+            f"WITH SCHEMA EVOLUTION AS SELECT * FROM {relation}"
         )
         return view
 

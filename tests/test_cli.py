@@ -60,7 +60,8 @@ def test_monitoring_judges_new_days_by_the_metrics_of_earlier_runs(call, sample_
     status, alerts, _ = call("monitor", sample_dir, "--start", "2024-01-20", "--end", "2024-01-21")
     assert status == 0
     assert [(a["day"], a["metric"], a["metric_value"]) for a in alerts] == [
-        ("2024-01-20", "row_count", 0)
+        ("2024-01-20", "freshness_seconds", pytest.approx(25 * 3600, abs=3600)),
+        ("2024-01-20", "row_count", 0),
     ]
 
 

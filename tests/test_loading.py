@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from tablekeep.plans.loading import import_table
 from tablekeep.plans.refreshing import refresh_metrics
 from tablekeep.sources.tables import CREATED_DATE, Table
 from tests.model import COLUMNS, SOURCE, SPEC, apply_run
-from tests.support import by_key, final_plan, in_any_order, rows_of
+from tests.support import arrow_table, by_key, final_plan, in_any_order, rows_of
 
 
 def run_on(day: int) -> Run:
@@ -108,6 +109,15 @@ def test_a_source_can_be_a_name_or_a_path(frame, tmp_path, warehouse):
     assert rows_of(table.read(), "id") == [(1,), (2,)]
 
 
+def test_a_column_that_only_newer_source_files_have_is_found(tmp_path, warehouse):
+    (tmp_path / "raw").mkdir()
+    pq.write_table(arrow_table("id int", [(1,)]), tmp_path / "raw" / "day_1.parquet")
+    pq.write_table(arrow_table("id int, x int", [(2, 7)]), tmp_path / "raw" / "day_2.parquet")
+    table = warehouse.table("psa_shop.orders")
+    load_table(str(tmp_path / "raw"), table, LoadSpec(["id"], ["x"]), Run())
+    assert rows_of(table.read(), "id", "x") == [(1, None), (2, 7)]
+
+
 @pytest.mark.parametrize("copied", [False, True])
 def test_a_table_loaded_elsewhere_keeps_its_stamps_and_gets_new_hashes(
     frame, tmp_path, new_table, copied

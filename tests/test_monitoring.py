@@ -60,7 +60,7 @@ def test_the_calendar_follows_iso_weeks_across_a_new_year(spark):
 
 def test_metrics_cover_the_empty_days_of_a_range(frame):
     at = datetime(2024, 1, 2, 23, 59, 58, 500_000)
-    outside = [(None, 5), (datetime(2025, 1, 1), 9)]
+    outside = [(None, 5), (datetime(2023, 12, 31), 7), (datetime(2025, 1, 1), 9)]
     rows = frame("at timestamp_ntz, x int", [(at, 1), (at, None), *outside])
     found = table_metrics(rows, "at", {"x": ["null_rate", "distinct_count"]}, (day(0), day(3)))
     series = defaultdict(list)
@@ -68,7 +68,7 @@ def test_metrics_cover_the_empty_days_of_a_range(frame):
         series[metric].append(value)
     assert series == {
         "row_count": [0, 2, 0],
-        "freshness_seconds": [None, 1.5, 86_401.5],
+        "freshness_seconds": [172_800, 1.5, 86_401.5],
         "null_rate": [None, 0.5, None],
         "distinct_count": [0, 1, 0],
     }

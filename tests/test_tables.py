@@ -110,6 +110,13 @@ def test_a_staging_view_shows_the_source_without_copying_it(spark, tmp_path, war
     assert not list(Path(warehouse.root).rglob("*.parquet"))
 
 
+def test_a_staging_view_gains_the_columns_of_its_source(spark, warehouse):
+    raw = warehouse.publish_table(spark.range(1), "raw_shop.orders")
+    view = warehouse.staging_view(raw.name, "stg_shop.orders")
+    raw.replace(spark.range(1).withColumn("channel", F.lit("web")))
+    assert rows_of(spark.table(view)) == [(0, "web")]
+
+
 def test_a_log_takes_each_entry_once_and_gains_columns(spark, frame, warehouse):
     log = warehouse.log("s.log")
     log.append(frame("id int", [(1,)]), "first")
