@@ -154,3 +154,33 @@ TENANT_VOLUME_ANOMALIES = _judged(
     value="n_rows",
     group="tenant, isodow(day) > 5",
 )
+
+# The exact figures behind the estimates.
+EXACT_DISTINCT_COUNTS = " UNION ALL ".join(
+    f"""
+    SELECT day, '{col}' AS column_name, count(*) FILTER (landed_ts::DATE = day) AS n_rows,
+           count(DISTINCT {col}) FILTER (landed_ts::DATE = day) AS distinct_day,
+           count(DISTINCT {col}) AS distinct_week
+    FROM ({LANDING_DAYS}) LEFT JOIN response_feed ON landed_ts::DATE BETWEEN day - 6 AND day
+    GROUP BY day"""
+    for col in ("response_id", "contact_id", "note")
+)
+
+SORTED_LAGS = """
+SELECT tenant,
+       list_sort(list((floor(epoch(landed_ts)) - floor(epoch(modified_ts)))::BIGINT)) AS lags
+FROM response_feed WHERE modified_ts IS NOT NULL GROUP BY 1"""
+
+EXACT_ID_COUNTS = """
+SELECT name AS column_name, value AS id_value, count(*) AS n_with_value,
+       (SELECT count(*) FROM response_feed) AS n_rows
+FROM (UNPIVOT response_feed ON response_id, survey_id, contact_id) GROUP BY 1, 2"""
+
+EXACT_WEEKLY_KEYS = """
+SELECT date_trunc('week', landed_ts)::DATE AS week_start, count(*) AS n_rows,
+       count(DISTINCT (f.tenant, f.response_id)) AS n_keys,
+       count(DISTINCT (f.tenant, f.response_id)) FILTER (s.job_id IS NOT NULL) AS n_stored
+FROM response_feed f
+LEFT JOIN response_store s
+  ON f.tenant IS NOT DISTINCT FROM s.tenant AND f.response_id IS NOT DISTINCT FROM s.response_id
+GROUP BY 1"""

@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekeep.jobs import monitoring
-from tablekeep.jobs.service_sql import LANDING_DAYS
+from tablekeep.jobs.monitoring_sql import (
+    EXACT_DISTINCT_COUNTS,
+    EXACT_ID_COUNTS,
+    EXACT_WEEKLY_KEYS,
+    SORTED_LAGS,
+)
 from tablekeep.operators import sketches
 from tests.support import by_key, rows_of, run_sql
 
@@ -14,15 +19,9 @@ from tests.support import by_key, rows_of, run_sql
 def test_distinct_counts_of_the_feed_are_within_five_percent(spark, data_dir):
     estimates = monitoring.approx_distinct_metrics(spark, data_dir)
     found = {row[:2]: row[2:] for row in rows_of(estimates)}
-    for col in ("response_id", "contact_id", "note"):
-        sql = f"""
-            SELECT day, count(*) FILTER (landed_ts::DATE = day),
-                   count(DISTINCT {col}) FILTER (landed_ts::DATE = day), count(DISTINCT {col})
-            FROM ({LANDING_DAYS}) LEFT JOIN response_feed ON landed_ts::DATE BETWEEN day - 6 AND day
-            GROUP BY day"""
-        for day, n_rows, *exact in run_sql(data_dir, sql).fetchall():
-            close = [pytest.approx(n, rel=0.05, abs=2) if n else 0 for n in exact]
-            assert found.pop((day, col)) == (n_rows, *close)
+    for day, col, n_rows, *exact in run_sql(data_dir, EXACT_DISTINCT_COUNTS).fetchall():
+        close = [pytest.approx(n, rel=0.05, abs=2) if n else 0 for n in exact]
+        assert found.pop((day, col)) == (n_rows, *close)
     assert not found
 
 
@@ -38,12 +37,8 @@ def test_summaries_stay_small_and_accurate_for_many_values(spark):
 
 
 def test_lag_quantiles_are_lags_of_about_the_right_rank(spark, data_dir):
-    sql = """
-        SELECT tenant,
-               list_sort(list((floor(epoch(landed_ts)) - floor(epoch(modified_ts)))::BIGINT))
-        FROM response_feed WHERE modified_ts IS NOT NULL GROUP BY 1"""
     found = by_key(monitoring.approx_lag_quantiles(spark, data_dir), "tenant")
-    for tenant, lags in run_sql(data_dir, sql).fetchall():
+    for tenant, lags in run_sql(data_dir, SORTED_LAGS).fetchall():
         _, n, least, greatest, *estimates = found.pop(tenant)
         assert (n, least, greatest) == (len(lags), lags[0], lags[-1])
         for p, lag in zip((0.5, 0.95, 0.99), estimates):
@@ -56,10 +51,7 @@ def test_lag_quantiles_are_lags_of_about_the_right_rank(spark, data_dir):
 def test_frequent_ids_of_the_feed_are_all_found(spark, data_dir):
     frequent = monitoring.approx_frequent_values(spark, data_dir)
     found = {row[:2]: row[2:] for row in rows_of(frequent)}
-    sql = """
-        SELECT name, value, count(*), (SELECT count(*) FROM response_feed)
-        FROM (UNPIVOT response_feed ON response_id, survey_id, contact_id) GROUP BY 1, 2"""
-    for col, value, count, n_rows in run_sql(data_dir, sql).fetchall():
+    for col, value, count, n_rows in run_sql(data_dir, EXACT_ID_COUNTS).fetchall():
         if count >= 0.01 * n_rows or (col, value) in found:
             assert count >= 0.005 * n_rows
             assert found.pop((col, value)) == (pytest.approx(count, abs=0.005 * n_rows), n_rows)
@@ -73,16 +65,8 @@ def test_frequent_values_stand_out_among_more_values_than_the_sketches_hold(spar
 
 
 def test_new_keys_of_the_feed_are_within_five_percent(spark, data_dir):
-    sql = """
-        SELECT date_trunc('week', landed_ts)::DATE, count(*),
-               count(DISTINCT (f.tenant, f.response_id)),
-               count(DISTINCT (f.tenant, f.response_id)) FILTER (s.job_id IS NOT NULL)
-        FROM response_feed f LEFT JOIN response_store s
-          ON f.tenant IS NOT DISTINCT FROM s.tenant
-         AND f.response_id IS NOT DISTINCT FROM s.response_id
-        GROUP BY 1"""
     found = by_key(monitoring.approx_delta_estimate(spark, data_dir), "week_start")
-    for week, n_rows, keys, stored in run_sql(data_dir, sql).fetchall():
+    for week, n_rows, keys, stored in run_sql(data_dir, EXACT_WEEKLY_KEYS).fetchall():
         close = [pytest.approx(n, abs=max(3, 0.05 * keys)) for n in (keys, stored, keys - stored)]
         assert tuple(found.pop(week)) == (week, n_rows, *close)
     assert not found

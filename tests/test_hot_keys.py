@@ -4,6 +4,7 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -110,6 +111,17 @@ def test_the_median_of_a_large_group_is_exact(frame):
     assert_rows(exact_median(rows, ["key"], "x"), expected)
 
 
+def test_a_hot_creation_date_is_written_by_several_tasks(spark, warehouse, set_conf):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    created = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(if(id < 100, 1, 0)) AS created_ts"
+    table = warehouse.dated_table("psa_shop.orders")
+    table.replace(spark.range(0, 100_000, 1, 8).selectExpr("id", created))
+    files = Counter(Path(file).parent.name for file in table.read().inputFiles())
+    assert files["created_date=2024-01-01"] >= 4
+    assert files["created_date=2024-01-02"] == 1
+    assert table.read().count() == 100_000
+
+
 def test_gaps_are_found_within_and_across_blocks(frame):
     missing = {*range(1, 3), 8191, 8192, 9000, *range(16_000, 33_000)}
     numbers = [("a", n) for n in range(-2, 34_000) if n not in missing] + [("b", 1), ("b", 1)]
