@@ -50,7 +50,7 @@ def exact_median(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count("*").alias("_n"))
     ranked = in_order(materialize(counts), by, [col]).with_running(
-        _below=Running(F.sum, F.col("_n")), _above=Running(F.sum, F.col("_n"), later=True)
+        _below=Running("sum", F.col("_n")), _above=Running("sum", F.col("_n"), later=True)
     )
     imbalance = F.coalesce("_below", F.lit(0)) - F.coalesce("_above", F.lit(0))
     middle = ranked.rows.where(F.abs(imbalance) <= F.col("_n"))

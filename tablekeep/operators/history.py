@@ -27,11 +27,11 @@ def change_history(
     payload = F.struct(*[comparable(timed, col) for col in tracked_cols])
     periods = (
         in_order(timed.where(F.col("valid_from").isNotNull()), key_cols, ["valid_from"], tie_break)
-        .with_running(_previous=Running(F.max, F.struct("valid_from", payload.alias("payload"))))
+        .with_running(_previous=Running("max", F.struct("valid_from", payload.alias("payload"))))
         .where(~payload.eqNullSafe(F.col("_previous.payload")))
         .with_running(
-            _n_earlier=Running(F.sum, F.lit(1)),
-            valid_to=Running(F.min, F.col("valid_from"), later=True),
+            _n_earlier=Running("sum", F.lit(1)),
+            valid_to=Running("min", F.col("valid_from"), later=True),
         )
     )
     version_no = (F.coalesce("_n_earlier", F.lit(0)) + 1).alias("version_no")
@@ -58,7 +58,7 @@ def changed_columns(
     tracked = [comparable(changelog, col) for col in tracked_cols]
     selected = changelog.select(*key_cols, *order_by, *tracked)
     versions = in_order(selected, key_cols, order_by).with_running(
-        _previous=Running(F.max, F.struct(*order_by, *tracked_cols))
+        _previous=Running("max", F.struct(*order_by, *tracked_cols))
     )
     listed = differing({name: (F.col(name), F.col("_previous")[name]) for name in tracked_cols})
     changed = F.when(listed == "", "none").otherwise(listed).alias("changed_columns")
@@ -80,8 +80,8 @@ def version_order_findings(
     selected = changelog.select(*key_cols, *arrival_order, modified_col, created_col)
     modified, created = F.col(modified_col), F.col(created_col)
     versions = in_order(selected, key_cols, arrival_order).with_running(
-        _newest=Running(F.max, modified),
-        _first=Running(F.min, F.when(created.isNotNull(), F.struct(*arrival_order, created))),
+        _newest=Running("max", modified),
+        _first=Running("min", F.when(created.isNotNull(), F.struct(*arrival_order, created))),
     )
 
     def finding(name: str, applies: Column, row_ts: Column, expected_ts: Column) -> Column:

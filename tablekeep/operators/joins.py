@@ -15,11 +15,9 @@ _RIGHT = "_right_"
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join on shared column names in which null equals null."""
+    """An inner or left equi-join on shared column names, in which null equals null."""
     renamed = right.withColumnsRenamed({name: _RIGHT + name for name in on})
     joined = left.join(renamed, [F.col(name).eqNullSafe(F.col(_RIGHT + name)) for name in on], how)
-    if how == "full":
-        joined = joined.withColumns({name: F.coalesce(name, _RIGHT + name) for name in on})
     return joined.drop(*[_RIGHT + name for name in on])
 
 

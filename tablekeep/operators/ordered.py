@@ -5,11 +5,11 @@ slices. Windows run within a slice, and what lies before or after it is brought
 row per slice. All other keys get a plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import Literal, Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekeep.operators.joins import hot_keys, join_on
@@ -24,12 +24,29 @@ _BLOCK_BITS = 13
 
 @dataclass(frozen=True)
 class Running:
-    """`F.max`, `F.min` or `F.sum` of `value` over the key's earlier rows, or its later ones."""
+    """The max, min or sum of `value` over the key's earlier rows, or over its later ones."""
 
-    aggregate: Callable[[Column], Column]
+    kind: Literal["max", "min", "sum"]
     value: Column
     later: bool = False
 
+    def of(self, values: Column) -> Column:
+        """The aggregate."""
+        return F.call_function(self.kind, values)
+
+    def over(self, values: Column, partition: Sequence[str], order_by: Sequence[str]) -> Column:
+        """The aggregate over the rows on one side of each row."""
+        # Later rows are earlier ones in reverse, as a frame up to the partition's end is quadratic.
+        order = map(F.desc_nulls_last if self.later else F.asc_nulls_first, order_by)
+        others = Window.partitionBy(*partition).orderBy(*order)
+        return self.of(values).over(others.rowsBetween(Window.unboundedPreceding, -1))
+
+    def combined(self, a: Column, b: Column) -> Column:
+        """The aggregate of two partial ones, either of which may be null."""
+        if self.kind == "sum":
+            return F.coalesce(a + b, a, b)
+        return F.greatest(a, b) if self.kind == "max" else F.least(a, b)
+
 
 @dataclass(frozen=True)
 class OrderedRows:
@@ -55,13 +72,11 @@ class OrderedRows:
         slice_cols = [*self.key_cols, _SLICE]
         totals, beyond, in_key, in_slice = [], {}, {}, {}
         for name, running in columns.items():
-            aggregate, later = running.aggregate(running.value), running.later
-            in_key[name] = aggregate.over(_others(self.key_cols, self.order_by, later))
-            totals.append(aggregate.alias(name))
-            other_slices = _others(self.key_cols, [_SLICE], later)
-            beyond[f"_beyond_{name}"] = running.aggregate(F.col(name)).over(other_slices)
-            within = aggregate.over(_others(slice_cols, self.order_by, later))
-            in_slice[name] = _COMBINE[running.aggregate](within, F.col(f"_beyond_{name}"))
+            in_key[name] = running.over(running.value, self.key_cols, self.order_by)
+            totals.append(running.of(running.value).alias(name))
+            beyond[f"_beyond_{name}"] = running.over(F.col(name), self.key_cols, [_SLICE])
+            within = running.over(running.value, slice_cols, self.order_by)
+            in_slice[name] = running.combined(within, F.col(f"_beyond_{name}"))
         # Every summary starts a new slice or a new hot key, which bounds the broadcast.
         summaries = self.sliced.groupBy(*slice_cols).agg(*totals).withColumns(beyond).drop(*columns)
         sliced = join_on(self.sliced, F.broadcast(summaries), slice_cols)
@@ -116,16 +131,3 @@ def steps(df: DataFrame, group_cols: Sequence[str], number: Column) -> DataFrame
     )
     previous_end = F.lag("_end").over(Window.partitionBy(*group_cols).orderBy("current"))
     return within.unionByName(ends.select(*group_cols, previous_end.alias("previous"), "current"))
-
-
-def _others(partition: Sequence[str], order_by: Sequence[str], later: bool) -> WindowSpec:
-    # Later rows are earlier rows in reverse, as a frame that ends with the partition is quadratic.
-    order = [F.desc_nulls_last(c) if later else F.asc_nulls_first(c) for c in order_by]
-    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _add(a: Column, b: Column) -> Column:
-    return F.coalesce(a + b, a, b)
-
-
-_COMBINE = {F.max: F.greatest, F.min: F.least, F.sum: _add}

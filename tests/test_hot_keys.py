@@ -64,9 +64,9 @@ def test_running_aggregates_equal_plain_windows_without_their_large_task(skewed)
         "*", F.sum(value).over(earlier), F.max(value).over(earlier), F.min(value).over(later)
     )
     sliced = in_order(skewed.union(skewed), ["key"], ["id"]).with_running(
-        total=Running(F.sum, value),
-        high=Running(F.max, value),
-        low=Running(F.min, value, later=True),
+        total=Running("sum", value),
+        high=Running("max", value),
+        low=Running("min", value, later=True),
     )
     assert rows_of(sliced.rows) == rows_of(plain)
     assert largest_task_share(sliced.rows) < 0.25 < largest_task_share(plain)

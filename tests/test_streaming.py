@@ -64,9 +64,9 @@ def run_with_a_stop(monkeypatch, inbox, files, start, table, method):
     start().awaitTermination()
 
 
-@pytest.mark.parametrize("seed", [0, 1])
-def test_both_layers_end_with_the_newest_versions(monkeypatch, inbox, warehouse, seed):
-    table = warehouse.table("psa_s.t")
+@pytest.mark.parametrize(("layout", "seed"), [("table", 0), ("table", 1), ("dated_table", 2)])
+def test_both_layers_end_with_the_newest_versions(monkeypatch, inbox, warehouse, layout, seed):
+    table = getattr(warehouse, layout)("psa_s.t")
     summary = Summary(warehouse.table("dwh_s.t"), lambda rows: rows.groupBy("status").count())
 
     def start():
