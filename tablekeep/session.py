@@ -26,14 +26,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def using_shuffle_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
-    """Change that number for the length of a `with` block."""
-    before = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
+def using_setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change a setting of the session for the length of a `with` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set(key, before)
 
 
 def task_slots(spark: SparkSession) -> int:

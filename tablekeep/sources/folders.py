@@ -47,12 +47,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Like `create_file`, for text."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears with its whole content or not at all."""
         file_system, path = (self / name).hadoop_path()
         unfinished = path.suffix(".unfinished")
         stream = file_system.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not file_system.rename(unfinished, path):

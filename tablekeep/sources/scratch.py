@@ -7,12 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tablekeep.session import using_setting
 from tablekeep.sources.folders import Folder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class NewFolder(Folder):
     """A folder under a name that nothing else has used, and the only kind that can be removed."""
@@ -71,6 +74,48 @@ def temporarily(df: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Steps:
+    """The written steps of one long computation, which are removed when its `with` block ends.
+
+    Each step cuts the lineage, and its shuffle files are freed as soon as it is written. A loop
+    therefore needs the disk of its largest round, not of all rounds.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, NewFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write `df` and read it back."""
+        spark, folder = df.sparkSession, scratch_folder(df.sparkSession, "step")
+        with using_setting(spark, _FREE_SHUFFLES, True):
+            df.write.parquet(folder.path, compression="zstd")
+        written = spark.read.schema(df.schema).parquet(folder.path)
+        self._folders[written] = folder
+        return written
+
+    def write_with(self, df: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `write`, and evaluate aggregates over the rows in the same pass."""
+        df, observation = observed(df, **figures)
+        return self.write(df), observation.get
+
+    def result(self, df: DataFrame) -> DataFrame:
+        """Like `write`, for the rows that outlive the block."""
+        written = df if df in self._folders else self.write(df)
+        del self._folders[written]
+        return written
+
+    def release(self, *written: DataFrame) -> None:
+        """Remove steps that nothing reads any more."""
+        for df in written:
+            self._folders.pop(df).remove()
+
+
 def observed(df: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action on the returned frame evaluates in passing.
 

@@ -16,7 +16,7 @@ from tablekeep.operators.checks import (
     with_status,
 )
 from tablekeep.plans.loading import load_table
-from tablekeep.session import shuffle_partitions, task_slots, using_shuffle_partitions
+from tablekeep.session import shuffle_partitions, task_slots, using_setting
 from tablekeep.sources.logs import LogTable
 from tablekeep.sources.tables import Table
 from tablekeep.spec import LoadSpec, Run
@@ -78,5 +78,5 @@ def stream_metrics(
     # A stream keeps the partition count that it starts with, and writes state files for every
     # partition in every batch. The session's count suits the source, not this small state.
     spark = stream.sparkSession
-    with using_shuffle_partitions(spark, min(shuffle_partitions(spark), task_slots(spark))):
+    with using_setting(spark, "spark.sql.shuffle.partitions", min(shuffle_partitions(spark), task_slots(spark))):
         return for_each_batch(totals, how, merge_totals, output_mode="update")
