@@ -26,12 +26,12 @@ from tablekeep.sources.scratch import Steps
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+LETTER = r"\p{L}"
 
 _GRAM_BYTES = (2, 3, 4)
 _BUCKET_BITS = 17
 _N_BUCKETS = 1 << _BUCKET_BITS
 _BATCH_BYTES = 1 << 18
-_LETTER = r"\p{L}"
 # ASCII letters in lower case, and a space for every other ASCII character.
 _FOLDING = bytes(b if b >= 0x80 or bytes([b]).isalpha() else 0x20 for b in range(256)).lower()
 # The share of a language's n-gram distribution that is borrowed from all languages.
@@ -90,7 +90,7 @@ class LanguageModel:
         n_known = len(self.languages)
         losses = np.full((len(texts), n_known + 2), np.inf)
         losses[:, :n_known] = self.losses(self.margins(Texts.of(texts)))
-        has_letter = pc.fill_null(pc.match_substring_regex(texts, _LETTER), False)
+        has_letter = pc.fill_null(pc.match_substring_regex(texts, LETTER), False)
         is_open = ~has_letter.to_numpy(zero_copy_only=False) | (n_known == 0)
         losses[is_open] = 1
         nearest, second = np.argsort(losses, axis=1, kind="stable")[:, :2].T
@@ -118,7 +118,7 @@ def train_language_model(labelled: DataFrame, max_examples: int = 5000) -> Langu
         raise ValueError(f"a model can tell at most {MAX_LANGUAGES} languages apart")
     size_of = F.create_map(*[F.lit(part) for entry in sizes.items() for part in entry])
     lot = F.pmod(F.xxhash64("doc_id"), size_of.cast("map<string,long>")[F.col("lang")])
-    sample = rows.where((lot < max_examples) & F.col("text").rlike(_LETTER)).select("lang", "text")
+    sample = rows.where((lot < max_examples) & F.col("text").rlike(LETTER)).select("lang", "text")
     with Steps() as steps:
         examples = steps.write(sample)
         model = _fit_classifiers(*_gram_counts(examples))

@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.llm.corpus import fold
+from tablekeep.llm.decontamination import flag_contamination
+from tablekeep.llm.jaccard import jaccard_join
 from tablekeep.llm.language import identify_languages, train_language_model
+from tablekeep.llm.lines import deduplicate_lines
 from tablekeep.llm.packing import pack_documents
+from tablekeep.llm.substrings import remove_repeated_substrings
 from tablekeep.llm.token_files import as_uint32_bytes, read_token_files, write_token_files
+from tablekeep.llm.toxicity import score_toxicity, train_toxicity_model
 from tablekeep.llm.urls import ALLOW, BLOCK, judge_urls, url_rules
 from tablekeep.sources.scratch import scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+TOXIC_FROM = 0.7
 URL_RULES = (
     (BLOCK, "net/"),
     (ALLOW, "example.net/en/"),
@@ -28,6 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: 80 per cent of five-word shingles in common."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the fifth that is `held_out`."""
     docs, held_out = read_table(spark, data_dir, "documents"), fold(5) == 0
@@ -49,9 +60,41 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occurred before, and those runs."""
+    return deduplicate_lines(read_table(spark, data_dir, "documents")).drop("original")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document repeats a benchmark item, as it stands or with other values."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contamination(docs, benchmark)
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as ORC token files, and report what the files hold for each."""
     path = scratch_folder(spark, "tokens").path
     write_token_files(read_table(spark, data_dir, "documents"), path, TOKENIZER, end_id=0)
     checksum = F.crc32(as_uint32_bytes(spark, "ids")).alias("ids_crc32")
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a model that has not seen the third that is `held_out`."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(3) == 1
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "passages"
+    )
+
+
+def removed_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100-byte string that occurred before is removed."""
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

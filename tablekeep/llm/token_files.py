@@ -25,7 +25,7 @@ _SHARDS = "shard int, shard_start long, first_doc_id long, last_doc_id long"
 
 @dataclass(frozen=True)
 class OrcLayout:
-    """The unit of a parallel read (stripe), and the unit that a lookup reads (row group)."""
+    """The unit of a parallel read (stripe), and of a lookup (group of at least 1,000 rows)."""
 
     stripe_bytes: int = 16 << 20
     rows_per_group: int = 1000
