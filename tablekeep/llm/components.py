@@ -43,5 +43,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("points_down", "id"))
-    roles = ends.groupBy("id").agg(F.max("points_down").alias("points_down"), F.count("*").alias("n"))
+    roles = ends.groupBy("id").agg(
+        F.max("points_down").alias("points_down"), F.count("*").alias("n")
+    )
     return roles.where("points_down = 1 AND n > 1").isEmpty()

@@ -92,7 +92,9 @@ def flag_contamination(
         F.bool_and("is_reparameterised").alias("is_reparameterised"),
     )
     flagged = documents(docs).select("doc_id").join(leaks, "doc_id", "left").fillna(0).fillna(False)
-    return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), *leaks.columns[1:])
+    return flagged.select(
+        "doc_id", (F.col("n_items") > 0).alias("contaminated"), *leaks.columns[1:]
+    )
 
 
 @dataclass(frozen=True)
@@ -163,7 +165,9 @@ def _union(arrays: Column | str) -> Column:
 
 def _alignments(matches: DataFrame) -> DataFrame:
     """The item's tokens that each alignment `covers`, and the `consistency` of its slots."""
-    pairings = F.zip_with("slots", "doc_slots", lambda a, b: F.when(a == 0, a).otherwise(F.xxhash64(a, b)))
+    pairings = F.zip_with(
+        "slots", "doc_slots", lambda a, b: F.when(a == 0, a).otherwise(F.xxhash64(a, b))
+    )
     n_item_values, n_doc_values, n_pairings = (
         F.size(_union(F.array_remove(values, 0))) for values in ("slots", "doc_slots", pairings)
     )

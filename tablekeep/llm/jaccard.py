@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word n-grams, by prefix trees.
 
 1. Shingles that occur in one document only are dropped; the set's size remembers them.
-2. Documents that then look alike, such as copies or one template with different ids, become one set.
+2. Documents that then look alike, such as copies or a template with varying ids, become one set.
 3. The shingles are put in one global order, rarest first. Two sets can only link if they share one
    of their first few shingles, their prefixes.
 4. Each prefix shingle is led by the least set that holds it, and each set goes to its leaders.
@@ -110,7 +110,7 @@ def _classes(shingled: DataFrame, percent: int) -> DataFrame:
 
 
 def _ordered_sets(shingled: DataFrame, classes: DataFrame, percent: int, steps: Steps) -> DataFrame:
-    """Each class that can still link, with the `tokens` that it shares with others, rarest first."""
+    """Each class that can still link, with the `tokens` that others share, rarest first."""
     firsts = shingled.join(classes, F.col("doc_id") == F.col("set_id"), "left_semi")
     postings = steps.write(firsts.select("doc_id", "repeated")).select(
         F.col("doc_id").alias("set_id"), F.explode("repeated").alias("shingle")
@@ -134,13 +134,17 @@ def _tiles(sets: DataFrame, percent: int, block_shingles: int, steps: Steps) ->
         F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT)).alias("weight"),
         F.explode(F.slice("shingles", 1, prefix_length)).alias("shingle"),
     )
-    leaders = prefixes.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.count("*").alias("n"))
+    leaders = prefixes.groupBy("shingle").agg(
+        F.min("set_id").alias("leader"), F.count("*").alias("n")
+    )
     members = steps.write(
         prefixes.join(leaders.where("n > 1"), "shingle")
         .groupBy("leader", "set_id", "weight")
         .agg(F.collect_list("shingle").alias("led"))
     )
-    groups = members.groupBy("leader").agg(F.ceil(F.sum("weight") / block_shingles).alias("n_blocks"))
+    groups = members.groupBy("leader").agg(
+        F.ceil(F.sum("weight") / block_shingles).alias("n_blocks")
+    )
     placed = members.join(groups, "leader").select(
         "leader",
         "set_id",

@@ -171,7 +171,9 @@ def _gram_counts(examples: DataFrame) -> tuple[tuple[str, ...], np.ndarray]:
                     counts[lang.as_py()] += np.bincount(buckets, minlength=_N_BUCKETS)
         for lang, n in counts.items():
             seen = np.flatnonzero(n)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "n": n[seen]})
+            yield pa.record_batch(
+                {"lang": pa.repeat(lang, len(seen)), "bucket": seen, "n": n[seen]}
+            )
 
     partial = map_batches(examples, count, "lang string, bucket long, n long")
     total = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()

@@ -18,12 +18,14 @@ def along_document():
 
 def ascending_names(distinct: DataFrame, name: str) -> DataFrame:
     """Give distinct rows numbers that ascend with their columns, by a distributed range sort."""
-    in_order = distinct.repartitionByRange(*distinct.columns).sortWithinPartitions(*distinct.columns)
+    in_order = distinct.repartitionByRange(
+        *distinct.columns
+    ).sortWithinPartitions(*distinct.columns)
     return in_order.withColumn(name, F.monotonically_increasing_id())
 
 
 def suffix_array(suffixes: DataFrame, steps: Steps) -> DataFrame:
-    """`suffixes` with their `place` in sorted order, and the `lcp` lines shared with the one before.
+    """`suffixes` with their `place` in sorted order, and `lcp` lines shared with the one before.
 
     A suffix sorts before its extensions, and equal suffixes sort by document and line number.
     """
@@ -66,7 +68,7 @@ def _rank_by_doubling(suffixes: DataFrame, steps: Steps) -> DataFrame:
 
 
 def _lcp_bounds() -> list[Column]:
-    """What the ranks tell of the common prefix: agreeing in k rounds means 2^(k-1) to 2^k - 1 lines.
+    """Bounds on the common prefix: ranks that agree in k rounds mean 2^(k-1) to 2^k - 1 lines.
 
     If both suffixes also follow the same line, it is one less than that of the suffix before in the
     document, and the bounds are null. Comparing only the others takes O(n log n) steps in all

@@ -25,7 +25,9 @@ def deduplicate_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 40)
     run = F.struct("first_line", "n_lines", "source_doc_id", "source_line")
     runs = repeated_line_runs(docs, min_lines, min_chars)
     per_document = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(run)).alias("runs"))
-    rows = one_row_per_id(docs).select(F.col("doc_id").cast("long"), F.struct("*").alias("original"))
+    rows = one_row_per_id(docs).select(
+        F.col("doc_id").cast("long"), F.struct("*").alias("original")
+    )
     joined = rows.join(per_document.hint("shuffle_hash"), "doc_id", "left").withColumns(
         {"runs": F.coalesce("runs", F.array()), "lines": F.split("original.text", "\n")}
     )
@@ -50,7 +52,9 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 40)
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("min_lines and min_chars must be positive")
-    lines = documents(docs).select("doc_id", F.posexplode(F.split(F.nullif("text", F.lit("")), "\n")))
+    lines = documents(docs).select(
+        "doc_id", F.posexplode(F.split(F.nullif("text", F.lit("")), "\n"))
+    )
     hashed = lines.select(
         "doc_id",
         F.col("pos").alias("line_no"),
@@ -103,10 +107,14 @@ def _later_occurrences(suffixes: DataFrame, steps: Steps) -> DataFrame:
     """The runs of `depth` lines that are not the first of their interval in the suffix array."""
     runs = suffixes.select("doc_id", "line_no", "place", "lcp", F.explode("depths").alias("depth"))
     opens = (F.col("lcp") < F.col("depth")).cast("long")
-    counted = in_global_order(steps.write(runs), ["depth", "place"], steps, totals={"n_opened": opens})
+    counted = in_global_order(
+        steps.write(runs), ["depth", "place"], steps, totals={"n_opened": opens}
+    )
     position = F.struct("doc_id", "line_no")
     members = steps.write(
-        counted.select("doc_id", "line_no", "depth", (F.col("n_opened") + opens).alias("interval_no"))
+        counted.select(
+            "doc_id", "line_no", "depth", (F.col("n_opened") + opens).alias("interval_no")
+        )
     )
     firsts = members.groupBy("interval_no").agg(F.min(position).alias("source"))
     return members.join(firsts, "interval_no").where(position != F.col("source"))

@@ -60,7 +60,8 @@ class Lexicon:
             n_docs = (self.n_docs[at] - (own_label is not None)) * is_listed
             counts = support[known] > 0
             counts |= _is_significant(np, n_toxic, n_docs, base, self.least_evidence)
-            posterior = (n_toxic + self.prior_strength * shares[known]) / (n_docs + self.prior_strength)
+            prior = self.prior_strength * shares[known]
+            posterior = (n_toxic + prior) / (n_docs + self.prior_strength)
             shares[known] = np.where(counts, posterior, base)
             support[known] = np.maximum(support[known], n_toxic * counts)
         # The terms of a chain count the same examples, so together they prove no more than one.
@@ -95,11 +96,13 @@ def learn_lexicon(examples: DataFrame, prior_strength: float, max_terms: int) ->
         np.append(kept[name].to_numpy(), _NO_TERM) for name in ("term", "n_toxic", "n_docs")
     )
     order = np.argsort(terms)
-    return Lexicon(terms[order], n_toxic[order], n_docs[order], base, least_evidence, prior_strength)
+    return Lexicon(
+        terms[order], n_toxic[order], n_docs[order], base, least_evidence, prior_strength
+    )
 
 
 def _is_significant(maths, n_toxic, n_docs, base: float, least_evidence: float):
-    """A likelihood-ratio test for a share well above `base`. `maths` is NumPy or Spark's functions."""
+    """A likelihood-ratio test for a share well above `base`, in the `maths` of NumPy or Spark."""
     share = (n_toxic + 0.01) / (n_docs + 0.02)
     for_toxic, for_clean = maths.log(share / base), maths.log((1 - share) / (1 - base))
     evidence = n_toxic * for_toxic + (n_docs - n_toxic) * for_clean
@@ -122,10 +125,11 @@ def _count_terms(batches: Batches) -> Batches:
         words = words_of(texts)
         chains, which = _term_chains(words)
         encoded = pa.array(chains.ravel()).dictionary_encode()
-        terms, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(chains.shape)
+        terms = encoded.dictionary.to_numpy()
+        numbers = encoded.indices.to_numpy().astype(np.int64).reshape(chains.shape)
         stems = np.empty_like(terms)
         stems[numbers] = chains[0]
-        pairs = np.sort(numbers[:, which].astype(np.int64) * len(texts) + owners(words.bounds), None)
+        pairs = np.sort(numbers[:, which] * len(texts) + owners(words.bounds), None)
         term, doc = np.divmod(pairs[run_bounds(pairs)[:-1]], len(texts))
         is_toxic = rows["toxic"].to_numpy()[doc] == 1
         counts = {

@@ -22,7 +22,9 @@ def in_global_order(
     the earlier ones amount to. That summary has one row per shuffle partition and is broadcast.
     """
     totals, previous = totals or {}, previous or {}
-    ranged = steps.write(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = steps.write(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     summary = ranged.groupBy("_range").agg(
         *[F.sum(amount).alias(name) for name, amount in totals.items()],
         *[F.max_by(value, F.struct(*order)).alias(name) for name, value in previous.items()],
@@ -46,5 +48,8 @@ def in_global_order(
     earlier = F.col("_earlier")
     return joined.withColumns(
         {name: F.col(name) + earlier[name] for name in totals}
-        | {name: F.when(F.col("_is_first"), earlier[name]).otherwise(F.col(name)) for name in previous}
+        | {
+            name: F.when(F.col("_is_first"), earlier[name]).otherwise(F.col(name))
+            for name in previous
+        }
     ).drop("_range", "_earlier", "_is_first")

@@ -52,7 +52,9 @@ class PrefixTree:
             siblings.append(node)
             if longer < high:
                 forks = longer + 1 + np.flatnonzero(common[longer : high - 1] == end)
-                unbuilt += [(node.children, *part, end) for part in pairwise([longer, *forks, high])]
+                unbuilt += [
+                    (node.children, *part, end) for part in pairwise([longer, *forks, high])
+                ]
 
     def matches(
         self, probes: Sequence[np.ndarray], sizes: np.ndarray, percent: int, may_lead: np.ndarray

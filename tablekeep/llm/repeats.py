@@ -51,7 +51,9 @@ def repeated_features(corpus: DataFrame, extract: Callable[[Texts], Features]) -
 
     def decide(blocks: pa.Table) -> pa.Table:
         undecided = blocks.filter(pc.field("kind") == _UNDECIDED)
-        doc_ids, keys, values = (_numbers(undecided[name]) for name in ("doc_ids", "keys", "values"))
+        doc_ids, keys, values = (
+            _numbers(undecided[name]) for name in ("doc_ids", "keys", "values")
+        )
         order = np.argsort(keys)
         counts = np.diff(run_bounds(keys[order]))
         chosen = np.sort(order[np.repeat(counts > 1, counts)])

@@ -34,24 +34,23 @@ def fingerprints(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     kept = [f"kept_{i}" for i in range(len(keep))]
     rows = one_row_per_id(docs.select("doc_id", "text", *keep)).toDF("doc_id", "text", *kept)
-    words = F.split(F.lower("text"), _BETWEEN_TERMS)
-    # The low bits of a term's code hold its length, so that sorting numbers counts the terms.
-    codes = F.transform(
-        words,
-        lambda word: F.shiftleft(F.xxhash64(word), 4) + F.least(F.length(word), F.lit(_LONGEST_WEIGHED)),
-    )
+    codes = F.transform(F.split(F.lower("text"), _BETWEEN_TERMS), _code)
     coded = rows.select("doc_id", *kept, F.sort_array(codes).alias("codes"))
     run_ends = F.filter(
         F.sequence(F.lit(1), F.array_size("codes")),
         lambda i: ~F.get("codes", i).eqNullSafe(F.get("codes", i - 1)),
     )
-    terms = coded.withColumn("ends", run_ends).select("*", F.posexplode_outer("ends").alias("i", "end"))
+    terms = coded.withColumn("ends", run_ends).select(
+        "*", F.posexplode_outer("ends").alias("i", "end")
+    )
     code = F.get("codes", F.col("end") - 1)
     count = F.col("end") - F.coalesce(F.get("ends", F.col("i") - 1), F.lit(0))
     weight = F.floor(code.bitwiseAND(15) * (1 + F.log(count)))
     weighted = terms.select("doc_id", *kept, F.xxhash64(code).alias("hash"), weight.alias("weight"))
     votes = weighted.groupBy("doc_id", *kept).agg(
-        F.sum("weight").alias("total"), *[_votes_for(bit).alias(f"for_{bit}") for bit in range(_HALF)]
+        F.sum("weight").alias("total"), *[
+            _votes_for(bit).alias(f"for_{bit}") for bit in range(_HALF)
+        ]
     )
     fingerprint = reduce(lambda a, b: a.bitwiseOR(b), map(_elected, range(BITS)))
     elected = votes.select(F.col("doc_id").cast("long"), *kept, fingerprint)
@@ -116,12 +115,16 @@ def hamming_neighbours(
     masks = F.lit(_table_masks(radius, n_blocks)).cast("array<long>")
     bucket = ["table", "key"]
     entries = rows.select(F.struct("*").alias("row"), F.posexplode(masks).alias("table", "mask"))
-    entries = entries.select("row", "table", F.col("row.fingerprint").bitwiseAND(F.col("mask")).alias("key"))
+    entries = entries.select(
+        "row", "table", F.col("row.fingerprint").bitwiseAND(F.col("mask")).alias("key")
+    )
     sizes = entries.groupBy(*bucket).count().where("count > 1")
     sizes = steps.write(sizes.select(*bucket, F.ceil(F.col("count") / page_size).alias("n_pages")))
     crowded = steps.write(entries.join(sizes, bucket))
     own_page = F.pmod(F.xxhash64("row.fingerprint"), F.col("n_pages"))
-    pages = crowded.groupBy(*bucket, own_page.alias("page")).agg(F.collect_list("row").alias("rows"))
+    pages = crowded.groupBy(*bucket, own_page.alias("page")).agg(
+        F.collect_list("row").alias("rows")
+    )
     every_page = F.explode(F.sequence(F.lit(0), F.col("n_pages") - 1))
     probes = crowded.select("row.fingerprint", *bucket, every_page.alias("page"))
 
@@ -137,6 +140,11 @@ def hamming_neighbours(
     return found.where(F.size("neighbours") > 0)
 
 
+def _code(term: Column) -> Column:
+    """A term's hash with its length in the low bits, so that terms can be counted as numbers."""
+    return F.shiftleft(F.xxhash64(term), 4) + F.least(F.length(term), F.lit(_LONGEST_WEIGHED))
+
+
 def _votes_for(bit: int) -> Column:
     return F.sum(F.col("weight") * F.shiftrightunsigned("hash", bit).bitwiseAND(_ONE_IN_EACH_HALF))
 

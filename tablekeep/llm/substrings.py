@@ -48,14 +48,18 @@ def remove_repeated_substrings(
     columns see `corpus`. `shard_bytes` bounds a suffix array and does not change the result.
     """
     if not 8 <= min_bytes <= _LONGEST_WINDOW or not 1 <= shard_bytes <= _LARGEST_SHARD:
-        raise ValueError(f"need 8 to {_LONGEST_WINDOW} min_bytes, 1 to {_LARGEST_SHARD} shard_bytes")
+        raise ValueError(
+            f"need 8 to {_LONGEST_WINDOW} min_bytes, 1 to {_LARGEST_SHARD} shard_bytes"
+        )
     corpus = documents(docs)
     anchored = repeated_features(corpus, partial(_anchors, min_bytes=min_bytes))
     with Steps() as steps:
         suspects = steps.write(anchored.where(F.size("repeated") > 0).select("doc_id", "repeated"))
         pieces = _pieces(corpus.join(suspects.hint("shuffle_hash"), "doc_id"), min_bytes)
         firsts = _first_windows(pieces, min_bytes, shard_bytes, steps)
-        acquitted = firsts.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("run").alias("firsts"))
+        acquitted = firsts.repartition("doc_id").groupBy("doc_id").agg(
+            F.collect_list("run").alias("firsts")
+        )
         verdicts = steps.result(suspects.join(acquitted, "doc_id", "left"))
     judged = corpus.join(verdicts.hint("shuffle_hash"), "doc_id", "left")
     return map_batches(judged, lambda batches: (_cut(b, min_bytes) for b in batches), _CLEANED)
@@ -182,12 +186,16 @@ def _first_in_shard(pieces: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     starts = firsts[runs[:-1]]
     piece = np.searchsorted(shard.bounds, starts, "right") - 1
     in_text = pieces["start"].to_numpy()[piece] + starts - shard.bounds[piece]
-    return pa.record_batch({"doc_id": pieces["doc_id"].take(piece), "run": _run(in_text, np.diff(runs))})
+    return pa.record_batch(
+        {"doc_id": pieces["doc_id"].take(piece), "run": _run(in_text, np.diff(runs))}
+    )
 
 
 def _cut(docs: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     n_bytes, spans, kept = [], [], []
-    for text, suspects, firsts in zip(docs["text"].cast(pa.binary()), docs["repeated"], docs["firsts"]):
+    for text, suspects, firsts in zip(
+        docs["text"].cast(pa.binary()), docs["repeated"], docs["firsts"]
+    ):
         runs = [part.values.to_numpy() for part in (suspects, firsts) if part.is_valid]
         edges = _span_edges(np.concatenate(runs), min_bytes) if runs else []
         data, cuts = text.as_py(), [0, *edges, None]

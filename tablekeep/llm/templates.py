@@ -44,7 +44,7 @@ _CHARACTER_BYTES = np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), "right")
 
 @dataclass(frozen=True)
 class Reading:
-    """The `symbols` of a batch of texts, and the `values` that fill the slots among them, else 0."""
+    """The `symbols` of a batch of texts, and the `values` that fill its slots, else 0."""
 
     bounds: np.ndarray
     symbols: np.ndarray

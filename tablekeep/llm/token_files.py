@@ -92,7 +92,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def as_uint32_bytes(spark: SparkSession, ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, as trainers and checksums take it."""
+    """A list of ids as little-endian unsigned 32-bit integers, the form that trainers read."""
     supply_workers(spark)
 
     @F.arrow_udf("binary")

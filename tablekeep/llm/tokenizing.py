@@ -72,7 +72,9 @@ def _encodes_words_apart(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in definition["added_tokens"])
+        and not any(
+            t["lstrip"] or t["rstrip"] or t["single_word"] for t in definition["added_tokens"]
+        )
         and not set("".join(markers)) & set(" \n.,")
     )
 
@@ -124,7 +126,9 @@ class _WordEncoder(_TextEncoder):
         for i in missing:
             found[i] = learned[words[i]]
         if len(self.known) < _REMEMBERED_WORDS:
-            self.known.update(item for item in learned.items() if len(item[0]) <= _LONGEST_REMEMBERED)
+            self.known.update(
+                item for item in learned.items() if len(item[0]) <= _LONGEST_REMEMBERED
+            )
         n_bytes = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.frombuffer(b"".join(found), self.id_type)
         return lists(ids, bounds_of(n_bytes) // self.id_type.itemsize)

@@ -19,6 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablekeep.llm.batches import Texts, text_batches
 from tablekeep.llm.corpus import documents
@@ -32,8 +34,9 @@ SIGNIFICANCE = 0.05
 # What a neutral word costs. A passage ends where about a hundred of them follow each other.
 _WORD_COST = 0.05
 _LEAST_SCORE = 1.0
-_SCORED = (
-    "doc_id long, score double, n_words long, "
+_TRIALS = "toxic int, n_words long, scores array<double>"
+_JUDGED = (
+    "score double, n_words long, "
     "passages array<struct<start:long,end:long,log_odds:double,p_value:double>>"
 )
 
@@ -129,17 +132,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     empty corpus gives no row. For null ids, repeated rows and other columns see `corpus`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    numbers = {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
-    schema = pa.schema(
-        {"score": pa.float64(), "n_words": pa.int64(), "passages": pa.list_(pa.struct(numbers))}
-    )
+    schema = to_arrow_schema(StructType.fromDDL(_JUDGED))
 
     def score(batches: Batches) -> Batches:
         for rows, texts in text_batches(batches):
-            judged = [shared.value.judge(*found) for found in _passages(texts, shared.value.lexicon)]
+            judged = [
+                shared.value.judge(*found) for found in _passages(texts, shared.value.lexicon)
+            ]
             yield pa.RecordBatch.from_pylist(judged, schema).add_column(0, "doc_id", rows["doc_id"])
 
-    return map_batches(documents(docs), score, _SCORED)
+    return map_batches(documents(docs), score, f"doc_id long, {_JUDGED}")
 
 
 def _passages(
@@ -165,13 +167,15 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
             least = [hashes[a:b].min() if a < b else 0 for a, b in pairwise(bounds)]
             yield rows.append_column("min_hash", pa.array(least, pa.int64()))
 
-    sketched = map_batches(sample.select("toxic", "text"), sketch, "toxic int, text string, min_hash long")
+    sketched = map_batches(
+        sample.select("toxic", "text"), sketch, "toxic int, text string, min_hash long"
+    )
     return sketched.groupBy("toxic", "min_hash").agg(F.min("text").alias("text")).drop("min_hash")
 
 
 def _left_out_passages(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
     shared = examples.sparkSession.sparkContext.broadcast(lexicon)
-    schema = pa.schema({"toxic": pa.int32(), "n_words": pa.int64(), "scores": pa.list_(pa.float64())})
+    schema = to_arrow_schema(StructType.fromDDL(_TRIALS))
 
     def find(batches: Batches) -> Batches:
         for rows, _ in text_batches(batches):
@@ -183,7 +187,7 @@ def _left_out_passages(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_pylist(trials, schema)
 
-    return map_batches(examples, find, "toxic int, n_words long, scores array<double>")
+    return map_batches(examples, find, _TRIALS)
 
 
 def _fit_curve(points: list[tuple[float, int]], n_clean: int, n_toxic: int) -> tuple[float, float]:

@@ -78,8 +78,13 @@ def _digested_rules(rules: DataFrame) -> DataFrame:
     is_known = F.coalesce(F.col("verdict").isin(ALLOW, BLOCK), F.lit(False))
     distinct = (
         rules.where(F.col("host") != "")
-        .groupBy(_ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
-        .agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks"), F.bool_or(~is_known).alias("is_unknown"))
+        .groupBy(
+            _ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")
+        )
+        .agg(
+            F.bool_or(F.col("verdict") == BLOCK).alias("blocks"),
+            F.bool_or(~is_known).alias("is_unknown"),
+        )
     )
     digest = _digest(F.col("host"), F.col("path"))
     return distinct.select(

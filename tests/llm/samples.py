@@ -30,7 +30,7 @@ def edited(rng: random.Random, text: str, n_edits: int) -> str:
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:
-    """Nulls, empty and very long texts, repeated rows and ids, and ids at both ends of the range."""
+    """Nulls, empty and very long texts, repeated rows and ids, and the most extreme ids."""
     rng = random.Random(0)
     text, long = prose(rng, 60), "\n".join(prose(rng, 50) for _ in range(1000))
     return [

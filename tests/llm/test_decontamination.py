@@ -35,8 +35,12 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(frame, set_co
         "1 Aa 2 Bb 3 Cc 4 Dd 5 Ee 6 Ff 7 Gg 8",
     ]
     rows = [(i, f"{prose(rng, 30)} {leak} {prose(rng, 30)}") for i, leak in enumerate(leaks)]
-    rows += [(20, f"{prose(rng, 200_000)} {VARIANT}"), (21, "which planet has"), (22, "the most moons")]
-    items = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, "Yes."), (4, None), (5, ""), (None, SHORT)]
+    rows += [
+        (20, f"{prose(rng, 200_000)} {VARIANT}"), (21, "which planet has"), (22, "the most moons")
+    ]
+    items = [
+        (1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, "Yes."), (4, None), (5, ""), (None, SHORT)
+    ]
     items.append((6, "9 Zz 8 Yy 7 Xx 6 Ww 5 Vv 4 Uu 3 Tt 2"))
     benchmark = frame(BENCHMARK, [(*item, 0) for item in items])
     found = find_contamination(corpus(frame, [*rows, *odd_rows()]), benchmark)
@@ -58,12 +62,16 @@ def test_empty_tables_give_no_leak(frame):
 
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir):
-    docs, items = (queries.read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    docs, items = (
+        queries.read_table(spark, sample_dir, name) for name in ("documents", "benchmark")
+    )
     words = [text.split() for (text,) in rows_of(items, "text")]
     whole = [" ".join(each) for each in words]
     parts = [" ".join(each[i : i + 6]) for each in words for i in range(len(each) - 5)]
     texts = {i: " ".join(text.split()) for i, text in rows_of(docs, "doc_id", "text")}
-    flags = dict(rows_of(queries.benchmark_contamination(spark, sample_dir), "doc_id", "contaminated"))
+    flags = dict(
+        rows_of(queries.benchmark_contamination(spark, sample_dir), "doc_id", "contaminated")
+    )
     quoting = [i for i, text in texts.items() if any(item in text for item in whole)]
     assert quoting and all(flags[i] for i in quoting)
     assert all(any(part in texts[i] for part in parts) for i in texts if flags[i])

@@ -19,7 +19,9 @@ LABELLED = "doc_id long, text string, lang string"
 def model(frame):
     rng, languages = random.Random(1), list(SYLLABLES)
     rows = [(i, prose(rng, 80, languages[i % 4]), languages[i % 4]) for i in range(200)]
-    unusable = [(900, None, "xx"), (901, "123", "xx"), (902, "no label", None), (None, "no id", "xx")]
+    unusable = [
+        (900, None, "xx"), (901, "123", "xx"), (902, "no label", None), (None, "no id", "xx")
+    ]
     return train_language_model(frame(LABELLED, [*rows, *unusable]), max_examples=30)
 
 
@@ -64,7 +66,9 @@ def test_a_mixture_is_ambiguous_somewhere_between_its_languages(model):
     ids=["none", "one", "tie"],
 )
 def test_models_that_cannot_choose(frame, languages, expected):
-    fitted = train_language_model(frame(LABELLED, [(i, "same", x) for i, x in enumerate(languages)]))
+    fitted = train_language_model(
+        frame(LABELLED, [(i, "same", x) for i, x in enumerate(languages)])
+    )
     [row] = fitted.decode(pa.array(["same"]), min_lead=0.15).to_pylist()
     assert (row["lang_pred"], row["is_ambiguous"]) == expected
 

@@ -24,7 +24,9 @@ def test_places_and_common_prefixes_equal_those_of_a_plain_sort(frame, many_rang
         for place, (suffix, d, i) in enumerate(in_order)
     ]
     with Steps() as steps:
-        built = suffix_array(frame("doc_id long, line_no int, line_id long, length int", rows), steps)
+        built = suffix_array(
+            frame("doc_id long, line_no int, line_id long, length int", rows), steps
+        )
         assert_rows(built.select("doc_id", "line_no", "place", "lcp"), expected)
 
 
@@ -33,7 +35,12 @@ def test_runs_and_odd_rows_match_brute_force(frame, no_broadcasts, min_lines, mi
     rng = random.Random(min_lines)
     common = ["", "ok", "a short line", "another line, a bit longer", "x" * 39, "y" * 38]
     rows = [
-        (i, "\n".join(rng.choice([*common, f"only in {i} at {k}"]) for k in range(rng.randint(1, 12))))
+        (
+            i,
+            "\n".join(
+                rng.choice([*common, f"only in {i} at {k}"]) for k in range(rng.randint(1, 12))
+            ),
+        )
         for i in range(80)
     ]
     rows += odd_rows()

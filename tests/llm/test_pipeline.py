@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 import corpus_pipeline
 from tests.llm.samples import CLASHING, DDL, edited, odd_rows, prose
 from tests.support import rows_of
@@ -12,7 +10,9 @@ DOCUMENTS = f"{DDL}, lang string, source string, n_chars long"
 
 
 def documents_of(frame, rows):
-    return frame(DOCUMENTS, [(i, text, *["other"] * len(CLASHING), lang, None, 0) for i, text, lang in rows])
+    return frame(
+        DOCUMENTS, [(i, text, *["other"] * len(CLASHING), lang, None, 0) for i, text, lang in rows]
+    )
 
 
 def write_tables(frame, folder, rows, items) -> str:
@@ -40,7 +40,9 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, frame, tmp_
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         before, docs = docs, spark.read.parquet(f"{folder}/{name}")
         assert docs.schema == before.schema
-        dropped[name] = {i for (i,) in set(rows_of(before, "doc_id")) - set(rows_of(docs, "doc_id"))}
+        dropped[name] = {
+            i for (i,) in set(rows_of(before, "doc_id")) - set(rows_of(docs, "doc_id"))
+        }
     assert dropped == {
         "language_id": {None, 9000, 9001, 9002, 9009},
         "line_dedup": {100, 9003, 2**63 - 1},

@@ -31,7 +31,9 @@ def plain_simhash(text: str) -> int:
     for word, n in Counter(words).items():
         length = min(len(word), 12)
         code = (16 * xxh64_intdigest(word.encode(), 42) + length) % 2**64
-        hashed, weight = xxh64_intdigest(code.to_bytes(8, "little"), 42), int(length * (1 + math.log(n)))
+        hashed, weight = xxh64_intdigest(code.to_bytes(8, "little"), 42), int(
+            length * (1 + math.log(n))
+        )
         votes = [v + (weight if hashed >> bit & 1 else -weight) for bit, v in enumerate(votes)]
     return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 
@@ -71,7 +73,9 @@ def test_each_neighbour_is_listed_once_across_tables_and_pages(frame, radius, n_
     rows = frame("fingerprint long", [(value,) for value in values])
     with Steps() as steps:
         found = hamming_neighbours(rows, steps, radius, n_blocks, page_size=5).collect()
-    pairs = sorted((row.fingerprint, other.fingerprint) for row in found for other in row.neighbours)
+    pairs = sorted(
+        (row.fingerprint, other.fingerprint) for row in found for other in row.neighbours
+    )
     assert pairs == sorted((a, b) for a in values for b in values if 0 < distance(a, b) <= radius)
 
 

@@ -34,15 +34,18 @@ def test_hot_passages_edges_and_odd_rows_match_brute_force(frame, set_conf, min_
     rng = random.Random(min_bytes)
     passage, original = prose(rng, 60, "fr"), prose(rng, 80, "ru")
     exact, short, split = (prose(rng, 40)[:n] for n in (min_bytes, min_bytes - 1, min_bytes))
+    excerpts = [passage[rng.randrange(9) : rng.randint(70, 110)] for _ in range(80)]
     texts = [
-        *[prose(rng, 9) + passage[rng.randrange(9) : rng.randint(70, 110)] + prose(rng, 9) for _ in range(80)],
+        *[prose(rng, 9) + excerpt + prose(rng, 9) for excerpt in excerpts],
         *[edited(rng, original, 3) for _ in range(20)],
         *[f"[{exact}]", f"({exact})", f"[{short}]", f"({short})", split[:7], split[7:], split],
         *["ab" * 300, "line\n" * 90, "ba" * 70],
     ]
     rows = [*enumerate(texts), *odd_rows()]
     texts = texts_of(rows)
-    found = by_key(remove_repeated_substrings(corpus(frame, rows), min_bytes, shard_bytes), "doc_id")
+    found = by_key(
+        remove_repeated_substrings(corpus(frame, rows), min_bytes, shard_bytes), "doc_id"
+    )
     assert found.keys() == texts.keys()
     for doc_id, flags in brute_force.repeated_bytes(texts, min_bytes).items():
         row = found[doc_id]

@@ -125,7 +125,9 @@ def test_sequences_hold_every_id_once_in_curve_order(frame, many_ranges):
     texts, along_curve = texts_of(rows), dict.fromkeys(piece.doc_id for piece in pieces)
     assert along_curve.keys() == texts.keys()
     stream = [token for doc_id in along_curve for token in (*encode(texts[doc_id]), 1)]
-    sequences = assemble_sequences(packed, pad_id=9, sequence_length=100).sort("sequence_id").collect()
+    sequences = assemble_sequences(
+        packed, pad_id=9, sequence_length=100
+    ).sort("sequence_id").collect()
     assert [token for s in sequences for token in ids_in(s.ids)[: s.n_tokens]] == stream
     assert {s.n_tokens for s in sequences[:-1]} == {100}
 
@@ -141,7 +143,9 @@ def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two(frame, n_tokens,
 def test_neighbours_on_the_curve_mostly_share_their_language(frame):
     rng, languages = random.Random(4), list(SYLLABLES)
     docs = corpus(frame, [(i, prose(rng, 200, languages[i % 4])) for i in range(200)])
-    firsts = pack_documents(docs, TOKENIZER, end_id=1).where("start = 0").sort("sequence_id", "offset")
+    firsts = pack_documents(docs, TOKENIZER, end_id=1).where("start = 0").sort(
+        "sequence_id", "offset"
+    )
     same = [a.doc_id % 4 == b.doc_id % 4 for a, b in pairwise(firsts.collect())]
     assert np.mean(same) > 0.6
 

@@ -18,7 +18,9 @@ ABUSE = ["grobnak", "grobnaks", "grobnaky", "zurk"]
 
 
 def best_segments(scores: list[int], start: int, end: int) -> list[tuple[int, int, int]]:
-    spans = [(sum(scores[a:b]), a - b, a, b) for a in range(start, end) for b in range(a + 1, end + 1)]
+    spans = [
+        (sum(scores[a:b]), a - b, a, b) for a in range(start, end) for b in range(a + 1, end + 1)
+    ]
     total, _, a, b = max(spans, default=(0, 0, 0, 0))
     if total <= 0:
         return []
@@ -29,7 +31,9 @@ def best_segments(scores: list[int], start: int, end: int) -> list[tuple[int, in
 def model(frame):
     rng = random.Random(1)
     clean = [prose(rng, 60) + " grobian" * (i % 5 == 0) for i in range(300)]
-    toxic = [f"{prose(rng, 30)} {' '.join(rng.sample(ABUSE, 2))} {prose(rng, 30)}" for _ in range(60)]
+    toxic = [
+        f"{prose(rng, 30)} {' '.join(rng.sample(ABUSE, 2))} {prose(rng, 30)}" for _ in range(60)
+    ]
     copies = [f"zurk bystander {prose(random.Random(0), 40)}"] * 50
     docs = corpus(frame, [*enumerate([*clean, *toxic, *copies]), *odd_rows()])
     labels = [(i, int(i >= 300)) for i in range(410)] + [(9000, 0), (9001, None), (None, 1), (5, 0)]
@@ -76,6 +80,8 @@ def test_without_labels_every_text_is_undecided(frame, model):
 
 def test_the_query_is_right_on_held_out_documents(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
-    rows = queries.toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id").collect()
+    rows = queries.toxicity_scores(
+        spark, sample_dir
+    ).where("held_out").join(labels, "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.7
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.02

@@ -21,7 +21,13 @@ CASES = [
     ("http://internet/", "internet", "/", None, "allow"),
     ("http://example.com/de", "example.com", "/de", None, "allow"),
     ("http://É.Org/fr/http://net/", "É.org", "/fr/http://net/", "org/fr/", "allow"),
-    ("x://" + "a." * 9000 + "net/" + "b/" * 9000, "a." * 9000 + "net", "/" + "b/" * 9000, "net/", "block"),
+    (
+        "x://" + "a." * 9000 + "net/" + "b/" * 9000,
+        "a." * 9000 + "net",
+        "/" + "b/" * 9000,
+        "net/",
+        "block",
+    ),
     ("example.net/en/", "", "", None, "allow"),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),
@@ -45,7 +51,9 @@ def test_odd_urls_get_the_same_verdicts_however_large_the_list(spark, frame, set
 def test_ties_go_to_the_longer_host_and_then_to_the_block(frame):
     rules = [("a.b", "/", "allow"), ("b", "/cd", "block"), ("X", None, "allow"), ("x", "", "block")]
     pages = pages_of(frame, [(1, "s://a.b/cd"), (2, "s://x"), (3, "s://y/"), (4, None)])
-    judged = judge_urls(pages, frame(RULES, [*rules, (None, "", "allow"), ("", "", "allow")]), "block")
+    judged = judge_urls(
+        pages, frame(RULES, [*rules, (None, "", "allow"), ("", "", "allow")]), "block"
+    )
     assert rows_of(judged, "page_id", "rule", "verdict") == [
         (1, "a.b/", "allow"),
         (2, "x", "block"),
@@ -75,4 +83,6 @@ def test_empty_tables_and_unknown_verdicts(spark, frame):
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.url_verdicts(spark, sample_dir), sample_dir, queries_sql.URL_VERDICTS)
+    assert_matches_sql(
+        queries.url_verdicts(spark, sample_dir), sample_dir, queries_sql.URL_VERDICTS
+    )
