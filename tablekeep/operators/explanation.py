@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tablekeep.functions.times import day_of
 from tablekeep.operators.anomalies import AnomalyRule
 from tablekeep.operators.joins import lookup
-from tablekeep.sources.scratch import materialize
+from tablekeep.operators.ordered import Running, in_order
+from tablekeep.sources.scratch import materialize, temporarily
 
 _FLAG = ("day", "metric", "metric_value", "baseline_mean")
-# How much more of the shift than of the rows a further segment must cover to be worth reading,
-# and how much more an explanation must cover to count as localized.
-_COST_OF_SEGMENT = 0.02
+# How much more of the shift than of the rows twice as many segments must cover to be worth
+# reading, and how much more an explanation must cover to count as localized.
+_COST_OF_DOUBLING = 0.04
 _LOCALIZED = 0.3
 
 
@@ -31,7 +32,6 @@ def explain_anomalies(
     judged: DataFrame,
     rule: AnomalyRule = AnomalyRule(),
     enough: float = 0.67,
-    max_segments: int = 10,
 ) -> DataFrame:
     """For each flagged row of `judged`, the segments of `df` that account for most of its shift.
 
@@ -40,9 +40,9 @@ def explain_anomalies(
     other dimension columns are null. The `contribution`s of all segments of a breakdown add up to
     the distance of the metric from its baseline mean.
 
-    Of the breakdowns whose `max_segments` largest segments reach `enough` of the shift, the one
-    whose `share_of_shift` most exceeds its `share_of_rows` is reported. If even that one is not
-    `is_localized`, the whole table moved and the cause lies in none of these dimensions.
+    Each breakdown takes its largest segments until they reach `enough` of the shift, however many
+    that needs. The one whose `share_of_shift` most exceeds its `share_of_rows` is reported. If even
+    that one is not `is_localized`, the whole table moved and the cause lies in no dimension.
     """
     cells = materialize(_cells(df, ts_col, dimensions, metrics))
     parts = _contributions(cells, dimensions, judged, rule)
@@ -60,7 +60,7 @@ def explain_anomalies(
     shift = F.col("metric_value") - F.col("baseline_mean")
     shares = segments.withColumn("share_of_shift", F.round(F.col("contribution") / shift, 6))
     figures = ("contribution", "share_of_shift", "share_of_rows", "is_localized")
-    best = _best_breakdown(shares, dimensions, enough, max_segments)
+    best = _best_breakdown(shares, dimensions, enough)
     return best.select(*_FLAG, "dimensions", "segment_no", *dimensions, *figures)
 
 
@@ -117,27 +117,29 @@ def _contributions(
     )
 
 
-def _best_breakdown(
-    segments: DataFrame, dimensions: Sequence[str], enough: float, max_segments: int
-) -> DataFrame:
-    share = F.col("share_of_shift")
-    breakdown = Window.partitionBy("day", "metric", "dimensions")
-    largest_first = breakdown.orderBy(share.desc(), *dimensions)
-    needed = (
-        segments.where(share > 0)
-        .withColumn("segment_no", F.row_number().over(largest_first))
-        .where(F.col("segment_no") <= max_segments)
-        .withColumn("_share_before", F.sum(share).over(largest_first) - share)
-        .where(F.col("_share_before") < enough)
-    )
-    explained = F.least(F.sum(share).over(breakdown), F.lit(1.0))
-    surplus = explained - F.sum("share_of_rows").over(breakdown)
-    cost = F.struct(
+def _best_breakdown(segments: DataFrame, dimensions: Sequence[str], enough: float) -> DataFrame:
+    share, breakdown = F.col("share_of_shift"), ["day", "metric", "dimensions"]
+    # In decimals, so that a running sum does not depend on where a large breakdown is sliced.
+    exact_share = share.cast("decimal(28,6)")
+    with temporarily(segments.where(share > 0).withColumn("_negated", -share)) as helpful:
+        ranked = in_order(helpful, breakdown, ["_negated", *dimensions]).with_running(
+            _n_before=Running("sum", F.lit(1)), _share_before=Running("sum", exact_share)
+        )
+        needed = materialize(
+            ranked.rows.where(F.coalesce("_share_before", F.lit(0)) < enough).withColumn(
+                "segment_no", F.coalesce("_n_before", F.lit(0)) + 1
+            )
+        )
+    explained = F.least(F.sum(exact_share).cast("double"), F.lit(1.0))
+    surplus = F.round(explained - F.sum("share_of_rows"), 5)
+    merits = F.struct(
         -F.least(explained, F.lit(enough)),
-        F.count("*").over(breakdown) * _COST_OF_SEGMENT - surplus,
+        F.log2(F.count("*")) * _COST_OF_DOUBLING - surplus,
         F.length("dimensions"),
         "dimensions",
+        (surplus >= _LOCALIZED).alias("is_localized"),
     )
-    costed = needed.withColumns({"_cost": cost, "is_localized": surplus >= _LOCALIZED})
-    place = F.rank().over(Window.partitionBy("day", "metric").orderBy("_cost"))
-    return costed.withColumn("_place", place).where(F.col("_place") == 1)
+    costed = needed.groupBy(*breakdown).agg(merits.alias("_merits"))
+    best = costed.groupBy("day", "metric").agg(F.min("_merits").alias("_best"))
+    chosen = materialize(best.select("day", "metric", "_best.dimensions", "_best.is_localized"))
+    return lookup(needed, chosen, breakdown, "inner")

@@ -1,15 +1,20 @@
-"""Values that lie far from the others of their group."""
+"""Values that lie far from the others of their group.
+
+A value's distance from the mean is taken as count times value less the group's sum. For integers
+and decimals that is exact, so a value exactly at the limit stays however large the mean is.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekeep.functions.statistics import deviates, exact_mean, with_moments
+from tablekeep.functions.statistics import deviates
 from tablekeep.operators.joins import lookup
-from tablekeep.sources.scratch import materialize, materialize_with
+from tablekeep.sources.scratch import Steps
 
-_LIMITS = ("n_values", "n_kept", "lower_limit", "upper_limit", "kept_mean")
+_FIGURES = ("n_values", "n_kept", "lower_limit", "upper_limit", "_total")
+_COUNT = "decimal(15,0)"
 
 
 def outlier_rows(
@@ -17,97 +22,77 @@ def outlier_rows(
 ) -> DataFrame:
     """The records more than `z` deviations from their group's mean. Repeated rows count once."""
     rows = df.select(id_col, *by, col).where(F.col(col).isNotNull())
-    groups = (
-        rows.distinct()
-        .groupBy(*by)
-        .agg(exact_mean(df, col).alias("group_mean"), F.stddev_samp(col).alias("group_stddev"))
-    )
-    varied = materialize(groups.where(F.col("group_stddev") > 0))
-    is_outlier = deviates(F.col(col), F.col("group_mean"), F.col("group_stddev"), z)
-    return lookup(rows, varied, by, "inner").where(is_outlier).distinct()
-
-
-def robust_limits(
-    df: DataFrame, by: Sequence[str], col: str, z: float = 3.0, values_per_task: int = 20_000
-) -> DataFrame:
+    with Steps() as steps:
+        values = steps.write(_value_counts(rows.distinct(), by, col))
+        groups = steps.result(_with_spread(values, steps.write(_whole_groups(values, by)), by))
+    outliers = lookup(rows, groups, by, "inner").where(_is_outlier(F.col(col), z))
+    stddev = (F.col("_spread") / F.col("n_kept")).alias("group_stddev")
+    return outliers.select(*rows.columns, _mean().alias("group_mean"), stddev).distinct()
+
+
+def robust_limits(df: DataFrame, by: Sequence[str], col: str, z: float = 3.0) -> DataFrame:
     """Per group, the range that remains when outliers are discarded until none is left.
 
     One gross error inflates the deviation and hides smaller ones, hence the repetition. Rows are
-    counted by value first. A group with more than `values_per_task` distinct values is clipped by
-    distributed passes; once it has no more than that, one task takes it to the end.
+    counted by value first. Each round is two aggregates over the groups that are still shrinking.
     """
-    present = df.where(F.col(col).isNotNull())
-    per_value = present.groupBy(*by, F.col(col).alias("value"))
-    values = materialize(per_value.agg(F.count("*").alias("n")))
-    is_large = F.col("_n_distinct") > values_per_task
-    is_open = is_large & F.col("_shrank")
-
-    groups = values.groupBy(*by).agg(F.sum("n").alias("n_values"), *_kept_figures())
-    groups, state = materialize_with(
-        groups.withColumn("_shrank", F.lit(True)), n_open=F.count_if(is_open)
-    )
-    while state["n_open"]:
-        clipped = _clip_once(values, groups.where(is_open), by, z)
-        groups, state = materialize_with(
-            groups.where(~is_open).unionByName(clipped), n_open=F.count_if(is_open)
+    shrank = F.col("_shrank")
+    with Steps() as steps:
+        values = steps.write(_value_counts(df, by, col))
+        groups, state = steps.write_with(
+            _whole_groups(values, by).withColumn("_shrank", F.lit(True)), n_open=F.count("*")
         )
-    small = _clip_to_the_end(_kept(values, groups.where(~is_large), by), by, z)
-    return small.unionByName(groups.where(is_large).select(*by, *_LIMITS))
+        while state["n_open"]:
+            spreads = steps.write(_with_spread(values, groups.where(shrank), by))
+            remaining = _kept(values, spreads, by).where(~_is_outlier(F.col("_value"), z))
+            clipped = remaining.groupBy(*by, "n_values").agg(
+                (F.sum("_n") < F.max("n_kept")).alias("_shrank"), *_kept_figures()
+            )
+            after, state = steps.write_with(
+                groups.where(~shrank).unionByName(clipped), n_open=F.count_if(shrank)
+            )
+            steps.release(groups, spreads)
+            groups = after
+        return steps.result(groups).select(*by, *_FIGURES[:-1], _mean().alias("kept_mean"))
+
+
+def _value_counts(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
+    present = df.where(F.col(col).isNotNull())
+    return present.groupBy(*by, F.col(col).alias("_value")).agg(F.count("*").alias("_n"))
+
+
+def _whole_groups(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    return values.groupBy(*by).agg(F.sum("_n").alias("n_values"), *_kept_figures())
 
 
 def _kept_figures() -> list[Column]:
     return [
-        F.sum("n").alias("n_kept"),
-        F.min("value").alias("lower_limit"),
-        F.max("value").alias("upper_limit"),
-        (F.sum(F.col("value").cast("double") * F.col("n")) / F.sum("n")).alias("kept_mean"),
-        F.count("*").alias("_n_distinct"),
+        F.sum("_n").alias("n_kept"),
+        F.min("_value").alias("lower_limit"),
+        F.max("_value").alias("upper_limit"),
+        F.sum(F.col("_value") * F.col("_n").cast(_COUNT)).alias("_total"),
     ]
 
 
 def _kept(values: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
-    is_kept = F.col("value").between(F.col("lower_limit"), F.col("upper_limit"))
+    is_kept = F.col("_value").between(F.col("lower_limit"), F.col("upper_limit"))
     return lookup(values, groups, by, "inner").where(is_kept)
 
 
-def _clip_once(values: DataFrame, groups: DataFrame, by: Sequence[str], z: float) -> DataFrame:
-    squares = F.sum(F.col("n") * F.pow(F.col("value") - F.col("kept_mean"), 2))
-    stddev = F.sqrt(squares / (F.sum("n") - 1)).alias("_stddev")
-    spreads = materialize(_kept(values, groups, by).groupBy(*by, *_LIMITS).agg(stddev))
-    is_outlier = deviates(F.col("value"), F.col("kept_mean"), F.col("_stddev"), z)
-    remaining = _kept(values, spreads, by).where(~is_outlier)
-    shrank = (F.sum("n") < F.max("n_kept")).alias("_shrank")
-    return remaining.groupBy(*by, "n_values").agg(shrank, *_kept_figures())
-
-
-def _clip_to_the_end(values: DataFrame, by: Sequence[str], z: float) -> DataFrame:
-    """What remains is always a stretch of the sorted values, so a pass only moves its two ends."""
+def _with_spread(values: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add `_spread`, the sample deviation times the count. It is 0 for a single value."""
+    squares = F.sum(F.col("_n") * F.pow(_distance(F.col("_value")), 2))
+    spread = F.sqrt(squares / F.greatest(F.col("n_kept") - 1, F.lit(1)))
+    return _kept(values, groups, by).groupBy(*by, *_FIGURES).agg(spread.alias("_spread"))
 
-    def stretch(first: Column, size: Column, size_before: Column) -> Column:
-        return F.struct(first.alias("first"), size.alias("size"), size_before.alias("size_before"))
 
-    def items_of(kept: Column) -> Column:
-        return F.slice("_items", kept["first"], kept["size"])
+def _distance(value: Column) -> Column:
+    return (value * F.col("n_kept").cast(_COUNT) - F.col("_total")).cast("double")
 
-    def clip(kept: Column, _: Column) -> Column:
-        def without_outliers(n: Column, mean: Column, stddev: Column) -> Column:
-            outliers = F.filter(items_of(kept)["value"], lambda x: deviates(x, mean, stddev, z))
-            n_low = F.size(F.filter(outliers, lambda x: x < mean))
-            return stretch(kept["first"] + n_low, kept["size"] - F.size(outliers), kept["size"])
 
-        is_settled = kept["size"] == kept["size_before"]
-        return F.when(is_settled, kept).otherwise(with_moments(items_of(kept), without_outliers))
+def _is_outlier(value: Column, z: float) -> Column:
+    return deviates(_distance(value), F.lit(0.0), F.col("_spread"), z)
 
-    def limits(kept: Column) -> Column:
-        exact = F.slice("_exact", kept["first"], kept["size"])
-        low, high = F.array_min(exact), F.array_max(exact)
-        return with_moments(items_of(kept), lambda n, mean, _: F.struct(n, low, high, mean))
 
-    in_order = F.sort_array(F.collect_list(F.struct("value", "n")))
-    gathered = values.groupBy(*by, "n_values").agg(
-        in_order.cast("array<struct<value:double,n:bigint>>").alias("_items"),
-        in_order["value"].alias("_exact"),
-    )
-    # Every pass but the last discards a distinct value, so one step per value is always enough.
-    final = F.aggregate("_items", stretch(F.lit(1), F.size("_items"), F.lit(0)), clip, limits)
-    return gathered.select(*by, "n_values", F.inline(F.array(final))).toDF(*by, *_LIMITS)
+def _mean() -> Column:
+    return F.col("_total").cast("double") / F.col("n_kept")

@@ -8,9 +8,11 @@ run on all rows. Real data is dirty, so a check may fail on a few rows and still
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +21,10 @@ from pyspark.sql import types as T
 from tablekeep.operators import checks
 from tablekeep.operators.checks import Check, ForeignKeyCheck, UniqueCheck
 from tablekeep.operators.profile import rows_where, value_counts
+from tablekeep.sources.scratch import temporarily
 
-# A value is common if it fills one row in this many, so a column has at most this many of them.
-_ROWS_PER_COMMON_VALUE = 100
-_MAX_ACCEPTED_VALUES = 12
+# An integer column with fewer values is taken for a scale or a code, not for ids of another table.
+_LEAST_IDS = 25
 
 # Patterns that text columns are tried against, from the most to the least specific.
 _PATTERNS = (
@@ -48,6 +50,11 @@ class Suggestion:
     check: Check
 
 
+class _Value(NamedTuple):
+    n_rows: int
+    text: str
+
+
 @dataclass(frozen=True)
 class _Profile:
     column_name: str
@@ -57,8 +64,8 @@ class _Profile:
     n_distinct: int
     n_repeated: int
     n_negative: int
-    n_common: int
-    common_values: list[tuple[int, str]]
+    n_recurring: int
+    values: list[_Value]
     n_matching: list[int]
     least: float | None
     middle: float | None
@@ -108,50 +115,90 @@ def _profile(df: DataFrame) -> list[_Profile]:
     is_numeric = F.col("column_name").isin(numeric_cols)
     is_text = F.col("column_name").isin([n for n in types if isinstance(types[n], T.StringType)])
     number = F.when(is_numeric, value.try_cast("double"))
-    is_common = value.isNotNull() & (n_rows > 1) & (n_rows * _ROWS_PER_COMMON_VALUE >= df.count())
+    matches = [is_text & value.rlike(rf"\A{pattern}\z") for pattern in _PATTERNS]
     facts = {
         "n_rows": F.sum(n_rows),
         "n_filled": rows_where(value.isNotNull()),
         "n_distinct": F.count(value),
         "n_repeated": rows_where(value.isNotNull() & (n_rows > 1)),
         "n_negative": rows_where(number < 0),
-        "n_common": rows_where(is_common),
-        "common_values": F.collect_list(F.when(is_common, F.struct(n_rows, value))),
-        "n_matching": F.array(*[rows_where(is_text & value.rlike(rf"\A{p}\z")) for p in _PATTERNS]),
+        "n_recurring": F.count_if(value.isNotNull() & (n_rows > 1)),
+        "n_matching": F.array(*map(rows_where, matches)),
         "least": F.min(number),
         "middle": F.percentile_approx(number, 0.5, 100),
         "greatest": F.max(number),
     }
-    per_column = value_counts(df, list(types)).groupBy("column_name")
-    rows = per_column.agg(*[fact.alias(name) for name, fact in facts.items()]).collect()
-    profiles = [_Profile(dtype=types[row["column_name"]], **row.asDict()) for row in rows]
+    with temporarily(value_counts(df, list(types))) as counts:
+        per_column = counts.groupBy("column_name")
+        rows = per_column.agg(*[fact.alias(name) for name, fact in facts.items()]).collect()
+        is_listed = F.lit(False)
+        for row in rows:
+            if least_rows := _least_rows_of_a_category(
+                row.n_filled, row.n_distinct, row.n_recurring
+            ):
+                is_listed |= (F.col("column_name") == row.column_name) & (n_rows >= least_rows)
+        listed = counts.where(is_listed & value.isNotNull())
+        values = listed.select("column_name", n_rows, value).collect()
+    profiles = [
+        _Profile(
+            dtype=types[row.column_name],
+            values=sorted(_Value(*rest) for name, *rest in values if name == row.column_name),
+            **row.asDict(),
+        )
+        for row in rows
+    ]
     return sorted(profiles, key=lambda p: df.columns.index(p.column_name))
 
 
+def _least_rows_of_a_category(n_filled: int, n_distinct: int, n_recurring: int) -> int | None:
+    """1 if a column is a category, 2 if it is one but for a flood of one-off values, else None.
+
+    The values of an open column grow with a power of its rows, those of a category hardly at all.
+    A category has no more than the root of its rows, and than their squared logarithm. That keeps
+    its list under 4,000 values for any table.
+    """
+    few = min(math.sqrt(n_filled), math.log2(n_filled + 1) ** 2)
+    return 1 if n_distinct <= few else 2 if n_recurring <= few else None
+
+
 def _value_rules(column: _Profile, nearly_all: float) -> Iterator[tuple[str, str, checks.RowCheck]]:
     name, enough = column.column_name, max(column.n_filled * nearly_all, 1)
-    is_category = column.n_common >= enough and len(column.common_values) <= _MAX_ACCEPTED_VALUES
+    is_category = sum(value.n_rows for value in column.values) >= enough
+    is_unsigned = column.n_filled - column.n_negative >= enough
     if isinstance(column.dtype, T.StringType):
         patterns = [p for p, n in zip(_PATTERNS, column.n_matching) if n >= enough]
         if is_category:
-            yield name, "accepted_values", checks.accepted_values(name, _vocabulary(column))
+            yield name, "accepted_values", checks.accepted_values(name, _vocabulary(column.values))
         elif patterns:
             yield name, "pattern", checks.matches(name, patterns[0])
     elif isinstance(column.dtype, T.IntegralType):
         if is_category:
-            scale = [int(value) for _, value in column.common_values]
-            yield name, "range", checks.in_range(name, min(scale), max(scale))
-    elif isinstance(column.dtype, T.NumericType) and column.n_filled - column.n_negative >= enough:
+            yield name, "range", checks.in_range(name, *_scale(column.values, is_unsigned, enough))
+    elif isinstance(column.dtype, T.NumericType) and is_unsigned:
         yield name, "range", checks.in_range(name, low=0)
 
 
-def _vocabulary(column: _Profile) -> list[str]:
-    """The common values, without rarer spellings of another and error markers such as '#N/A'."""
-    spellings = {value.strip().casefold(): value for _, value in sorted(column.common_values)}
-    words = [value for value in spellings.values() if value[:1].isalnum()]
+def _vocabulary(values: Sequence[_Value]) -> list[str]:
+    """All values however rare, but for rarer spellings of another and markers such as '#N/A'."""
+    spellings = {value.text.strip().casefold(): value.text for value in values}
+    words = [text for text in spellings.values() if text[:1].isalnum()]
     return sorted(words or spellings.values())
 
 
+def _scale(values: Sequence[_Value], is_unsigned: bool, enough: float) -> tuple[int, int]:
+    """The ends of the unbroken run of numbers that holds `enough` rows, or else of all numbers.
+
+    Placeholders such as -1 and 99 are left out for standing apart, not for being rare.
+    """
+    counts = {int(value.text): value.n_rows for value in values}
+    numbers = sorted(n for n in counts if n >= 0 or not is_unsigned) or sorted(counts)
+    for _, members in groupby(enumerate(numbers), key=lambda item: item[1] - item[0]):
+        run = [number for _, number in members]
+        if sum(map(counts.get, run)) >= enough:
+            return run[0], run[-1]
+    return numbers[0], numbers[-1]
+
+
 def _keys(df: DataFrame, columns: Sequence[_Profile], nearly_all: float) -> list[list[str]]:
     """Single columns by their exact counts, and pairs of the others by an estimate."""
     key_types = T.IntegralType | T.StringType | T.DateType
@@ -194,7 +241,7 @@ def _foreign_keys(
 def _may_point_to(child: _Profile, parent: _Profile) -> bool:
     if child.dtype != parent.dtype or not child.n_filled:
         return False
-    has_many_values = child.n_distinct > 2 * _MAX_ACCEPTED_VALUES
+    has_many_values = child.n_distinct >= _LEAST_IDS
     holds_ids = isinstance(child.dtype, T.IntegralType) and has_many_values
     return child.column_name == parent.column_name or (
         holds_ids and parent.least <= child.middle <= parent.greatest

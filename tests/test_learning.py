@@ -104,6 +104,17 @@ def test_suggestions_find_the_planted_structure_despite_some_dirt(frame):
     assert not [name for name in found if name.startswith("unused")]
 
 
+def test_a_category_is_proposed_whole_however_many_or_rare_its_values_are(frame):
+    states = ["new"] * 5000 + ["paid"] * 4918 + ["refunded"] * 80 + ["disputed", "PAID"]
+    rows = [(state, f"region{n % 13}", f"name{n % 900}") for n, state in enumerate(states)]
+    orders = frame("state string, region string, name string", rows)
+    found = by_key(suggest_checks({"orders": orders}), "check_name")
+    assert found["state_accepted"].rule == "`state` IN ('disputed', 'new', 'paid', 'refunded')"
+    regions = found["region_accepted"]
+    assert (regions.rule.count("'region"), regions.n_failed) == (13, 0)
+    assert "name_accepted" not in found
+
+
 def test_suggestions_for_the_sample_tables_include_their_known_keys(spark, sample_dir):
     assert set(rows_of(quality.suggest_checks(spark, sample_dir), "table_name", "check_name")) >= {
         ("response_feed", "record_id_unique"),
