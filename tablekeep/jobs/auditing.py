@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tablekeep.jobs.service import KEY, RESPONSES, SOURCE_TIMES, VALUES, VERSION_ORDER, Service
 from tablekeep.operators import audit, deliveries, history, keys, schedule
+from tablekeep.sources.tables import Table
 from tablekeep.sources.warehouse import PERSISTENT, STAGING
 
 
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every real change of each response, with the period in which it held."""
     service = Service(spark, data_dir)
-    table = service.table(PERSISTENT, "response_history", "Each change of each response")
+    table = _response_history(service)
     valid_from = F.coalesce(*SOURCE_TIMES)
     table.replace(history.change_history(service.feed, KEY, VALUES, valid_from, ["record_id"]))
     return table.read()
@@ -22,8 +23,13 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 2, 1)
 ) -> DataFrame:
-    """Build the history and read from it what each response looked like at a past moment."""
-    return history.state_as_of(change_history(spark, data_dir), moment)
+    """Read from the stored history what each response looked like at a past moment.
+
+    The history is built only if the warehouse has none yet.
+    """
+    stored = _response_history(Service(spark, data_dir))
+    periods = stored.read() if stored.exists() else change_history(spark, data_dir)
+    return history.state_as_of(periods, moment)
 
 
 def changed_columns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +83,7 @@ def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognize uploads sent again under a new name, which would restamp every row they hold."""
     return deliveries.resent_files(Service(spark, data_dir).read("csv_lines"))
+
+
+def _response_history(service: Service) -> Table:
+    return service.table(PERSISTENT, "response_history", "Each change of each response")

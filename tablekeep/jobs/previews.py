@@ -83,9 +83,12 @@ def interval_filter(
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each response, and how many versions it has."""
-    rows = Service(spark, data_dir).feed.select(*KEY, "record_id", *VALUES, "modified_ts")
-    n_versions = F.count_distinct("record_id")
-    return versions.latest_per_key(rows, KEY, VERSION_ORDER, n_versions=n_versions)
+    shown = ["record_id", *VALUES, "modified_ts"]
+    rows = Service(spark, data_dir).feed.select(F.struct(*KEY).alias("key"), *shown)
+    # Counted apart, because a distinct count would take every version's values through the shuffle.
+    counts = rows.groupBy("key").agg(F.count_distinct("record_id").alias("n_versions"))
+    newest = versions.latest_per_key(rows, ["key"], VERSION_ORDER)
+    return newest.join(counts, "key").select("key.*", *shown, "n_versions")
 
 
 def detect_changes(spark: SparkSession, data_dir: str, run: Run = FIRST_DELIVERY) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekeep.functions.hashing import comparable
+from tablekeep.functions.hashing import comparable, surrogate_key
 from tablekeep.functions.times import timestamp_literal
 from tablekeep.operators.ordered import Running, in_order
 
@@ -24,11 +24,12 @@ def change_history(
     A key's periods follow each other without gaps; the last has a null `valid_to`.
     """
     timed = changelog.select(*key_cols, *tracked_cols, *tie_break, valid_from.alias("valid_from"))
-    payload = F.struct(*[comparable(timed, col) for col in tracked_cols])
+    timed = timed.where(F.col("valid_from").isNotNull())
+    hashed = timed.withColumn("_payload", surrogate_key(timed, tracked_cols))
     periods = (
-        in_order(timed.where(F.col("valid_from").isNotNull()), key_cols, ["valid_from"], tie_break)
-        .with_running(_previous=Running("max", F.struct("valid_from", payload.alias("payload"))))
-        .where(~payload.eqNullSafe(F.col("_previous.payload")))
+        in_order(hashed, key_cols, ["valid_from"], tie_break)
+        .with_running(_previous=Running("max", F.struct("valid_from", "_payload")))
+        .where(~F.col("_payload").eqNullSafe(F.col("_previous._payload")))
         .with_running(
             _n_earlier=Running("sum", F.lit(1)),
             valid_to=Running("min", F.col("valid_from"), later=True),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.functions.hashing import comparable
 from tablekeep.session import broadcast_limit, shuffle_partitions
+from tablekeep.sources.scratch import materialize, observed
 
 _PORTIONS_PER_PARTITION = 4
 _LEAST_PORTION = 1000
@@ -73,10 +74,13 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys with more than one portion of the rows, and how many portions as `_n_salts`.
 
     A portion is a quarter of a shuffle partition's fair share. So there are under four hot keys
-    per partition whatever the size of the table, and they can always be broadcast.
+    per partition whatever the size of the table, and they can always be broadcast. `rows` is read
+    once.
     """
     counts = rows.groupBy(*on).agg(F.count("*").alias("_n_rows"))
+    counts, observation = observed(counts, n_rows=F.sum("_n_rows"))
+    counts = materialize(counts.where(F.col("_n_rows") > _LEAST_PORTION))
     n_portions = _PORTIONS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    portion = F.greatest(counts.agg(F.sum("_n_rows")).scalar() / n_portions, F.lit(_LEAST_PORTION))
+    portion = max((observation.get["n_rows"] or 0) / n_portions, _LEAST_PORTION)
     n_salts = F.ceil(F.col("_n_rows") / portion).cast("int")
     return counts.select(*on, n_salts.alias("_n_salts")).where(F.col("_n_salts") > 1)

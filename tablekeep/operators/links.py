@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.functions.schemas import lacking
 from tablekeep.operators.joins import lookup
-from tablekeep.sources.scratch import materialize, materialize_with
+from tablekeep.sources.scratch import Steps, materialize
 
 
 def parent_findings(
@@ -55,11 +55,14 @@ def follow_chains(records: DataFrame, id_col: str, link_col: str) -> DataFrame:
     chains = lookup(one_hop, targets, ["_to"]).select("_id", "_to", "_hops", reached.alias("_end"))
 
     is_open = F.col("_end").isNull()
-    chains, counts = materialize_with(chains, open=F.count_if(is_open), before=F.count("*"))
-    n_open, n_open_before = counts["open"], counts["before"]
-    while 0 < n_open < n_open_before:
-        chains, counts = materialize_with(_jump(chains), open=F.count_if(is_open))
-        n_open, n_open_before = counts["open"], n_open
+    with Steps() as steps:
+        chains, counts = steps.write_with(chains, open=F.count_if(is_open), before=F.count("*"))
+        n_open, n_open_before = counts["open"], counts["before"]
+        while 0 < n_open < n_open_before:
+            jumped, counts = steps.write_with(_jump(chains), open=F.count_if(is_open))
+            steps.release(chains)
+            chains, n_open, n_open_before = jumped, counts["open"], n_open
+        chains = steps.result(chains)
 
     unlinked = nodes.where(F.col("_to").isNull()).withColumns(
         {"_to": F.col("_id"), "_hops": F.lit(0).cast("long"), "_end": F.lit("ok")}

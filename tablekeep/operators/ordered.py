@@ -104,7 +104,7 @@ def in_order(
 
     spark = df.sparkSession
     n_slices = max(shuffle_partitions(spark), _SLICES_PER_CORE * task_slots(spark))
-    hot = F.broadcast(materialize(hot_keys(df, key_cols)))
+    hot = F.broadcast(hot_keys(df, key_cols))
     ordinary = one_per_place(join_on(df, hot, key_cols, "left_anti").repartition(*key_cols))
     reduced = one_per_place(join_on(df, hot, key_cols, "left_semi"))
     ranged = reduced.repartitionByRange(n_slices, *key_cols, *order_by)

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tablekeep.jobs import previews
 from tablekeep.operators.deliveries import sequence_gaps
 from tablekeep.operators.group_checks import exact_median
 from tablekeep.operators.history import change_history, state_as_of
-from tablekeep.operators.joins import likely_matches, lookup
+from tablekeep.operators.joins import hot_keys, likely_matches, lookup
 from tablekeep.operators.links import follow_chains
 from tablekeep.operators.ordered import Running, in_order
 from tests.support import assert_rows, final_plan, rows_of
@@ -56,6 +57,23 @@ def test_a_bitmap_of_any_fill_lets_every_match_through(spark, set_conf, n_keys,
     assert kept.count() <= most_kept
 
 
+def test_hot_keys_are_found_in_one_pass(spark, skewed):
+    n_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: n_read.add(1) or key, "long").asNondeterministic()
+    hot = hot_keys(skewed.withColumn("key", counted("key")), ["key"])
+    assert rows_of(hot, "key") == [(1,), (None,)]
+    assert n_read.value == 24_000
+
+
+def test_the_newest_version_is_reduced_before_its_values_are_shuffled(
+    spark, sample_dir, no_broadcasts
+):
+    plan = final_plan(previews.latest_per_key(spark, sample_dir))
+    with_values, _ = plan.split("FileScan", 1)
+    assert (with_values.count("Exchange"), with_values.count("partial_max")) == (1, 1)
+    assert plan.count("FileScan") == 2
+
+
 def test_running_aggregates_equal_plain_windows_without_their_large_task(skewed):
     value, by_id = F.col("value"), Window.partitionBy("key").orderBy("id")
     earlier = by_id.rowsBetween(Window.unboundedPreceding, -1)
