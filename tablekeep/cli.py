@@ -80,7 +80,8 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> int:
         raise ValueError("--inbox is needed by the stream jobs, and by no others")
     if args.warehouse:
         spark.conf.set(WAREHOUSE_SETTING, args.warehouse)
-    result = job(spark, args.data_dir, args.inbox) if args.inbox else job(spark, args.data_dir)
+    inbox = [streams.Inbox(args.inbox, args.files_per_batch)] if args.inbox else []
+    result = job(spark, args.data_dir, *inbox)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -154,5 +155,6 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("data_dir", help="folder of the delivered Parquet tables")
     job.add_argument("--warehouse", help="folder that holds the tables; without it, a trial run")
     job.add_argument("--inbox", help="for the stream jobs, the folder in which files arrive")
+    job.add_argument("--files-per-batch", type=int, help="without it, a batch takes all new files")
     job.add_argument("--output", help="new folder for the whole result; without it, a preview")
     return parser

@@ -12,6 +12,7 @@ from tablekeep.plans.ingestion import LINE_KEY, Intake, ingest_lines, ingested_l
 from tablekeep.plans.loading import load_table
 from tablekeep.sources.warehouse import PERSISTENT, RAW
 from tablekeep.spec import LoadSpec, Run
+from tablekeep.streaming.landing import ingest_folder
 
 UPLOAD_SCHEMA = """
     tenant string, response_id bigint, status string, amount decimal(18,2), note string,
@@ -51,6 +52,21 @@ def ingest_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested_lines(intake).select(*LINE_KEY, "outcome", *fields)
 
 
+def ingest_landed_uploads(service: Service, landing: str, job_id: str) -> DataFrame:
+    """Ingest the CSV files that are new in `landing`, and list every line ingested so far."""
+    intake = replace(
+        upload_intake(service),
+        raw=service.log(RAW, "landed_uploads", "Typed rows of the files in the landing folder"),
+        quarantine=service.log(
+            RAW, "rejected_landed_uploads", "Their lines that could not be read"
+        ),
+    )
+    ingest_folder(landing, intake, service.warehouse.progress_folder("landed_uploads"), job_id)
+    place = ["file_name", F.col("line_no").alias("file_line"), "job_id", "outcome"]
+    fields = [*KEY, "status", "amount", "note", "created_ts", "modified_ts"]
+    return ingested_lines(intake).select(*place, *fields, "raw_line")
+
+
 def ingest_json_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn JSON lines into typed rows with nested answers, and quarantine the bad ones."""
     service = Service(spark, data_dir)

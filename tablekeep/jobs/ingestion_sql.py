@@ -18,12 +18,14 @@ def _type(name: str, of: str = "doc") -> str:
     return f"coalesce(json_type({of}, '{name}'), 'NULL')"
 
 
-INGEST_CSV_DELIVERIES = rf"""
+def parsed_uploads(lines: str) -> str:
+    """Each distinct line of the relation `lines` but the header, with its outcome and fields."""
+    return rf"""
 WITH split AS (
     SELECT DISTINCT file_name, line_no, regexp_full_match(raw_line, '{_SEVEN_FIELDS}') AS is_whole,
            [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS f
-    FROM csv_lines WHERE line_no <> 1
+    FROM {lines} WHERE line_no <> 1
 ), judged AS (
     SELECT file_name, line_no,
            CASE WHEN NOT is_whole THEN 'bad_shape'
@@ -42,6 +44,9 @@ SELECT file_name, line_no, outcome, good[1] AS tenant, good[2]::BIGINT AS respon
        good[6]::TIMESTAMP AS created_ts, good[7]::TIMESTAMP AS modified_ts
 FROM judged"""
 
+
+INGEST_CSV_DELIVERIES = parsed_uploads("csv_lines")
+
 _NEWEST_UPLOADED = f"""
 FROM ({INGEST_CSV_DELIVERIES}) WHERE outcome = 'ok' AND line_no > 1
 QUALIFY row_number() OVER (

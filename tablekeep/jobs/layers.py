@@ -2,7 +2,7 @@
 
 import functools
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +31,19 @@ from tablekeep.operators.audit import describe_table
 from tablekeep.operators.joins import lookup
 from tablekeep.operators.versions import latest_per_key
 from tablekeep.plans import checking, layers
+from tablekeep.plans.deltas import LoggedLayer, hand_off, load_keeping_delta
 from tablekeep.plans.layers import Layer, TableLoad
 from tablekeep.plans.loading import load_table
 from tablekeep.plans.replaying import backfill
+from tablekeep.plans.snapshots import BY_CLOSING_DATE, load_snapshot
 from tablekeep.sources.catalog import Docs
+from tablekeep.sources.scratch import temporarily
 from tablekeep.sources.tables import Table
 from tablekeep.sources.warehouse import PERSISTENT, STAGING, WAREHOUSE
-from tablekeep.spec import LoadSpec, Run
+from tablekeep.spec import CHANGE_TYPE, LoadSpec, Run
 
 LATE_JANUARY = Run("2024-01-25", "2024-01-28", "run_c", "loader_b", datetime(2024, 1, 28, 1))
+HANDOFF = Run(job_id="handoff", actor="loader_b", run_ts=datetime(2024, 1, 15, 2))
 
 # The monthly runs of the warehouse layer, each with the day before which it sees deliveries.
 MONTHLY_RUNS = (
@@ -68,21 +72,28 @@ def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed and the stored responses with descriptions, and list what readers find.
 
-    Publishing means taking the names that readers know, so even a trial uses them unprefixed.
+    Publishing means taking the names that readers know. A trial uses them unprefixed only while no
+    lasting table holds them.
     """
     service = Service(spark, data_dir)
+    names = [name_in(layer, "responses") for layer in (STAGING, PERSISTENT)]
     warehouse = replace(service.warehouse, prefix="")
+    if not all(warehouse.table(name).catalog_entry.is_free() for name in names):
+        warehouse = service.warehouse
     staged = warehouse.publish_table(
         service.feed,
-        name_in(STAGING, "responses"),
+        names[0],
         Docs("Every delivered version of each response", COLUMN_DOCS | SOURCE_TIME_DOCS),
     )
     persistent = warehouse.publish_table(
         service.read("response_store"),
-        name_in(PERSISTENT, "responses"),
+        names[1],
         Docs("The current state of each response, one row per business key", COLUMN_DOCS),
     )
-    return describe_table(spark, staged.name).unionByName(describe_table(spark, persistent.name))
+    found = describe_table(spark, staged.name).unionByName(describe_table(spark, persistent.name))
+    return found.withColumn(
+        "schema_name", F.substr("schema_name", F.lit(len(warehouse.prefix) + 1))
+    )
 
 
 def layered_load(spark: SparkSession, data_dir: str, run: Run = FIRST_DELIVERY) -> DataFrame:
@@ -114,6 +125,27 @@ def warehouse_load_by_load_time(spark: SparkSession, data_dir: str) -> DataFrame
     return reported.table.read().select(*MAIN_COLUMNS)
 
 
+def delta_handoff_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each weekly run's new and changed rows, and feed the warehouse from those alone."""
+    service = Service(spark, data_dir)
+    docs = Docs("The rows that each run inserted or updated", COLUMN_DOCS)
+    logged = {
+        layer: LoggedLayer(
+            service.responses(layer),
+            RESPONSES,
+            service.warehouse.log(name_in(layer, "response_deltas"), docs),
+        )
+        for layer in (PERSISTENT, WAREHOUSE)
+    }
+    for run in (WEEK_1, WEEK_2):
+        load_keeping_delta(service.feed, logged[PERSISTENT], run)
+    hand_off(logged[PERSISTENT].deltas, logged[WAREHOUSE], HANDOFF)
+
+    shown = ["job_id", *KEY, CHANGE_TYPE, *VALUES, "created_ts", "modified_ts"]
+    psa, dwh = (x.deltas.read().select(F.lit(n).alias("layer"), *shown) for n, x in logged.items())
+    return psa.unionByName(dwh)
+
+
 def load_test_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two monitored runs: load, test what was written, and promote unless over 8% fail a test."""
     service = Service(spark, data_dir)
@@ -177,6 +209,31 @@ def incremental_load_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame
     return contacts.read().select("contact_id", *values, "created_ts", "modified_ts")
 
 
+def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the history of contacts from full exports, closing versions that change or vanish.
+
+    Exports that are older than the stored history's last change are not applied again.
+    """
+    service = Service(spark, data_dir)
+    exports, export_date = service.read("contact_exports"), F.col("export_date")
+    docs = Docs("Each version of each contact, with the period in which it held", COLUMN_DOCS)
+    history = service.warehouse.dated_table(
+        name_in(PERSISTENT, "contact_history"), docs, dating=BY_CLOSING_DATE
+    )
+    waiting = sorted(row[0] for row in exports.select(export_date).distinct().collect())
+    if history.exists():
+        applied = history.read().agg(F.max(F.coalesce("valid_to", "valid_from"))).first()[0]
+        waiting = [day for day in waiting if applied is None or day > applied]
+    elif not waiting:
+        waiting = [date.today()]
+    spec = CONTACTS.without(["file_name"])
+    for day in waiting:
+        load_snapshot(exports.where(export_date == day), day, history, spec)
+    values = ["email", "segment", "opted_out", "tags", "address.*"]
+    period = ["valid_from", "valid_to", "end_reason"]
+    return history.read().select("contact_id", "version_no", *values, *period)
+
+
 def warehouse_enriched_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep responses with their category and contact segment current, over two monthly runs.
 
@@ -187,10 +244,11 @@ def warehouse_enriched_load(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = LoadSpec(KEY, ["status", "score", "category", "segment"])
     categories = service.read("surveys").select("survey_id", "category")
     for run, until in MONTHLY_RUNS:
-        responses = service.current_responses(["status", "score", "survey_id", "contact_id"], until)
-        with_segment = lookup(responses, _segments(service, until), ["contact_id"])
-        enriched = lookup(with_segment, categories, ["survey_id"], keys_like=responses)
-        load_table(enriched, table, spec, run)
+        current = service.current_responses(["status", "score", "survey_id", "contact_id"], until)
+        with temporarily(current) as responses, temporarily(_segments(service, until)) as segments:
+            with_segment = lookup(responses, segments, ["contact_id"])
+            enriched = lookup(with_segment, categories, ["survey_id"], keys_like=responses)
+            load_table(enriched, table, spec, run)
     return table.read().select(*spec.columns, "created_ts", "modified_ts")
 
 

@@ -129,3 +129,33 @@ SUMMARY_TABLE_MERGE = _after_monthly_runs(
     key="survey_id, created_date",
     values="n_responses, n_closed, amount_sum",
 )
+
+_LATEST_DELTAS = """
+FROM psa QUALIFY row_number() OVER (PARTITION BY tenant, response_id ORDER BY job_id DESC) = 1"""
+DELTA_HANDOFF_LOAD = f"""
+WITH psa AS (
+    FROM (({AFTER_WEEK_1}) UNION ALL ({AFTER_WEEK_2})) WHERE last_change IN ('insert', 'update')
+), dwh AS (
+    FROM ({merged(STORE, _LATEST_DELTAS, "handoff", "2024-01-15 02:00:00")})
+    WHERE last_change IN ('insert', 'update'))
+SELECT layer, job_id, tenant, response_id, last_change AS change_type, status, amount, note,
+       file_name, created_ts, modified_ts
+FROM (SELECT 'psa' AS layer, * FROM psa UNION ALL SELECT 'dwh', * FROM dwh)"""
+
+SNAPSHOT_LOAD = """
+WITH listed AS (
+    SELECT *, to_json((email, segment, opted_out, tags, address)) AS payload FROM contact_exports
+    QUALIFY row_number() OVER (PARTITION BY export_date, contact_id ORDER BY export_row_id DESC) = 1
+), turns AS (
+    SELECT * FROM (SELECT DISTINCT contact_id FROM listed)
+    CROSS JOIN (SELECT DISTINCT export_date FROM listed)
+    LEFT JOIN listed USING (contact_id, export_date)
+    QUALIFY payload IS DISTINCT FROM
+            lag(payload) OVER (PARTITION BY contact_id ORDER BY export_date)
+)
+SELECT contact_id, count(payload) OVER in_order AS version_no, email, segment, opted_out, tags,
+       address.city, address.postcode, address.country, export_date AS valid_from,
+       lead(export_date) OVER in_order AS valid_to,
+       lead(if(payload IS NULL, 'vanished', 'changed')) OVER in_order AS end_reason
+FROM turns WINDOW in_order AS (PARTITION BY contact_id ORDER BY export_date)
+QUALIFY payload IS NOT NULL"""

@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.statistics import money_sum
-from tablekeep.functions.times import day_of
+from tablekeep.functions.times import day_of, timestamp_literal
 from tablekeep.jobs.service import (
     AFTER_FEBRUARY,
     AMOUNT_RANGE,
@@ -27,14 +28,17 @@ from tablekeep.jobs.service import (
 )
 from tablekeep.operators import merge
 from tablekeep.operators.columns import stamp_audit_columns, stamp_load_metadata
+from tablekeep.operators.intervals import with_source_dates
+from tablekeep.operators.joins import join_on
 from tablekeep.operators.schedule import missed_rows
 from tablekeep.plans import replaying
 from tablekeep.plans.checking import load_with_quarantine
-from tablekeep.plans.loading import import_table, load_table
+from tablekeep.plans.loading import apply_delta, find_delta, import_table, load_table, upsert_table
 from tablekeep.sources.catalog import Docs
+from tablekeep.sources.scratch import materialize
 from tablekeep.sources.tables import CREATED_DATE
-from tablekeep.sources.warehouse import PERSISTENT, STAGING
-from tablekeep.spec import KEY_HASH, Run
+from tablekeep.sources.warehouse import PERSISTENT, RAW, STAGING
+from tablekeep.spec import CHANGE_TYPE, KEY_HASH, Run
 
 FIRST_LOAD = Run(actor="loader_a", run_ts=AFTER_FEBRUARY)
 REFRESH = Run("2024-02-29", "2024-03-01", "refresh", "loader_c", AFTER_FEBRUARY)
@@ -42,6 +46,12 @@ FIRST_DAY = Run("2024-01-01", "2024-01-02", "first_day", "dated_loader", datetim
 REDO_WEEK_1 = replace(WEEK_1, job_id="redo_1", run_ts=datetime(2024, 1, 16, 1))
 REPAIR = Run(job_id="repair", actor="loader_b", run_ts=datetime(2024, 3, 2, 1))
 OVERWRITE = Run(actor="loader_b", run_ts=AFTER_FEBRUARY)
+WITHDRAWAL = replace(REPAIR, job_id="withdraw")
+NIGHTLY_RUNS = (
+    Run(job_id="first_load", run_ts=datetime(2024, 2, 14, 1)),
+    Run("2024-02-14", "2024-02-15", "night_1", run_ts=datetime(2024, 2, 15, 1)),
+    Run("2024-02-15", "2024-02-16", "night_2", run_ts=AFTER_FEBRUARY),
+)
 
 
 def full_load(spark: SparkSession, data_dir: str, run: Run = FIRST_LOAD) -> DataFrame:
@@ -109,21 +119,41 @@ def incremental_load_partitioned(
     responses = service.warehouse.dated_table(name_in(PERSISTENT, "dated_responses"), docs)
     if not responses.exists():
         import_table(service.path("response_store"), responses, RESPONSES)
-    load_table(service.feed, responses, RESPONSES, run)
-
-    is_written = (F.col("job_id") == run.job_id) & (F.col("modified_by") == run.actor)
-    is_new = F.col("created_by").eqNullSafe(run.actor) & (F.col("created_ts") == F.col("loaded_at"))
-    return (
-        responses.read()
-        .groupBy(day_of("created_ts").alias(CREATED_DATE))
-        .agg(
-            F.count("*").alias("n_rows"),
-            money_sum("amount").alias("amount_sum"),
-            F.count_if(is_written & is_new).alias("n_inserted"),
-            F.count_if(is_written & ~is_new).alias("n_updated"),
-            F.bool_or(is_written).alias("touched"),
+    change, created_date = F.col(CHANGE_TYPE), responses.dating.value()
+    with find_delta(service.feed, responses, RESPONSES, run) as delta:
+        if delta.counts.n_written:
+            apply_delta(delta.rows, responses, RESPONSES)
+        written = materialize(
+            delta.rows.groupBy(created_date).agg(
+                F.count_if(change == merge.INSERT).alias("n_inserted"),
+                F.count_if(change == merge.UPDATE).alias("n_updated"),
+                F.lit(True).alias("touched"),
+            )
         )
-    )
+    stored = responses.read().groupBy(created_date)
+    sizes = stored.agg(F.count("*").alias("n_rows"), money_sum("amount").alias("amount_sum"))
+    untouched = {"n_inserted": 0, "n_updated": 0, "touched": False}
+    return join_on(sizes, written, [CREATED_DATE], "left").fillna(untouched)
+
+
+def partitioned_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load nightly from a growing raw table, opening only partitions that can hold the interval.
+
+    The raw table is stored by the later of a row's two dates. A run can then skip all of its past,
+    and still finds a row that landed weeks late or that changed again after its interval.
+    """
+    service = Service(spark, data_dir)
+    spec = replace(RESPONSES, source_dates={"latest_date": SOURCE_TIMES})
+    raw = service.log(RAW, "dated_feed", "The feed, by its later date", by=list(spec.source_dates))
+    responses = service.table(PERSISTENT, "nightly_responses", "Responses as loaded night by night")
+    landed, was_seen = F.col("landed_ts"), F.lit(False)
+    for run in NIGHTLY_RUNS:
+        is_seen = landed <= timestamp_literal(run.run_ts)
+        arrived = service.feed.where(is_seen & ~was_seen)
+        raw.append(with_source_dates(arrived, spec.source_dates), f"landed by {run.run_ts}")
+        load_table(raw.read().where(is_seen), responses, spec, run, full_refresh=not run.start)
+        was_seen = is_seen
+    return responses.read().select(*MAIN_COLUMNS)
 
 
 def reprocess_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +183,7 @@ def merge_upsert(spark: SparkSession, data_dir: str, run: Run = OVERWRITE) -> Da
     service = Service(spark, data_dir)
     responses = service.responses()
     batch = stamp_audit_columns(stamp_load_metadata(service.current_responses([*VALUES]), run), run)
-    responses.replace(merge.merge_upsert(responses.read().drop(KEY_HASH), batch, KEY))
+    upsert_table(batch, responses, KEY)
     stamps = ("created_ts", "created_by", "modified_ts", "modified_by")
     return responses.read().select(*KEY, *VALUES, *stamps)
 
@@ -164,9 +194,8 @@ def backfill(
     """Rebuild the table in one job, with the rows and stamps of one load per landing day."""
     service = Service(spark, data_dir)
     responses = service.responses(from_store=False)
-    replaying.backfill(
-        service.feed, responses, RESPONSES, "landed_ts", start, end, actor="loader_a"
-    )
+    rebuild = partial(replaying.backfill, actor="loader_a", full_refresh=True)
+    rebuild(service.feed, responses, RESPONSES, "landed_ts", start, end)
     return responses.read()
 
 
@@ -186,3 +215,14 @@ def repair_load(spark: SparkSession, data_dir: str, run: Run = REPAIR) -> DataFr
     missed = missed_rows(service.feed, service.read("load_runs"), SOURCE_TIMES, "landed_ts")
     replaying.repair(service.feed, missed, responses, RESPONSES, run)
     return responses.read().select(*MAIN_COLUMNS)
+
+
+def withdraw_delivery(spark: SparkSession, data_dir: str, day: str = "2024-02-13") -> DataFrame:
+    """Load the whole feed, then take back all that landed on one day, without a full refresh."""
+    service = Service(spark, data_dir)
+    responses = service.table(PERSISTENT, "corrected_responses", "Responses without a bad delivery")
+    if not responses.exists():
+        load_table(service.feed, responses, RESPONSES, replace(FIRST_LOAD, job_id="first_load"))
+    delivery = day_of("landed_ts") == F.lit(day).cast("date")
+    replaying.withdraw(service.feed, delivery, responses, RESPONSES, WITHDRAWAL)
+    return responses.read().select(*MAIN_COLUMNS)

@@ -14,6 +14,7 @@ from tablekeep.jobs.service_sql import (
     TABLE_COLUMNS,
     VALUES,
     after_run,
+    in_interval,
     merged,
     newest,
     paired,
@@ -149,3 +150,27 @@ SEMI JOIN ({MISSED_ROWS}) m
 
 REPAIR_LOAD = f"""
 SELECT {MAIN_COLUMNS} FROM ({merged(STORE, _NEWEST_OF_MISSED, "repair", "2024-03-02 01:00:00")})"""
+
+_NO_ROWS = "FROM response_store WHERE false"
+
+
+def _after_night(stored: str, job_id: str, start: str, end: str, run_ts: str) -> str:
+    batch = newest(f"{in_interval(start, end)} AND landed_ts <= TIMESTAMP '{run_ts}'")
+    return merged(stored, batch, job_id, run_ts)
+
+
+_SEEN_FIRST = newest("landed_ts <= TIMESTAMP '2024-02-14 01:00:00'")
+PARTITIONED_SOURCE_LOAD = f"""
+WITH first_load AS ({merged(_NO_ROWS, _SEEN_FIRST, "first_load", "2024-02-14 01:00:00")}
+), night_1 AS (
+    {_after_night("FROM first_load", "night_1", "2024-02-14", "2024-02-15", "2024-02-15 01:00:00")}
+), night_2 AS (
+    {_after_night("FROM night_1", "night_2", "2024-02-15", "2024-02-16", "2024-03-01 01:00:00")})
+SELECT {MAIN_COLUMNS} FROM night_2"""
+
+_WITHOUT_DELIVERY = newest("landed_ts::DATE <> DATE '2024-02-13'")
+WITHDRAW_DELIVERY = f"""
+WITH first_load AS ({merged(_NO_ROWS, newest(), "first_load", "2024-03-01 01:00:00")})
+SELECT {MAIN_COLUMNS}
+FROM ({merged("FROM first_load", _WITHOUT_DELIVERY, "withdraw", "2024-03-02 01:00:00")})
+WHERE last_change <> 'not_read'"""

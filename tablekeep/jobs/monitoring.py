@@ -1,6 +1,8 @@
 """Metrics, estimates and alerts on the deliveries."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from tablekeep.operators import anomalies, learning, metrics, profile, sketches
 from tablekeep.operators.calendar import daily_volume, missing_days
 from tablekeep.operators.explanation import explain_anomalies
 from tablekeep.operators.schema_drift import observed_schemas, schema_changes
+from tablekeep.plans import monitoring
 from tablekeep.plans.refreshing import refresh_metrics
 from tablekeep.sources.catalog import Docs
 from tablekeep.sources.scratch import materialize
@@ -41,6 +44,24 @@ def table_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.record("table_metrics", measured)
 
 
+def monitor_source(
+    spark: SparkSession, data_dir: str, cuts: Sequence[date] = (date(2024, 2, 1), date(2024, 2, 8))
+) -> DataFrame:
+    """Monitor the feed run by run: each measures its own days and judges them by stored ones."""
+    service, landed = Service(spark, data_dir), day_of("landed_ts")
+    first, end = service.feed.agg(F.min(landed), F.date_add(F.max(landed), 1)).first()
+    first, end = first or cuts[0], end or cuts[0]
+    spans = pairwise([first, *[min(max(cut, first), end) for cut in cuts], end])
+    runs = [Run(str(a), str(b), f"monitor_{n}") for n, (a, b) in enumerate(spans, start=1)]
+    monitor = monitoring.Monitor("landed_ts", {"amount": _OF_NUMBERS, "score": _OF_NUMBERS})
+    for run in [run for run in runs if run.start < run.end] or runs[:1]:
+        monitoring.monitor_source(service.feed, "response_feed", monitor, run, service.warehouse)
+    stored = monitoring.metrics_store(service.warehouse, "response_feed").read()
+    return monitoring.judged_metrics(
+        stored.select("day", "column_name", "metric", "job_id", "metric_value")
+    )
+
+
 def metrics_store_refresh(spark: SparkSession, data_dir: str, cut: str = "2024-02-01") -> DataFrame:
     """Store figures per tenant and source day, then revise those that later deliveries add to."""
     service, by = Service(spark, data_dir), ["tenant", "day"]

@@ -9,7 +9,9 @@ _ROWS_ON_CALENDAR = f"({LANDING_DAYS}) LEFT JOIN response_feed ON landed_ts::DAT
 def _judged(series: str, value: str, group: str) -> str:
     return f"""
         SELECT *,
-               if(count({value}) OVER before < 7, NULL, avg({value}) OVER before) AS baseline_mean,
+               CASE WHEN count({value}) OVER before < 7 THEN NULL
+                    WHEN stddev_samp({value}) OVER before = 0 THEN min({value}) OVER before
+                    ELSE avg({value}) OVER before END AS baseline_mean,
                if(baseline_mean IS NULL, NULL, stddev_samp({value}) OVER before) AS baseline_stddev,
                coalesce(round(abs({value} - baseline_mean) - 3 * baseline_stddev, 10) > 0, false)
                    AS is_anomaly
@@ -49,6 +51,16 @@ TABLE_METRICS = " UNION ALL ".join(
     for metric, formula in formulas.items()
 )
 
+MONITOR_SOURCE = _judged(
+    f"""
+    SELECT day, column_name, metric,
+           'monitor_' || 1 + (day >= '2024-02-01')::INT + (day >= '2024-02-08')::INT AS job_id,
+           metric_value
+    FROM ({TABLE_METRICS}) WHERE column_name IN ('*', 'amount', 'score')""",
+    value="metric_value",
+    group="column_name, metric",
+)
+
 METRICS_STORE_REFRESH = f"""
 SELECT tenant, modified_ts::DATE AS day, count(*) AS n_records,
        count(DISTINCT response_id) AS n_responses, sum(amount) AS amount_sum,

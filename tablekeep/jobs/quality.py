@@ -15,16 +15,26 @@ from tablekeep.jobs.service import (
     Service,
 )
 from tablekeep.operators import checks, keys, learning, links, outliers, suggestions
-from tablekeep.operators.checks import ForeignKeyCheck, MatchCheck, UniqueCheck, in_range, not_null
+from tablekeep.operators.checks import ForeignKeyCheck, in_range, not_null
 from tablekeep.operators.deliveries import sequence_gaps
 from tablekeep.operators.group_checks import GroupCheck, check_groups
 from tablekeep.operators.history import version_order_findings
 from tablekeep.operators.joins import join_on
+from tablekeep.operators.relationships import PARENT, count_relationship_failures
 from tablekeep.operators.versions import latest_per_key
 from tablekeep.plans import checking
+from tablekeep.sources.catalog import Docs
+from tablekeep.sources.warehouse import MONITORING
 from tablekeep.spec import Run
 
 SAMPLES_PER_GROUP = 5
+ORDER_LINE_CHECKS = {
+    "parent key_unique": "order_key_unique",
+    "parent has_children": "order_has_lines",
+    "child key_unique": "line_key_unique",
+    "child parent_known": "line_order_known",
+    "child after_parent": "line_after_order",
+}
 QUESTIONNAIRE_CHECKS = (
     GroupCheck("row_count", "row_count", low=10),
     GroupCheck("score_mean", "mean", "score", 6, 9),
@@ -62,7 +72,7 @@ def failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         service.survey_known(),
     ]
     failures = checks.failing_rows(service.feed, suite, ["record_id", *KEY, "file_name"])
-    return service.record("failing_rows", failures.sortWithinPartitions("check_name"))
+    return service.record("failing_rows", failures, by=["check_name"])
 
 
 def failing_row_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,17 +106,17 @@ def cross_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run key, foreign key and range checks over orders, their lines and their customers."""
     service = Service(spark, data_dir)
     orders, lines, customers = map(service.read, ("orders", "lineitem", "customer"))
-    order_dates = orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_orderdate")
-    on_orders = [
-        UniqueCheck("order_key_unique", ["o_orderkey"]),
-        ForeignKeyCheck("order_customer_known", ["o_custkey"], customers, ["c_custkey"]),
-        ForeignKeyCheck("order_has_lines", ["o_orderkey"], lines, ["l_orderkey"]),
-    ]
-    on_lines = [
-        UniqueCheck("line_key_unique", ["l_orderkey", "l_linenumber"]),
-        ForeignKeyCheck("line_order_known", ["l_orderkey"], orders, ["o_orderkey"]),
-        MatchCheck("line_after_order", ["l_orderkey"], order_dates, "l_shipdate >= o_orderdate"),
-    ]
+    between = count_relationship_failures(
+        orders.select("o_orderkey", "o_orderdate"),
+        lines.select("l_orderkey", "l_linenumber", "l_shipdate"),
+    )
+    on_both = between.select(
+        F.concat_ws(" ", "side", "finding").alias("check_name"),
+        F.when(F.col("side") == PARENT, "orders").otherwise("lineitem").alias("table_name"),
+        "n_rows",
+        "n_failed",
+    ).replace(ORDER_LINE_CHECKS, subset="check_name")
+    on_orders = [ForeignKeyCheck("order_customer_known", ["o_custkey"], customers, ["c_custkey"])]
     on_customers = [in_range("c_acctbal", low=0, name="balance_range")]
 
     def counted(name: str, table: DataFrame, suite: list[checks.Check]) -> DataFrame:
@@ -115,7 +125,7 @@ def cross_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     results = (
         counted("orders", orders, on_orders)
-        .unionByName(counted("lineitem", lines, on_lines))
+        .unionByName(on_both)
         .unionByName(counted("customer", customers, on_customers))
     )
     return service.record("check_results", checks.with_status(results))
@@ -204,7 +214,8 @@ def learned_column_rules(
     """Learn and store each tenant's range of rewards and scores, and test later rows against it."""
     service, cols = Service(spark, data_dir), ["amount", "score"]
     learned = learning.learn_ranges(service.feed_until(until), ["tenant"], cols)
-    ranges = service.record("learned_ranges", learned)
+    docs = Docs("The range last learned for each tenant and column; see `learning.range_checks`")
+    ranges = service.warehouse.publish_table(learned, f"{MONITORING}.learned_ranges", docs).read()
 
     later = service.feed.where(F.col("landed_ts") >= F.lit(until).cast("date"))
     amounts, scores = (

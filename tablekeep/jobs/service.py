@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -20,7 +21,6 @@ from tablekeep.operators.checks import (
 )
 from tablekeep.operators.versions import latest_per_key
 from tablekeep.plans.records import monitoring_log, record
-from tablekeep.session import shuffle_partitions, task_slots
 from tablekeep.sources.catalog import Docs
 from tablekeep.sources.folders import Folder
 from tablekeep.sources.logs import LogTable
@@ -31,7 +31,6 @@ from tablekeep.spec import LoadSpec, Run
 
 SOURCE_SYSTEM = "survey"
 WAREHOUSE_SETTING = "spark.tablekeep.warehouse"
-_BYTES_PER_BUCKET = 32 * 2**20
 
 _LINES = "file_name string, line_no int, raw_line string, landed_ts timestamp_ntz"
 SCHEMAS = {
@@ -137,16 +136,14 @@ class Service:
         """`into`, or the warehouse in the folder that `spark.tablekeep.warehouse` names.
 
         Without either the job is a trial. It gets an empty warehouse in the shared scratch folder,
-        with schema names of its own and no more buckets than the data can fill.
+        with schema names of its own.
         """
         if self.into:
             return self.into
         if root := self.spark.conf.get(WAREHOUSE_SETTING, None):
             return Warehouse(self.spark, root)
         folder = scratch_folder(self.spark, "warehouse")
-        filled = Folder(self.spark, self.data_dir).size() // _BYTES_PER_BUCKET
-        buckets = min(shuffle_partitions(self.spark), max(task_slots(self.spark), filled))
-        return Warehouse(self.spark, folder.path, f"trial_{folder.name[-12:]}_", buckets)
+        return Warehouse(self.spark, folder.path, f"trial_{folder.name[-12:]}_")
 
     def responses(self, layer: str = PERSISTENT, *, from_store: bool = True) -> Table:
         """A layer's table of current responses, which starts as `response_store` or empty."""
@@ -158,18 +155,20 @@ class Service:
         """Another table of the service."""
         return self.warehouse.table(name_in(layer, table), Docs(description, COLUMN_DOCS))
 
-    def log(self, layer: str, table: str, description: str) -> LogTable:
+    def log(self, layer: str, table: str, description: str, by: Sequence[str] = ()) -> LogTable:
         """A table of delivered rows, which keep the service's own times."""
         docs = Docs(description, COLUMN_DOCS | SOURCE_TIME_DOCS)
-        return self.warehouse.log(name_in(layer, table), docs)
+        return self.warehouse.log(name_in(layer, table), docs, by)
 
-    def monitoring(self, log: str) -> LogTable:
+    def monitoring(self, log: str, by: Sequence[str] = ()) -> LogTable:
         """A log in the monitoring schema."""
-        return monitoring_log(self.warehouse, log)
+        return monitoring_log(self.warehouse, log, by)
 
-    def record(self, log: str, rows: DataFrame, about: str = "response_feed") -> DataFrame:
+    def record(
+        self, log: str, rows: DataFrame, about: str = "response_feed", by: Sequence[str] = ()
+    ) -> DataFrame:
         """Append findings to a monitoring log under this job's run, and return the stored rows."""
-        return record(self.monitoring(log), rows, about, self._manual_run)
+        return record(self.monitoring(log, by), rows, about, self._manual_run)
 
     @cached_property
     def _manual_run(self) -> Run:

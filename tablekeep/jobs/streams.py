@@ -4,18 +4,29 @@ Each works off the Parquet files that have arrived in `inbox` since its last cal
 table that it keeps current.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.statistics import money_sum
 from tablekeep.functions.times import day_of, hour_start
 from tablekeep.jobs.ingestion import upload_intake
-from tablekeep.jobs.service import KEY, KEY_NOT_NULL, SCHEMAS, VALUE_CHECKS, VALUES, Service
+from tablekeep.jobs.service import (
+    COLUMN_DOCS,
+    KEY,
+    KEY_NOT_NULL,
+    SCHEMAS,
+    VALUE_CHECKS,
+    VALUES,
+    Service,
+    name_in,
+)
 from tablekeep.operators.parsing import OK
 from tablekeep.plans.ingestion import ingested_lines
-from tablekeep.session import task_slots
 from tablekeep.sources.catalog import Docs
-from tablekeep.sources.warehouse import MONITORING, STAGING, WAREHOUSE, Warehouse
+from tablekeep.sources.tables import DatedTable, Dating
+from tablekeep.sources.warehouse import MONITORING, PERSISTENT, STAGING, WAREHOUSE, Warehouse
 from tablekeep.spec import LoadSpec
 from tablekeep.streaming import loads, monitors
 from tablekeep.streaming.arrivals import StreamRun, read_arrivals
@@ -23,44 +34,52 @@ from tablekeep.streaming.arrivals import StreamRun, read_arrivals
 _VERSION = ("source_modified_ts", "record_id")
 
 
+@dataclass(frozen=True)
+class Inbox:
+    """A folder in which Parquet files arrive. A batch takes all that wait, or `files_per_batch`."""
+
+    path: str
+    files_per_batch: int | None = None
+
+    def arrivals(self, spark: SparkSession, table: str) -> DataFrame:
+        """The stream of its rows, under the schema of a delivered table."""
+        return read_arrivals(spark, self.path, SCHEMAS[table], files_per_batch=self.files_per_batch)
+
+
 def stream_load(
-    spark: SparkSession, data_dir: str, inbox: str, into: Warehouse | None = None
+    spark: SparkSession, data_dir: str, inbox: Inbox, into: Warehouse | None = None
 ) -> DataFrame:
     """Merge arriving versions into the stored responses; an older one never replaces a newer."""
-    service, feed = Service(spark, data_dir, into), _arrivals(spark, inbox, "response_feed")
-    responses = service.responses()
+    service, feed = Service(spark, data_dir, into), inbox.arrivals(spark, "response_feed")
+    responses = _by_month(service, "streamed_responses", adopts=service.path("response_store"))
     spec = LoadSpec(KEY, [*VALUES, *_VERSION], order_by=_VERSION)
     loads.stream_load(_versioned(feed), responses, spec, _how(service, "load")).awaitTermination()
     return responses.read().select(*KEY, *VALUES, "record_id", "source_modified_ts", "created_by")
 
 
 def stream_layered_load(
-    spark: SparkSession, data_dir: str, inbox: str, into: Warehouse | None = None
+    spark: SparkSession, data_dir: str, inbox: Inbox, into: Warehouse | None = None
 ) -> DataFrame:
     """Keep the responses, and a summary that follows them from one status to the next."""
-    service, feed = Service(spark, data_dir, into), _arrivals(spark, inbox, "response_feed")
-
-    def by_status(responses: DataFrame) -> DataFrame:
-        return responses.groupBy("survey_id", "status").agg(
-            F.count("*").alias("n_responses"), money_sum("amount").alias("amount_sum")
-        )
-
+    service, feed = Service(spark, data_dir, into), inbox.arrivals(spark, "response_feed")
     summary = service.table(WAREHOUSE, "responses_by_status", "Responses per survey_id and status")
+    parts = service.table(WAREHOUSE, "responses_by_month_and_status", "The same per creation month")
+    sums = {"n_responses": F.count("*"), "amount_sum": money_sum("amount")}
     loads.stream_load(
         _versioned(feed),
-        service.responses(from_store=False),
+        _by_month(service, "streamed_response_states"),
         LoadSpec(KEY, ["survey_id", *VALUES, *_VERSION], order_by=_VERSION),
         _how(service, "layered_load"),
-        summaries=[loads.Summary(summary, by_status)],
+        summaries=[loads.Totals(summary, parts, ["survey_id", "status"], sums)],
     ).awaitTermination()
     return summary.read()
 
 
 def stream_deduplicate(
-    spark: SparkSession, data_dir: str, inbox: str, into: Warehouse | None = None
+    spark: SparkSession, data_dir: str, inbox: Inbox, into: Warehouse | None = None
 ) -> DataFrame:
     """Keep a staging table that holds each record once, however often the feed delivers it."""
-    service, feed = Service(spark, data_dir, into), _arrivals(spark, inbox, "response_feed")
+    service, feed = Service(spark, data_dir, into), inbox.arrivals(spark, "response_feed")
     staging = service.log(STAGING, "response_versions", "Every delivered version, each once")
     how = _how(service, "deduplicate")
     loads.stream_deduplicate(feed, staging, ["record_id"], how).awaitTermination()
@@ -68,10 +87,10 @@ def stream_deduplicate(
 
 
 def stream_ingest_csv(
-    spark: SparkSession, data_dir: str, inbox: str, into: Warehouse | None = None
+    spark: SparkSession, data_dir: str, inbox: Inbox, into: Warehouse | None = None
 ) -> DataFrame:
     """Route arriving upload lines to the raw table or to quarantine, and report on each file."""
-    service, lines = Service(spark, data_dir, into), _arrivals(spark, inbox, "csv_lines")
+    service, lines = Service(spark, data_dir, into), inbox.arrivals(spark, "csv_lines")
     intake = upload_intake(service)
     loads.stream_ingest(lines, intake, _how(service, "ingest_csv")).awaitTermination()
     per_file = ingested_lines(intake).groupBy("file_name")
@@ -83,10 +102,10 @@ def stream_ingest_csv(
 
 
 def stream_checks(
-    spark: SparkSession, data_dir: str, inbox: str, into: Warehouse | None = None
+    spark: SparkSession, data_dir: str, inbox: Inbox, into: Warehouse | None = None
 ) -> DataFrame:
     """Check rows as they arrive, and keep the results per landing day current."""
-    service, feed = Service(spark, data_dir, into), _arrivals(spark, inbox, "response_feed")
+    service, feed = Service(spark, data_dir, into), inbox.arrivals(spark, "response_feed")
     tables = monitors.CheckTables(
         results=service.warehouse.table(
             f"{MONITORING}.arrival_check_results", Docs("Check results per landing day")
@@ -101,10 +120,10 @@ def stream_checks(
 
 
 def stream_window_metrics(
-    spark: SparkSession, data_dir: str, inbox: str, into: Warehouse | None = None
+    spark: SparkSession, data_dir: str, inbox: Inbox, into: Warehouse | None = None
 ) -> DataFrame:
     """Keep volume, lateness, missing scores and rewards per tenant and hour of source time."""
-    service, feed = Service(spark, data_dir, into), _arrivals(spark, inbox, "response_feed")
+    service, feed = Service(spark, data_dir, into), inbox.arrivals(spark, "response_feed")
     source_time = F.coalesce("modified_ts", "created_ts")
     rows = feed.where(source_time.isNotNull()).withColumn("window_start", hour_start(source_time))
     metrics = {
@@ -121,9 +140,11 @@ def stream_window_metrics(
     return table.read().select(*by, *metrics)
 
 
-def _arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """A batch takes one file per core."""
-    return read_arrivals(spark, inbox, SCHEMAS[table], files_per_batch=task_slots(spark))
+def _by_month(service: Service, table: str, adopts: str | None = None) -> DatedTable:
+    """A table of which a batch rewrites only the creation months that it changes."""
+    docs = Docs("The newest streamed version of each response", COLUMN_DOCS)
+    dating = Dating("created_month", per="month")
+    return service.warehouse.dated_table(name_in(PERSISTENT, table), docs, adopts, dating)
 
 
 def _versioned(feed: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.functions.quoting import Scalar, identifier, literal
 from tablekeep.operators.joins import join_on, lookup
+from tablekeep.operators.versions import only_per_key
 from tablekeep.sources.scratch import materialize
 
 FAILED_CHECKS = "failed_checks"
@@ -67,7 +68,8 @@ class ForeignKeyCheck:
 class MatchCheck:
     """A `RowCheck` whose rule can also use the columns of the row's match in `other`.
 
-    `other` has one row per value of `cols`, null included. A row without a match passes.
+    `other` must have one row per value of `cols`, null included; a repeated one is refused, as it
+    would count rows twice. A row without a match passes.
     """
 
     name: str
@@ -77,7 +79,7 @@ class MatchCheck:
 
     def counterpart(self, df: DataFrame) -> DataFrame:
         """The rows to match."""
-        return self.other
+        return only_per_key(self.other, self.cols)
 
     def fails(self, has_counterpart: Column) -> Column:
         """The condition under which a row fails."""
@@ -132,10 +134,13 @@ def count_failures(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = (
 
 
 def with_status(counts: DataFrame, tolerated_percent: float | None = None) -> DataFrame:
-    """Add 'pass' or 'fail'; with a tolerance, failures are 'warn' up to it and 'error' beyond."""
+    """Add 'pass' or 'fail'; with a tolerance, failures are 'warn' up to it and 'error' beyond.
+
+    A check without counts could not be evaluated, which is always an 'error'.
+    """
     if "status" in counts.columns:
         raise ValueError("results get a status of their own; rename the column they are grouped by")
-    status = F.when(F.col("n_failed") == 0, "pass")
+    status = F.when(F.col("n_failed").isNull(), "error").when(F.col("n_failed") == 0, "pass")
     if tolerated_percent is None:
         return counts.withColumn("status", status.otherwise("fail"))
     status = status.when(fails_more_than(tolerated_percent), "error")

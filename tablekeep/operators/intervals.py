@@ -2,12 +2,14 @@
 
 import functools
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekeep.functions.schemas import lacking
+from tablekeep.functions.times import day_of
 from tablekeep.spec import parse_bound
 
 
@@ -20,9 +22,36 @@ def in_interval(ts_col: str, start: str | date, end: str | date) -> Column:
 
 
 def interval_filter(
-    df: DataFrame, ts_cols: Sequence[str], start: str | date, end: str | date
+    df: DataFrame,
+    ts_cols: Sequence[str],
+    start: str | date,
+    end: str | date,
+    source_dates: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """The rows in which any of `ts_cols` lies in the interval; all rows if there are none."""
+    """The rows in which any of `ts_cols` lies in the interval; all rows if there are none.
+
+    `source_dates` are the partition columns, as in `LoadSpec`. The bounds put on them follow from
+    the filter itself, so they only save reading and lose no row, however late it landed.
+    """
     if not ts_cols:
         return df
-    return df.where(functools.reduce(operator.or_, [in_interval(c, start, end) for c in ts_cols]))
+
+    def may_hold(ts_col: str) -> Column:
+        # The greatest of several times can lie any distance after the one in the interval.
+        bounds = [
+            in_interval(day, start, end) if len(of) == 1 else F.col(day) >= parse_bound(start)
+            for day, of in (source_dates or {}).items()
+            if not lacking([ts_col], of)
+        ]
+        return functools.reduce(operator.and_, bounds, F.lit(True))
+
+    partitions = df.where(functools.reduce(operator.or_, map(may_hold, ts_cols)))
+    return partitions.where(
+        functools.reduce(operator.or_, [in_interval(c, start, end) for c in ts_cols])
+    )
+
+
+def with_source_dates(df: DataFrame, source_dates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """`df` with the partition columns that `source_dates` describes."""
+    latest = {name: F.array_max(F.array(*map(day_of, of))) for name, of in source_dates.items()}
+    return df.withColumns(latest)

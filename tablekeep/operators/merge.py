@@ -38,7 +38,10 @@ from tablekeep.spec import (
 )
 
 INSERT, UPDATE, UNCHANGED, NOT_READ = "insert", "update", "unchanged", "not_read"
+DELETE = "delete"
 N_SOURCE_ROWS = "_n_source_rows"
+# Set where a staged row stands for several runs, between which its key changed.
+CHANGED_ON_THE_WAY = "_changed_on_the_way"
 _STORED = "_stored_"
 _KEY = "_key"
 _IS_INSERTED = f"{CHANGE_TYPE} = '{INSERT}'"
@@ -55,12 +58,17 @@ def incremental_load(source: DataFrame, target: DataFrame, spec: LoadSpec, run:
     return next_state(classify(source, target, spec, run), spec.insert_only)
 
 
+def delivery_of(source: DataFrame, spec: LoadSpec, run: Run) -> DataFrame:
+    """The source rows that an incremental run reads."""
+    return interval_filter(source, spec.ts_cols, run.start, run.end, spec.source_dates)
+
+
 def classify(
     source: DataFrame, target: DataFrame, spec: LoadSpec, run: Run, how: str = "full"
 ) -> DataFrame:
     """Stage the run's interval of `source` and `compare` it with `target`."""
     spec = fit_to_source(spec, source, target)
-    delivery = interval_filter(source, spec.ts_cols, run.start, run.end)
+    delivery = delivery_of(source, spec, run)
     if how == "left":
         target = likely_matches(target, delivery, spec.key_cols)
     staged = stage_batch(delivery, spec, run)
@@ -88,16 +96,22 @@ def merge_upsert(
     batch: DataFrame,
     key_cols: Sequence[str],
     insert_only: Sequence[str] = CREATION_STAMPS,
+    named_by: Sequence[str] = (),
 ) -> DataFrame:
     """Apply a batch by key, without change detection. A repeated key in it fails the job.
 
     Unmatched rows are inserted. Matched ones overwrite the stored row, even with nulls, except for
-    `insert_only` and the columns that the batch lacks. Nulls in the key equal nulls.
+    `insert_only` and the columns that the batch lacks. Nulls in the key equal nulls. `named_by` are
+    the columns to report of a repeated key, where that is a hash.
     """
-    key = F.struct(*[F.col(name).alias(name.lower()) for name in key_cols])
-    checked = only_per_key(batch.withColumn(_KEY, key), [_KEY], named_by=key_cols)
-    stored = _renamed(append_new_columns(target, batch).withColumn(_KEY, key))
-    return _resolved(_paired(checked, stored, _KEY, F.lit(True), "full"), insert_only)
+    if list(key_cols) == [KEY_HASH]:
+        on = KEY_HASH
+    else:
+        on, key = _KEY, F.struct(*[F.col(name).alias(name.lower()) for name in key_cols])
+        target, batch = target.withColumn(on, key), batch.withColumn(on, key)
+    checked = only_per_key(batch, [on], named_by or key_cols)
+    stored = _renamed(append_new_columns(target, batch))
+    return _resolved(_paired(checked, stored, on, F.lit(True), "full"), insert_only)
 
 
 def fit_to_source(spec: LoadSpec, source: DataFrame, target: DataFrame | None) -> LoadSpec:
@@ -157,6 +171,10 @@ def compare(staged: DataFrame, stored: DataFrame, spec: LoadSpec, how: str = "fu
     if how == "full":
         stored_hash = surrogate_key(stored, [_STORED + name for name in spec.tracked_cols])
     differs = ~F.col(DATA_HASH).eqNullSafe(stored_hash)
+    if CHANGED_ON_THE_WAY in staged.columns:
+        # Such a key is restamped even if it ends as it is stored, unless that was done before.
+        same_job, same_time = (F.col(n).eqNullSafe(_stored(n)) for n in ("job_id", "modified_ts"))
+        differs |= F.col(CHANGED_ON_THE_WAY) & ~(same_job & same_time)
     if spec.newer_only:
         stored_version = F.struct(*[_stored(name).alias(name) for name in spec.order_by])
         differs &= F.struct(*spec.order_by) > stored_version
@@ -165,7 +183,7 @@ def compare(staged: DataFrame, stored: DataFrame, spec: LoadSpec, how: str = "fu
 
 def first_state(staged: DataFrame) -> DataFrame:
     """The table that staged rows make on their own."""
-    return exclude_columns(staged, [DATA_HASH, N_SOURCE_ROWS])
+    return exclude_columns(staged, [DATA_HASH, N_SOURCE_ROWS]).drop(CHANGED_ON_THE_WAY)
 
 
 def next_state(compared: DataFrame, insert_only: Sequence[str] = ()) -> DataFrame:
@@ -174,7 +192,7 @@ def next_state(compared: DataFrame, insert_only: Sequence[str] = ()) -> DataFram
 
 
 def written_rows(compared: DataFrame, insert_only: Sequence[str] = ()) -> DataFrame:
-    """Only the inserted and updated rows, as the table holds them after the run.
+    """Only the inserted and updated rows as the table will hold them, and their `change_type`.
 
     Of the stored side this needs just the hashes and the kept columns, so the join stays narrow.
     """
@@ -246,7 +264,7 @@ def _resolved(paired: DataFrame, kept: Sequence[str], all_written: bool = False)
         # Chosen by the match and not by `coalesce`, which would overwrite a stored null.
         return _new_if(_IS_INSERTED, name)
 
-    return paired.selectExpr(*map(value, columns))
+    return paired.selectExpr(*map(value, columns), *([CHANGE_TYPE] if all_written else []))
 
 
 def _new_if(condition: str, name: str) -> str:

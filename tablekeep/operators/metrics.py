@@ -29,12 +29,14 @@ def table_metrics(
     ts_col: str,
     measured: Mapping[str, Sequence[str]],
     days: tuple[str | date, str | date] | None = None,
+    newest_before: Column | None = None,
 ) -> DataFrame:
     """One `metric_value` per day, `column_name` and `metric`, days without rows included.
 
     `measured` names the statistics to take of each column. Under the column '*' come `row_count`
     and `freshness_seconds`, the time from the newest row so far to the end of the day. `days` is a
-    half-open range and defaults to the days that the table spans.
+    half-open range and defaults to the days that the table spans. If it begins with an empty day,
+    the rows before it are searched for their newest time, unless `newest_before` says it.
     """
     wanted = [(WHOLE_TABLE, "row_count")]
     wanted += [(col, metric) for col, metrics in measured.items() for metric in metrics]
@@ -60,9 +62,9 @@ def table_metrics(
     )
     newest = F.max("_newest").over(Window.partitionBy("column_name", "metric").orderBy("day"))
     if days and daily.start != (first_day := parse_bound(days[0])):
-        # Only a range that begins with an empty day has to look at the rows before it.
-        earlier = df.where(F.col(ts_col) < F.lit(first_day))
-        newest = F.coalesce(newest, earlier.agg(F.max(ts_col)).scalar())
+        if newest_before is None:
+            newest_before = df.where(F.col(ts_col) < F.lit(first_day)).agg(F.max(ts_col)).scalar()
+        newest = F.coalesce(newest, newest_before)
     freshness = seconds_between(newest, at_hour(F.col("day"), 24))
     value = F.when(F.col("metric") == FRESHNESS, freshness).otherwise(F.col("_value"))
     return listed.select("day", "column_name", "metric", value.cast("double").alias("metric_value"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablekeep.functions.times import at_hour
 from tablekeep.operators.columns import stamp_audit_columns, stamp_load_metadata
-from tablekeep.operators.merge import N_SOURCE_ROWS, hashed_versions
+from tablekeep.operators.merge import CHANGED_ON_THE_WAY, N_SOURCE_ROWS, hashed_versions
 from tablekeep.operators.versions import latest_per_key
 from tablekeep.spec import DATA_HASH, KEY_HASH, LoadSpec, run_struct
 
@@ -52,13 +52,8 @@ def stage_runs(source: DataFrame, spec: LoadSpec, run_of_step: RunOfStep) -> Dat
         _n_changes=F.count_if("_changes"),
         _n_read=F.sum(N_SOURCE_ROWS),
     )
-    # A key that changed between the runs is rewritten even if it ends as it is stored. A null
-    # hash says so, as it equals no stored one.
     staged = last_change.withColumns(
-        {
-            DATA_HASH: F.when(F.col("_n_changes") == 1, F.col(DATA_HASH)),
-            N_SOURCE_ROWS: F.col("_n_read"),
-        }
+        {CHANGED_ON_THE_WAY: F.col("_n_changes") > 1, N_SOURCE_ROWS: F.col("_n_read")}
     ).drop("_changes", "_n_changes", "_n_read")
     staged = run_of_step(run_of_step(staged, STEP, "_last_run"), "_first_step", "_first_run")
     staged = stamp_load_metadata(staged, F.col("_last_run"))

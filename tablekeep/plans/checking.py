@@ -1,7 +1,9 @@
 """Test runs, and loads that let checks decide what may pass."""
 
+import functools
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +14,19 @@ from tablekeep.operators.checks import (
     flag_failures,
     with_status,
 )
-from tablekeep.operators.intervals import interval_filter
+from tablekeep.operators.merge import delivery_of
 from tablekeep.plans.layers import Layer, stamped_with
 from tablekeep.plans.loading import LoadCounts, load_table
 from tablekeep.plans.records import record
 from tablekeep.sources.logs import LogTable
 from tablekeep.sources.readers import Source, scan_source
+from tablekeep.sources.scratch import materialize
 from tablekeep.sources.tables import Table
 from tablekeep.spec import LoadSpec, Run
 
+# The SQLSTATE classes for bad data, for bad syntax or names, and for errors that SQL raises itself.
+_FAULTS_OF_A_RULE = ("22", "42", "P0")
+
 
 def run_checks(
     source: Source,
@@ -32,11 +38,26 @@ def run_checks(
 ) -> DataFrame:
     """Evaluate `checks`, append one row per check to `results`, and return those rows.
 
-    A failing check is a result and not an error, so it stops nothing.
+    A failing check is a result and not an error, so it stops nothing. Nor does a check that cannot
+    be evaluated, such as a rule that divides by zero: it gets the status 'error' and no counts, and
+    `results` keeps the `error_message`.
     """
-    counts = count_failures(scan_source(results.spark, source), checks)
-    graded = with_status(counts, tolerated_percent).select(F.lit(run.job_id).alias("job_id"), "*")
-    return record(results, graded, table_name, run, part=",".join(check.name for check in checks))
+    rows, suite = scan_source(results.spark, source), ",".join(check.name for check in checks)
+
+    def recorded(counts: DataFrame) -> DataFrame:
+        graded = with_status(counts, tolerated_percent).select(
+            F.lit(run.job_id).alias("job_id"), "*"
+        )
+        return record(results, graded, table_name, run, part=suite).drop("error_message")
+
+    try:
+        return recorded(count_failures(rows, checks))
+    except PySparkException as error:
+        if not _is_fault_of_rule(error):
+            raise
+    return recorded(
+        functools.reduce(DataFrame.unionByName, [_counted_alone(rows, c) for c in checks])
+    )
 
 
 def load_with_quarantine(
@@ -55,7 +76,7 @@ def load_with_quarantine(
     """
     rows = scan_source(target.spark, source, spec.columns)
     if target.exists():
-        rows = interval_filter(rows, spec.ts_cols, run.start, run.end)
+        rows = delivery_of(rows, spec, run)
     flagged = flag_failures(rows, checks)
     is_good = F.size(FAILED_CHECKS) == 0
     rejected = flagged.where(~is_good).dropDuplicates(list(record_cols))
@@ -77,13 +98,31 @@ def load_test_promote(
 ) -> DataFrame:
     """Load `tested`, check the rows written, and pass them on to `guarded` unless a check errs.
 
-    Failures never undo the first write, so the rows can be examined where they are. Returns the
+    Failures never undo the first write, so the rows can be examined where they are. They are found
+    by the run's interval, so a retry under another job id tests and delivers them too. Returns the
     test results with a column `promoted`.
     """
     load_table(source, tested.table, tested.spec, run, run_log=run_log)
-    written = stamped_with(tested.table.read(), run).where(F.col("job_id") == run.job_id)
+    written = stamped_with(tested.table.read(), run)
     graded = run_checks(written, tested.table.name, checks, run, results, tolerated_percent)
     promoted = graded.where(F.col("status") == "error").isEmpty()
     if promoted:
         load_table(written, guarded.table, guarded.spec, run, run_log=run_log)
     return graded.withColumn("promoted", F.lit(promoted))
+
+
+def _counted_alone(rows: DataFrame, check: Check) -> DataFrame:
+    try:
+        counts, message = materialize(count_failures(rows, [check])), None
+    except PySparkException as error:
+        if not _is_fault_of_rule(error):
+            raise
+        unknown = [F.lit(None).cast("long").alias(name) for name in ("n_rows", "n_failed")]
+        one_row = rows.sparkSession.range(1, numPartitions=1)
+        counts = one_row.select(F.lit(check.name).alias("check_name"), *unknown)
+        message = str(error).strip().partition("\n")[0]
+    return counts.withColumn("error_message", F.lit(message).cast("string"))
+
+
+def _is_fault_of_rule(error: PySparkException) -> bool:
+    return (error.getSqlState() or "").startswith(_FAULTS_OF_A_RULE)

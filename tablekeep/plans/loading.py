@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -10,17 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.functions.schemas import lacking
-from tablekeep.functions.times import day_of
 from tablekeep.operators import merge
-from tablekeep.operators.columns import append_new_columns
-from tablekeep.operators.intervals import interval_filter
+from tablekeep.operators.columns import add_key_hash, append_new_columns
 from tablekeep.operators.joins import likely_matches
 from tablekeep.plans.records import record
 from tablekeep.sources.logs import LogTable
 from tablekeep.sources.readers import Source, scan_source
 from tablekeep.sources.scratch import observed, temporarily
-from tablekeep.sources.tables import DatedTable, Draft, Origin, Table
-from tablekeep.spec import CHANGE_TYPE, DATA_HASH, KEY_HASH, LoadSpec, Run
+from tablekeep.sources.tables import DatedTable, Table
+from tablekeep.spec import CHANGE_TYPE, CREATION_STAMPS, DATA_HASH, KEY_HASH, LoadSpec, Run
 
 
 @dataclass(frozen=True)
@@ -43,6 +42,14 @@ class LoadCounts:
         return merge.summary_of(spark.range(0, 1, 1, 1).select(*counts), run)
 
 
+@dataclass(frozen=True)
+class Delta:
+    """The rows that a run writes, as the table will hold them and with their `change_type`."""
+
+    rows: DataFrame
+    counts: LoadCounts
+
+
 def load_table(
     source: Source,
     target: Table,
@@ -56,13 +63,12 @@ def load_table(
 
     A missing target, or `full_refresh`, loads the whole source and stamps every row as new.
     Otherwise the run's interval is merged into the stored rows. Readers see the previous table
-    until the new one is complete, and a run that changes nothing publishes nothing.
+    until the new one is complete, and a run that changes nothing writes no table.
     """
     rows = scan_source(target.spark, source, spec.columns)
     if target.exists() and not full_refresh:
-        rows = interval_filter(rows, spec.ts_cols, run.start, run.end)
-    stage, run_id = partial(merge.stage_batch, run=run), f"{run.job_id} [{run.start}, {run.end})"
-    counts = stage_and_write(rows, stage, target, spec, full_refresh, run_id)
+        rows = merge.delivery_of(rows, spec, run)
+    counts = stage_and_write(rows, partial(merge.stage_batch, run=run), target, spec, full_refresh)
     if run_log is not None:
         record(run_log, counts.summary(target.spark, run), target.name, run)
     return counts
@@ -70,9 +76,31 @@ def load_table(
 
 def import_table(existing: Source, target: Table, spec: LoadSpec) -> None:
     """Copy a table that was loaded elsewhere into `target`'s layout, keeping all its stamps."""
-    draft = target.draft(_origin(spec))
     rows = merge.scan_target(scan_source(target.spark, existing).drop(KEY_HASH), spec)
-    target.write(draft, target.arranged(draft, rows.drop(DATA_HASH)))
+    target.replace(rows.drop(DATA_HASH), spec.key_cols)
+
+
+def upsert_table(
+    batch: DataFrame,
+    target: Table,
+    key_cols: Sequence[str],
+    insert_only: Sequence[str] = CREATION_STAMPS,
+    deleted_col: str | None = None,
+) -> None:
+    """Write `merge.merge_upsert` of a batch to `target`, which keeps its key hashes and buckets.
+
+    The keys of batch rows whose `deleted_col` is true are removed.
+    """
+    spec, draft = LoadSpec(key_cols, tracked_cols=()), target.draft(key_cols)
+    stored, batch = stored_rows(target, spec), add_key_hash(batch, spec)
+    upserted = partial(merge.merge_upsert, insert_only=insert_only, named_by=key_cols)
+    if isinstance(target, DatedTable):
+        merged = target.arranged(draft, upserted(stored, batch, [KEY_HASH]))
+    else:
+        merged = upserted(target.arranged(draft, stored), target.arranged(draft, batch), [KEY_HASH])
+    if deleted_col:
+        merged = merged.where(~F.col(deleted_col).eqNullSafe(True)).drop(deleted_col)
+    target.write(draft, merged)
     target.publish(draft)
 
 
@@ -82,35 +110,62 @@ def stage_and_write(
     target: Table,
     spec: LoadSpec,
     full_refresh: bool = False,
-    run_id: str = "",
 ) -> LoadCounts:
     """Merge `stage(rows, spec)` into `target` in the cheapest way that its layout allows."""
-    origin = _origin(spec, run_id)
-    draft = target.draft(origin)
     if full_refresh or not target.exists():
-        return _write_first(stage(rows, merge.fit_to_source(spec, rows, None)), target, draft)
-
-    before, stored_origin = target.read(), target.origin()
-    if not stored_origin.hashed_key:
-        before = before.drop(KEY_HASH)
-    elif stored_origin.hashed_key != origin.hashed_key:
-        stored_key = stored_origin.hashed_key
-        raise ValueError(f"{target.name} is keyed by {stored_key}; a full refresh changes that")
+        return _write_first(stage(rows, merge.fit_to_source(spec, rows, None)), target, spec)
+    before = stored_rows(target, spec)
     spec = merge.fit_to_source(spec, rows, before)
     if not isinstance(target, DatedTable):
-        is_repeat = bool(run_id) and stored_origin == origin
-        return _merge_whole(stage(rows, spec), before, spec, target, draft, is_repeat)
-    if not stored_origin.hashed_key:
-        import_table(before, target, spec)
-        draft, before = target.draft(origin), target.read()
-    return _merge_touched_dates(stage(rows, spec), before, spec, target, draft)
+        return _merge_whole(stage(rows, spec), before, target, spec)
+    with _delta_of(stage(rows, spec), before, target, spec) as delta:
+        if delta.counts.n_written or lacking(delta.rows.columns, [*before.columns, CHANGE_TYPE]):
+            apply_delta(delta.rows, target, spec)
+        return delta.counts
+
+
+@contextmanager
+def find_delta(source: Source, target: Table, spec: LoadSpec, run: Run) -> Iterator[Delta]:
+    """What `load_table` would write, for the length of a `with` block."""
+    rows = scan_source(target.spark, source, spec.columns)
+    if target.exists():
+        rows, before = merge.delivery_of(rows, spec, run), stored_rows(target, spec)
+    else:
+        before = merge.full_load(rows, merge.fit_to_source(spec, rows, None), run).limit(0)
+    spec = merge.fit_to_source(spec, rows, before)
+    with _delta_of(merge.stage_batch(rows, spec, run), before, target, spec) as delta:
+        yield delta
+
+
+def apply_delta(changes: DataFrame, target: Table, spec: LoadSpec) -> None:
+    """Store whole rows by key, and remove those whose `change_type` is 'delete'."""
+    is_deleted = F.col(CHANGE_TYPE) == merge.DELETE
+    written = changes.where(~is_deleted).drop(CHANGE_TYPE)
+    if not target.exists():
+        target.replace(written, spec.key_cols)
+    elif isinstance(target, DatedTable):
+        dates = target.dates_of(changes)
+        others = target.read(dates).join(changes.select(KEY_HASH), KEY_HASH, "left_anti")
+        target.replace_dates(written.unionByName(append_new_columns(others, written)), dates)
+    else:
+        batch = changes.withColumn("_is_deleted", is_deleted).drop(CHANGE_TYPE)
+        upsert_table(batch, target, spec.key_cols, insert_only=(), deleted_col="_is_deleted")
 
 
-def _origin(spec: LoadSpec, run_id: str = "") -> Origin:
-    return Origin([name.lower() for name in spec.key_cols], run_id)
+def stored_rows(target: Table, spec: LoadSpec) -> DataFrame:
+    """The table with key hashes that can be trusted. A dated one is written once to get them."""
+    hashed_key, only_key = target.hashed_key(), LoadSpec(spec.key_cols, tracked_cols=())
+    if hashed_key and hashed_key != [name.lower() for name in spec.key_cols]:
+        raise ValueError(f"{target.name} is keyed by {hashed_key}; a full refresh changes that")
+    if not hashed_key:
+        if not isinstance(target, DatedTable):
+            return merge.scan_target(target.read().drop(KEY_HASH), only_key).drop(DATA_HASH)
+        import_table(target.read(), target, only_key)
+    return target.read()
 
 
-def _write_first(staged: DataFrame, target: Table, draft: Draft) -> LoadCounts:
+def _write_first(staged: DataFrame, target: Table, spec: LoadSpec) -> LoadCounts:
+    draft = target.draft(spec.key_cols)
     inserts = target.arranged(draft, staged).withColumn(CHANGE_TYPE, F.lit(merge.INSERT))
     inserts, observation = observed(inserts, **merge.change_counts())
     target.write(draft, merge.first_state(inserts.drop(CHANGE_TYPE)))
@@ -118,53 +173,46 @@ def _write_first(staged: DataFrame, target: Table, draft: Draft) -> LoadCounts:
     return LoadCounts(**observation.get)
 
 
-def _merge_whole(
-    staged: DataFrame,
-    before: DataFrame,
-    spec: LoadSpec,
-    target: Table,
-    draft: Draft,
-    is_repeat: bool,
-) -> LoadCounts:
-    """One job in which each task joins, counts and writes one bucket.
-
-    A repeat of the last run rarely finds anything to do, so it counts before it writes.
-    """
+def _merge_whole(staged: DataFrame, before: DataFrame, target: Table, spec: LoadSpec) -> LoadCounts:
+    """Look for one change, which mostly takes one bucket, then join and write bucket by bucket."""
+    draft = target.draft(spec.key_cols)
     stored = target.arranged(draft, merge.scan_target(before, spec, staged))
-    compared = merge.compare(target.arranged(draft, staged), stored, spec)
-    gains_columns = bool(lacking(stored.columns, [*before.columns, DATA_HASH]))
-    if is_repeat and not gains_columns:
-        counts = LoadCounts(**merge.count_changes(compared).first().asDict())
-        if not counts.n_written:
-            return counts
-
-    compared, observation = observed(compared, **merge.change_counts())
-    target.write(draft, merge.next_state(compared, spec.insert_only))
-    counts = LoadCounts(**observation.get)
-    if counts.n_written or gains_columns:
-        target.publish(draft)
-    else:
-        draft.folder.remove()
-    return counts
+    batch = target.arranged(draft, staged).persist()
+    try:
+        compared = merge.compare(batch, stored, spec)
+        if not lacking(stored.columns, [*before.columns, DATA_HASH]):
+            read = merge.compare(batch, stored, spec, "left")
+            if read.where(F.col(CHANGE_TYPE) != merge.UNCHANGED).isEmpty():
+                return _without_changes(batch, before)
+        compared, observation = observed(compared, **merge.change_counts())
+        target.write(draft, merge.next_state(compared, spec.insert_only))
+    finally:
+        batch.unpersist()
+    target.publish(draft)
+    return LoadCounts(**observation.get)
 
 
-def _merge_touched_dates(
-    staged: DataFrame, before: DataFrame, spec: LoadSpec, target: DatedTable, draft: Draft
-) -> LoadCounts:
-    """Find the changed rows by their hashes, then rewrite only the dates that hold one."""
+def _without_changes(batch: DataFrame, before: DataFrame) -> LoadCounts:
+    unchanged = batch.withColumn(CHANGE_TYPE, F.lit(merge.UNCHANGED))
+    return _with_unread(LoadCounts(**merge.count_changes(unchanged).first().asDict()), before)
+
+
+@contextmanager
+def _delta_of(
+    staged: DataFrame, before: DataFrame, target: Table, spec: LoadSpec
+) -> Iterator[Delta]:
+    """Of a dated table only the key hashes are read whole, and payloads only where they match."""
     with temporarily(staged) as batch:
-        stored = merge.scan_target(likely_matches(before, batch, [KEY_HASH]), spec, batch)
-        compared = merge.compare(batch, stored, spec, "left")
+        candidates = likely_matches(before, batch, [KEY_HASH])
+        if isinstance(target, DatedTable) and target.exists():
+            dates = target.dates_of(candidates.join(batch.select(KEY_HASH), KEY_HASH, "left_semi"))
+            candidates = likely_matches(target.read(dates), batch, [KEY_HASH])
+        compared = merge.compare(batch, merge.scan_target(candidates, spec, batch), spec, "left")
         compared, observation = observed(compared, **merge.change_counts())
         with temporarily(merge.written_rows(compared, spec.insert_only)) as changes:
-            counts = LoadCounts(**observation.get)
-            if counts.n_written or changes.columns != before.columns:
-                target.write_dates(draft, _touched_dates_with(changes, target))
-                target.publish(draft)
-    return replace(counts, n_not_read=before.count() - counts.n_updated - counts.n_unchanged)
+            yield Delta(changes, _with_unread(LoadCounts(**observation.get), before))
 
 
-def _touched_dates_with(changes: DataFrame, target: DatedTable) -> DataFrame:
-    dates = [row[0] for row in changes.select(day_of("created_ts")).distinct().collect()]
-    others = target.read(dates).join(changes.select(KEY_HASH), KEY_HASH, "left_anti")
-    return changes.unionByName(append_new_columns(others, changes))
+def _with_unread(counts: LoadCounts, before: DataFrame) -> LoadCounts:
+    """Counting the stored rows reads no column, only the files' footers."""
+    return replace(counts, n_not_read=before.count() - counts.n_updated - counts.n_unchanged)

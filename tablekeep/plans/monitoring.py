@@ -1,20 +1,24 @@
 """The monitoring run: measure the new days of a source and hold them against the stored ones."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekeep.functions.times import at_hour
 from tablekeep.operators.anomalies import AnomalyRule, metric_anomalies
 from tablekeep.operators.intervals import in_interval
-from tablekeep.operators.metrics import table_metrics
+from tablekeep.operators.metrics import FRESHNESS, table_metrics
 from tablekeep.plans.loading import load_table
-from tablekeep.plans.records import monitoring_log, record
+from tablekeep.plans.records import monitoring_log, stamped
 from tablekeep.sources.catalog import Docs
 from tablekeep.sources.readers import Source, scan_source
+from tablekeep.sources.scratch import materialize
+from tablekeep.sources.tables import Table
 from tablekeep.sources.warehouse import MONITORING, Warehouse
-from tablekeep.spec import LoadSpec, Run
+from tablekeep.spec import LoadSpec, Run, parse_bound
 
 _METRICS = LoadSpec(key_cols=["day", "column_name", "metric"], tracked_cols=["metric_value"])
 
@@ -37,17 +41,41 @@ def monitor_source(
 ) -> DataFrame:
     """Store the metrics of the run's days, then record and return those that are anomalies.
 
-    Only the interval's rows are measured. The baseline comes from the metrics of earlier runs.
+    Only the interval's rows are measured. The baseline, and the freshness of a range that begins
+    empty, come from the metrics of earlier runs. A repeated run doubles no metric and no alert.
     """
-    rows = scan_source(warehouse.spark, source)
-    measured = table_metrics(rows, monitor.ts_col, monitor.measured, (run.start, run.end))
-    store = warehouse.table(
-        f"{MONITORING}.metrics_of_{name.replace('.', '_')}", Docs(f"Daily metrics of {name}")
+    rows, store = scan_source(warehouse.spark, source), metrics_store(warehouse, name)
+    first_day, days = parse_bound(run.start), (run.start, run.end)
+    measured = table_metrics(
+        rows, monitor.ts_col, monitor.measured, days, _newest_before(first_day, store)
     )
-    store.buckets = 1
     load_table(measured, store, _METRICS, run)
 
-    series = store.read().select(*_METRICS.columns)
-    judged = metric_anomalies(series, ["column_name", "metric"], "metric_value", rule)
-    alerts = judged.where(F.col("is_anomaly") & in_interval("day", run.start, run.end))
-    return record(monitoring_log(warehouse, "alerts"), alerts, name, run)
+    judged = judged_metrics(store.read().select(*_METRICS.columns), rule)
+    alerts = materialize(judged.where(F.col("is_anomaly") & in_interval("day", *days)))
+    log = monitoring_log(warehouse, "alerts")
+    log.append_unseen(stamped(alerts, name, run), [*_METRICS.key_cols, "table_name"])
+    return alerts
+
+
+def metrics_store(warehouse: Warehouse, name: str) -> Table:
+    """The daily metrics that runs have stored of a source, each with its run's `job_id`."""
+    docs = Docs(f"Daily metrics of {name}")
+    store = warehouse.table(f"{MONITORING}.metrics_of_{name.replace('.', '_')}", docs)
+    return replace(store, buckets=1)
+
+
+def judged_metrics(stored: DataFrame, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
+    """Stored metrics with their baseline and `is_anomaly`."""
+    return metric_anomalies(stored, ["column_name", "metric"], "metric_value", rule)
+
+
+def _newest_before(day: date, store: Table) -> Column | None:
+    if not store.exists():
+        return None
+    is_eve = (F.col("day") == day - timedelta(days=1)) & (F.col("metric") == FRESHNESS)
+    eve = store.read().where(is_eve).first()
+    if eve is None:
+        return None
+    age = F.lit(eve["metric_value"]).cast("decimal(18,6)")
+    return at_hour(F.lit(day)) - F.make_dt_interval(secs=age)

@@ -1,5 +1,7 @@
 """The monitoring schema, where runs leave their counts, test results and alerts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ _STAMP_DOCS = {
 }
 
 
-def monitoring_log(warehouse: Warehouse, name: str) -> LogTable:
+def monitoring_log(warehouse: Warehouse, name: str, partition_by: Sequence[str] = ()) -> LogTable:
     """A log in the monitoring schema."""
     description = f"{name.replace('_', ' ').capitalize()}, kept for every run"
-    return warehouse.log(f"{MONITORING}.{name}", Docs(description, _STAMP_DOCS))
+    return warehouse.log(f"{MONITORING}.{name}", Docs(description, _STAMP_DOCS), partition_by)
 
 
 def record(log: LogTable, rows: DataFrame, table_name: str, run: Run, part: str = "") -> DataFrame:
@@ -29,11 +31,15 @@ def record(log: LogTable, rows: DataFrame, table_name: str, run: Run, part: str
     `part` tells several findings of one run apart. Earlier runs stay in the log. Reading the
     result back spares computing it a second time.
     """
+    stored = log.append(stamped(rows, table_name, run), entry_id=repr((table_name, run, part)))
+    return stored.select(*rows.columns)
+
+
+def stamped(rows: DataFrame, table_name: str, run: Run) -> DataFrame:
+    """Findings with the run's id and time and the table's name in front, unless they have them."""
     stamps = {
         "job_id": F.lit(run.job_id),
         "run_ts": timestamp_literal(run.run_ts),
         "table_name": F.lit(table_name),
     }
-    added = [stamps[name].alias(name) for name in lacking(stamps, rows.columns)]
-    stored = log.append(rows.select(*added, "*"), entry_id=repr((table_name, run, part)))
-    return stored.select(*rows.columns)
+    return rows.select(*[stamps[name].alias(name) for name in lacking(stamps, rows.columns)], "*")

@@ -1,21 +1,32 @@
-"""Making up for runs that did not happen: backfills, backlogs, and rows that no run read."""
+"""Making up for runs that did not happen, and taking back deliveries that should not have."""
 
 from dataclasses import replace
 from datetime import date
 from functools import partial
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablekeep.functions.times import day_of
+from tablekeep.operators.columns import add_key_hash
 from tablekeep.operators.joins import lookup
+from tablekeep.operators.merge import DELETE
 from tablekeep.operators.replay import STEP, daily_runs, stage_runs
 from tablekeep.operators.schedule import assign_runs, refused_runs, scheduled_runs
-from tablekeep.plans.loading import LoadCounts, load_table, stage_and_write
+from tablekeep.operators.versions import latest_per_key
+from tablekeep.plans.loading import (
+    LoadCounts,
+    apply_delta,
+    find_delta,
+    load_table,
+    stage_and_write,
+    stored_rows,
+)
 from tablekeep.sources.logs import LogTable
 from tablekeep.sources.readers import Source, scan_source
-from tablekeep.sources.scratch import temporarily
+from tablekeep.sources.scratch import Steps, temporarily
 from tablekeep.sources.tables import Table
-from tablekeep.spec import LoadSpec, Run, parse_bound
+from tablekeep.spec import CHANGE_TYPE, KEY_HASH, LoadSpec, Run, parse_bound
 
 
 def backfill(
@@ -79,3 +90,30 @@ def repair(source: Source, missed: Source, target: Table, spec: LoadSpec, run: R
     with temporarily(keys) as affected:
         versions = lookup(delivered, affected, spec.key_cols, "left_semi")
         return load_table(versions, target, replace(spec, ts_cols=()), run)
+
+
+def withdraw(source: Source, delivery: Column, target: Table, spec: LoadSpec, run: Run) -> int:
+    """Take the source rows that meet `delivery` back out of `target`. Returns the keys revised.
+
+    A key of that delivery gets its newest other version, or is removed if it has none. If that
+    version is the stored one, it keeps its stamps, like all other keys. The source is not changed,
+    so `delivery` must also cover what was withdrawn before. Withdrawing again writes nothing.
+    """
+    if not spec.order_by:
+        raise ValueError("restoring a key's newest other version needs an order")
+    spec = replace(spec, ts_cols=(), newer_only=False)
+    rows, is_withdrawn = scan_source(target.spark, source, spec.columns), delivery.eqNullSafe(True)
+    with Steps() as steps:
+        affected = steps.write(rows.where(is_withdrawn).select(*spec.key_cols).distinct())
+        others = lookup(rows.where(~is_withdrawn), affected, spec.key_cols, "left_semi")
+        restored = steps.write(latest_per_key(others, spec.key_cols, spec.order_by))
+        gone = add_key_hash(affected.subtract(restored.select(*spec.key_cols)), spec)
+        removed = stored_rows(target, spec).join(gone.select(KEY_HASH), KEY_HASH, "left_semi")
+        with find_delta(restored, target, spec, run) as delta:
+            deletes = removed.withColumn(CHANGE_TYPE, F.lit(DELETE))
+            changes, seen = steps.write_with(
+                delta.rows.unionByName(deletes, allowMissingColumns=True), n=F.count("*")
+            )
+        if seen["n"]:
+            apply_delta(changes, target, spec)
+    return seen["n"]

@@ -7,16 +7,22 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Mapping, Set
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tablekeep.functions.quoting import identifier, literal, qualified
+from tablekeep.sources.folders import Folder
+from tablekeep.sources.scratch import is_scratch
 from tablekeep.spec import TECHNICAL_COLUMNS
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DEFINITION = "tablekeep.definition"
+_HOME = "tablekeep.home"
+_LAYOUT = "tablekeep.layout"
 _SHOWS = "tablekeep.shows"
 
 
@@ -48,71 +54,112 @@ class CatalogEntry:
     home: str
 
     def define(self, schema: StructType, docs: Docs, layout: str, location: str = "") -> str:
-        """Create the entry unless it exists with this definition.
+        """Give the entry this definition, and return the write that was last passed to `mark`.
 
-        An entry is kept for as long as its definition holds, and with it any grants on it.
-        Returns the write that was last passed to `mark`, which is empty for a new entry.
+        New columns and descriptions are altered in place, so readers never miss the table and its
+        grants stay. The entry is made anew only for another folder or layout, or when a full
+        refresh drops, moves or retypes a column, which Parquet tables cannot alter.
         """
-        definition = (
-            f"({docs.described(schema).toDDL()}) USING parquet {layout} "
-            f"COMMENT {literal(docs.table)}"
-        )
-        fingerprint = hashlib.sha256(f"{definition} {self.home}".encode()).hexdigest()
-        properties = self._properties()
-        if properties.get(_DEFINITION) == fingerprint:
-            return properties.get(_SHOWS, "")
+        schema, properties = docs.described(schema), self._own_properties()
+        definition = f"({schema.toDDL()}) USING parquet {layout} COMMENT {literal(docs.table)}"
+        fingerprint = hashlib.sha256(definition.encode()).hexdigest()
+        if (properties.get(_HOME), properties.get(_LAYOUT, "")) == (self.home, layout):
+            if properties[_DEFINITION] == fingerprint:
+                return properties.get(_SHOWS, "")
+            if self._alter_columns(schema, layout):
+                self._alter(f"SET {_properties({'comment': docs.table, _DEFINITION: fingerprint})}")
+                return properties.get(_SHOWS, "")
         if properties:
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified(self.name)}")
+        noted = _properties({_DEFINITION: fingerprint, _HOME: self.home, _LAYOUT: layout})
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified(self.name)} {definition} "
-            f"LOCATION {literal(location or self.home)} "
-            f"TBLPROPERTIES ({literal(_DEFINITION)} = {literal(fingerprint)})"
+            f"LOCATION {literal(location or self.home)} {noted}"
         )
         return ""
 
     def mark(self, write: str) -> None:
         """Note that the entry is up to date with `write`."""
-        self._alter(f"SET TBLPROPERTIES ({literal(_SHOWS)} = {literal(write)})")
+        self._alter(f"SET {_properties({_SHOWS: write})}")
 
     def move(self, location: str) -> None:
         """Switch readers to another folder in one step."""
         self._alter(f"SET LOCATION {literal(location)}")
 
-    def add_partitions(self, column: str, locations: Mapping[str, str]) -> None:
-        """Add those partitions that the entry lacks."""
-        if locations:
-            clauses = [
-                f"{_partition(column, value)} LOCATION {literal(location)}"
-                for value, location in locations.items()
-            ]
+    def add_partitions(self, locations: Mapping[str, str]) -> None:
+        """Add the partitions that the entry lacks. They are named like folders, as in `a=1/b=2`."""
+        clauses = [f"{_partition(name)} LOCATION {literal(at)}" for name, at in locations.items()]
+        if clauses:
             self._alter(f"ADD IF NOT EXISTS {' '.join(clauses)}")
 
-    def set_partitions(self, column: str, locations: Mapping[str, str], moved: Set[str]) -> None:
-        """Make `locations` the entry's partitions. Of those it has, only `moved` have changed."""
+    def set_partitions(self, locations: Mapping[str, str], drop_others: bool) -> None:
+        """Switch partitions to these folders, one after the other."""
         listed = self.spark.sql(f"SHOW PARTITIONS {qualified(self.name)}").collect()
-        present = {row[0].split("=")[1] for row in listed}
-        for value in present & moved:
-            self._alter(f"{_partition(column, value)} SET LOCATION {literal(locations[value])}")
-        if gone := present - locations.keys():
-            self._alter(f"DROP {', '.join(_partition(column, value) for value in gone)}")
-        self.add_partitions(column, {v: locations[v] for v in locations.keys() - present})
+        present = {row[0] for row in listed}
+        for name in present & locations.keys():
+            self._alter(f"{_partition(name)} SET LOCATION {literal(locations[name])}")
+        if drop_others and (others := present - locations.keys()):
+            self._alter(f"DROP {', '.join(map(_partition, others))}")
+        self.add_partitions({name: locations[name] for name in locations.keys() - present})
 
     def require_free(self) -> None:
-        """Refuse a name that stands for a table or view of someone else's."""
-        self._properties()
+        """Refuse a name that is someone else's."""
+        self._own_properties()
+
+    def is_free(self) -> bool:
+        """Whether the name is unused or may be taken. A trial never takes a lasting table's."""
+        return self._objection(self._stored_properties()) is None
+
+    def _alter_columns(self, schema: StructType, layout: str) -> bool:
+        """Add and describe columns, if that is all that it takes to get to `schema`."""
+
+        def shapes(columns: StructType) -> list[str]:
+            partitioning = layout if layout.startswith("PARTITIONED") else ""
+            return [c.simpleString() for c in columns if identifier(c.name) not in partitioning]
+
+        stored = self.spark.table(qualified(self.name)).schema
+        if shapes(schema)[: len(shapes(stored))] != shapes(stored):
+            return False
+        if added := [column for column in schema if column.name not in stored.names]:
+            self._alter(f"ADD COLUMNS ({StructType(added).toDDL()})")
+        for column in stored:
+            text = schema[column.name].metadata.get("comment", "")
+            if text != column.metadata.get("comment", ""):
+                self._alter(f"ALTER COLUMN {identifier(column.name)} COMMENT {literal(text)}")
+        return True
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {qualified(self.name)} {change}")
 
-    def _properties(self) -> dict[str, str]:
+    def _stored_properties(self) -> dict[str, str] | None:
         if not self.spark.catalog.tableExists(qualified(self.name)):
-            return {}
+            return None
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(self.name)} AS JSON")
-        properties = json.loads(details.first()[0]).get("table_properties", {})
-        if _DEFINITION not in properties:
-            raise ValueError(f"{self.name} already names a table that this library did not create")
-        return properties
-
-
-def _partition(column: str, value: str) -> str:
-    return f"PARTITION ({identifier(column)} = {literal(value)})"
+        return json.loads(details.first()[0]).get("table_properties", {})
+
+    def _own_properties(self) -> dict[str, str]:
+        properties = self._stored_properties()
+        if objection := self._objection(properties):
+            raise ValueError(f"{self.name} already names {objection}")
+        return properties or {}
+
+    def _objection(self, properties: Mapping[str, str] | None) -> str | None:
+        if properties is None or properties.get(_HOME) == self.home:
+            return None
+        if _HOME not in properties:
+            return "a table that this library did not create"
+        ours, theirs = (Folder(self.spark, home) for home in (self.home, properties[_HOME]))
+        if is_scratch(ours) and not is_scratch(theirs):
+            return "a lasting table, which a trial cannot replace"
+        return None
+
+
+def _properties(values: Mapping[str, str]) -> str:
+    pairs = [f"{literal(key)} = {literal(value)}" for key, value in values.items()]
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
+
+
+def _partition(name: str) -> str:
+    parts = [part.split("=") for part in name.split("/")]
+    values = [f"{identifier(column)} = {literal(unquote(value))}" for column, value in parts]
+    return f"PARTITION ({', '.join(values)})"

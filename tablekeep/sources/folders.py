@@ -5,6 +5,7 @@ They go through the session's Hadoop file systems, so every path that Spark can
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -28,14 +29,14 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob."""
         file_system, glob = (self / pattern).hadoop_path()
+        statuses = file_system.globStatus(glob)
+        if not statuses:
+            return []
+        # Joined in the JVM, because every call from Python is a round trip.
+        paths = self._jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = self._jvm_class("scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        paths = [status.getPath().toString() for status in file_system.globStatus(glob) or []]
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
-
-    def size(self) -> int:
-        """The bytes of all files below this folder."""
-        file_system, path = self.hadoop_path()
-        return file_system.getContentSummary(path).getLength()
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -68,4 +69,9 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def _jvm_class(self, name: str):
-        return getattr(self.spark._jvm, name)
+        return _class_in(self.spark._jvm, name)
+
+
+@functools.cache
+def _class_in(jvm, name: str):
+    return getattr(jvm, name)

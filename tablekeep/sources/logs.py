@@ -3,44 +3,57 @@
 import hashlib
 import threading
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablekeep.functions.quoting import identifier, literal
 from tablekeep.functions.schemas import added_fields, type_of
 from tablekeep.sources.published import PublishedFolders, next_label, write_number
 from tablekeep.sources.scratch import NewFolder, observed
 
-_ENTRY = "log_entry"
+ENTRY = "log_entry"
 _REGISTRATION = threading.Lock()
+_MOST_RANGES = 64
 
 
+@dataclass
 class LogTable(PublishedFolders):
     """Each append is one folder that counts whole or not at all, and repeating it adds nothing.
 
-    Several runs may `append` at once, and an append may bring new columns.
+    Several runs may `append` at once, and an append may bring new columns. Within an append, rows
+    are stored in one folder per value of `partition_by`, which is fixed by the first append.
     """
 
+    partition_by: Sequence[str] = ()
+
     def read(self) -> DataFrame:
         """All appended rows."""
-        entries = self.writes()
-        if not entries:
+        return self.read_entries().drop(ENTRY)
+
+    def read_entries(self) -> DataFrame:
+        """All appended rows with their `log_entry`, a text that sorts in the order of appending."""
+        if not self.exists():
             raise self._missing()
-        self._register(entries)
-        return self._read(entries)
+        columns = self._register().names
+        return self._by_name().select(*map(identifier, columns), ENTRY)
+
+    def entry(self, entry_id: str) -> DataFrame | None:
+        """The rows that were appended under `entry_id`, if that has happened."""
+        write = self.last_write(f"*-{_label(entry_id)}-*")
+        return self._read_write(write) if write else None
 
     def append(self, df: DataFrame, entry_id: str) -> DataFrame:
         """Append `df` unless `entry_id` was appended before. Returns the entry's stored rows."""
-        label = hashlib.sha256(entry_id.encode()).hexdigest()[:24]
-        entries = self.writes()
-        entry = next((name for name in entries if f"-{label}-" in name), None)
-        if entry is None:
-            folder, schema = self._write(df, label, entries)
-            self._mark(folder, max(entries, default=None), schema)
-            entry = folder.name
-        self._register(self.writes())
-        return self._read([entry])
+        write = self.last_write(f"*-{_label(entry_id)}-*")
+        if write is None:
+            folder, schema = self._write(df, _label(entry_id))
+            self._publish(folder, schema)
+            write = folder.name
+        self._register()
+        return self._read_write(write)
 
     def append_unseen(self, df: DataFrame, key: Sequence[str]) -> int:
         """Append the rows of `df`, one per key, whose key is not stored yet. Returns their number.
@@ -48,59 +61,105 @@ class LogTable(PublishedFolders):
         The table itself remembers the keys, so a copy is recognized however late it comes, but
         not while another run is still appending it.
         """
-        entries = self.writes()
-        if entries:
-            stored = _within_range_of(df, self._read(entries), key[0])
-            seen = stored.select(F.struct(*key).alias("_seen"))
+        is_first = not self.exists()
+        if not is_first:
+            seen = near_values_of(df, self.read(), key[0]).select(F.struct(*key).alias("_seen"))
             df = df.join(seen, F.struct(*key) == F.col("_seen"), "left_anti")
         df, observation = observed(df, n_rows=F.count("*"))
-        folder, schema = self._write(df, "unseen", entries)
+        folder, schema = self._write(df, "unseen")
         n_rows = observation.get["n_rows"]
-        if n_rows or not entries:
-            self._mark(folder, max(entries, default=None), schema)
+        if n_rows or is_first:
+            self._publish(folder, schema)
+            self._register()
         else:
             folder.remove()
-        self._register(self.writes())
         return n_rows
 
-    def _read(self, entries: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._columns(entries))
-        return reader.parquet(*[(self._home / entry).path for entry in entries])
-
-    def _write(
-        self, df: DataFrame, label: str, entries: Sequence[str]
-    ) -> tuple[NewFolder, T.StructType]:
-        if not entries:
-            self._entry.require_free()
-        schema = _widened(self._columns(entries), df.schema)
-        folder = NewFolder(self._home, f"{next_label(_ENTRY, max(entries, default=None))}-{label}")
-        df.write.parquet(folder.path)
+    def _read_write(self, write: str) -> DataFrame:
+        schema = self._marker(write).schema
+        rows = self.spark.read.schema(schema).parquet((self.home / write).path)
+        return rows.select(*map(identifier, schema.names))
+
+    def _write(self, df: DataFrame, label: str) -> tuple[NewFolder, T.StructType]:
+        newest = self.last_write()
+        if newest is None:
+            self.catalog_entry.require_free()
+        schema, partition_by = _widened(
+            self._columns(newest), df.schema
+        ), self._partitioning(newest)
+        folder = NewFolder(self.home, f"{next_label(ENTRY, newest)}-{label}")
+        arranged = df.hint("rebalance", *partition_by) if partition_by else df
+        arranged.write.partitionBy(*partition_by).parquet(folder.path)
         return folder, schema
 
-    def _columns(self, entries: Sequence[str]) -> T.StructType:
+    def _publish(self, folder: NewFolder, schema: T.StructType) -> None:
+        newest = self.last_write()
+        self._mark(folder, newest, schema, partition_by=self._partitioning(newest))
+
+    def _partitioning(self, newest: str | None) -> list[str]:
+        return self._marker(newest).layout["partition_by"] if newest else list(self.partition_by)
+
+    def _columns(self, newest: str | None) -> T.StructType:
         """Each entry knows the columns of those before it, but not of those written beside it."""
         schema = T.StructType()
-        for entry in entries:
-            if write_number(entry) == write_number(entries[-1]):
-                schema = _widened(schema, self._marker(entry).schema)
+        for write in self.home.find(f"{ENTRY}={write_number(newest):08d}-*"):
+            if self.last_write(write):
+                schema = _widened(schema, self._marker(write).schema)
         return schema
 
-    def _register(self, entries: Sequence[str]) -> None:
-        schema, docs = self._columns(entries).add(_ENTRY, "string"), self._marker(entries[-1]).docs
-        state = f"{len(entries)} up to {entries[-1]}"
+    def _register(self) -> T.StructType:
+        """Give the catalog the entries that it lacks, and return the log's columns."""
+        entry = self.catalog_entry
         with _REGISTRATION:
-            if self._entry.define(schema, docs, f"PARTITIONED BY ({_ENTRY})") != state:
-                locations = {name.split("=")[1]: (self._home / name).path for name in entries}
-                self._entry.add_partitions(_ENTRY, locations)
-                self._entry.mark(state)
-
-
-def _within_range_of(arriving: DataFrame, stored: DataFrame, col: str) -> DataFrame:
-    """For rising ids and dated file names, this lets the scan skip nearly all stored files."""
-    if not isinstance(type_of(arriving, col), T.IntegralType | T.StringType | T.DateType):
-        return stored
-    low, high = arriving.agg(F.min(col), F.max(col)).first()
-    return stored.where(F.col(col).between(low, high) | F.col(col).isNull())
+            newest = self.last_write()
+            columns, partition_by = self._columns(newest), self._partitioning(newest)
+            layout = f"PARTITIONED BY ({', '.join(map(identifier, [ENTRY, *partition_by]))})"
+            schema = T.StructType([*columns]).add(ENTRY, "string")
+            shown = entry.define(schema, self._marker(newest).docs, layout)
+            if shown != _state(self.home.find(f"{ENTRY}=*")):
+                writes, n_shown = self.writes(), int(shown.partition(" ")[0] or 0)
+                unknown = writes[n_shown:] if shown == _state(writes[:n_shown]) else writes
+                below = "/*=*" * len(partition_by)
+                partitions = [name for write in unknown for name in self.home.find(write + below)]
+                entry.add_partitions({name: (self.home / name).path for name in partitions})
+                entry.mark(_state(writes))
+        return columns
+
+
+def near_values_of(arriving: DataFrame, stored: DataFrame, col: str) -> DataFrame:
+    """The stored rows within a few narrow ranges that hold all arriving values of `col`.
+
+    The ranges reach the scan. For rising ids and dated file names it skips nearly all stored files,
+    and a late row adds only its own neighbourhood.
+    """
+    for block in _ever_larger_blocks(F.col(col), type_of(arriving, col)):
+        spans = arriving.dropna(subset=col).groupBy(block.alias("_block")).agg(
+            F.min(col), F.max(col)
+        )
+        ranges = spans.limit(_MOST_RANGES + 1).collect()
+        if len(ranges) <= _MOST_RANGES:
+            tests = [f"BETWEEN {literal(low)} AND {literal(high)}" for _, low, high in ranges]
+            return stored.where(" OR ".join(f"{identifier(col)} {t}" for t in ["IS NULL", *tests]))
+    return stored
+
+
+def _ever_larger_blocks(value: Column, dtype: T.DataType) -> list[Column]:
+    match dtype:
+        case T.IntegralType():
+            return [F.shiftright(value.cast("long"), bits) for bits in range(12, 64, 6)]
+        case T.StringType():
+            return [value, *[F.substring(value, 1, length) for length in (32, 24, 16, 8, 0)]]
+        case T.DateType():
+            return [value, F.trunc(value, "month"), F.year(value)]
+    return []
+
+
+def _label(entry_id: str) -> str:
+    return hashlib.sha256(entry_id.encode()).hexdigest()[:24]
+
+
+def _state(writes: Sequence[str]) -> str:
+    return f"{len(writes)} up to {max(writes, default='')}"
 
 
 def _widened(stored: T.StructType, arriving: T.StructType) -> T.StructType:

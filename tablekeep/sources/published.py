@@ -1,18 +1,19 @@
-"""What all tables share: they change by writing a new folder and then switching readers to it.
+"""What all tables share: a write is a new folder, a completion mark, and a switch of location.
 
 Plain Parquet has no MERGE, and overwriting a folder destroys it before the new rows exist. So every
 write goes to a new folder below the table's path and counts only once a marker file is put in it.
 A run that stops earlier leaves a folder that nobody reads, and its restart needs no clean-up.
-Published files are never changed or removed.
+Published files are never changed or removed. Readers find them through Spark's catalog.
 """
 
 import json
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablekeep.functions.quoting import qualified
 from tablekeep.sources.catalog import CatalogEntry, Docs
 from tablekeep.sources.folders import Folder
 
@@ -39,22 +40,33 @@ class PublishedFolders:
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
-        return bool(self.writes())
+        return self.last_write() is not None
 
     def writes(self) -> list[str]:
         """The names of the published folders, oldest first."""
-        return [marker.split("/")[0] for marker in self._home.find(f"*/{_MARKER}")]
+        return [marker.split("/")[0] for marker in self.home.find(f"*/{_MARKER}")]
+
+    def last_write(self, pattern: str = "*=*") -> str | None:
+        """The newest published folder whose name matches. Older folders are not looked into."""
+        newest_first = reversed(self.home.find(pattern))
+        return next((name for name in newest_first if (self.home / name).find(_MARKER)), None)
 
     @property
-    def _home(self) -> Folder:
+    def home(self) -> Folder:
+        """The folder that holds all writes."""
         return Folder(self.spark, self.path)
 
     @property
-    def _entry(self) -> CatalogEntry:
+    def catalog_entry(self) -> CatalogEntry:
+        """The table's record in the catalog."""
         return CatalogEntry(self.spark, self.name, self.path)
 
+    def _by_name(self) -> DataFrame:
+        self.spark.catalog.refreshTable(qualified(self.name))
+        return self.spark.table(qualified(self.name))
+
     def _marker(self, write: str) -> Marker:
-        saved = json.loads((self._home / write).read_text(_MARKER))
+        saved = json.loads((self.home / write).read_text(_MARKER))
         docs = self.docs or Docs(**saved["docs"])
         return Marker(StructType.fromJson(saved["schema"]), docs, saved["layout"])
 

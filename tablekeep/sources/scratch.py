@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,10 +12,11 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tablekeep.session import using_setting
 from tablekeep.sources.folders import Folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LOCK = threading.Lock()
+_settings_to_restore: dict[SparkSession, list[str]] = {}
 
 
 class NewFolder(Folder):
@@ -39,13 +41,25 @@ def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     A local session without that setting gets a temporary folder that lasts as long as the process.
     A cluster does not, because its executors would each see a different one.
     """
+    root = _scratch_root(spark)
+    if root is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return NewFolder(root, label)
+
+
+def is_scratch(folder: Folder) -> bool:
+    """Whether a folder lies among the session's scratch folders, as a trial's tables do."""
+    root = _scratch_root(folder.spark)
+    return root is not None and folder.absolute().path.startswith(f"{root.absolute().path}/")
+
+
+def _scratch_root(spark: SparkSession) -> Folder | None:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = f"file://{_local_folder().name}"
-    return NewFolder(Folder(spark, shared) / "tablekeep", label)
+    if not shared and context.master.partition("[")[0] == "local":
+        with _LOCK:
+            shared = f"file://{_local_folder().name}"
+    return Folder(spark, shared) / "tablekeep" if shared else None
 
 
 @functools.cache
@@ -93,7 +107,7 @@ class Steps:
     def write(self, df: DataFrame) -> DataFrame:
         """Write `df` and read it back."""
         spark, folder = df.sparkSession, scratch_folder(df.sparkSession, "step")
-        with using_setting(spark, _FREE_SHUFFLES, True):
+        with _freeing_shuffles(spark):
             df.write.parquet(folder.path, compression="zstd")
         written = spark.read.schema(df.schema).parquet(folder.path)
         self._folders[written] = folder
@@ -127,6 +141,22 @@ def observed(df: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
     return df.observe(observation, *named), observation
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, until the last thread is out."""
+    with _LOCK:
+        earlier = _settings_to_restore.setdefault(spark, [])
+        earlier.append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        with _LOCK:
+            spark.conf.set(_FREE_SHUFFLES, earlier.pop())
+            if not earlier:
+                del _settings_to_restore[spark]
+
+
 def _write_and_read(df: DataFrame, folder: Folder) -> DataFrame:
     df.write.parquet(folder.path)
     return df.sparkSession.read.schema(df.schema).parquet(folder.path)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import date
-from typing import Any, ClassVar
+from typing import Any, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablekeep.functions.quoting import qualified
+from tablekeep.functions.quoting import identifier, literal, qualified
 from tablekeep.functions.schemas import lacking
 from tablekeep.functions.times import day_of
 from tablekeep.session import shuffle_partitions
+from tablekeep.sources.catalog import NULL_PARTITION
 from tablekeep.sources.published import Marker, PublishedFolders, next_label
 from tablekeep.sources.readers import scan_source
 from tablekeep.sources.scratch import NewFolder
@@ -21,19 +23,6 @@ from tablekeep.spec import KEY_HASH
 
 CREATED_DATE = "created_date"
 _VERSION = "table_version"
-_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another run published the table while this one was working on it."""
-
-
-@dataclass(frozen=True)
-class Origin:
-    """The key that a load hashed, and the run it served. Both are empty for other writes."""
-
-    hashed_key: Sequence[str] = ()
-    run: str = ""
 
 
 @dataclass
@@ -48,7 +37,7 @@ class Draft:
 
 @dataclass
 class Table(PublishedFolders):
-    """A table whose every version is complete. One run at a time may write it.
+    """A table whose every version is complete. Only one run at a time may write it.
 
     buckets: loads bucket the table by key hash, so that the next merge does not shuffle it. The
              count defaults to the stored one, and at first to `spark.sql.shuffle.partitions`.
@@ -58,8 +47,6 @@ class Table(PublishedFolders):
 
     buckets: int | None = None
     adopts: str | None = None
-    _stored_by: ClassVar[str] = "buckets"
-    _data_folders: ClassVar[str] = f"{_VERSION}=*"
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
@@ -67,30 +54,32 @@ class Table(PublishedFolders):
 
     def read(self) -> DataFrame:
         """The newest published version. The frame keeps showing it after later writes."""
-        if version := self._newest():
+        if version := self.last_write():
             self._register(version)
-            self.spark.catalog.refreshTable(qualified(self.name))
-            return self.spark.table(qualified(self.name))
-        return self._adopted()
-
-    def origin(self) -> Origin:
-        """What made the newest version."""
-        version = self._newest()
-        return Origin(**self._marker(version).layout["origin"]) if version else Origin()
-
-    def replace(self, df: DataFrame) -> None:
-        """Make `df` the table's content."""
-        draft = self.draft()
+            return self._by_name()
+        if self.adopts is None:
+            raise self._missing()
+        return scan_source(self.spark, self.adopts)
+
+    def hashed_key(self) -> list[str]:
+        """The columns behind the stored key hashes; none unless a load wrote the table."""
+        version = self.last_write()
+        return self._marker(version).layout["hashed_key"] if version else []
+
+    def replace(self, df: DataFrame, hashed_key: Sequence[str] = ()) -> None:
+        """Make `df` the table's content. Name the `hashed_key` if its key hashes are up to date."""
+        draft = self.draft(hashed_key)
         self.write(draft, self.arranged(draft, df))
         self.publish(draft)
 
-    def draft(self, origin: Origin = Origin()) -> Draft:
-        """Begin the next version. Call this before reading the rows that it will be based on."""
-        newest = self._newest()
+    def draft(self, hashed_key: Sequence[str] = ()) -> Draft:
+        """Begin the next version."""
+        newest = self.last_write()
         if newest is None:
-            self._entry.require_free()
-        layout = {"origin": asdict(origin), self._stored_by: self._next_layout(newest, origin)}
-        return Draft(NewFolder(self._home, next_label(_VERSION, newest)), newest, layout)
+            self.catalog_entry.require_free()
+        layout = {"hashed_key": [name.lower() for name in hashed_key]}
+        layout |= self._next_layout(newest, is_hashed=bool(hashed_key))
+        return Draft(NewFolder(self.home, next_label(_VERSION, newest)), newest, layout)
 
     def arranged(self, draft: Draft, df: DataFrame) -> DataFrame:
         """`df`, spread over tasks the way that `write` needs it to make few and large files.
@@ -116,115 +105,124 @@ class Table(PublishedFolders):
             self.spark.sql(f"DROP TABLE IF EXISTS {helper}")
 
     def publish(self, draft: Draft) -> None:
-        """Switch readers to a written draft, unless that would undo another run's work."""
-        if self._newest() != draft.follows:
-            raise ConcurrentWriteError(f"{self.name} was changed by another run; run again")
+        """Mark a written draft as complete, and switch readers to it."""
         self._mark(draft.folder, draft.follows, draft.schema, **draft.layout)
         self._register(draft.folder.name)
 
-    def superseded(self) -> list[str]:
-        """The folders that the newest version no longer needs, for a retention job to delete."""
-        newest = self._newest()
-        if newest is None:
-            return []
-        needed = set(self._locations(self._readable(newest)).values())
-        older = [name for name in self._home.find(self._data_folders) if name < newest]
-        return [path for name in older if (path := (self._home / name).path) not in needed]
-
-    def _newest(self) -> str | None:
-        return max(self.writes(), default=None)
-
-    def _locations(self, marker: Marker) -> dict[str, str]:
-        """The folders of a version's partitions, which may lie in older versions."""
-        return {}
-
-    def _adopted(self) -> DataFrame:
-        if self.adopts is None:
-            raise self._missing()
-        return scan_source(self.spark, self.adopts)
-
-    def _next_layout(self, newest: str | None, origin: Origin) -> Any:
-        if not origin.hashed_key:
-            return None
+    def _next_layout(self, newest: str | None, is_hashed: bool) -> dict[str, Any]:
+        if not is_hashed:
+            return {"buckets": None}
         chosen = self.buckets or (newest and self._marker(newest).layout.get("buckets"))
         most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        return chosen or min(shuffle_partitions(self.spark), most)
+        return {"buckets": chosen or min(shuffle_partitions(self.spark), most)}
 
-    def _readable(self, version: str) -> Marker:
+    def _readable(self, version: str, dated_by: str | None = None) -> Marker:
         marker = self._marker(version)
-        if self._stored_by not in marker.layout:
+        if marker.layout.get("dated_by") != dated_by:
             raise ValueError(f"{self.name} is stored in another layout; a full refresh changes it")
         return marker
 
     def _register(self, version: str) -> None:
-        marker, location = self._readable(version), (self._home / version).path
+        marker, location, entry = self._readable(version), self.home / version, self.catalog_entry
         buckets = marker.layout["buckets"]
         bucketing = f"CLUSTERED BY ({KEY_HASH}) SORTED BY ({KEY_HASH}) INTO {buckets} BUCKETS"
         clause = bucketing if buckets else ""
-        if self._entry.define(marker.schema, marker.docs, clause, location) != version:
-            self._entry.move(location)
-            self._entry.mark(version)
+        if entry.define(marker.schema, marker.docs, clause, location.path) != version:
+            entry.move(location.path)
+            entry.mark(version)
+
+
+@dataclass(frozen=True)
+class Dating:
+    """Folders named `name` for each day or month of the column `of`."""
+
+    name: str = CREATED_DATE
+    of: str = "created_ts"
+    per: Literal["day", "month"] = "day"
+
+    def value(self) -> Column:
+        """The first day of a row's folder."""
+        day = day_of(self.of)
+        return (day if self.per == "day" else F.trunc(day, self.per)).alias(self.name)
+
+    def is_among(self, dates: Collection[date | None]) -> Column:
+        """Whether the column `name` is one of `dates`."""
+        listed = ", ".join(["NULL", *[literal(day) for day in dates if day]])
+        return F.expr(f"{self.name} IN ({listed}) OR {self.name} IS NULL AND {None in dates}")
+
+    def __str__(self) -> str:
+        return f"{self.name} per {self.per} of {self.of}"
 
 
 @dataclass
 class DatedTable(Table):
-    """A table with one folder per creation date, of which a load rewrites only those it changes.
+    """A table with one partition per date, of which a write replaces only those that it changes.
 
-    `created_ts` never changes for a key, so no row moves between dates. Each date is read from the
-    newest version that wrote it. There are no buckets, which would multiply the files.
+    By default that is the date of `created_ts`, which never changes for a key. There are no
+    buckets, which would multiply the files. The catalog switches one date at a time.
     """
 
-    _stored_by: ClassVar[str] = "dates"
-    _data_folders: ClassVar[str] = f"{_VERSION}=*/{CREATED_DATE}=*"
+    dating: Dating = Dating()
 
     def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
-        """The table, or only the folders of some dates. By name it also shows `created_date`."""
-        version = self._newest()
-        if version is None:
-            return self._adopted()
-        self._register(version)
-        marker = self._marker(version)
-        locations = self._locations(marker)
-        if dates is not None:
-            wanted = {str(day or _NO_DATE) for day in dates}
-            locations = {day: path for day, path in locations.items() if day in wanted}
-        return self.spark.read.schema(marker.schema).parquet(*locations.values())
+        """The table, or only some dates. By name it also shows the date as a column."""
+        rows = super().read()
+        chosen = rows if dates is None else rows.where(self.dating.is_among(dates))
+        return chosen.drop(self.dating.name)
+
+    def dates_of(self, rows: DataFrame) -> list[date | None]:
+        """The dates under which `rows` belong. The calendar bounds their number."""
+        return [row[0] for row in rows.select(self.dating.value()).distinct().collect()]
+
+    def dates_written_after(self, write: str | None) -> set[date | None] | None:
+        """The dates that have changed since one of the `writes`, or None if any may have."""
+        if not write or self._marker(self.last_write()).layout["whole_in"] > write:
+            return None
+        values = (partition.split("=")[1] for partition in self._partitions_after(write))
+        return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
 
     def arranged(self, draft: Draft, df: DataFrame) -> DataFrame:
         """`df` rebalanced, so that a small date gets one file and a large one many tasks."""
-        if not lacking([CREATED_DATE], df.columns):
-            raise ValueError(f"{self.name} derives {CREATED_DATE} itself; rename that column")
-        return _with_date(df).hint("rebalance", CREATED_DATE).drop(CREATED_DATE)
+        name = self.dating.name
+        if not lacking([name], df.columns):
+            raise ValueError(f"{self.name} derives {name} itself; rename that column")
+        return df.select("*", self.dating.value()).hint("rebalance", name).drop(name)
 
     def write(self, draft: Draft, df: DataFrame) -> None:
         """Fill a draft with the `arranged` rows of the whole table."""
-        _with_date(df).write.partitionBy(CREATED_DATE).parquet(draft.folder.path)
-        written = [name.split("=")[1] for name in draft.folder.find(f"{CREATED_DATE}=*")]
-        draft.schema, draft.layout["dates"] = df.schema, dict.fromkeys(written, draft.folder.name)
+        dated = df.select("*", self.dating.value())
+        dated.write.partitionBy(self.dating.name).parquet(draft.folder.path)
+        draft.schema, draft.layout["whole_in"] = df.schema, draft.folder.name
 
-    def write_dates(self, draft: Draft, df: DataFrame) -> None:
-        """Fill a draft that replaces the dates in `df` and keeps the files of all others."""
+    def replace_dates(self, df: DataFrame, dates: Collection[date | None]) -> None:
+        """Make `df` the content of `dates`, and keep the files of all others."""
+        draft = self.draft(self.hashed_key())
         self.write(draft, self.arranged(draft, df))
-        draft.layout["dates"] = self._marker(draft.follows).layout["dates"] | draft.layout["dates"]
+        wanted = {f"{self.dating.name}={day or NULL_PARTITION}" for day in dates}
+        for emptied in wanted.difference(draft.folder.find("*=*")):
+            (draft.folder / emptied).create_text("_empty", "")
+        draft.layout["whole_in"] = self._marker(draft.follows).layout["whole_in"]
+        self.publish(draft)
+
+    def _next_layout(self, newest: str | None, is_hashed: bool) -> dict[str, Any]:
+        return {"dated_by": str(self.dating)}
 
-    def _next_layout(self, newest: str | None, origin: Origin) -> Any:
-        return {}
+    def _partitions_after(self, write: str) -> dict[str, str]:
+        later = [name for name in self.home.find(f"{_VERSION}=*") if name > write]
+        return self._partitions_in([name for name in later if self.last_write(name)])
 
-    def _locations(self, marker: Marker) -> dict[str, str]:
-        return {
-            day: (self._home / version / f"{CREATED_DATE}={day}").path
-            for day, version in marker.layout["dates"].items()
-        }
+    def _partitions_in(self, writes: Sequence[str]) -> dict[str, str]:
+        folders = [self.home / write for write in writes]
+        return {name: (folder / name).path for folder in folders for name in folder.find("*=*")}
 
     def _register(self, version: str) -> None:
-        marker = self._readable(version)
-        schema = marker.schema.add(CREATED_DATE, "date")
-        shown = self._entry.define(schema, marker.docs, f"PARTITIONED BY ({CREATED_DATE})")
+        marker, entry = self._readable(version, str(self.dating)), self.catalog_entry
+        schema, whole = marker.schema.add(self.dating.name, "date"), marker.layout["whole_in"]
+        shown = entry.define(
+            schema, marker.docs, f"PARTITIONED BY ({identifier(self.dating.name)})"
+        )
         if shown != version:
-            moved = {day for day, writer in marker.layout["dates"].items() if writer > shown}
-            self._entry.set_partitions(CREATED_DATE, self._locations(marker), moved)
-            self._entry.mark(version)
-
-
-def _with_date(df: DataFrame) -> DataFrame:
-    return df.withColumn(CREATED_DATE, day_of("created_ts"))
+            starts_anew = shown < whole
+            written = self._partitions_in([whole] if starts_anew else [])
+            entry.set_partitions(written | self._partitions_after(max(shown, whole)), starts_anew)
+            entry.mark(version)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tablekeep.sources.catalog import Docs
 from tablekeep.sources.folders import Folder
 from tablekeep.sources.logs import LogTable
 from tablekeep.sources.readers import is_path
-from tablekeep.sources.tables import DatedTable, Table
+from tablekeep.sources.tables import DatedTable, Dating, Table
 
 RAW, STAGING, PERSISTENT, WAREHOUSE = "raw", "stg", "psa", "dwh"
 MONITORING = "monitoring"
@@ -42,14 +43,20 @@ class Warehouse:
         return Table(self.spark, *self._place(name), docs, self.buckets, adopts)
 
     def dated_table(
-        self, name: str, docs: Docs | None = None, adopts: str | None = None
+        self,
+        name: str,
+        docs: Docs | None = None,
+        adopts: str | None = None,
+        dating: Dating = Dating(),
     ) -> DatedTable:
-        """A table stored by creation date, of which a load rewrites only the dates it changes."""
-        return DatedTable(self.spark, *self._place(name), docs, adopts=adopts)
+        """A table stored by date, of which a load rewrites only the dates that it changes."""
+        return DatedTable(self.spark, *self._place(name), docs, adopts=adopts, dating=dating)
 
-    def log(self, name: str, docs: Docs | None = None) -> LogTable:
+    def log(
+        self, name: str, docs: Docs | None = None, partition_by: Sequence[str] = ()
+    ) -> LogTable:
         """A table that is only appended to."""
-        return LogTable(self.spark, *self._place(name), docs)
+        return LogTable(self.spark, *self._place(name), docs, partition_by)
 
     def publish_table(self, df: DataFrame, name: str, docs: Docs | None = None) -> Table:
         """Write `df` unchanged under `name`, with its descriptions, replacing an earlier table."""

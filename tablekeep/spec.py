@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
 
@@ -46,6 +46,8 @@ class LoadSpec:
     insert_only:  columns that an update leaves as stored, besides the creation stamps.
     newer_only:   ignore a row unless it is greater in `order_by` than the stored one. Otherwise
                   the last run wins, so that a past interval can be reprocessed.
+    source_dates: the source's date partition columns, each with the `ts_cols` of whose greatest
+                  it is the date. A run skips the partitions that rule out its interval.
     """
 
     key_cols: Sequence[str]
@@ -55,9 +57,10 @@ class LoadSpec:
     order_by: Sequence[str] = ()
     insert_only: Sequence[str] = ()
     newer_only: bool = False
+    source_dates: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        for name, cols in vars(self).items():
+        for name, cols in (vars(self) | dict(self.source_dates)).items():
             if isinstance(cols, str):
                 raise TypeError(f"{name} takes a list of column names, not the text {cols!r}")
         if not self.key_cols:

@@ -4,37 +4,69 @@ None uses a watermark, so no row is dropped for being late, and a time far in th
 other row. The tables are the state: every result is the same for any split into batches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablekeep.plans.ingestion import Intake, ingest_lines
 from tablekeep.plans.loading import load_table
 from tablekeep.sources.logs import LogTable
-from tablekeep.sources.tables import Table
+from tablekeep.sources.tables import DatedTable, Table
 from tablekeep.spec import LoadSpec, Run
 from tablekeep.streaming.arrivals import StreamRun, for_each_batch
 
 
 @dataclass(frozen=True)
 class Summary:
-    """A table that holds `derive` of the streamed table."""
+    """A table that holds `derive` of the whole streamed table."""
 
     table: Table
     derive: Callable[[DataFrame], DataFrame]
 
+    def follow(self, target: Table) -> None:
+        """Bring the table up to date with `target`."""
+        self.table.replace(self.derive(target.read()))
+
+
+@dataclass(frozen=True)
+class Totals:
+    """A table of counts and `sums` per group of `by`, for a dated table of any size.
+
+    `parts` keeps them per date, so a batch adds up only the rows of the dates that it rewrote.
+    """
+
+    table: Table
+    parts: Table
+    by: Sequence[str]
+    sums: Mapping[str, Column]
+
+    def follow(self, target: DatedTable) -> None:
+        """Bring the table up to date with `target`, however many writes it has missed."""
+        known = self.parts.read().first() if self.parts.exists() else None
+        dates = target.dates_written_after(known and known["as_of_write"])
+        grouped = target.read(dates).groupBy(target.dating.value(), *self.by)
+        parts = grouped.agg(*[figure.alias(name) for name, figure in self.sums.items()])
+        if dates is not None:
+            unchanged = self.parts.read().where(~target.dating.is_among(dates).eqNullSafe(True))
+            parts = parts.unionByName(unchanged.drop("as_of_write"))
+        self.parts.replace(parts.withColumn("as_of_write", F.lit(target.last_write())))
+        totals = [F.sum(name).alias(name) for name in self.sums]
+        self.table.replace(self.parts.read().groupBy(*self.by).agg(*totals))
+
 
 def stream_load(
     stream: DataFrame,
     target: Table,
     spec: LoadSpec,
     how: StreamRun,
-    summaries: Sequence[Summary] = (),
+    summaries: Sequence[Summary | Totals] = (),
 ) -> StreamingQuery:
     """Merge each batch into `target`, where an older version never replaces a newer one.
 
+    A dated table suits a stream best, as a batch then rewrites only the dates that it changes.
     `spec.order_by` must be tracked columns, so that the table remembers each row's version.
     `summaries` are derived from the written table and not from the batch. A replaced version thus
     stops counting, and a batch that is repeated after a stop makes the layers agree again.
@@ -44,7 +76,7 @@ def stream_load(
     def merge_batch(batch: DataFrame, run: Run) -> None:
         load_table(batch, target, guarded, run)
         for summary in summaries:
-            summary.table.replace(summary.derive(target.read()))
+            summary.follow(target)
 
     return for_each_batch(stream, how, merge_batch)
 

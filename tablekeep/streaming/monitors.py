@@ -16,7 +16,7 @@ from tablekeep.operators.checks import (
     with_status,
 )
 from tablekeep.plans.loading import load_table
-from tablekeep.session import shuffle_partitions, task_slots, using_setting
+from tablekeep.session import using_setting
 from tablekeep.sources.logs import LogTable
 from tablekeep.sources.tables import Table
 from tablekeep.spec import LoadSpec, Run
@@ -63,11 +63,13 @@ def stream_metrics(
     metrics: Mapping[str, Column],
     target: Table,
     how: StreamRun,
+    state_partitions: int = 16,
 ) -> StreamingQuery:
     """Keep running aggregates per group of `by`, such as tenant and hour, in `target`.
 
     Spark's state store holds one row per group and hands over the new totals of the groups that a
-    batch touched. They are merged as totals, so a repeated batch changes nothing.
+    batch touched. They are merged as totals, so a repeated batch changes nothing. Choose
+    `state_partitions` by the number of groups: a stream keeps the count that it first started with.
     """
     totals = stream.groupBy(*by).agg(*[metric.alias(name) for name, metric in metrics.items()])
     spec = LoadSpec(key_cols=by, tracked_cols=list(metrics))
@@ -75,8 +77,5 @@ def stream_metrics(
     def merge_totals(batch: DataFrame, run: Run) -> None:
         load_table(batch, target, spec, run)
 
-    # A stream keeps the partition count that it starts with, and writes state files for every
-    # partition in every batch. The session's count suits the source, not this small state.
-    spark = stream.sparkSession
-    with using_setting(spark, "spark.sql.shuffle.partitions", min(shuffle_partitions(spark), task_slots(spark))):
+    with using_setting(stream.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
         return for_each_batch(totals, how, merge_totals, output_mode="update")
