@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tablekeep import Warehouse
+from tablekeep.jobs.service import WAREHOUSE_SETTING
 from tablekeep.session import session_builder
 from tests.awkward_tables import write_awkward_tables
 from tests.support import frame_maker
@@ -59,6 +60,17 @@ def set_conf(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def lasting_warehouse(spark, set_conf, tmp_path):
+    """Makes the ready-made jobs share one warehouse, and frees its names afterwards."""
+    root = tmp_path / "lasting"
+    set_conf(WAREHOUSE_SETTING, str(root))
+    yield Warehouse(spark, str(root))
+    for schema in root.glob("[a-z]*"):
+        for table in schema.iterdir():
+            spark.sql(f"DROP TABLE IF EXISTS {schema.name}.{table.name}")
+
+
 @pytest.fixture
 def no_broadcasts(set_conf):
     """Makes every table count as too large to broadcast."""

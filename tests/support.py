@@ -59,3 +59,9 @@ def final_plan(df: DataFrame) -> str:
     """The physical plan that adaptive execution ended up running."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scan_metric(df: DataFrame, name: str) -> int:
+    """A figure of the first file scan, once `df` was collected without adaptive execution."""
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply(name).value()

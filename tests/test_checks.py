@@ -2,6 +2,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablekeep import (
     ForeignKeyCheck,
@@ -16,8 +17,10 @@ from tablekeep import (
     not_null,
     run_checks,
 )
+from tablekeep.jobs import quality
 from tablekeep.operators.checks import count_failures, failing_rows, incidents, with_status
 from tablekeep.operators.group_checks import GroupCheck, check_groups
+from tablekeep.operators.relationships import count_relationship_failures
 from tests.support import final_plan, rows_of
 
 SCHEMA = "n int, code string, amount int, parent int"
@@ -100,6 +103,57 @@ def test_one_run_can_test_a_table_with_several_suites(frame, warehouse):
         assert rows_of(found, "check_name") == [(check.name,)]
 
 
+def test_a_check_that_raises_is_recorded_and_spares_the_others(frame, warehouse):
+    twice = frame("parent int, most int", [(1, 5), (1, 6)])
+    suite = [
+        not_null("code"),
+        RowCheck("ratio", "n / amount < 1000"),
+        RowCheck("misspelt", "amuont > 0"),
+        MatchCheck("ambiguous", ["parent"], twice, "amount <= most"),
+    ]
+    results = monitoring_log(warehouse, "check_results")
+    found = run_checks(frame(SCHEMA, ROWS).repartition(2), "orders", suite, Run(), results)
+    assert rows_of(found, "check_name", "n_failed", "status") == [
+        ("ambiguous", None, "error"),
+        ("code_not_null", 2, "fail"),
+        ("misspelt", None, "error"),
+        ("ratio", None, "error"),
+    ]
+    messages = dict(rows_of(results.read(), "check_name", "error_message"))
+    assert "DIVIDE_BY_ZERO" in messages["ratio"] and "repeated key" in messages["ambiguous"]
+
+
+def test_a_relationship_is_checked_with_one_scan_per_table_and_one_join(
+    spark, frame, tmp_path, no_broadcasts
+):
+    parents = [(1, 5), (2, 5), (2, 5), (3, None), (None, 9), (None, 9)]
+    children = [
+        (1, 1, 4), (1, 1, 5), (1, None, 4), (1, None, None), (3, 1, 0), (7, 1, 0), (None, 1, 0)
+    ]
+    frame("id int, day int", parents).write.parquet(str(tmp_path / "parents"))
+    frame("id int, no int, day int", children).write.parquet(str(tmp_path / "children"))
+    tables = (spark.read.parquet(str(tmp_path / name)) for name in ("parents", "children"))
+    counts = count_relationship_failures(*tables)
+    assert rows_of(counts) == [
+        ("child", "after_parent", 7, 2),
+        ("child", "key_unique", 7, 2),
+        ("child", "parent_known", 7, 1),
+        ("parent", "has_children", 6, 2),
+        ("parent", "key_unique", 6, 2),
+    ]
+    plan = final_plan(counts)
+    assert [plan.count(node) for node in ("FileScan", "Join", "Exchange")] == [2, 1, 4]
+
+
+def test_failing_rows_are_stored_in_a_folder_per_check(spark, lasting_warehouse, awkward_dir):
+    failures = quality.failing_rows(spark, awkward_dir)
+    stored = spark.table("monitoring.failing_rows").withColumn("file", F.input_file_name())
+    assert rows_of(stored, *failures.columns) == rows_of(failures)
+    assert all(
+        f"/check_name={name}/" in file for name, file in rows_of(stored, "check_name", "file")
+    )
+
+
 def test_bad_days_in_a_row_make_one_incident(frame):
     failed_by_day = {1: 6, 2: 9, 3: 5, 4: 6, 6: 7}
     days = [("c", None, date(2024, 1, day), 100, n) for day, n in failed_by_day.items()]

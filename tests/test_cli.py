@@ -118,9 +118,11 @@ def test_faulty_definitions_are_refused(tmp_path, warehouse, text, complaint):
         Project.from_file(tmp_path / "tables.toml", warehouse)
 
 
-def test_a_job_writes_to_the_named_warehouse_and_the_output(spark, set_conf, tmp_path, awkward_dir):
+def test_a_job_writes_to_the_named_warehouse_and_the_output(
+    spark, set_conf, lasting_warehouse, tmp_path, awkward_dir
+):
     set_conf(WAREHOUSE_SETTING, "")
-    places = ["--warehouse", str(tmp_path / "tables"), "--output", str(tmp_path / "result")]
+    places = ["--warehouse", lasting_warehouse.root, "--output", str(tmp_path / "result")]
     assert cli.main(["job", "load_summary", awkward_dir, *places]) == 0
     result = spark.read.parquet(str(tmp_path / "result"))
     assert_matches_sql(result, awkward_dir, loading_sql.LOAD_SUMMARY)

@@ -90,3 +90,15 @@ def test_too_many_failures_keep_a_run_out_of_the_next_layer(frame, warehouse, la
     assert rows_of(layers[0].table.read(), "job_id") == [("monday",)] * 2 + [("tuesday",)] * 2
     assert rows_of(layers[1].table.read(), "job_id") == [("monday",)] * 4
     assert (results.read().count(), run_log.read().count()) == (4, 3)
+
+
+@pytest.mark.parametrize(("status", "promoted"), [("open", True), ("?", False)])
+def test_a_manual_retry_tests_and_delivers_what_the_stopped_run_wrote(
+    frame, warehouse, layers, status, promoted
+):
+    logs = monitoring_log(warehouse, "results"), monitoring_log(warehouse, "counts")
+    rows = frame(SOURCE, [(1, status, None, 1)])
+    layered_load(rows, layers[:1], MONDAY)
+    graded = load_test_promote(rows, *layers, CHECKS, Run(MONDAY.start, MONDAY.end), *logs)
+    assert set(rows_of(graded, "n_rows", "promoted")) == {(1, promoted)}
+    assert layers[1].table.exists() == promoted

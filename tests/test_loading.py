@@ -3,6 +3,7 @@
 import uuid
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,11 +13,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablekeep import Docs, LoadCounts, LoadSpec, Run, load_table, monitoring_log
+from tablekeep.operators.intervals import with_source_dates
+from tablekeep.operators.merge import delivery_of
 from tablekeep.plans.loading import import_table
 from tablekeep.plans.refreshing import refresh_metrics
 from tablekeep.sources.tables import CREATED_DATE, Table
 from tests.model import COLUMNS, SOURCE, SPEC, apply_run
-from tests.support import arrow_table, by_key, final_plan, in_any_order, rows_of
+from tests.support import arrow_table, by_key, final_plan, in_any_order, rows_of, scan_metric
 
 
 def run_on(day: int) -> Run:
@@ -75,13 +78,14 @@ def test_a_run_counts_what_it_does_and_a_repeat_publishes_nothing(frame, warehou
     ]
 
 
-def test_a_repeated_run_writes_only_if_it_finds_something_new(frame, warehouse, monkeypatch):
-    table = warehouse.table("psa_shop.orders")
+def test_a_run_writes_only_if_it_finds_something_new(frame, new_table, monkeypatch):
+    table = new_table()
     load_table(frame(SOURCE, versions([1])), table, SPEC, run_on(1))
     assert load_table(frame(SOURCE, versions([1, 2])), table, SPEC, run_on(1)).n_inserted == 1
     monkeypatch.setattr(table, "write", lambda *_: pytest.fail("the repeat wrote files"))
-    counts = load_table(frame(SOURCE, versions([2])), table, SPEC, run_on(1))
-    assert counts == LoadCounts(1, n_inserted=0, n_updated=0, n_unchanged=1, n_not_read=1)
+    for run in (run_on(1), run_on(2)):
+        counts = load_table(frame(SOURCE, versions([2])), table, SPEC, run)
+        assert counts == LoadCounts(1, n_inserted=0, n_updated=0, n_unchanged=1, n_not_read=1)
 
 
 def test_a_full_refresh_starts_afresh_or_not_at_all(spark, frame, new_table):
@@ -164,7 +168,7 @@ def test_another_layout_needs_a_full_refresh(spark, frame, warehouse):
     load_table(rows, dated, SPEC, Run(), full_refresh=True)
     assert spark.table(dated.name).select("created_date").count() == 1
     with pytest.raises(ValueError, match="another layout"):
-        plain.superseded()
+        plain.read()
 
 
 def test_a_dated_table_refuses_a_business_column_named_like_its_folders(frame, warehouse):
@@ -233,7 +237,7 @@ def test_a_dated_table_rewrites_only_the_dates_that_change(
     load_table(wider, table, replace(SPEC, tracked_cols=["status", "channel"]), run_on(3))
     untouched = before & set(table.read().inputFiles())
     assert {Path(file).parent.name for file in untouched} == {"created_date=2024-01-01"}
-    assert [Path(path).name for path in table.superseded()] == ["created_date=2024-01-02"]
+    assert {Path(file).parent.name for file in before - untouched} == {"created_date=2024-01-02"}
     rows = by_key(spark.table(table.name), "id")
     assert {id_: (row.created_date.day, row.job_id, row.channel) for id_, row in rows.items()} == {
         1: (1, "day_1", None),
@@ -244,6 +248,44 @@ def test_a_dated_table_rewrites_only_the_dates_that_change(
     }
 
 
+def test_a_dated_load_reads_payloads_only_from_the_dates_that_match(frame, warehouse):
+    table = warehouse.dated_table("psa_shop.orders")
+    for day in (1, 2):
+        load_table(frame(SOURCE, versions([day])), table, SPEC, run_on(day))
+    # Corrupted for the test: the first date's payload gets a type that fails any read of it.
+    [file] = Path(table.path.removeprefix("file:")).glob("*/created_date=2024-01-01/*.parquet")
+    stored = pq.ParquetFile(file).read()
+    pq.write_table(stored.drop_columns("status").append_column("status", [[1.5]]), file)
+    file.with_name(f".{file.name}.crc").unlink()
+    counts = load_table(frame(SOURCE, versions([2], "closed")), table, SPEC, run_on(3))
+    assert counts == LoadCounts(1, n_inserted=0, n_updated=1, n_unchanged=0, n_not_read=1)
+
+
+@pytest.mark.parametrize(
+    ("source_dates", "n_opened"),
+    [
+        ({"latest": ["modified", "created"]}, 2),
+        ({"m": ["modified"], "c": ["created"]}, 9),
+        ({"m": ["modified"]}, 5),
+    ],
+)
+def test_partitions_that_rule_out_the_interval_are_not_opened(
+    spark, frame, tmp_path, set_conf, source_dates, n_opened
+):
+    times = [None, *[datetime(year, 1, 1, 23) for year in (1970, 2023, 2024, 2099)]]
+    rows = frame("modified timestamp_ntz, created timestamp_ntz", list(product(times, times)))
+    with_source_dates(rows, source_dates).write.partitionBy(*source_dates).parquet(
+        str(tmp_path / "raw")
+    )
+    spec, run = replace(SPEC, ts_cols=rows.columns), Run("2024-01-01", "2024-01-02")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    raw = spark.read.parquet(str(tmp_path / "raw"))
+    read = delivery_of(raw, replace(spec, source_dates=source_dates), run).select(*rows.columns)
+    assert rows_of(read) == rows_of(delivery_of(rows, spec, run))
+    assert scan_metric(read, "numPartitions") == n_opened
+    assert ("PartitionFilters: []" in final_plan(read)) == (source_dates.keys() == {"m"})
+
+
 def test_refreshing_metrics_again_counts_nothing_twice_and_undoes_nothing(frame, warehouse):
     schema, store = "record int, day int, who int", warehouse.table("monitoring.metrics")
     early = frame(schema, [(1, 1, 7), (2, None, 7), (2, None, 7)])

@@ -10,6 +10,7 @@ from statistics import mean, variance
 import pytest
 from pyspark.sql import functions as F
 
+from tablekeep import Monitor, Run, monitor_source, monitoring_log
 from tablekeep.jobs import monitoring, quality
 from tablekeep.jobs.monitoring_sql import METRIC_ANOMALIES
 from tablekeep.operators.anomalies import clean_baseline_anomalies, metric_anomalies
@@ -17,6 +18,7 @@ from tablekeep.operators.calendar import date_spine
 from tablekeep.operators.explanation import explain_anomalies
 from tablekeep.operators.metrics import table_metrics
 from tablekeep.operators.outliers import outlier_rows, robust_limits
+from tablekeep.plans.monitoring import metrics_store
 from tests.support import assert_rows, by_key, rows_of, run_sql
 
 FIRST_DAY = date(2024, 1, 1)
@@ -111,27 +113,26 @@ def test_clean_baselines_of_the_feed_equal_a_day_by_day_loop(spark, data_dir):
     assert_rows(monitoring.anomalies_clean_baseline(spark, data_dir), expected)
 
 
-def test_a_value_exactly_three_deviations_out_is_no_outlier(frame):
+@pytest.mark.parametrize("centre", [0, 10**15 + 1])
+def test_a_value_exactly_three_deviations_out_is_no_outlier(frame, centre):
     groups = {"tie": [*[0] * 17, 1, -1], "beyond": [*[0] * 18, 1, -1], "one": [5], "flat": [7] * 20}
-    rows = [(f"{name} {n}", name, x) for name, xs in groups.items() for n, x in enumerate(xs)]
-    found = outlier_rows(frame("id string, shop string, x int", rows * 2), "id", ["shop"], "x")
+    rows = [(f"{key} {n}", key, centre + x) for key, xs in groups.items() for n, x in enumerate(xs)]
+    found = outlier_rows(frame("id string, shop string, x long", rows * 2), "id", ["shop"], "x")
     assert rows_of(found, "id") == [("beyond 18",), ("beyond 19",)]
 
 
-@pytest.mark.parametrize("values_per_task", [1, 150, 20_000])
-def test_clipping_gives_the_same_limits_in_a_task_and_across_tasks(frame, values_per_task):
+def test_clipping_equals_exact_arithmetic_and_keeps_ties_at_any_mean(frame):
     dice = Random(2)
     cents = {
         None: [*[int(dice.gauss(1000, 50)) for _ in range(300)], *[10**n for n in range(4, 18, 3)]],
         1: [*[0] * 17, 1, -1],
         2: [1010] * 30,
         3: [-5],
+        **{v: [*[v] * 17, v + 1, v - 1] for v in [2_000_010, *[7**n for n in range(7, 21)]]},
     }
     groups = {key: [Decimal(x) / 100 for x in xs] for key, xs in cents.items()}
     rows = [(key, x) for key, xs in groups.items() for x in xs] + [(4, None)]
-    found = robust_limits(
-        frame("shop int, x decimal(18,2)", rows), ["shop"], "x", values_per_task=values_per_task
-    )
+    found = robust_limits(frame("shop long, x decimal(18,2)", rows), ["shop"], "x")
     assert_rows(found, [clipped(*group) for group in groups.items()])
 
 
@@ -165,6 +166,52 @@ def test_an_explanation_names_the_segment_in_which_a_shift_was_planted(frame):
     assert volume.contribution == pytest.approx(-10)
 
 
+def test_a_shift_in_many_segments_is_explained_by_as_many_as_it_takes(frame):
+    rows = [(day(n), shop, 10 + (n == 9 and shop < 30)) for n in range(10) for shop in range(100)]
+    sales = frame("day date, shop int, price int", rows)
+    series = sales.groupBy("day", F.lit("price").alias("metric")).agg(
+        F.avg("price").alias("metric_value")
+    )
+    judged = metric_anomalies(series, ["metric"], "metric_value")
+    found = explain_anomalies(sales, "day", ["shop"], {"price": F.col("price")}, judged).collect()
+    assert sorted((row.segment_no, row.shop) for row in found) == [(n + 1, n) for n in range(21)]
+    assert sum(row.share_of_shift for row in found) == pytest.approx(0.7, abs=1e-4)
+    assert all(row.is_localized for row in found)
+
+
+@pytest.mark.parametrize(
+    ("job", "log"),
+    [
+        (monitoring.metric_anomalies, "metric_alerts"),
+        (monitoring.tenant_volume_anomalies, "volume_alerts"),
+    ],
+)
+def test_the_flagged_rows_are_stored_as_alerts(spark, lasting_warehouse, sample_dir, job, log):
+    flagged = job(spark, sample_dir).where("is_anomaly")
+    assert rows_of(spark.table(f"monitoring.{log}"), *flagged.columns) == rows_of(flagged) != []
+
+
+def test_monitoring_run_by_run_gives_the_metrics_and_alerts_of_one_run(frame, warehouse):
+    times = [datetime(2024, 1, n, 20, 0, 0, 250) for n in (*range(1, 10), 12, 12)]
+    monitor, series = Monitor("at"), ("day", "metric", "metric_value")
+
+    def run(name: str, start: int, end: int) -> None:
+        own_rows = frame("at timestamp_ntz", [(at,) for at in times if start < at.day <= end])
+        monitor_source(own_rows, name, monitor, Run(str(day(start)), str(day(end))), warehouse)
+
+    for arguments in (("whole", 0, 12), ("split", 0, 9), ("split", 9, 12), ("split", 9, 12)):
+        run(*arguments)
+    alerts = monitoring_log(warehouse, "alerts").read()
+    whole, split = (
+        rows_of(alerts.where(alerts.table_name == n), *series) for n in ("whole", "split")
+    )
+    assert whole == split != []
+    whole, split = (
+        rows_of(metrics_store(warehouse, n).read(), *series) for n in ("whole", "split")
+    )
+    assert whole == split
+
+
 def test_every_flagged_metric_of_the_feed_is_explained_by_its_true_parts(spark, data_dir):
     flagged = run_sql(data_dir, f"SELECT day, metric FROM ({METRIC_ANOMALIES}) WHERE is_anomaly")
     segments = monitoring.anomaly_explanation(spark, data_dir).collect()

@@ -5,8 +5,9 @@ from datetime import datetime, timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablekeep import Run, backfill, catch_up, load_table, monitoring_log
+from tablekeep import Run, backfill, catch_up, load_table, monitoring_log, withdraw
 from tests.model import COLUMNS, SOURCE, SPEC, apply_run
 from tests.support import in_any_order, rows_of
 
@@ -51,6 +52,8 @@ def test_a_backfill_continues_a_stored_table(frame, warehouse, changelog, layout
     table, expected = getattr(warehouse, layout)("s.t"), {}
     backfill(frame(CHANGELOG, changelog), table, SPEC, "landed", end=DAYS[2])
     backfill(frame(CHANGELOG, changelog), table, SPEC, "landed", start=DAYS[2])
+    assert not backfill(frame(CHANGELOG, changelog), table, SPEC, "landed", start=DAYS[2]).n_written
+    assert len(table.writes()) == 2
     for day in DAYS:
         landed = [row for row in changelog if row[-1].date() == day.date()]
         apply_run(expected, landed, daily_run(day))
@@ -85,3 +88,22 @@ def test_catching_up_equals_running_on_time_and_can_be_repeated(
         assert counts.n_source_rows == n_read
         assert rows_of(table.read(), *COLUMNS) == in_any_order(expected.values())
         assert rows_of(refusals.read(), "run_no") == [(6,)]
+
+
+@pytest.mark.parametrize("layout", ["table", "dated_table"])
+def test_a_withdrawal_restores_or_removes_only_the_keys_of_its_delivery(frame, warehouse, layout):
+    table = getattr(warehouse, layout)("s.t")
+    early = [
+        (None, "open", None, 1), (None, "lost", "bad", 2), (2, "lost", "bad", 1), (2, "open", "", 2)
+    ]
+    source = frame(SOURCE, [*early, (3, "open", None, 1), (4, "lost", "bad", 1)])
+    load_table(source.where("id IS DISTINCT FROM 4"), table, SPEC, daily_run(DAYS[0]))
+    load_table(source, table, SPEC, daily_run(DAYS[1]))
+    bad, run = F.col("note") == "bad", Run(job_id="withdraw")
+    assert [withdraw(source, bad, table, SPEC, run) for _ in range(2)] == [2, 0]
+    assert len(table.writes()) == 3
+    assert rows_of(table.read(), "id", "status", "job_id", "created_ts") == [
+        (2, "open", "backfill", DAYS[1]),
+        (3, "open", "backfill", DAYS[1]),
+        (None, "open", "withdraw", DAYS[1]),
+    ]

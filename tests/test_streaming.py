@@ -2,6 +2,8 @@
 
 import uuid
 from collections import Counter
+from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -10,10 +12,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tablekeep import LoadSpec, StreamRun, UniqueCheck, not_null, read_arrivals, stream_load
+from tablekeep import (
+    LoadSpec,
+    Run,
+    StreamRun,
+    UniqueCheck,
+    ingest_folder,
+    load_table,
+    not_null,
+    read_arrivals,
+    stream_load,
+)
 from tablekeep.operators.parsing import parse_csv_lines
 from tablekeep.plans.ingestion import Intake
-from tablekeep.streaming.loads import Summary, stream_deduplicate, stream_ingest
+from tablekeep.streaming.loads import Summary, Totals, stream_deduplicate, stream_ingest
 from tablekeep.streaming.monitors import CheckTables, stream_checks, stream_metrics
 from tests.support import arrow_table, assert_rows, rows_of
 
@@ -93,6 +105,56 @@ def test_a_repeated_batch_brings_the_summary_up_to_date_and_changes_nothing_else
     assert rows_of(summary.table.read()) == [(4,)]
 
 
+def test_a_small_batch_leaves_other_dates_and_their_totals_alone(
+    monkeypatch, frame, inbox, warehouse
+):
+    table = warehouse.dated_table("psa_s.t")
+    for day in (1, 2):
+        load_table(
+            frame(SCHEMA, [(0, day, "open")]), table, SPEC, Run(run_ts=datetime(2024, 1, day))
+        )
+    totals = Totals(
+        *map(warehouse.table, ["dwh_s.t", "dwh_s.parts"]), ["status"], {"n": F.count("*")}
+    )
+    totals.follow(table)
+    before, read, dates_read = set(table.read().inputFiles()), table.read, []
+
+    def start():
+        return stream_load(inbox.stream(), table, SPEC, inbox.how)
+
+    run_with_a_stop(
+        monkeypatch, inbox, [[(1, 2, None)], [(2, 2, "closed")]], start, table, "publish"
+    )
+    kept = before & set(table.read().inputFiles())
+    assert [Path(file).parent.name for file in kept] == ["created_date=2024-01-01"]
+    monkeypatch.setattr(table, "read", lambda dates: dates_read.append(dates) or read(dates))
+    totals.follow(table)
+    assert dates_read == [{date(2024, 1, 2)}]
+    assert rows_of(totals.table.read()) == [("closed", 1), ("open", 1)]
+
+
+def test_a_landing_folder_is_read_file_by_file_with_true_line_numbers(
+    monkeypatch, inbox, warehouse, set_conf
+):
+    set_conf("spark.sql.files.maxPartitionBytes", "500")
+    raw, quarantine = warehouse.log("raw_s.t"), warehouse.log("raw_s.bad")
+    intake = Intake(parse_csv_lines, "n int NOT NULL", raw, quarantine, has_header=True)
+    ingest = partial(ingest_folder, str(inbox.folder), intake, inbox.how.checkpoint)
+    ingest("nothing yet")
+    lines = {n: str(n) for n in range(1, 1001)} | {1: "n", 300: "", 777: "made-up\rjunk"}
+    (inbox.folder / "a b.csv").write_bytes("\r\n".join(lines.values()).encode())
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(quarantine, "append_unseen", lambda *_: 1 / 0)
+        ingest("first")
+    ingest("first")
+    (inbox.folder / "a b.csv").write_text("changed since\n" * 2000)
+    (inbox.folder / "c.csv").write_text("n\n2\n")
+    ingest("second")
+    good = [("a b.csv", n, "first", n) for n in range(2, 1001) if n not in (300, 777)]
+    assert_rows(raw.read(), [*good, ("c.csv", 2, "second", 2)])
+    assert rows_of(quarantine.read(), "line_no", "raw_line") == [(300, ""), (777, lines[777])]
+
+
 def test_each_record_is_staged_once(monkeypatch, inbox, warehouse):
     staging = warehouse.log("stg_s.t")
 

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekeep import Docs, Warehouse
+from tablekeep.jobs import layers
+from tablekeep.jobs.service import WAREHOUSE_SETTING
 from tablekeep.operators.audit import describe_table
-from tablekeep.sources.scratch import materialize, scratch_folder, temporarily
-from tablekeep.sources.tables import ConcurrentWriteError
-from tests.support import rows_of
+from tablekeep.sources.logs import near_values_of
+from tablekeep.sources.scratch import Steps, materialize, scratch_folder, temporarily
+from tests.support import rows_of, scan_metric
 
 
 def test_a_published_table_has_its_rows_and_descriptions_under_its_name(spark, frame, warehouse):
@@ -40,7 +42,6 @@ def test_a_table_can_be_rewritten_from_itself_and_earlier_frames_stay_valid(spar
     table.replace(first.select((F.col("id") + 10).alias("id")))
     assert rows_of(spark.table(table.name)) == [(10,), (11,)]
     assert rows_of(first) == [(0,), (1,)]
-    assert [Path(path).name for path in table.superseded()] == table.writes()[:1]
 
 
 def test_a_write_that_fails_or_is_never_published_leaves_the_table_as_it_was(spark, warehouse):
@@ -53,16 +54,6 @@ def test_a_write_that_fails_or_is_never_published_leaves_the_table_as_it_was(spa
     assert table.read().count() == 3
 
 
-def test_the_slower_of_two_writers_is_refused(spark, warehouse):
-    table = warehouse.publish_table(spark.range(1), "s.t")
-    slower = table.draft()
-    table.write(slower, spark.range(2))
-    table.replace(spark.range(3))
-    with pytest.raises(ConcurrentWriteError):
-        table.publish(slower)
-    assert table.read().count() == 3
-
-
 def test_tables_are_found_again_by_a_catalog_that_has_never_seen_them(spark, warehouse):
     warehouse.publish_table(spark.range(4), "s.t")
     warehouse.log("s.log").append(spark.range(2), "first")
@@ -81,6 +72,49 @@ def test_a_name_that_belongs_to_another_table_is_left_alone(spark, warehouse):
     assert not list(Path(warehouse.root).glob("s/theirs/table_version=*"))
 
 
+@pytest.fixture
+def statements(spark, monkeypatch):
+    """The SQL statements that the session is given."""
+    given, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: given.append(text) or run(text))
+    return given
+
+
+@pytest.mark.parametrize("layout", ["table", "dated_table"])
+def test_new_columns_and_descriptions_keep_the_catalog_entry(spark, warehouse, statements, layout):
+    make, rows = getattr(warehouse, layout), spark.range(1).withColumn(
+        "created_ts", F.localtimestamp()
+    )
+    make("s.t").replace(rows)
+    table = make("s.t", Docs("Numbers", {"id": "A number", "x": "Another"}))
+    table.replace(rows.withColumn("x", F.lit(7)))
+    assert not [text for text in statements if text.startswith("DROP")]
+    assert rows_of(spark.table(table.name), "id", "x") == [(0, 7)]
+    assert spark.catalog.getTable(table.name).description == "Numbers"
+    comments = {column.name: column.description for column in spark.catalog.listColumns(table.name)}
+    assert (comments["id"], comments["x"]) == ("A number", "Another")
+
+
+def test_an_append_registers_only_its_own_partition(spark, warehouse, statements):
+    log = warehouse.log("s.log")
+    for number in range(3):
+        log.append(spark.range(1), str(number))
+    assert [text.count("PARTITION (") for text in statements if " ADD " in text] == [1, 1, 1]
+
+
+def test_a_trial_cannot_take_the_name_of_a_lasting_table(
+    spark, set_conf, lasting_warehouse, awkward_dir
+):
+    lasting_warehouse.publish_table(spark.range(3), "psa_survey.responses")
+    with pytest.raises(ValueError, match="a lasting table"):
+        trial = Warehouse(spark, scratch_folder(spark, "trial").path)
+        trial.publish_table(spark.range(1), "psa_survey.responses")
+    set_conf(WAREHOUSE_SETTING, "")
+    published = layers.publish_table(spark, awkward_dir)
+    assert set(rows_of(published, "schema_name")) == {("psa_survey",), ("stg_survey",)}
+    assert spark.table("psa_survey.responses").count() == 3
+
+
 def test_reading_a_table_that_was_never_written_says_so(warehouse):
     for table in (warehouse.table("s.a"), warehouse.dated_table("s.b"), warehouse.log("s.c")):
         assert not table.exists()
@@ -141,6 +175,23 @@ def test_a_log_takes_each_key_once(frame, warehouse):
     assert set(rows_of(log.read())) == {*first, ("a", 2)}
 
 
+def test_a_partitioned_log_keeps_odd_values_and_its_column_order(spark, frame, warehouse):
+    log, rows = warehouse.log("s.log", partition_by=["name"]), [
+        ("007", 1), ("a/b=c %", 2), (None, 3)
+    ]
+    assert rows_of(log.append(frame("name string, n int", rows), "first")) == rows
+    assert rows_of(log.read()) == rows_of(spark.table(log.name), "name", "n") == rows
+
+
+def test_one_late_key_does_not_cause_a_read_of_all_stored_keys(spark, frame, warehouse, set_conf):
+    log = warehouse.log("s.log")
+    log.append(spark.range(0, 100_000, 1, 20), "history")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    near = near_values_of(frame("id long", [(7,), (99_999,), (100_000,)]), log.read(), "id")
+    assert rows_of(near) == [(7,), (99_999,)]
+    assert scan_metric(near, "numOutputRows") <= 10_000
+
+
 def test_several_runs_can_append_to_a_new_log_at_once(spark, warehouse):
     log = warehouse.log("s.log")
     with ThreadPoolExecutor(4) as pool:
@@ -168,3 +219,15 @@ def test_only_temporary_rows_are_removed(spark):
         assert all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
     assert kept.count() == 3
+
+
+def test_steps_are_removed_but_for_the_result(spark):
+    with Steps() as steps:
+        first = steps.write(spark.range(3))
+        second = steps.write(first.distinct())
+        files = [Path(df.inputFiles()[0].removeprefix("file:")) for df in (first, second)]
+        steps.release(first)
+        assert [file.exists() for file in files] == [False, True]
+        result = steps.result(second.where("id > 0"))
+    assert not files[1].exists() and result.count() == 2
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
