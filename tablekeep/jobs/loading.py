@@ -58,7 +58,7 @@ def full_load(spark: SparkSession, data_dir: str, run: Run = FIRST_LOAD) -> Data
     """First run: build the table from the newest version of every response in the whole feed."""
     service = Service(spark, data_dir)
     responses = service.responses(from_store=False)
-    load_table(service.path("response_feed"), responses, RESPONSES, run)
+    load_table(service.path("response_feed"), responses, replace(RESPONSES, ts_cols=()), run)
     return responses.read()
 
 

@@ -103,7 +103,7 @@ def load_test_promote(
     test results with a column `promoted`.
     """
     load_table(source, tested.table, tested.spec, run, run_log=run_log)
-    written = stamped_with(tested.table.read(), run)
+    written = _awaiting_promotion(tested, guarded, run)
     graded = run_checks(written, tested.table.name, checks, run, results, tolerated_percent)
     promoted = graded.where(F.col("status") == "error").isEmpty()
     if promoted:
@@ -111,6 +111,16 @@ def load_test_promote(
     return graded.withColumn("promoted", F.lit(promoted))
 
 
+def _awaiting_promotion(tested: Layer, guarded: Layer, run: Run) -> DataFrame:
+    """The rows written for the run's interval, but for those that another job has delivered."""
+    written = stamped_with(tested.table.read(), run)
+    if not guarded.table.exists():
+        return written
+    version = F.struct(*guarded.spec.key_cols, "job_id", "loaded_at")
+    delivered = stamped_with(guarded.table.read(), run).where(F.col("job_id") != run.job_id)
+    return written.join(delivered.select(version.alias("_seen")), version == F.col("_seen"), "anti")
+
+
 def _counted_alone(rows: DataFrame, check: Check) -> DataFrame:
     try:
         counts, message = materialize(count_failures(rows, [check])), None

@@ -21,8 +21,8 @@ from tablekeep.spec import TECHNICAL_COLUMNS
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DEFINITION = "tablekeep.definition"
-_HOME = "tablekeep.home"
-_LAYOUT = "tablekeep.layout"
+_STORAGE = "tablekeep.storage"
+_IS_TRIAL = "tablekeep.trial"
 _SHOWS = "tablekeep.shows"
 
 
@@ -62,8 +62,8 @@ class CatalogEntry:
         """
         schema, properties = docs.described(schema), self._own_properties()
         definition = f"({schema.toDDL()}) USING parquet {layout} COMMENT {literal(docs.table)}"
-        fingerprint = hashlib.sha256(definition.encode()).hexdigest()
-        if (properties.get(_HOME), properties.get(_LAYOUT, "")) == (self.home, layout):
+        fingerprint, storage = _digest(definition), _digest(f"{layout} {self.home}")
+        if properties.get(_STORAGE) == storage:
             if properties[_DEFINITION] == fingerprint:
                 return properties.get(_SHOWS, "")
             if self._alter_columns(schema, layout):
@@ -71,10 +71,10 @@ class CatalogEntry:
                 return properties.get(_SHOWS, "")
         if properties:
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified(self.name)}")
-        noted = _properties({_DEFINITION: fingerprint, _HOME: self.home, _LAYOUT: layout})
+        noted = {_DEFINITION: fingerprint, _STORAGE: storage, _IS_TRIAL: str(self._is_trial())}
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified(self.name)} {definition} "
-            f"LOCATION {literal(location or self.home)} {noted}"
+            f"LOCATION {literal(location or self.home)} {_properties(noted)}"
         )
         return ""
 
@@ -144,15 +144,22 @@ class CatalogEntry:
         return properties or {}
 
     def _objection(self, properties: Mapping[str, str] | None) -> str | None:
-        if properties is None or properties.get(_HOME) == self.home:
+        if properties is None:
             return None
-        if _HOME not in properties:
+        if _DEFINITION not in properties:
             return "a table that this library did not create"
-        ours, theirs = (Folder(self.spark, home) for home in (self.home, properties[_HOME]))
-        if is_scratch(ours) and not is_scratch(theirs):
+        if properties.get(_IS_TRIAL) != str(True) and self._is_trial():
             return "a lasting table, which a trial cannot replace"
         return None
 
+    def _is_trial(self) -> bool:
+        return is_scratch(Folder(self.spark, self.home))
+
+
+def _digest(text: str) -> str:
+    """Properties are compared by digest, because Spark hides values that look like secrets."""
+    return hashlib.sha256(text.encode()).hexdigest()
+
 
 def _properties(values: Mapping[str, str]) -> str:
     pairs = [f"{literal(key)} = {literal(value)}" for key, value in values.items()]
