@@ -92,7 +92,8 @@ class Steps:
     """The written steps of one long computation, which are removed when its `with` block ends.
 
     Each step cuts the lineage, and its shuffle files are freed as soon as it is written. A loop
-    therefore needs the disk of its largest round, not of all rounds.
+    therefore needs the disk of its largest round, not of all rounds. Write an aggregate before
+    joining it back to its rows: only then can adaptive execution split a hot key of that join.
     """
 
     def __init__(self) -> None:
