@@ -116,7 +116,10 @@ def _later_occurrences(suffixes: DataFrame, steps: Steps) -> DataFrame:
             "doc_id", "line_no", "depth", (F.col("n_opened") + opens).alias("interval_no")
         )
     )
-    firsts = members.groupBy("interval_no").agg(F.min(position).alias("source"))
+    intervals = members.groupBy("interval_no").agg(
+        F.min(position).alias("source"), F.count("*").alias("n_runs")
+    )
+    firsts = steps.write(intervals.where("n_runs > 1").drop("n_runs"))
     return members.join(firsts, "interval_no").where(position != F.col("source"))
 
 
