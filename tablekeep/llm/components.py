@@ -19,24 +19,22 @@ def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
     edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
     edges = steps.write(edges.where("node != root").distinct())
     while not _are_stars(edges):
-        earlier, edges = edges, steps.write(_small_star(_large_star(edges)))
-        steps.release(earlier)
+        for star in (_large_star, _small_star):
+            lowest = steps.write(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+            earlier, edges = edges, steps.write(star(edges, lowest))
+            steps.release(earlier, lowest)
     return edges
 
 
-def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Each node hands its greater neighbours on to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges, "root"), "root", "left")
+    joined = edges.join(lowest.withColumnRenamed("node", "root"), "root", "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Each node attaches itself and its lesser neighbours to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges, "node"), "node")
+    joined = edges.join(lowest, "node")
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 

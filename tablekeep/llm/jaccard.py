@@ -115,10 +115,12 @@ def _ordered_sets(shingled: DataFrame, classes: DataFrame, percent: int, steps:
     postings = steps.write(firsts.select("doc_id", "repeated")).select(
         F.col("doc_id").alias("set_id"), F.explode("repeated").alias("shingle")
     )
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    tokens = F.sort_array(F.collect_list(F.struct("n_sets", "shingle")))
-    ordered = postings.join(shared, "shingle").repartition("set_id").groupBy("set_id").agg(
-        tokens.alias("tokens")
+    counts = postings.groupBy("shingle").agg(F.count("*").alias("n_sets"))
+    ordered = (
+        postings.join(steps.write(counts.where("n_sets > 1")), "shingle")
+        .repartition("set_id")
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_list(F.struct("n_sets", "shingle"))).alias("tokens"))
     )
     sized = ordered.join(classes.select("set_id", "size", "n_docs"), "set_id")
     return sized.where(F.size("tokens") >= _least_overlap("size", percent)).select(
@@ -138,14 +140,14 @@ def _tiles(sets: DataFrame, percent: int, block_shingles: int, steps: Steps) ->
         F.min("set_id").alias("leader"), F.count("*").alias("n")
     )
     members = steps.write(
-        prefixes.join(leaders.where("n > 1"), "shingle")
+        prefixes.join(steps.write(leaders.where("n > 1")), "shingle")
         .groupBy("leader", "set_id", "weight")
         .agg(F.collect_list("shingle").alias("led"))
     )
     groups = members.groupBy("leader").agg(
         F.ceil(F.sum("weight") / block_shingles).alias("n_blocks")
     )
-    placed = members.join(groups, "leader").select(
+    placed = members.join(steps.write(groups), "leader").select(
         "leader",
         "set_id",
         "led",
