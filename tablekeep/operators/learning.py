@@ -10,7 +10,7 @@ from tablekeep.functions.quoting import identifier
 from tablekeep.functions.times import is_weekend
 from tablekeep.operators.checks import MatchCheck
 from tablekeep.operators.joins import join_on
-from tablekeep.operators.sketches import QUANTILE_ACCURACY, in_few_tasks
+from tablekeep.operators.sketches import approx_quantiles
 
 
 def learn_volume(
@@ -43,7 +43,7 @@ def learn_volume(
     age, usual = F.datediff(F.lit(until), "day"), rhythm(is_weekend("day"))
     # Counts scatter with the root of their size, which makes the errors of all days comparable.
     error = F.abs(F.col("n_rows") - F.col("_level") * usual) / F.sqrt(usual)
-    spread = F.percentile_approx(F.when(age <= error_days, error), coverage, QUANTILE_ACCURACY)
+    spread = F.percentile_approx(F.when(age <= error_days, error), coverage)
     fitted = (
         _with_level(history, by, age / half_life_days, usual)
         .groupBy(*by)
@@ -95,18 +95,11 @@ def learn_ranges(
 
     Quantiles are used and not extremes, because past deliveries hold errors too.
     """
-
-    def learned(col: str) -> Column:
-        bounds = F.percentile_approx(F.col(col).cast("double"), [tail, 1 - tail], QUANTILE_ACCURACY)
-        return F.struct(
-            F.lit(col).alias("column_name"),
-            F.count(col).alias("n_train"),
-            bounds[0].alias("lower_bound"),
-            bounds[1].alias("upper_bound"),
-        )
-
-    ranges = in_few_tasks(df).groupBy(*by).agg(F.array(*map(learned, cols)).alias("_ranges"))
-    return ranges.select(*by, F.inline("_ranges")).where(F.col("n_train") > 0)
+    numbers = df.select(*by, *[F.col(col).cast("double") for col in cols])
+    values = numbers.unpivot(list(by), list(cols), "column_name", "value")
+    bounds = {"lower_bound": tail, "upper_bound": 1 - tail}
+    ranges = approx_quantiles(values, [*by, "column_name"], "value", bounds)
+    return ranges.select(*by, "column_name", F.col("n_rows").alias("n_train"), *bounds)
 
 
 def range_checks(ranges: DataFrame, by: Sequence[str], cols: Sequence[str]) -> list[MatchCheck]:

@@ -3,29 +3,29 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tablekeep.functions.schemas import type_of
 from tablekeep.functions.times import day_of
 from tablekeep.operators.calendar import on_calendar
 from tablekeep.operators.joins import join_on, lookup
-from tablekeep.session import shuffle_partitions, task_slots
 from tablekeep.sources.scratch import materialize
 
 # 2^15 registers: at most 32 KiB per sketch and a standard error of 0.6%.
 _HLL_LOG_SIZE = 15
-# Quantiles are off by at most one row in this many.
-QUANTILE_ACCURACY = 2000
-_VALUE_SHARDS = 16
+# A KLL sketch of this size is off by about one row in 2,000, and exact for fewer values.
+_KLL_SIZE = 8000
+_TASKS_PER_MERGE = 512
 
 
-def in_few_tasks(df: DataFrame) -> DataFrame:
-    """`df`, read by no more tasks than a shuffle has, without a shuffle.
+def _in_parts(df: DataFrame, *by: Column | str) -> GroupedData:
+    """The groups of `by`, apart for every few hundred tasks, as the first of two levels of merging.
 
     Every task sends a sketch per group to the one that merges that group. With a task for each
     file split of a very large table, the sketches would add up to more than one task can merge.
     """
-    return df.coalesce(max(shuffle_partitions(df.sparkSession), task_slots(df.sparkSession)))
+    return df.groupBy(*by, F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("_part"))
 
 
 def distinct_summaries(df: DataFrame, ts_col: str, cols: Sequence[str]) -> DataFrame:
@@ -39,8 +39,10 @@ def distinct_summaries(df: DataFrame, ts_col: str, cols: Sequence[str]) -> DataF
         hashed = F.when(F.col(col).isNotNull(), F.xxhash64(col))
         return F.hll_sketch_agg(hashed, _HLL_LOG_SIZE).alias(col)
 
-    daily = in_few_tasks(df.dropna(subset=ts_col)).groupBy(day_of(ts_col).alias("day"))
-    days = on_calendar(daily.agg(F.count("*").alias("n_rows"), *map(sketch, cols)))
+    parts = _in_parts(df.dropna(subset=ts_col), day_of(ts_col).alias("day"))
+    daily = parts.agg(F.count("*").alias("n_rows"), *map(sketch, cols)).groupBy("day")
+    merged = [F.hll_union_agg(col).alias(col) for col in cols]
+    days = on_calendar(daily.agg(F.sum("n_rows").alias("n_rows"), *merged))
     counted = days.fillna({"n_rows": 0})
     return counted.unpivot(["day", "n_rows"], list(cols), "column_name", "sketch")
 
@@ -62,18 +64,25 @@ def approx_quantiles(
 ) -> DataFrame:
     """Per group, the exact count and extremes of `col` and estimates of the named quantiles.
 
-    Each estimate is one of the group's values.
+    Each estimate is one of the group's values, to the precision of a double.
     """
-    estimates = F.percentile_approx(col, list(quantiles.values()), QUANTILE_ACCURACY)
-    return (
-        in_few_tasks(df.dropna(subset=col))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min(col).alias(f"min_{col}"),
-            F.max(col).alias(f"max_{col}"),
-            *[estimates[i].alias(name) for i, name in enumerate(quantiles)],
-        )
+    parts = _in_parts(df.dropna(subset=col), *by).agg(
+        F.count("*").alias("n_rows"),
+        F.min(col).alias("_least"),
+        F.max(col).alias("_greatest"),
+        F.kll_sketch_agg_double(F.col(col).cast("double"), _KLL_SIZE).alias("_sketch"),
+    )
+    sketch = F.kll_merge_agg_double("_sketch", _KLL_SIZE)
+    return parts.groupBy(*by).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.min("_least").alias(f"min_{col}"),
+        F.max("_greatest").alias(f"max_{col}"),
+        *[
+            F.when(F.count("*") > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(rank)))
+            .cast(type_of(df, col))
+            .alias(name)
+            for name, rank in quantiles.items()
+        ],
     )
 
 
@@ -81,22 +90,18 @@ def frequent_values(df: DataFrame, cols: Sequence[str], share: float = 0.01) ->
     """The non-null values of equally typed columns that fill about `share` of the rows or more.
 
     Every value at or above the share is reported and none below half of it; a count is off by less
-    than a quarter of it. One scan shuffles only sketches. Values are dealt to several sketches per
-    column, so that no task has to merge those of all others.
+    than a quarter of it. One scan shuffles only sketches, and then the items that they track.
     """
-    # A sketch that tracks m items is off by at most 3.5 / m of the rows.
-    n_tracked, n_candidates = math.ceil(16 / share), math.ceil(2 / share)
-    value = F.col("value")
-    top = F.call_function("approx_top_k", value, F.lit(n_candidates), F.lit(n_tracked))
-    shards = (
-        in_few_tasks(df)
-        .unpivot([], list(cols), "column_name", "value")
-        .groupBy("column_name", F.xxhash64(value).bitwiseAND(_VALUE_SHARDS - 1).alias("_shard"))
-        .agg(top.alias("_top"), F.count("*").alias("_n_rows"))
-    )
-    totalled = shards.withColumn("n_rows", F.sum("_n_rows").over(Window.partitionBy("column_name")))
-    candidates = totalled.select(
-        "column_name", F.inline("_top").alias("value", "estimated_count"), "n_rows"
+    # A sketch that tracks m items is off by at most 3.5 / m of the rows, and hides twice that.
+    value, n_tracked = F.col("value"), F.lit(math.ceil(32 / share))
+    top = F.call_function("approx_top_k", value, n_tracked, n_tracked)
+    parts = _in_parts(df.unpivot([], list(cols), "column_name", "value"), "column_name")
+    candidates = (
+        parts.agg(top.alias("_top"), F.count("*").alias("_n_rows"))
+        .withColumn("n_rows", F.sum("_n_rows").over(Window.partitionBy("column_name")))
+        .select("column_name", F.inline("_top").alias("value", "_count"), "n_rows")
+        .groupBy("column_name", "value")
+        .agg(F.sum("_count").alias("estimated_count"), F.max("n_rows").alias("n_rows"))
     )
     is_frequent = F.col("estimated_count") >= F.col("n_rows") * (0.75 * share)
     return candidates.where(value.isNotNull() & is_frequent)
@@ -118,10 +123,12 @@ def estimate_new_keys(
     fields = [field for col in key_cols for field in (F.col(col).isNull(), F.col(col))]
     key_hash = F.shiftrightunsigned(F.xxhash64(*fields), 1).alias("_hash")
     hashes = source.select(period_col, key_hash)
-    n_keys = F.hll_sketch_estimate(F.hll_sketch_agg("_hash"))
+    parts = _in_parts(hashes, period_col).agg(
+        F.count("*").alias("n_rows"), F.hll_sketch_agg("_hash").alias("_sketch")
+    )
+    n_keys = F.hll_sketch_estimate(F.hll_union_agg("_sketch"))
     theta = F.least(F.lit(1.0), sketch_size / n_keys).alias("_theta")
-    per_period = in_few_tasks(hashes).groupBy(period_col)
-    periods = materialize(per_period.agg(F.count("*").alias("n_rows"), theta))
+    periods = materialize(parts.groupBy(period_col).agg(F.sum("n_rows").alias("n_rows"), theta))
     is_smallest = F.col("_hash") / float(2**63) <= F.col("_theta")
     smallest = lookup(hashes, periods, [period_col], "inner").where(is_smallest)
     sketches = materialize(smallest.select(period_col, "_hash").distinct())
