@@ -109,8 +109,8 @@ def train_language_model(labelled: DataFrame, max_examples: int = 5000) -> Langu
     """Fit the classifiers on the whole `text` of documents with a `lang` and at least one letter.
 
     A language with more than `max_examples` documents is thinned to about that many by a hash of
-    the id. Counting is distributed; the driver gets one count per language and hash bucket. Without
-    any example the model knows no language. More than `MAX_LANGUAGES` are refused.
+    the id. Counting is distributed, and one count per language and hash bucket is collected.
+    Without any example the model knows no language. More than `MAX_LANGUAGES` are refused.
     """
     rows = one_row_per_id(labelled.select("doc_id", "text", "lang")).where("lang IS NOT NULL")
     sizes = dict(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())

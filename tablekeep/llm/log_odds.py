@@ -75,7 +75,7 @@ class Lexicon:
 def learn_lexicon(examples: DataFrame, prior_strength: float, max_terms: int) -> Lexicon:
     """Count the terms of examples with a `text` and a `toxic` label, and keep the telling stems.
 
-    The driver gets at most `max_terms` terms: the significant ones first, then the most frequent.
+    At most `max_terms` terms are collected: the significant ones first, then the most frequent.
     """
     partial = map_batches(examples, _count_terms, _COUNTS)
     summed = partial.groupBy("stem", "term").agg(

@@ -62,7 +62,8 @@ def repeated_features(corpus: DataFrame, extract: Callable[[Texts], Features]) -
         decided = blocks.filter(pc.field("kind") != _UNDECIDED)
         return pa.Table.from_batches([answers, *decided.cast(answers.schema).to_batches()])
 
-    dealt = map_batches(corpus, deal, _BLOCKS)
+    # Which copies of a key are sent depends on their order, which a retried task must repeat.
+    dealt = map_batches(corpus.sortWithinPartitions("doc_id"), deal, _BLOCKS)
     by_document = dealt.groupBy("bucket").applyInArrow(decide, _BLOCKS).groupBy("bucket")
     return by_document.applyInArrow(_gathered, "doc_id long, n_features long, repeated array<long>")
 
