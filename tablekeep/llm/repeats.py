@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablekeep.llm.batches import Texts, blobs, lists, owners, run_bounds, text_batches
@@ -23,7 +23,7 @@ from tablekeep.session import shuffle_partitions
 _TEXT_BYTES_PER_BUCKET = 1 << 22
 _TEXT_BYTES_PER_CALL = 1 << 18
 _FEATURES_PER_DEAL = 1 << 19
-_BLOCKS = "bucket long, kind byte, doc_ids binary, keys binary, values binary"
+_BLOCKS = "bucket int, kind byte, doc_ids binary, keys binary, values binary"
 _UNDECIDED, _REPEATED, _COUNT = range(3)
 
 
@@ -43,7 +43,11 @@ def repeated_features(corpus: DataFrame, extract: Callable[[Texts], Features]) -
     is, its bucket gets it at most twice per batch: further copies are known to be repeated.
     """
     n_bytes = corpus.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    n_buckets = max(n_bytes // _TEXT_BYTES_PER_BUCKET, 2 * shuffle_partitions(corpus.sparkSession))
+    n_partitions = shuffle_partitions(corpus.sparkSession)
+    n_buckets = n_partitions * (n_bytes // (n_partitions * _TEXT_BYTES_PER_BUCKET) + 1)
+
+    def by_bucket(blocks: DataFrame) -> GroupedData:
+        return blocks.repartitionById(n_partitions, "bucket").groupBy("bucket")
 
     def deal(batches: Batches) -> Batches:
         for parts in _extracted(batches, extract):
@@ -64,7 +68,7 @@ def repeated_features(corpus: DataFrame, extract: Callable[[Texts], Features]) -
 
     # Which copies of a key are sent depends on their order, which a retried task must repeat.
     dealt = map_batches(corpus.sortWithinPartitions("doc_id"), deal, _BLOCKS)
-    by_document = dealt.groupBy("bucket").applyInArrow(decide, _BLOCKS).groupBy("bucket")
+    by_document = by_bucket(by_bucket(dealt).applyInArrow(decide, _BLOCKS))
     return by_document.applyInArrow(_gathered, "doc_id long, n_features long, repeated array<long>")
 
 
@@ -123,7 +127,7 @@ def _blocks(
 
     return pa.record_batch(
         {
-            "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
+            "bucket": buckets[order[bounds[:-1]]].astype(np.int32),
             "kind": np.full(len(bounds) - 1, kind, np.int8),
             "doc_ids": packed(doc_ids),
             "keys": packed(keys),
