@@ -15,7 +15,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tablekeep.operators import checks
+from tablekeep.operators.parsing import parse_csv_lines, parse_json_lines
 from tablekeep.plans.checking import run_checks
+from tablekeep.plans.ingestion import Intake
 from tablekeep.plans.layers import Layer, TableLoad, handed_down, load_source_system
 from tablekeep.plans.loading import LoadCounts, load_table
 from tablekeep.plans.monitoring import Monitor, monitor_source
@@ -26,6 +28,9 @@ from tablekeep.sources.readers import ingest_files, scan_source
 from tablekeep.sources.tables import Table
 from tablekeep.sources.warehouse import Warehouse
 from tablekeep.spec import LoadSpec, Run
+from tablekeep.streaming.landing import ingest_folder
+
+_LINE_PARSERS = {"csv": parse_csv_lines, "json": parse_json_lines}
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,7 @@ class TableDefinition:
     columns: Mapping[str, str] = field(default_factory=dict)
     file_format: str | None = None
     file_schema: str | None = None
+    raw_table: str | None = None
     adopts: str | None = None
     by_created_date: bool = False
     checks: Sequence[Mapping[str, Any]] = ()
@@ -48,6 +54,8 @@ class TableDefinition:
     def __post_init__(self) -> None:
         if bool(self.file_format) != bool(self.file_schema):
             raise ValueError("file_format and file_schema go together")
+        if self.raw_table and self.file_format not in _LINE_PARSERS:
+            raise ValueError(f"a raw_table takes files in one of {sorted(_LINE_PARSERS)}")
 
     @property
     def schema(self) -> str:
@@ -108,12 +116,27 @@ class Project:
             return self.table(self.definitions[source]).read()
         return scan_source(self.warehouse.spark, self._filled_in(source), wanted)
 
-    def source_of(self, definition: TableDefinition) -> DataFrame:
-        """All rows of a definition's source. Those of delivered files get a `file_name`."""
+    def source_of(self, definition: TableDefinition, run: Run) -> DataFrame:
+        """All rows of a definition's source. Those of delivered files get a `file_name`.
+
+        With a `raw_table`, the run first adds the new files' rows to it and their bad lines to
+        `<raw_table>_rejected`, so that no file is parsed twice and no line stops a load.
+        """
         if not definition.file_format:
             return self.read(definition.source, definition.load.columns)
         folder, spark = self._filled_in(definition.source), self.warehouse.spark
-        return ingest_files(spark, folder, definition.file_format, definition.file_schema)
+        if not definition.raw_table:
+            return ingest_files(spark, folder, definition.file_format, definition.file_schema)
+        intake = Intake(
+            _LINE_PARSERS[definition.file_format],
+            definition.file_schema,
+            raw=self.warehouse.log(definition.raw_table),
+            quarantine=self.warehouse.log(f"{definition.raw_table}_rejected"),
+            has_header=definition.file_format == "csv",
+        )
+        progress = self.warehouse.progress_folder(definition.raw_table)
+        ingest_folder(folder, intake, progress, run.job_id)
+        return intake.raw.read()
 
     def load(
         self, run: Run, names: Sequence[str] = (), full_refresh: bool = False
@@ -138,7 +161,7 @@ class Project:
         first = self.definitions[name]
         counts = {
             name: backfill(
-                self.source_of(first),
+                self.source_of(first, run),
                 self.table(first),
                 first.load,
                 ts_col,
@@ -153,7 +176,9 @@ class Project:
             if fed.source in counts:
                 unfiltered = replace(fed.load, ts_cols=())
                 counts[fed.name] = load_table(
-                    self.source_of(fed), self.table(fed), unfiltered, run, full_refresh=full_refresh
+                    self.source_of(
+                        fed, run
+                    ), self.table(fed), unfiltered, run, full_refresh=full_refresh
                 )
         return {self.warehouse.prefix + name: count for name, count in counts.items()}
 
@@ -176,7 +201,7 @@ class Project:
     def monitor(self, run: Run, names: Sequence[str] = ()) -> dict[str, DataFrame]:
         """Measure the sources of the tables that declare a monitor; return the alerts by table."""
         return {
-            d.name: monitor_source(self.source_of(d), d.name, d.monitor, run, self.warehouse)
+            d.name: monitor_source(self.source_of(d, run), d.name, d.monitor, run, self.warehouse)
             for d in self.selected(names)
             if d.monitor
         }
@@ -186,7 +211,7 @@ class Project:
         upstream = self.definitions.get(definition.source)
         if upstream and not full_refresh:
             return TableLoad(handed_down(self.table(upstream), layer, run), layer.table, layer.spec)
-        return TableLoad(self.source_of(definition), layer.table, layer.spec)
+        return TableLoad(self.source_of(definition, run), layer.table, layer.spec)
 
     def _check(self, kind: str = "", **settings: Any) -> checks.Check:
         kinds = {

@@ -83,6 +83,20 @@ def test_a_declared_table_can_be_loaded_from_delivered_files(tmp_path, warehouse
     assert rows_of(warehouse.table("psa_shop.ids").read(), "id", "file_name") == [(7, "a.csv")]
 
 
+def test_a_declared_raw_table_takes_each_file_once_and_sets_bad_lines_aside(tmp_path, warehouse):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    files = 'file_format = "csv"\nfile_schema = "id int"\nraw_table = "raw_shop.ids"'
+    (tmp_path / "tables.toml").write_text(TABLE.format("psa_shop.ids", inbox) + files)
+    project = Project.from_file(tmp_path / "tables.toml", warehouse)
+    for name, text in (("a.csv", "id\n7\nseven\n"), ("b.csv", "id\n8\n")):
+        (inbox / name).write_text(text)
+        project.load(Run())
+    assert rows_of(warehouse.table("psa_shop.ids").read(), "id") == [(7,), (8,)]
+    rejected = warehouse.log("raw_shop.ids_rejected").read()
+    assert rows_of(rejected, "file_name", "line_no") == [("a.csv", 3)]
+
+
 def test_a_check_that_errs_fails_the_command(call, awkward_dir):
     call("load", awkward_dir, "--select", "psa_survey.surveys")
     call("backfill", awkward_dir, "psa_survey.responses", "--ts-col", "landed_ts", "--full-refresh")
