@@ -109,8 +109,8 @@ def train_toxicity_model(
             labels, clean=F.count_if(F.col("toxic") == 0), toxic=F.count_if(F.col("toxic") == 1)
         )
         clean, toxic = (
-            labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_examples)
-            for label in (0, 1)
+            _drawn(labels.where(F.col("toxic") == label), n_labels[name], max_examples)
+            for label, name in enumerate(("clean", "toxic"))
         )
         sample = documents(docs).join(F.broadcast(clean.union(toxic)), "doc_id")
         examples = steps.write(_without_near_copies(sample))
@@ -157,6 +157,12 @@ def _passages(
         yield end - first, [Segment(starts[s.start], ends[s.end - 1], s.score) for s in strong]
 
 
+def _drawn(labels: DataFrame, n_labels: int, at_most: int) -> DataFrame:
+    """Thinned where they lie, so that hardly more than `at_most` reach the task that cuts them."""
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(n_labels, 1)))
+    return labels.where(lot < at_most).orderBy(lot, "doc_id").limit(at_most)
+
+
 def _without_near_copies(sample: DataFrame) -> DataFrame:
     """One example per label and MinHash, or a much-copied text would make all its words toxic."""
 
