@@ -225,6 +225,7 @@ def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
         applied = history.read().agg(F.max(F.coalesce("valid_to", "valid_from"))).first()[0]
         waiting = [day for day in waiting if applied is None or day > applied]
     elif not waiting:
+        # Without any export, an empty one creates the table.
         waiting = [date.today()]
     spec = CONTACTS.without(["file_name"])
     for day in waiting:

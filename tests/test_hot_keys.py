@@ -65,6 +65,17 @@ def test_hot_keys_are_found_in_one_pass(spark, skewed):
     assert n_read.value == 24_000
 
 
+def test_a_history_shuffles_ordinary_keys_once_and_compares_hashes(
+    spark, skewed, tmp_path, no_broadcasts
+):
+    skewed.write.parquet(str(tmp_path / "log"))
+    changelog = spark.read.parquet(str(tmp_path / "log"))
+    plan = final_plan(change_history(changelog, ["key"], ["value"], F.col("id"), ["id"]))
+    ordinary, _ = plan.split("FileScan", 1)
+    assert ordinary.count("Exchange hashpartitioning") == 1
+    assert "_payload, _payload" in ordinary
+
+
 def test_the_newest_version_is_reduced_before_its_values_are_shuffled(
     spark, sample_dir, no_broadcasts
 ):
