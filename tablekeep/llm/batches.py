@@ -34,7 +34,12 @@ class Texts:
         """The texts with each byte replaced by its entry in a table of 256."""
         return Texts(self.data.translate(table), self.bounds)
 
+    def ascii_lower(self) -> Texts:
+        """The texts with A-Z in lower case."""
+        return Texts(self.data.lower(), self.bounds)
+
     def as_bytes(self) -> np.ndarray:
+        """The buffer as a read-only array."""
         return np.frombuffer(self.data, np.uint8)
 
     def eight_bytes(self) -> np.ndarray:

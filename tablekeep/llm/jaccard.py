@@ -26,7 +26,6 @@ from tablekeep.llm.repeats import Features, repeated_features
 from tablekeep.llm.words import Words
 from tablekeep.sources.scratch import Steps
 
-_ASCII_LOWER = bytes(range(256)).lower()
 # However short a set is, it takes a column of a tile's matrix and a path of its tree.
 _LEAST_WEIGHT = 256
 
@@ -79,7 +78,7 @@ def jaccard_join(
 
 
 def _shingle_sets(texts: Texts, width: int) -> Features:
-    hashes, bounds = Words.between_spaces(texts.translated(_ASCII_LOWER)).shingles(width)
+    hashes, bounds = Words.between_spaces(texts.ascii_lower()).shingles(width)
     for start, end in pairwise(bounds.tolist()):
         hashes[start:end].sort()
     is_new = np.ones(len(hashes) + 1, bool)

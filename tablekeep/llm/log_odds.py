@@ -23,14 +23,13 @@ from tablekeep.sources.scratch import Steps
 
 _PREFIX_BYTES = (4, 5, 6, 7)
 _NO_TERM = 0
-_ASCII_LOWER = bytes(range(256)).lower()
 _LEAST_LOG_ODDS = 1.0
 _COUNTS = "stem long, term long, n_toxic long, n_docs long"
 
 
 def words_of(texts: Texts) -> Words:
     """The words with ASCII and Latin-1 capitals in lower case, which keeps every byte offset."""
-    data = texts.translated(_ASCII_LOWER).as_bytes().copy()
+    data = texts.ascii_lower().as_bytes().copy()
     latin = np.flatnonzero(data == 0xC3) + 1
     data[latin[data[latin] < 0x9F]] |= 0x20
     return Words.alphanumeric(Texts(data.tobytes(), texts.bounds))
