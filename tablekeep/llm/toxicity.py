@@ -1,10 +1,8 @@
 """Toxicity scores from the toxic passages of a text, however little of it they take up.
 
 Each word scores its log-odds (`log_odds`) less a small cost, and one linear scan finds all maximal
-scoring segments (`segments`). The best chance segment of a clean text follows an extreme-value law
-that grows with its length (Karlin and Altschul, "Methods for assessing the statistical significance
-of molecular sequence features"). That law is fitted on the clean examples and gives each passage a
-p-value. The significant passages' surprise adds up, and a logistic curve makes it a probability.
+scoring segments (`segments`). An extreme-value law, fitted on the clean examples, tells which of
+them chance cannot explain, and their evidence becomes the text's score (`calibration`).
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablekeep.llm.batches import Texts, text_batches
+from tablekeep.llm.calibration import LEAST_SCORE, SIGNIFICANCE, ExtremeValueLaw, ScoreCurve
 from tablekeep.llm.corpus import documents
 from tablekeep.llm.log_odds import Lexicon, learn_lexicon, words_of
 from tablekeep.llm.segments import Segment, maximal_segments
@@ -30,10 +29,8 @@ from tablekeep.llm.words import mix
 from tablekeep.llm.workers import Batches, map_batches
 from tablekeep.sources.scratch import Steps
 
-SIGNIFICANCE = 0.05
 # What a neutral word costs. A passage ends where about a hundred of them follow each other.
 _WORD_COST = 0.05
-_LEAST_SCORE = 1.0
 _TRIALS = "toxic int, n_words long, scores array<double>"
 _JUDGED = (
     "score double, n_words long, "
@@ -41,48 +38,20 @@ _JUDGED = (
 )
 
 
-@dataclass(frozen=True)
-class ExtremeValueLaw:
-    """Clean text has `rate` passages per word, and their scores fall off with `decay`."""
-
-    rate: float
-    decay: float
-
-    @classmethod
-    def fit(cls, scores: Sequence[float], n_words: int) -> ExtremeValueLaw:
-        """From the passages in `n_words` of clean text, and one more so that none is needed."""
-        excess = math.fsum(scores) - len(scores) * _LEAST_SCORE
-        return cls((len(scores) + 1) / (n_words + 1), (len(scores) + 1) / (excess + 1))
-
-    def surprise(self, score: float, n_words: int) -> float:
-        """-ln of the chance that a clean text of this length holds as strong a passage."""
-        log_expected = math.log(self.rate * n_words) - self.decay * (score - _LEAST_SCORE)
-        if log_expected < -30:
-            return -log_expected
-        return -math.log(-math.expm1(-math.exp(log_expected)))
-
-    def evidence(self, scores: Sequence[float], n_words: int) -> float:
-        """On a log scale, the surprise of all significant passages, or else of the best one."""
-        each = [self.surprise(score, n_words) for score in scores]
-        significant = sum(surprise for surprise in each if surprise >= -math.log(SIGNIFICANCE))
-        return math.log1p(significant or max(each, default=0))
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The words' log-odds, the law of chance passages, and the curve from evidence to score."""
 
     lexicon: Lexicon
     law: ExtremeValueLaw
-    intercept: float
-    slope: float
+    curve: ScoreCurve
 
     def judge(self, n_words: int, passages: Sequence[Segment]) -> dict:
         """The score of a text, and its significant passages."""
         evidence = self.law.evidence([passage.score for passage in passages], n_words)
         rated = [(*p, math.exp(-self.law.surprise(p.score, n_words))) for p in passages]
         return {
-            "score": float(_logistic(self.intercept + self.slope * evidence)),
+            "score": self.curve.probability(evidence),
             "n_words": n_words,
             "passages": [passage for passage in rated if passage[-1] <= SIGNIFICANCE],
         }
@@ -120,8 +89,8 @@ def train_toxicity_model(
     law = ExtremeValueLaw.fit(
         [score for trial in harmless for score in trial.scores], sum(t.n_words for t in harmless)
     )
-    points = sorted((law.evidence(trial.scores, trial.n_words), trial.toxic) for trial in trials)
-    return ToxicityModel(lexicon, law, *_fit_curve(points, n_labels["clean"], n_labels["toxic"]))
+    points = [(law.evidence(trial.scores, trial.n_words), trial.toxic) for trial in trials]
+    return ToxicityModel(lexicon, law, ScoreCurve.fit(points, n_labels["clean"], n_labels["toxic"]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -153,7 +122,7 @@ def _passages(
     for text_start, (first, end) in zip(texts.bounds, pairwise(words.bounds.tolist())):
         starts = words.starts[first:end] - text_start
         ends = starts + words.lengths[first:end]
-        strong = (s for s in maximal_segments(scores[first:end]) if s.score >= _LEAST_SCORE)
+        strong = (s for s in maximal_segments(scores[first:end]) if s.score >= LEAST_SCORE)
         yield end - first, [Segment(starts[s.start], ends[s.end - 1], s.score) for s in strong]
 
 
@@ -194,24 +163,3 @@ def _left_out_passages(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(trials, schema)
 
     return map_batches(examples, find, _TRIALS)
-
-
-def _fit_curve(points: list[tuple[float, int]], n_clean: int, n_toxic: int) -> tuple[float, float]:
-    """Platt scaling by damped Newton steps, each example weighing the labels that it stands for."""
-    evidence, labels = np.array(points, float).reshape(-1, 2).T
-    labels = labels.astype(int)
-    n_used = np.bincount(labels, minlength=2)
-    targets = np.array([1 / (n_used[0] + 2), 1 - 1 / (n_used[1] + 2)])[labels]
-    weights = (np.array([n_clean, n_toxic]) / np.maximum(n_used, 1))[labels]
-    features, curve = np.stack([np.ones_like(evidence), evidence], axis=1), np.zeros(2)
-    for _ in range(100):
-        fitted = _logistic(features @ curve)
-        gradient = features.T @ (weights * (fitted - targets)) + 1e-3 * curve
-        curvature = features.T * (weights * fitted * (1 - fitted)) @ features + 1e-3 * np.eye(2)
-        step = np.linalg.solve(curvature, gradient)
-        curve -= step / max(np.abs(step).max(), 1)
-    return float(curve[0]), max(float(curve[1]), 0.0)
-
-
-def _logistic(x):
-    return 0.5 + 0.5 * np.tanh(x / 2)

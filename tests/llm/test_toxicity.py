@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablekeep.llm import queries
+from tablekeep.llm.calibration import ExtremeValueLaw, ScoreCurve
 from tablekeep.llm.segments import maximal_segments
-from tablekeep.llm.toxicity import ExtremeValueLaw, score_toxicity, train_toxicity_model
+from tablekeep.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.samples import corpus, odd_rows, prose, texts_of
 from tests.support import by_key, rows_of
 
@@ -55,6 +56,23 @@ def test_the_fitted_law_gives_calibrated_p_values():
     assert law.surprise(20, 500) > law.surprise(20, 50_000)
 
 
+def test_wrong_labels_move_the_ends_of_the_curve_and_do_not_flatten_it():
+    rng = np.random.default_rng(4)
+    is_toxic = rng.random(5000) < 0.1
+    evidence = np.where(is_toxic, rng.uniform(1.5, 4, 5000), rng.uniform(0, 0.5, 5000))
+    labels = (is_toxic ^ (rng.random(5000) < 0.05)).astype(int)
+    curve = ScoreCurve.fit(list(zip(evidence, labels)), *np.bincount(labels))
+    assert curve.probability(0.25) == pytest.approx(0.05, abs=0.02)
+    assert curve.probability(4) == pytest.approx(0.95, abs=0.03)
+    assert curve.probability(1.5) >= 0.85
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_curve_that_saw_one_label_predicts_it(label):
+    curve = ScoreCurve.fit([(0.0, label)] * 20, 20 * (1 - label), 20 * label)
+    assert [round(curve.probability(evidence)) for evidence in (0, 5)] == [label, label]
+
+
 def test_every_passage_is_found_and_odd_rows_are_clean(frame, model):
     rng = random.Random(3)
     rows = [
@@ -80,8 +98,7 @@ def test_without_labels_every_text_is_undecided(frame, model):
 
 def test_the_query_is_right_on_held_out_documents(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
-    rows = queries.toxicity_scores(
-        spark, sample_dir
-    ).where("held_out").join(labels, "doc_id").collect()
+    held_out = queries.toxicity_scores(spark, sample_dir).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.7
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.02
