@@ -4,7 +4,8 @@ Items and documents are read as templates (`templates`) and cut into overlapping
 in a hash join. Matches at the same distance from their place in the item form an alignment. It
 counts if its slots are consistent: what was one value in the item is one value in the document,
 and different values stay different. A bitmap of bounded size keeps nearly all other windows of the
-corpus out of the join, which itself takes a benchmark of any size.
+corpus out of the join, which itself takes a benchmark of any size. Documents that hold the same
+windows in the same way are aligned once, however often a passage was copied.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekeep.llm.batches import lists, row_slices
-from tablekeep.llm.corpus import documents
+from tablekeep.llm.corpus import documents, wide_hash
 from tablekeep.llm.templates import Reading, readings
 from tablekeep.llm.words import mix, window_hashes
 from tablekeep.llm.workers import Batches, map_batches
@@ -27,6 +28,7 @@ from tablekeep.sources.scratch import Steps
 _WINDOWS = (
     "id long, is_template boolean, n_tokens long, position long, hash long, slots array<long>"
 )
+_WINDOW_KEY = ["is_template", "hash"]
 _BITS_PER_WINDOW = 512
 _MOST_BITMAP_WORDS = 1 << 22
 _BATCH_BYTES = 1 << 19
@@ -64,36 +66,58 @@ def find_contamination(
     or benchmark gives no row. Items without an id are left out; one id may have several texts. For
     the documents' null ids, repeated rows and other columns see `corpus`.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").dropna().distinct()
     with Steps() as steps:
-        wanted, seen = steps.write_with(
-            _windows(items, rules), n=F.count("*"), widths=F.collect_set(F.size("slots"))
-        )
-        sieve = _Sieve.of(wanted, seen["n"], tuple(seen["widths"]))
-        corpus = documents(docs).withColumnRenamed("doc_id", "id")
-        offered = _windows(corpus, rules, sieve).select(
-            "is_template",
-            "hash",
-            F.col("id").alias("doc_id"),
-            F.col("position").alias("doc_position"),
-            F.col("slots").alias("doc_slots"),
-        )
-        matches = offered.join(wanted.withColumnRenamed("id", "item_id"), ["is_template", "hash"])
-        return steps.result(_leaks(_alignments(matches), rules))
+        suspects, leaks = _suspects_and_leaks(documents(docs), benchmark, rules, steps)
+        return steps.result(suspects.join(steps.write(leaks), "look").drop("look"))
 
 
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
-    """`find_contamination` by document: `doc_id`, `contaminated`, `n_items` and the best match."""
-    leaks = find_contamination(docs, benchmark, rules).groupBy("doc_id").agg(
-        F.count("*").alias("n_items"),
-        F.max("coverage").alias("coverage"),
-        F.bool_and("is_reparameterised").alias("is_reparameterised"),
+    """`find_contamination` by document: `doc_id`, `contaminated`, `n_items` and the best match.
+
+    The copies of a passage are never paired with the items that hold it, so use this to filter.
+    """
+    corpus = documents(docs)
+    with Steps() as steps:
+        suspects, leaks = _suspects_and_leaks(corpus, benchmark, rules, steps)
+        verdicts = leaks.groupBy("look").agg(
+            F.lit(True).alias("contaminated"),
+            F.count("*").alias("n_items"),
+            F.max("coverage").alias("coverage"),
+            F.bool_and("is_reparameterised").alias("is_reparameterised"),
+        )
+        flagged = steps.result(suspects.join(steps.write(verdicts), "look").drop("look"))
+    return corpus.select("doc_id").join(flagged, "doc_id", "left").fillna(0).fillna(False)
+
+
+def _suspects_and_leaks(
+    corpus: DataFrame, benchmark: DataFrame, rules: MatchRules, steps: Steps
+) -> tuple[DataFrame, DataFrame]:
+    """The `look` of each document that holds a window of the benchmark, and each look's leaks."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").dropna().distinct()
+    wanted, seen = steps.write_with(
+        _windows(items, rules), n=F.count("*"), widths=F.collect_set(F.size("slots"))
     )
-    flagged = documents(docs).select("doc_id").join(leaks, "doc_id", "left").fillna(0).fillna(False)
-    return flagged.select(
-        "doc_id", (F.col("n_items") > 0).alias("contaminated"), *leaks.columns[1:]
+    sieve = _Sieve.of(wanted, seen["n"], tuple(seen["widths"]))
+    offered = _windows(corpus.withColumnRenamed("doc_id", "id"), rules, sieve)
+    suspects = steps.write(_by_document(offered.join(wanted, _WINDOW_KEY, "left_semi")))
+    distinct = suspects.dropDuplicates(["look"]).select("look", F.inline("hits"))
+    matches = distinct.join(wanted.withColumnRenamed("id", "item_id"), _WINDOW_KEY)
+    return suspects.drop("hits"), _leaks(_alignments(matches), rules)
+
+
+def _by_document(windows: DataFrame) -> DataFrame:
+    """Each document's windows as `hits`, placed relative to the first, and their hash as `look`."""
+    first = F.min("position").over(Window.partitionBy("id", "is_template"))
+    position = (F.col("position") - first).alias("doc_position")
+    hit = F.struct(*_WINDOW_KEY, position, F.col("slots").alias("doc_slots"))
+    return (
+        windows.repartition("id")
+        .select(F.col("id").alias("doc_id"), hit.alias("hit"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list("hit")).alias("hits"))
+        .withColumn("look", wide_hash("hits"))
     )
 
 
@@ -173,7 +197,7 @@ def _alignments(matches: DataFrame) -> DataFrame:
     )
     consistency = F.try_divide(F.least(n_item_values, n_doc_values), n_pairings)
     shift = F.col("doc_position") - F.col("position")
-    return matches.groupBy("doc_id", "item_id", "is_template", "n_tokens", shift).agg(
+    return matches.groupBy("look", "item_id", "is_template", "n_tokens", shift).agg(
         _union(F.sequence("position", F.col("position") + F.size("slots") - 1)).alias("covers"),
         F.coalesce(consistency, F.lit(1.0)).alias("consistency"),
     )
@@ -182,10 +206,10 @@ def _alignments(matches: DataFrame) -> DataFrame:
 def _leaks(alignments: DataFrame, rules: MatchRules) -> DataFrame:
     return (
         alignments.where(F.col("consistency") >= rules.min_consistency)
-        .groupBy("doc_id", "item_id", "is_template", "n_tokens")
+        .groupBy("look", "item_id", "is_template", "n_tokens")
         .agg(F.size(_union("covers")).alias("n_covered"))
         .where(F.col("n_covered") >= F.least("n_tokens", F.lit(rules.min_tokens)))
-        .groupBy("doc_id", "item_id")
+        .groupBy("look", "item_id")
         .agg(
             F.max(F.col("n_covered") / F.col("n_tokens")).alias("coverage"),
             F.bool_and("is_template").alias("is_reparameterised"),

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tablekeep.llm import queries
+from tablekeep.llm import decontamination, queries
 from tablekeep.llm.decontamination import find_contamination, flag_contamination
 from tests.llm.samples import corpus, odd_rows, prose, texts_of
 from tests.support import rows_of
@@ -53,6 +53,23 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(frame, set_co
     ]
 
 
+def test_a_passage_of_many_documents_and_many_items_is_aligned_once_per_item(frame, monkeypatch):
+    rng, n_matches, align = random.Random(2), [], decontamination._alignments
+
+    def counting(matches):
+        n_matches.append(matches.count())
+        return align(matches)
+
+    monkeypatch.setattr(decontamination, "_alignments", counting)
+    preamble = prose(rng, 15)
+    items = [(i, f"{preamble} {prose(rng, 15, 'de')}", 0) for i in range(200)]
+    rows = [(i, f"{prose(rng, i % 20)} {preamble} {prose(rng, 20)}") for i in range(1000)]
+    flags = flag_contamination(corpus(frame, rows), frame(BENCHMARK, items))
+    assert rows_of(flags.groupBy(*flags.columns[1:]).count()) == [(True, 200, 0.5, False, 1000)]
+    n_readings, n_windows = 2, 8
+    assert n_matches == [n_readings * n_windows * len(items)]
+
+
 def test_empty_tables_give_no_leak(frame):
     flagged = flag_contamination(corpus(frame, odd_rows()), frame(BENCHMARK, []))
     assert sorted(map(tuple, flagged.collect())) == [
