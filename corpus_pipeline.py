@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeep.llm.corpus import one_row_per_id
-from tablekeep.llm.decontamination import find_contamination
+from tablekeep.llm.decontamination import flag_contamination
 from tablekeep.llm.jaccard import jaccard_join
 from tablekeep.llm.language import LETTER, train_language_model
 from tablekeep.llm.lines import deduplicate_lines
@@ -58,7 +58,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat an item of `benchmark`. Null and empty texts stay."""
-    return _without(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
+    flags = flag_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    return _without(docs, flags.where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
