@@ -18,9 +18,8 @@ def along_document():
 
 def ascending_names(distinct: DataFrame, name: str) -> DataFrame:
     """Give distinct rows numbers that ascend with their columns, by a distributed range sort."""
-    in_order = distinct.repartitionByRange(
-        *distinct.columns
-    ).sortWithinPartitions(*distinct.columns)
+    order = distinct.columns
+    in_order = distinct.repartitionByRange(*order).sortWithinPartitions(*order)
     return in_order.withColumn(name, F.monotonically_increasing_id())
 
 

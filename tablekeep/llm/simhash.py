@@ -48,9 +48,8 @@ def fingerprints(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     weight = F.floor(code.bitwiseAND(15) * (1 + F.log(count)))
     weighted = terms.select("doc_id", *kept, F.xxhash64(code).alias("hash"), weight.alias("weight"))
     votes = weighted.groupBy("doc_id", *kept).agg(
-        F.sum("weight").alias("total"), *[
-            _votes_for(bit).alias(f"for_{bit}") for bit in range(_HALF)
-        ]
+        F.sum("weight").alias("total"),
+        *[_votes_for(bit).alias(f"for_{bit}") for bit in range(_HALF)],
     )
     fingerprint = reduce(lambda a, b: a.bitwiseOR(b), map(_elected, range(BITS)))
     elected = votes.select(F.col("doc_id").cast("long"), *kept, fingerprint)
