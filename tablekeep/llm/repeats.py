@@ -1,12 +1,19 @@
 """Finding, among all hashed features of a corpus, those that occur more than once.
 
 Most features of a corpus occur once, and can play no part in any match. There are as many of them
-as words, too many for a row each, so they cross the shuffle as blocks of packed numbers.
+as words, too many for a row each, so they cross the shuffle as blocks of packed numbers: to the
+bucket of their key, and the repeated ones on to the bucket of their document.
+
+A batch that was cut into a block for each of millions of buckets would be single features again.
+So bucket numbers are written in a base of at most `fan_out`, and each shuffle, or hop, sets one
+digit, as in a radix sort. By default one hop serves about 32 GB of text, and two serve 256 TB.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -35,41 +42,56 @@ class Features(NamedTuple):
     values: np.ndarray | None = None
 
 
-def repeated_features(corpus: DataFrame, extract: Callable[[Texts], Features]) -> DataFrame:
+class _Hop(NamedTuple):
+    """The way out of the bucket `sender`, to those that differ in one `digit` in base `radix`."""
+
+    sender: int
+    digit: int
+    radix: int
+
+
+def repeated_features(
+    corpus: DataFrame, extract: Callable[[Texts], Features], fan_out: int = 8192
+) -> DataFrame:
     """For each document `doc_id`, `n_features`, and in `repeated` those whose key occurs again.
 
     `repeated` holds their values, or their keys if they have none, in ascending order. The number
     of buckets follows the size of the corpus, so a bucket always fits in memory. However hot a key
-    is, its bucket gets it at most twice per batch: further copies are known to be repeated.
+    is, a bucket gets it at most twice per sender: further copies are known to be repeated.
+    `fan_out` bounds the buckets that one sender writes to, and does not change the result.
     """
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
     n_bytes = corpus.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     n_partitions = shuffle_partitions(corpus.sparkSession)
     n_buckets = n_partitions * (n_bytes // (n_partitions * _TEXT_BYTES_PER_BUCKET) + 1)
+    n_hops = next(n for n in count(1) if fan_out**n >= n_buckets)
+    radix = min(math.ceil(n_buckets ** (1 / n_hops)), fan_out)
 
     def by_bucket(blocks: DataFrame) -> GroupedData:
         return blocks.repartitionById(n_partitions, "bucket").groupBy("bucket")
 
     def deal(batches: Batches) -> Batches:
         for parts in _extracted(batches, extract):
-            yield from _dealt(parts, n_buckets)
-
-    def decide(blocks: pa.Table) -> pa.Table:
-        undecided = blocks.filter(pc.field("kind") == _UNDECIDED)
-        doc_ids, keys, values = (
-            _numbers(undecided[name]) for name in ("doc_ids", "keys", "values")
-        )
-        order = np.argsort(keys)
-        counts = np.diff(run_bounds(keys[order]))
-        chosen = np.sort(order[np.repeat(counts > 1, counts)])
-        reported = (values if len(values) else keys)[chosen]
-        answers = _blocks(_REPEATED, n_buckets, doc_ids[chosen], values=reported)
-        decided = blocks.filter(pc.field("kind") != _UNDECIDED)
-        return pa.Table.from_batches([answers, *decided.cast(answers.schema).to_batches()])
+            first_id = parts[0][0][:1].view(np.uint64)
+            yield from _dealt(parts, _Hop(mix(first_id).item() % radix**n_hops, 0, radix))
+
+    def hop(blocks: DataFrame, work: Callable[[pa.Table, _Hop], Batches], digit: int) -> DataFrame:
+        def send(bucket: pa.Table) -> pa.Table:
+            sender = bucket["bucket"][0].as_py()
+            return pa.Table.from_batches(work(bucket, _Hop(sender, digit, radix)))
+
+        return by_bucket(blocks).applyInArrow(send, _BLOCKS)
 
     # Which copies of a key are sent depends on their order, which a retried task must repeat.
-    dealt = map_batches(corpus.sortWithinPartitions("doc_id"), deal, _BLOCKS)
-    by_document = by_bucket(by_bucket(dealt).applyInArrow(decide, _BLOCKS))
-    return by_document.applyInArrow(_gathered, "doc_id long, n_features long, repeated array<long>")
+    blocks = map_batches(corpus.sortWithinPartitions("doc_id"), deal, _BLOCKS)
+    for digit in range(1, n_hops):
+        blocks = hop(blocks, _relayed, digit)
+    blocks = hop(blocks, _decided, n_hops - 1)
+    for digit in reversed(range(n_hops - 1)):
+        blocks = hop(blocks, _relayed, digit)
+    gathered = "doc_id long, n_features long, repeated array<long>"
+    return by_bucket(blocks).applyInArrow(_gathered, gathered)
 
 
 def _extracted(
@@ -88,37 +110,72 @@ def _extracted(
         yield parts
 
 
-def _dealt(parts: list[tuple[np.ndarray, Features]], n_buckets: int) -> Batches:
+def _dealt(parts: list[tuple[np.ndarray, Features]], hop: _Hop) -> Batches:
     counts = np.concatenate([np.diff(features.bounds) for _, features in parts])
-    yield _blocks(_COUNT, n_buckets, np.concatenate([ids for ids, _ in parts]), values=counts)
+    yield _blocks(_COUNT, hop, np.concatenate([ids for ids, _ in parts]), values=counts)
 
     doc_ids = np.concatenate([ids[owners(features.bounds)] for ids, features in parts])
     keys = np.concatenate([features.keys for _, features in parts])
     has_values = parts[0][1].values is not None
-    values = np.concatenate([features.values for _, features in parts]) if has_values else keys
+    values = np.concatenate([features.values for _, features in parts]) if has_values else None
+    yield from _thinned(hop, doc_ids, keys, values)
+
+
+def _thinned(
+    hop: _Hop, doc_ids: np.ndarray, keys: np.ndarray, values: np.ndarray | None
+) -> Batches:
+    """Send two copies of each key towards its bucket, and all others towards their documents."""
     order = np.argsort(keys)
     ordered = keys[order]
     is_third = np.zeros(len(keys), bool)
     is_third[order[2:][ordered[2:] == ordered[:-2]]] = True
-    yield _blocks(_REPEATED, n_buckets, doc_ids[is_third], values=values[is_third])
-    asked = ~is_third
+    reported, asked = keys if values is None else values, ~is_third
+    yield _blocks(_REPEATED, hop, doc_ids[is_third], values=reported[is_third])
     yield _blocks(
-        _UNDECIDED, n_buckets, doc_ids[asked], keys[asked], values[asked] if has_values else None
+        _UNDECIDED, hop, doc_ids[asked], keys[asked], None if values is None else values[asked]
     )
 
 
+def _relayed(blocks: pa.Table, hop: _Hop) -> Batches:
+    """Merge the blocks that meet in a bucket on their way, and cut them by the next digit."""
+    for kind in (_COUNT, _REPEATED):
+        doc_ids, _, values = _unpacked(blocks, kind)
+        yield _blocks(kind, hop, doc_ids, values=values)
+    doc_ids, keys, values = _unpacked(blocks, _UNDECIDED)
+    # Blocks arrive in any order, but a retried task must choose the same copies.
+    order = np.lexsort((values, keys, doc_ids) if len(values) else (keys, doc_ids))
+    yield from _thinned(hop, doc_ids[order], keys[order], values[order] if len(values) else None)
+
+
+def _decided(blocks: pa.Table, hop: _Hop) -> Batches:
+    """In the bucket of their keys, start the repeated features on the way to their documents.
+
+    That way sets the digits in reverse, so the blocks that are already on it stay where they are.
+    """
+    doc_ids, keys, values = _unpacked(blocks, _UNDECIDED)
+    order = np.argsort(keys)
+    counts = np.diff(run_bounds(keys[order]))
+    chosen = np.sort(order[np.repeat(counts > 1, counts)])
+    reported = (values if len(values) else keys)[chosen]
+    answers = _blocks(_REPEATED, hop, doc_ids[chosen], values=reported)
+    yield answers
+    yield from blocks.filter(pc.field("kind") != _UNDECIDED).cast(answers.schema).to_batches()
+
+
 def _blocks(
     kind: int,
-    n_buckets: int,
+    hop: _Hop,
     doc_ids: np.ndarray,
     keys: np.ndarray | None = None,
     values: np.ndarray | None = None,
 ) -> pa.RecordBatch:
-    """One row per bucket: that of the keys if there are any, else that of the documents."""
-    buckets = mix((doc_ids if keys is None else keys).view(np.uint64)) % n_buckets
+    """One row per next bucket: towards that of the keys if there are any, else of the documents."""
+    unit = hop.radix**hop.digit
+    digits = mix((doc_ids if keys is None else keys).view(np.uint64)) // unit % hop.radix
     # A stable sort leaves runs of equal ids, which the shuffle compresses to almost nothing.
-    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    bounds = run_bounds(buckets[order])
+    order = np.argsort(digits.astype(np.min_scalar_type(hop.radix)), kind="stable")
+    bounds = run_bounds(digits[order])
+    moves = digits[order[bounds[:-1]]].astype(np.int32) - hop.sender // unit % hop.radix
 
     def packed(numbers: np.ndarray | None) -> pa.Array:
         if numbers is None:
@@ -127,7 +184,7 @@ def _blocks(
 
     return pa.record_batch(
         {
-            "bucket": buckets[order[bounds[:-1]]].astype(np.int32),
+            "bucket": hop.sender + moves * unit,
             "kind": np.full(len(bounds) - 1, kind, np.int8),
             "doc_ids": packed(doc_ids),
             "keys": packed(keys),
@@ -137,19 +194,24 @@ def _blocks(
 
 
 def _gathered(blocks: pa.Table) -> pa.Table:
-    counts, repeated = (blocks.filter(pc.field("kind") == kind) for kind in (_COUNT, _REPEATED))
-    doc_ids, holders = _numbers(counts["doc_ids"]), _numbers(repeated["doc_ids"])
-    values = _numbers(repeated["values"])
+    doc_ids, _, counts = _unpacked(blocks, _COUNT)
+    holders, _, values = _unpacked(blocks, _REPEATED)
     docs, order = np.argsort(doc_ids), np.lexsort((values, holders))
     bounds = np.append(np.searchsorted(holders[order], doc_ids[docs]), len(holders))
     return pa.table(
         {
             "doc_id": doc_ids[docs],
-            "n_features": _numbers(counts["values"])[docs],
+            "n_features": counts[docs],
             "repeated": lists(values[order], bounds),
         }
     )
 
 
+def _unpacked(blocks: pa.Table, kind: int) -> list[np.ndarray]:
+    """The document ids, keys and values of all blocks of one kind."""
+    chosen = blocks.filter(pc.field("kind") == kind)
+    return [_numbers(chosen[name]) for name in ("doc_ids", "keys", "values")]
+
+
 def _numbers(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.drop_null().to_numpy()), np.int64)
