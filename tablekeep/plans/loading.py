@@ -74,6 +74,16 @@ def load_table(
     return counts
 
 
+def load_batch(batch: DataFrame, target: Table, spec: LoadSpec, run: Run) -> None:
+    """`load_table` without its counts, which take one more pass over all files of a dated table."""
+    if isinstance(target, DatedTable) and target.exists():
+        rows, before = merge.delivery_of(batch, spec, run), stored_rows(target, spec)
+        spec = merge.fit_to_source(spec, rows, before)
+        _merge_dates(merge.stage_batch(rows, spec, run), before, target, spec)
+    else:
+        load_table(batch, target, spec, run)
+
+
 def import_table(existing: Source, target: Table, spec: LoadSpec) -> None:
     """Copy a table that was loaded elsewhere into `target`'s layout, keeping all its stamps."""
     rows = merge.scan_target(scan_source(target.spark, existing).drop(KEY_HASH), spec)
@@ -118,10 +128,8 @@ def stage_and_write(
     spec = merge.fit_to_source(spec, rows, before)
     if not isinstance(target, DatedTable):
         return _merge_whole(stage(rows, spec), before, target, spec)
-    with _delta_of(stage(rows, spec), before, target, spec) as delta:
-        if delta.counts.n_written or lacking(delta.rows.columns, [*before.columns, CHANGE_TYPE]):
-            apply_delta(delta.rows, target, spec)
-        return delta.counts
+    n_stored = before.count()
+    return _with_unread(_merge_dates(stage(rows, spec), before, target, spec), n_stored)
 
 
 @contextmanager
@@ -134,7 +142,7 @@ def find_delta(source: Source, target: Table, spec: LoadSpec, run: Run) -> Itera
         before = merge.full_load(rows, merge.fit_to_source(spec, rows, None), run).limit(0)
     spec = merge.fit_to_source(spec, rows, before)
     with _delta_of(merge.stage_batch(rows, spec, run), before, target, spec) as delta:
-        yield delta
+        yield Delta(delta.rows, _with_unread(delta.counts, before.count()))
 
 
 def apply_delta(changes: DataFrame, target: Table, spec: LoadSpec) -> None:
@@ -194,7 +202,16 @@ def _merge_whole(staged: DataFrame, before: DataFrame, target: Table, spec: Load
 
 def _without_changes(batch: DataFrame, before: DataFrame) -> LoadCounts:
     unchanged = batch.withColumn(CHANGE_TYPE, F.lit(merge.UNCHANGED))
-    return _with_unread(LoadCounts(**merge.count_changes(unchanged).first().asDict()), before)
+    counts = LoadCounts(**merge.count_changes(unchanged).first().asDict())
+    return _with_unread(counts, before.count())
+
+
+def _merge_dates(staged: DataFrame, before: DataFrame, target: Table, spec: LoadSpec) -> LoadCounts:
+    """Find the delta and rewrite the dates that it touches. Only the staged keys are counted."""
+    with _delta_of(staged, before, target, spec) as delta:
+        if delta.counts.n_written or lacking(delta.rows.columns, [*before.columns, CHANGE_TYPE]):
+            apply_delta(delta.rows, target, spec)
+        return delta.counts
 
 
 @contextmanager
@@ -210,9 +227,8 @@ def _delta_of(
         compared = merge.compare(batch, merge.scan_target(candidates, spec, batch), spec, "left")
         compared, observation = observed(compared, **merge.change_counts())
         with temporarily(merge.written_rows(compared, spec.insert_only)) as changes:
-            yield Delta(changes, _with_unread(LoadCounts(**observation.get), before))
+            yield Delta(changes, LoadCounts(**observation.get))
 
 
-def _with_unread(counts: LoadCounts, before: DataFrame) -> LoadCounts:
-    """Counting the stored rows reads no column, only the files' footers."""
-    return replace(counts, n_not_read=before.count() - counts.n_updated - counts.n_unchanged)
+def _with_unread(counts: LoadCounts, n_stored: int) -> LoadCounts:
+    return replace(counts, n_not_read=n_stored - counts.n_updated - counts.n_unchanged)

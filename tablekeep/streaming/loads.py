@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablekeep.plans.ingestion import Intake, ingest_lines
-from tablekeep.plans.loading import load_table
+from tablekeep.plans.loading import load_batch
 from tablekeep.sources.logs import LogTable
 from tablekeep.sources.tables import DatedTable, Table
 from tablekeep.spec import LoadSpec, Run
@@ -74,7 +74,7 @@ def stream_load(
     guarded = replace(spec, ts_cols=(), newer_only=True)
 
     def merge_batch(batch: DataFrame, run: Run) -> None:
-        load_table(batch, target, guarded, run)
+        load_batch(batch, target, guarded, run)
         for summary in summaries:
             summary.follow(target)
 
