@@ -13,6 +13,9 @@ from tablekeep.llm.line_suffixes import along_document, ascending_names, suffix_
 from tablekeep.llm.ordering import in_global_order
 from tablekeep.sources.scratch import Steps
 
+# The end of one word and the start of another. Ideographs need nothing between them.
+_TWO_WORDS = r"[\p{L}\p{M}\p{N}][^\p{L}\p{M}\p{N}]+[\p{L}\p{N}]|\p{IsIdeographic}\p{L}"
+
 
 def deduplicate_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 40) -> DataFrame:
     """For each document `doc_id`, its remaining `text`, `n_lines`, `n_removed` and the `runs`.
@@ -47,8 +50,11 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 40)
 
     A line is repeated if it lies in a run of at least `min_lines` lines and `min_chars` characters,
     line feeds included, that also starts earlier: in a document with a smaller id, or further up in
-    the same one. So a short line goes only as part of something longer. Lines are compared exactly,
-    by a 128-bit hash. `source_doc_id` and `source_line` say where a run's beginning first occurs.
+    the same one. `min_chars` only guards against chance repeats, such as "The.", so a run with a
+    boilerplate line is exempt: a line of several words whose later copies add up to `min_chars`.
+
+    Lines are compared exactly, by a 128-bit hash. `source_doc_id` and `source_line` say where a
+    run's beginning first occurs.
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("min_lines and min_chars must be positive")
@@ -59,18 +65,27 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 40)
         "doc_id",
         F.col("pos").alias("line_no"),
         (F.length("col") + 1).alias("n_chars"),
+        ((F.length("col") < min_chars) & F.col("col").rlike(_TWO_WORDS)).alias("is_short_phrase"),
         wide_hash("col").alias("hash"),
     )
     with Steps() as steps:
-        hashed = steps.write(hashed.select("doc_id", "line_no", "n_chars", "hash.*"))
-        repeated = hashed.groupBy("low", "high").count().where("count > 1").drop("count")
-        line_ids = steps.write(ascending_names(repeated, "line_id"))
+        hashed = steps.write(hashed.select("*", "hash.*").drop("hash"))
+        line_ids = steps.write(ascending_names(_repeated(hashed, min_chars), "line_id"))
         stretches = _stretches(hashed.join(line_ids, ["low", "high"]), min_lines, min_chars)
         suffixes = steps.write(stretches)
         steps.release(hashed, line_ids)
         return steps.result(_merged(_later_occurrences(suffix_array(suffixes, steps), steps)))
 
 
+def _repeated(lines: DataFrame, min_chars: int) -> DataFrame:
+    """The hashes of the lines that recur, and the `weight` that each counts towards `min_chars`."""
+    counts = lines.groupBy("low", "high", "n_chars", "is_short_phrase").count().where("count > 1")
+    copied_chars = (F.col("count") - 1) * F.col("n_chars")
+    is_boilerplate = F.col("is_short_phrase") & (copied_chars >= min_chars)
+    weight = F.when(is_boilerplate, min_chars).otherwise(F.col("n_chars"))
+    return counts.select("low", "high", weight.alias("weight"))
+
+
 def _stretches(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The suffixes of all stretches that are long enough, with the `depths` to look at.
 
@@ -82,11 +97,11 @@ def _stretches(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     placed = lines.withColumns(
         {
             "stretch": F.col("line_no") - F.row_number().over(along_document()),
-            "offset": F.sum("n_chars").over(along_document()) - F.col("n_chars"),
+            "offset": F.sum("weight").over(along_document()) - F.col("weight"),
         }
     )
     length = F.max("line_no").over(whole) - F.col("line_no") + 1
-    chars_left = F.max(F.col("offset") + F.col("n_chars")).over(whole) - F.col("offset")
+    chars_left = F.max(F.col("offset") + F.col("weight")).over(whole) - F.col("offset")
     lines_for_chars = F.count("*").over(rest.rangeBetween(0, min_chars - 1)).cast("int")
     shortest = F.when(
         (length >= min_lines) & (chars_left >= min_chars),

@@ -1,6 +1,7 @@
 """What the operators must find, computed in the plainest way."""
 
 import re
+from collections import Counter
 from itertools import combinations, groupby
 
 
@@ -53,6 +54,13 @@ def repeated_bytes(texts: dict[int, str], min_bytes: int) -> dict[int, bytearray
 
 def repeated_lines(texts: dict[int, str], min_lines: int, min_chars: int) -> dict[int, list[bool]]:
     """Walks every suffix through a tree of all earlier ones."""
+    counts = Counter(line for text in texts.values() for line in text.split("\n"))
+    boilerplate = {
+        line
+        for line, n in counts.items()
+        if len(re.findall(r"[一-鿿]|[^\W_]+", line)) > 1
+        and (n - 1) * (len(line) + 1) >= min_chars
+    }
     earlier, flags = {}, {}
     for doc_id, text in texts.items():
         lines = text.split("\n") if text else []
@@ -62,7 +70,8 @@ def repeated_lines(texts: dict[int, str], min_lines: int, min_chars: int) -> dic
             for line in lines[start:]:
                 n_known += line in node
                 node = node.setdefault(line, {})
-            n_chars = sum(len(line) + 1 for line in lines[start : start + n_known])
-            if n_known >= min_lines and n_chars >= min_chars:
+            known = lines[start : start + n_known]
+            n_chars = sum(len(line) + 1 for line in known)
+            if n_known >= min_lines and (n_chars >= min_chars or boilerplate.intersection(known)):
                 flags[doc_id][start : start + n_known] = [True] * n_known
     return flags

@@ -60,5 +60,20 @@ def test_runs_and_odd_rows_match_brute_force(frame, no_broadcasts, min_lines, mi
     assert found[9006].original.runs == "other"
 
 
+def test_a_short_footer_of_many_documents_goes_and_chance_repeats_stay(frame):
+    # The footers are made up for the test.
+    footers = ["All rights reserved."] * 3 + ["Sign in", "版权所有", "example.org/terms"] * 30
+    by_chance = ["The.", "", "* * *"] * 30 + ["So it is."] * 2
+    middles = footers + by_chance
+    rows = [(i, f"above {i}\n{line}\nbelow {i}") for i, line in enumerate(middles)]
+    found = by_key(deduplicate_lines(corpus(frame, rows)), "doc_id")
+    for (i, text), line in zip(rows, middles):
+        first = middles.index(line)
+        if line in footers and i > first:
+            assert (found[i].text, found[i].runs) == (f"above {i}\nbelow {i}", [(1, 1, first, 1)])
+        else:
+            assert (found[i].text, found[i].runs) == (text, [])
+
+
 def test_an_empty_corpus_has_no_lines(frame):
     assert deduplicate_lines(corpus(frame, [])).isEmpty()
