@@ -10,7 +10,7 @@ windows in the same way are aligned once, however often a passage was copied.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablekeep.llm.batches import lists, row_slices
+from tablekeep.llm.batches import bounds_of, lists, row_slices
 from tablekeep.llm.corpus import documents, wide_hash
 from tablekeep.llm.templates import Reading, readings
-from tablekeep.llm.words import mix, window_hashes
+from tablekeep.llm.words import mix, span_hasher, window_hashes
 from tablekeep.llm.workers import Batches, map_batches
 from tablekeep.sources.scratch import Steps
 
@@ -38,10 +38,14 @@ _BATCH_BYTES = 1 << 19
 class MatchRules:
     """How much of an item a document must repeat.
 
-    Windows have `window` tokens, most of which must be plain words. Consistent alignments must
-    cover `min_tokens` of the item, or all of a shorter one. Items below `min_item_tokens` are too
-    short to be told from chance and are not looked for. `min_consistency` is the number of distinct
-    slot values on the poorer side over the number of distinct pairings, which is 1 for a renaming.
+    Windows have `window` tokens. One with fewer than `min_words` plain words must agree in its
+    surroundings too, as far as it takes to hold that many. An item with fewer in all is a single
+    window. One without any has no wording to know a variant by, and is found only as it stands.
+
+    Consistent alignments must cover `min_tokens` of the item, or all of a shorter one. Items below
+    `min_item_tokens` are too short to be told from chance and are not looked for. `min_consistency`
+    is the number of distinct slot values on the poorer side over the number of distinct pairings,
+    which is 1 for a renaming.
     """
 
     window: int = 8
@@ -53,6 +57,11 @@ class MatchRules:
         if not 1 <= self.min_item_tokens <= self.window:
             raise ValueError("min_item_tokens must lie between 1 and window")
 
+    @property
+    def min_words(self) -> int:
+        """The plain words that tell a window from chance: half of its tokens."""
+        return (self.window + 1) // 2
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
@@ -160,29 +169,73 @@ def _cut(
     ids: pa.Array, reading: Reading, is_template: bool, rules: MatchRules, sieve: _Sieve | None
 ) -> Iterator[pa.RecordBatch]:
     n_tokens = np.diff(reading.bounds)
-    for width in sieve.widths if sieve else range(rules.min_item_tokens, rules.window + 1):
-        hashes = mix(window_hashes(reading.symbols, width))
-        at = np.flatnonzero(sieve.passes(hashes)) if sieve else np.arange(len(hashes))
-        text = np.searchsorted(reading.bounds, at, "right") - 1
-        fits = at + width <= reading.bounds[text + 1]
+    item_widths = None if sieve else _item_widths(reading, rules)
+    widths = sieve.widths if sieve else np.unique(item_widths[item_widths > 0]).tolist()
+    for width, at, starts, ends, hashes in _hashed_windows(reading, widths, rules):
+        kept = np.flatnonzero(sieve.passes(hashes)) if sieve else np.arange(len(hashes))
+        text = np.searchsorted(reading.bounds, starts[kept], "right") - 1
+        fits = ends[kept] <= reading.bounds[text + 1]
         if not sieve:
-            fits &= np.minimum(n_tokens[text], rules.window) == width
-        at, text = at[fits], text[fits]
+            fits &= item_widths[text] == width
+            fits &= (_n_words(reading, starts, ends) >= rules.min_words) | (n_tokens[text] == width)
+        at, hashes, text = at[kept[fits]], hashes[kept[fits]], text[fits]
         slots = reading.values[at[:, None] + np.arange(width)]
-        tells = 2 * np.count_nonzero(slots, axis=1) <= width
-        at, text, slots = at[tells], text[tells], slots[tells]
         yield pa.record_batch(
             {
                 "id": ids.take(text),
                 "is_template": np.full(len(at), is_template),
                 "n_tokens": n_tokens[text],
                 "position": at - reading.bounds[text],
-                "hash": hashes[at].view(np.int64),
+                "hash": hashes.view(np.int64),
                 "slots": lists(slots.ravel().view(np.int64), np.arange(len(at) + 1) * width),
             }
         )
 
 
+def _n_words(reading: Reading, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    n_before = bounds_of(reading.values == 0)
+    return n_before[ends] - n_before[starts]
+
+
+def _item_widths(reading: Reading, rules: MatchRules) -> np.ndarray:
+    """The width of each item's windows, or 0 if it has none."""
+    n_tokens = np.diff(reading.bounds)
+    n_words = _n_words(reading, reading.bounds[:-1], reading.bounds[1:])
+    widths = np.where(n_words < rules.min_words, n_tokens, np.minimum(n_tokens, rules.window))
+    return widths * ((n_tokens >= rules.min_item_tokens) & (n_words > 0))
+
+
+def _hashed_windows(
+    reading: Reading, widths: Sequence[int], rules: MatchRules
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Width and positions of windows, and start, end and hash of the spans that they are known by.
+
+    A window that is dense with slots also has a widened span for each way to take the words that it
+    lacks from its left and right. So one of them lies within any passage that has enough words.
+    """
+    is_word = reading.values == 0
+    words, n_before = np.flatnonzero(is_word), bounds_of(is_word)
+    dense = np.flatnonzero(n_before[rules.window :] - n_before[: -rules.window] < rules.min_words)
+    hash_of = span_hasher(reading.symbols) if len(dense) else None
+    for width in widths:
+        if width <= rules.window:
+            at = np.arange(len(is_word) - width + 1)
+            yield width, at, at, at + width, mix(window_hashes(reading.symbols, width)[: len(at)])
+        elif hash_of:
+            at = dense[dense + width <= len(is_word)]
+            yield width, at, at, at + width, mix(hash_of(at, at + width))
+    if hash_of and rules.window in widths:
+        for n_left in range(rules.min_words + 1):
+            first = n_before[dense] - n_left
+            after = first + rules.min_words
+            fits = (first >= 0) & (n_before[dense + rules.window] <= after) & (after <= len(words))
+            at = dense[fits]
+            starts = np.minimum(at, words[first[fits]])
+            ends = np.maximum(at + rules.window, words[after[fits] - 1] + 1)
+            hashes = mix(mix(hash_of(starts, ends)) + (at - starts).astype(np.uint64))
+            yield rules.window, at, starts, ends, hashes
+
+
 def _union(arrays: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.collect_list(arrays)))
 

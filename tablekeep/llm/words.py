@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,6 +13,7 @@ from tablekeep.llm.batches import Texts, bounds_of, ranges
 # Odd 64-bit multipliers: the golden ratio, and the two of the SplitMix64 finalizer.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 _GAP, _LETTER, _DIGIT = range(3)
@@ -41,6 +43,14 @@ def window_hashes(hashes: np.ndarray, width: int, step: int = 1) -> np.ndarray:
     return combined
 
 
+def span_hasher(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Hashes the values from given starts up to given ends, in the same time for any length."""
+    powers = np.cumprod(np.full(len(hashes), GOLDEN))
+    inverses = np.cumprod(np.full(len(hashes), _GOLDEN_INVERSE))
+    sums = np.insert(np.cumsum(hashes * powers), 0, 0)
+    return lambda starts, ends: (sums[ends] - sums[starts]) * inverses[starts]
+
+
 @dataclass(frozen=True)
 class Words:
     """Byte ranges of words. Those of text i are `bounds[i]` up to `bounds[i + 1]`."""

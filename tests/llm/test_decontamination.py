@@ -53,6 +53,44 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(frame, set_co
     ]
 
 
+def test_variants_of_questions_that_are_dense_with_slots_are_found_whole(frame):
+    questions = [
+        (
+            "Tom drives 60 km in 2 hours. What is his speed?",
+            "Ann drives 90 miles in 3 hours. What is her speed?",
+        ),
+        (
+            "Tom buys 3 kg at 4 dollars and Ann buys 5 kg at 6 dollars. How much do they pay?",
+            "Bo buys 7 lb at 2 euros and Cy buys 9 lb at 8 euros. How much do they pay?",
+        ),
+        (
+            "Who ran the farthest? Tom 3 km, Ann 4 km, Bo 5 km",
+            "Who ran the farthest? Cy 6 miles, Di 7 miles, Flo 8 miles",
+        ),
+        (
+            "The loads: Tom 1 kg, Ann 2 kg, Bo 3 kg, Cy 4 kg. Who wins?",
+            "The loads: Di 5 lb, Flo 6 lb, Gil 7 lb, Hal 8 lb. Who wins?",
+        ),
+        ("Tom owes Ann 3 dollars, Bo 4 dollars", "Cy owes Di 5 euros, Flo 6 euros"),
+        ("Add 3 kg 200 g to 4 kg 900 g", "Add 5 lb 2 oz to 6 lb 9 oz"),
+        ("Convert 5 feet 3 inches to cm", "Convert 6 yards 2 feet to cm"),
+    ]
+    others = [
+        "Ann sleeps 90 minutes in 3 days. What is her speed?",
+        "Bo buys 7 lb at 7 euros and Bo buys 7 oz at 7 yen. How much do they pay?",
+        "Di 5 lb, Flo 6 lb, Gil 7 lb, Hal 8 lb, Ida 9 lb",
+        "Add 5 lb 2 oz or 6 lb 9 oz",
+    ]
+    rng, variants = random.Random(3), [variant for _, variant in questions]
+    rows = list(enumerate(variants + others))
+    rows += [(100 + i, f"{prose(rng, 30)} {text} {prose(rng, 30)}") for i, text in rows]
+    benchmark = frame(BENCHMARK, [(i, item, 0) for i, (item, _) in enumerate(questions)])
+    found = find_contamination(corpus(frame, rows), benchmark)
+    assert sorted(map(tuple, found.collect())) == [
+        (first + i, i, 1.0, True) for first in (0, 100) for i in range(len(questions))
+    ]
+
+
 def test_a_passage_of_many_documents_and_many_items_is_aligned_once_per_item(frame, monkeypatch):
     rng, n_matches, align = random.Random(2), [], decontamination._alignments
 
