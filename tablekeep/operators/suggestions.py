@@ -10,21 +10,25 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import combinations, groupby
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablekeep.functions.quoting import identifier
 from tablekeep.operators import checks
 from tablekeep.operators.checks import Check, ForeignKeyCheck, UniqueCheck
 from tablekeep.operators.profile import rows_where, value_counts
-from tablekeep.sources.scratch import temporarily
+from tablekeep.sources.scratch import materialize, temporarily
 
 # An integer column with fewer values is taken for a scale or a code, not for ids of another table.
 _LEAST_IDS = 25
+# The rows that the values of a category have on average, at the least.
+_ROWS_PER_VALUE = 20
+# More accepted values than this are kept in a table and joined, not spelled out in the rule.
+_MOST_LITERALS = 1000
 
 # Patterns that text columns are tried against, from the most to the least specific.
 _PATTERNS = (
@@ -50,11 +54,6 @@ class Suggestion:
     check: Check
 
 
-class _Value(NamedTuple):
-    n_rows: int
-    text: str
-
-
 @dataclass(frozen=True)
 class _Profile:
     column_name: str
@@ -65,11 +64,11 @@ class _Profile:
     n_repeated: int
     n_negative: int
     n_recurring: int
-    values: list[_Value]
     n_matching: list[int]
     least: float | None
     middle: float | None
     greatest: float | None
+    category_check: checks.RowCheck | ForeignKeyCheck | None = None
 
 
 def suggest_checks(tables: Mapping[str, DataFrame], tolerated_percent: float = 6) -> DataFrame:
@@ -91,12 +90,12 @@ def candidate_checks(
 ) -> list[Suggestion]:
     """Required columns, accepted values, ranges, patterns, keys and foreign keys worth trying."""
     nearly_all = 1 - tolerated_percent / 100
-    profiles = {name: _profile(df) for name, df in tables.items()}
+    profiles = {name: _profile(df, nearly_all) for name, df in tables.items()}
     found, keys = [], {}
     for name, df in tables.items():
         rules = [(col, "required", checks.not_null(col)) for col in df.columns]
         rules += [rule for p in profiles[name] for rule in _value_rules(p, nearly_all)]
-        found += [Suggestion(name, [col], kind, check.rule, check) for col, kind, check in rules]
+        found += [Suggestion(name, [col], kind, _rule(check), check) for col, kind, check in rules]
         keys[name] = _keys(df, profiles[name], nearly_all)
         for key in keys[name]:
             check = UniqueCheck(f"{'_'.join(key)}_unique", key)
@@ -104,7 +103,7 @@ def candidate_checks(
     return found + list(_foreign_keys(tables, profiles, keys))
 
 
-def _profile(df: DataFrame) -> list[_Profile]:
+def _profile(df: DataFrame, nearly_all: float) -> list[_Profile]:
     """One small row of facts per column of a type that some rule applies to."""
     profiled = T.StringType | T.NumericType | T.DateType
     types = {f.name: f.dataType for f in df.schema if isinstance(f.dataType, profiled)}
@@ -131,72 +130,93 @@ def _profile(df: DataFrame) -> list[_Profile]:
     with temporarily(value_counts(df, list(types))) as counts:
         per_column = counts.groupBy("column_name")
         rows = per_column.agg(*[fact.alias(name) for name, fact in facts.items()]).collect()
-        is_listed = F.lit(False)
+        profiles = []
         for row in rows:
-            if least_rows := _least_rows_of_a_category(
-                row.n_filled, row.n_distinct, row.n_recurring
-            ):
-                is_listed |= (F.col("column_name") == row.column_name) & (n_rows >= least_rows)
-        listed = counts.where(is_listed & value.isNotNull())
-        values = listed.select("column_name", n_rows, value).collect()
-    profiles = [
-        _Profile(
-            dtype=types[row.column_name],
-            values=sorted(_Value(*rest) for name, *rest in values if name == row.column_name),
-            **row.asDict(),
-        )
-        for row in rows
-    ]
+            column = _Profile(dtype=types[row.column_name], **row.asDict())
+            own = counts.where((F.col("column_name") == row.column_name) & value.isNotNull())
+            check = _category_check(column, own, nearly_all)
+            profiles.append(replace(column, category_check=check))
     return sorted(profiles, key=lambda p: df.columns.index(p.column_name))
 
 
-def _least_rows_of_a_category(n_filled: int, n_distinct: int, n_recurring: int) -> int | None:
-    """1 if a column is a category, 2 if it is one but for a flood of one-off values, else None.
+def _is_category(column: _Profile, enough: float) -> bool:
+    """Whether a column has many rows per value, apart from a tolerated share of one-off values.
 
-    The values of an open column grow with a power of its rows, those of a category hardly at all.
-    A category has no more than the root of its rows, and than their squared logarithm. That keeps
-    its list under 4,000 values for any table.
+    In a small table it suffices that there are as many rows per value as there are values.
     """
-    few = min(math.sqrt(n_filled), math.log2(n_filled + 1) ** 2)
-    return 1 if n_distinct <= few else 2 if n_recurring <= few else None
+    few = max(column.n_filled / _ROWS_PER_VALUE, math.sqrt(column.n_filled))
+    mostly_recurs = column.n_recurring <= few and column.n_repeated >= enough
+    return 0 < column.n_distinct <= few or mostly_recurs
 
 
-def _value_rules(column: _Profile, nearly_all: float) -> Iterator[tuple[str, str, checks.RowCheck]]:
+def _category_check(
+    column: _Profile, values: DataFrame, nearly_all: float
+) -> checks.RowCheck | ForeignKeyCheck | None:
+    """The range or the accepted values of a category, from the row counts of all its `values`."""
+    name, enough = column.column_name, max(column.n_filled * nearly_all, 1)
+    if not _is_category(column, enough):
+        return None
+    if isinstance(column.dtype, T.IntegralType):
+        is_unsigned = column.n_filled - column.n_negative >= enough
+        return checks.in_range(name, *_scale(values, is_unsigned, enough))
+    if not isinstance(column.dtype, T.StringType):
+        return None
+    vocabulary = _vocabulary(values)
+    if column.n_distinct > _MOST_LITERALS and vocabulary.count() > _MOST_LITERALS:
+        return ForeignKeyCheck(f"{name}_accepted", [name], materialize(vocabulary), ["value"])
+    return checks.accepted_values(name, sorted(row.value for row in vocabulary.collect()))
+
+
+def _value_rules(column: _Profile, nearly_all: float) -> Iterator[tuple[str, str, Check]]:
     name, enough = column.column_name, max(column.n_filled * nearly_all, 1)
-    is_category = sum(value.n_rows for value in column.values) >= enough
     is_unsigned = column.n_filled - column.n_negative >= enough
     if isinstance(column.dtype, T.StringType):
         patterns = [p for p, n in zip(_PATTERNS, column.n_matching) if n >= enough]
-        if is_category:
-            yield name, "accepted_values", checks.accepted_values(name, _vocabulary(column.values))
-        elif patterns:
+        if column.category_check:
+            yield name, "accepted_values", column.category_check
+        # Counts cannot tell a closed list from one that grows, as file names do.
+        if patterns:
             yield name, "pattern", checks.matches(name, patterns[0])
     elif isinstance(column.dtype, T.IntegralType):
-        if is_category:
-            yield name, "range", checks.in_range(name, *_scale(column.values, is_unsigned, enough))
+        if column.category_check:
+            yield name, "range", column.category_check
     elif isinstance(column.dtype, T.NumericType) and is_unsigned:
         yield name, "range", checks.in_range(name, low=0)
 
 
-def _vocabulary(values: Sequence[_Value]) -> list[str]:
+def _rule(check: checks.RowCheck | ForeignKeyCheck) -> str:
+    if isinstance(check, checks.RowCheck):
+        return check.rule
+    folder = check.parent.inputFiles()[0].rpartition("/")[0]
+    return f"{identifier(check.cols[0])} IN (SELECT value FROM parquet.{identifier(folder)})"
+
+
+def _vocabulary(values: DataFrame) -> DataFrame:
     """All values however rare, but for rarer spellings of another and markers such as '#N/A'."""
-    spellings = {value.text.strip().casefold(): value.text for value in values}
-    words = [text for text in spellings.values() if text[:1].isalnum()]
-    return sorted(words or spellings.values())
+    folded = F.lower(F.upper(F.regexp_replace("value", r"(?U)\A\s+|\s+\z", "")))
+    commonest = F.max(F.struct("n_rows", "value"))["value"].alias("value")
+    spellings = values.groupBy(folded.alias("folded")).agg(commonest).select("value")
+    words = spellings.where(F.col("value").rlike(r"\A[\p{L}\p{N}]"))
+    return spellings if words.isEmpty() else words
 
 
-def _scale(values: Sequence[_Value], is_unsigned: bool, enough: float) -> tuple[int, int]:
+def _scale(values: DataFrame, is_unsigned: bool, enough: float) -> tuple[int, int]:
     """The ends of the unbroken run of numbers that holds `enough` rows, or else of all numbers.
 
     Placeholders such as -1 and 99 are left out for standing apart, not for being rare.
     """
-    counts = {int(value.text): value.n_rows for value in values}
-    numbers = sorted(n for n in counts if n >= 0 or not is_unsigned) or sorted(counts)
-    for _, members in groupby(enumerate(numbers), key=lambda item: item[1] - item[0]):
-        run = [number for _, number in members]
-        if sum(map(counts.get, run)) >= enough:
-            return run[0], run[-1]
-    return numbers[0], numbers[-1]
+    numbers = values.withColumn("number", F.col("value").cast("long"))
+    if is_unsigned:
+        numbers = numbers.where("number >= 0")
+    rank = F.row_number().over(Window.partitionBy("column_name").orderBy("number"))
+    runs = (
+        numbers.withColumn("run", F.col("number").cast("decimal(20)") - rank)
+        .groupBy("run")
+        .agg(F.min("number"), F.max("number"), F.sum("n_rows"))
+        .toDF("run", "low", "high", "n_rows")
+    )
+    unbroken = F.min(F.when(F.col("n_rows") >= enough, F.array("low", "high")))
+    return tuple(runs.select(F.coalesce(unbroken, F.array(F.min("low"), F.max("high")))).first()[0])
 
 
 def _keys(df: DataFrame, columns: Sequence[_Profile], nearly_all: float) -> list[list[str]]:

@@ -115,6 +115,19 @@ def test_a_category_is_proposed_whole_however_many_or_rare_its_values_are(frame)
     assert "name_accepted" not in found
 
 
+def test_long_categories_are_proposed_with_their_one_off_values(spark):
+    orders = spark.range(0, 40_000, 1, 2).selectExpr(
+        "'c' || (id % 250) AS code", "'p' || if(id < 39000, id % 1500, id) AS part"
+    )
+    found = by_key(suggest_checks({"orders": orders}), "check_name")
+    codes, parts = found["code_accepted"], found["part_accepted"]
+    assert (codes.rule.count("'c"), codes.n_failed) == (250, 0)
+    assert (parts.kind, parts.n_rows, parts.n_failed) == ("accepted_values", 40_000, 0)
+    assert "'p0'" not in parts.rule and "part_pattern" in found
+    later = f"SELECT part FROM VALUES ('p0'), ('p39999'), ('other') AS t(part) WHERE {parts.rule}"
+    assert rows_of(spark.sql(later)) == [("p0",), ("p39999",)]
+
+
 def test_suggestions_for_the_sample_tables_include_their_known_keys(spark, sample_dir):
     assert set(rows_of(quality.suggest_checks(spark, sample_dir), "table_name", "check_name")) >= {
         ("response_feed", "record_id_unique"),
