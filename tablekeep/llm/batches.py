@@ -27,6 +27,11 @@ class Texts:
         texts = pc.fill_null(column.cast(pa.large_binary()), b"").to_pylist()
         return cls(b"\n".join([*texts, b""]), bounds_of([len(text) + 1 for text in texts]))
 
+    @classmethod
+    def single(cls, text: bytes) -> Texts:
+        """One text."""
+        return cls(text + b"\n", bounds_of([len(text) + 1]))
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
@@ -82,6 +87,13 @@ def blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 
+def flattened(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column without nulls, one row after the other, and their bounds."""
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset).astype(np.int64)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def row_slices(column: pa.Array, n_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Cuts a text column into runs of rows of at most `n_bytes` plus one text. No text is cut."""
     lengths = pc.fill_null(pc.binary_length(column), 0).to_numpy()

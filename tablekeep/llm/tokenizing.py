@@ -15,11 +15,11 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tablekeep.llm.batches import Texts, blobs, bounds_of, lists
+from tablekeep.llm.batches import Texts, blobs, bounds_of, flattened
+from tablekeep.llm.word_cache import WordCache
 
 ENCODING_BATCH_BYTES = 1 << 22
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 32
+_REMEMBERED_WORDS = 1 << 21
 _WORDS_PER_CALL = 64
 
 
@@ -107,48 +107,36 @@ class _WordEncoder(_TextEncoder):
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         for token_id, token in tokenizer.get_added_tokens_decoder().items():
             self.token_bytes[token_id] = len(token.content.encode())
-        self.known: dict[bytes, bytes] = {}
+        self.known = WordCache(_REMEMBERED_WORDS, id_type)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         cuts = _word_cuts(texts)
         words = blobs(texts.as_bytes(), cuts).dictionary_encode()
         first_words = np.searchsorted(cuts, texts.bounds)
         without_line_feeds = np.delete(words.indices.to_numpy(), first_words[1:] - 1)
-        encoded = self._look_up(words.dictionary).take(without_line_feeds)
-        bounds = encoded.offsets.to_numpy()[first_words - np.arange(len(first_words))]
-        return encoded.values.to_numpy(), bounds.astype(np.int64)
-
-    def _look_up(self, distinct_words: pa.Array) -> pa.ListArray:
-        words = distinct_words.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self.known.get, words))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        learned = self._encode_words([words[i] for i in missing])
-        for i in missing:
-            found[i] = learned[words[i]]
-        if len(self.known) < _REMEMBERED_WORDS:
-            self.known.update(
-                item for item in learned.items() if len(item[0]) <= _LONGEST_REMEMBERED
-            )
-        n_bytes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.frombuffer(b"".join(found), self.id_type)
-        return lists(ids, bounds_of(n_bytes) // self.id_type.itemsize)
-
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Words that begin with a space and end in none stay apart in a row, and share a call."""
-        spaced, encoded = [], {}
-        for word in words:
-            if word.startswith(b" ") and not word.decode()[-1].isspace():
-                spaced.append(word)
-            else:
-                encoded[word] = self.ids_of(word).tobytes()
-        if spaced:
-            starts = range(0, len(spaced), _WORDS_PER_CALL)
-            rows = (b"".join(spaced[start : start + _WORDS_PER_CALL]) for start in starts)
-            ids = np.concatenate([self.ids_of(row) for row in rows])
-            word_bounds = bounds_of(list(map(len, spaced)))
-            cuts = np.searchsorted(bounds_of(self.token_bytes[ids]), word_bounds)
-            encoded.update(zip(spaced, blobs(ids, cuts).to_numpy(zero_copy_only=False)))
-        return encoded
+        ids, word_bounds = flattened(self._look_up(words.dictionary).take(without_line_feeds))
+        bounds = word_bounds[first_words - np.arange(len(first_words))]
+        return ids.view(self.id_type), bounds // self.id_type.itemsize
+
+    def _look_up(self, distinct_words: pa.Array) -> pa.Array:
+        is_known, found = self.known.find(distinct_words)
+        if is_known.all():
+            return found
+        missing = distinct_words.filter(~is_known)
+        learned = self._encode_words(missing)
+        self.known.remember(missing, learned)
+        places = np.where(is_known, np.cumsum(is_known), len(found) + np.cumsum(~is_known)) - 1
+        return pa.concat_arrays([found, learned]).take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Neighbours that would be cut apart again if they stood in a row share a call."""
+        data, bounds = flattened(words)
+        in_a_row = Texts.single(data.tobytes())
+        begins_call = ~np.isin(bounds, _word_cuts(in_a_row), kind="table")
+        begins_call[::_WORDS_PER_CALL] = begins_call[-1] = True
+        calls = pairwise(bounds[begins_call].tolist())
+        ids = np.concatenate([self.ids_of(in_a_row.data[start:end]) for start, end in calls])
+        return blobs(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds))
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:

@@ -15,13 +15,14 @@ from pyarrow import orc
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from tablekeep.llm import queries
+from tablekeep.llm import queries, tokenizing
 from tablekeep.llm.batches import Texts
 from tablekeep.llm.hilbert import hilbert_keys
 from tablekeep.llm.packing import assemble_sequences, pack_documents
 from tablekeep.llm.queries import TOKENIZER
 from tablekeep.llm.token_files import OrcLayout, read_token_files, write_token_files
 from tablekeep.llm.tokenizing import Vocabulary
+from tablekeep.llm.words import Words
 from tests.llm.samples import SYLLABLES, corpus, odd_rows, prose, texts_of
 from tests.support import assert_rows, rows_of
 
@@ -54,6 +55,33 @@ def test_remembered_words_give_the_ids_of_the_whole_text(spark, name):
     check()
 
 
+def forgetful_encoder(monkeypatch, n_words: int):
+    """Encodes one text in a worker that has room for only `n_words` words."""
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", n_words)
+    definition = Path(os.environ["TOKENIZER_DIR"], TOKENIZER).read_text(encoding="utf-8")
+    encoder = tokenizing._encoder.__wrapped__(definition, np.dtype("<u2"))
+    return encoder, lambda text: encoder.encode(Texts.of(pa.array([text])))[0].tolist()
+
+
+def test_a_worker_goes_on_learning_words_when_its_memory_is_full(monkeypatch):
+    encoder, encode = forgetful_encoder(monkeypatch, 200)
+    encode("".join(f" early{n}" for n in range(500)))
+    later = "".join(f" late{n}" for n in range(50))
+    encode(later)
+    monkeypatch.setattr(encoder, "ids_of", lambda text: pytest.fail(f"encoded again: {text}"))
+    assert encode(later) == plain_encoder()(later)
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_ids_do_not_depend_on_what_a_worker_remembers(monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(Words, "hashes", lambda words: words.lengths.astype(np.uint64) % 3)
+    (_, encode), plain, rng = forgetful_encoder(monkeypatch, 16), plain_encoder(), random.Random(5)
+    for _ in range(500):
+        text = "".join(rng.choices([*PARTS, *" \n" * 4, "long" * 9], k=rng.randrange(150)))
+        assert encode(text) == plain(text)
+
+
 def test_token_files_give_back_every_document_in_id_order(spark, frame, tmp_path, many_ranges):
     rng, encode, path = random.Random(1), plain_encoder(), str(tmp_path / "tokens")
     rows = [*((i, prose(rng, 30)) for i in range(100)), *odd_rows()]
