@@ -176,8 +176,9 @@ def compare(staged: DataFrame, stored: DataFrame, spec: LoadSpec, how: str = "fu
         same_job, same_time = (F.col(n).eqNullSafe(_stored(n)) for n in ("job_id", "modified_ts"))
         differs |= F.col(CHANGED_ON_THE_WAY) & ~(same_job & same_time)
     if spec.newer_only:
+        # The order is tracked, so a greater version always differs, and no payload is compared.
         stored_version = F.struct(*[_stored(name).alias(name) for name in spec.order_by])
-        differs &= F.struct(*spec.order_by) > stored_version
+        differs = F.struct(*spec.order_by) > stored_version
     return _paired(staged, stored, KEY_HASH, differs, how)
 
 

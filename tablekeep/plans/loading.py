@@ -7,19 +7,29 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablekeep.functions.hashing import comparable
+from tablekeep.functions.quoting import identifier
 from tablekeep.functions.schemas import lacking
 from tablekeep.operators import merge
 from tablekeep.operators.columns import add_key_hash, append_new_columns
-from tablekeep.operators.joins import likely_matches
+from tablekeep.operators.joins import fits_broadcast, likely_matches
 from tablekeep.plans.records import record
 from tablekeep.sources.logs import LogTable
 from tablekeep.sources.readers import Source, scan_source
 from tablekeep.sources.scratch import observed, temporarily
 from tablekeep.sources.tables import DatedTable, Table
-from tablekeep.spec import CHANGE_TYPE, CREATION_STAMPS, DATA_HASH, KEY_HASH, LoadSpec, Run
+from tablekeep.spec import (
+    CHANGE_TYPE,
+    CREATION_STAMPS,
+    DATA_HASH,
+    KEY_HASH,
+    TECHNICAL_COLUMNS,
+    LoadSpec,
+    Run,
+)
 
 
 @dataclass(frozen=True)
@@ -75,11 +85,16 @@ def load_table(
 
 
 def load_batch(batch: DataFrame, target: Table, spec: LoadSpec, run: Run) -> None:
-    """`load_table` without its counts, which take one more pass over all files of a dated table."""
+    """`load_table` without its counts, which take one more pass over all files of a dated table.
+
+    `batch` must give the same keys whenever it is read, as a stream's does. It then needs no copy,
+    and the shuffle that reduces it to one row per key also serves the comparison.
+    """
     if isinstance(target, DatedTable) and target.exists():
-        rows, before = merge.delivery_of(batch, spec, run), stored_rows(target, spec)
-        spec = merge.fit_to_source(spec, rows, before)
-        _merge_dates(merge.stage_batch(rows, spec, run), before, target, spec)
+        before = stored_rows(target, spec)
+        spec = merge.fit_to_source(spec, batch, before)
+        with _delta_in(merge.classify(batch, before, spec, run, "left"), spec) as delta:
+            _apply_if_any(delta, before, target, spec)
     else:
         load_table(batch, target, spec, run)
 
@@ -146,15 +161,22 @@ def find_delta(source: Source, target: Table, spec: LoadSpec, run: Run) -> Itera
 
 
 def apply_delta(changes: DataFrame, target: Table, spec: LoadSpec) -> None:
-    """Store whole rows by key, and remove those whose `change_type` is 'delete'."""
+    """Store whole rows by key, and remove those whose `change_type` is 'delete'.
+
+    In a dated table a change must belong under the same date as the row that it replaces.
+    """
     is_deleted = F.col(CHANGE_TYPE) == merge.DELETE
     written = changes.where(~is_deleted).drop(CHANGE_TYPE)
     if not target.exists():
         target.replace(written, spec.key_cols)
     elif isinstance(target, DatedTable):
         dates = target.dates_of(changes)
-        others = target.read(dates).join(changes.select(KEY_HASH), KEY_HASH, "left_anti")
-        target.replace_dates(written.unionByName(append_new_columns(others, written)), dates)
+        stored = append_new_columns(target.read(dates), written)
+        if fits_broadcast(changes):
+            others = stored.join(changes.select(KEY_HASH), KEY_HASH, "left_anti")
+            target.replace_dates(written.unionByName(others), dates)
+        else:
+            target.replace_dates_as_arranged(_sorted_into(stored, changes, target, spec), dates)
     else:
         batch = changes.withColumn("_is_deleted", is_deleted).drop(CHANGE_TYPE)
         upsert_table(batch, target, spec.key_cols, insert_only=(), deleted_col="_is_deleted")
@@ -209,11 +231,40 @@ def _without_changes(batch: DataFrame, before: DataFrame) -> LoadCounts:
 def _merge_dates(staged: DataFrame, before: DataFrame, target: Table, spec: LoadSpec) -> LoadCounts:
     """Find the delta and rewrite the dates that it touches. Only the staged keys are counted."""
     with _delta_of(staged, before, target, spec) as delta:
-        if delta.counts.n_written or lacking(delta.rows.columns, [*before.columns, CHANGE_TYPE]):
-            apply_delta(delta.rows, target, spec)
+        _apply_if_any(delta, before, target, spec)
         return delta.counts
 
 
+def _apply_if_any(delta: Delta, before: DataFrame, target: Table, spec: LoadSpec) -> None:
+    if delta.counts.n_written or lacking(delta.rows.columns, [*before.columns, CHANGE_TYPE]):
+        apply_delta(delta.rows, target, spec)
+
+
+def _sorted_into(
+    stored: DataFrame, changes: DataFrame, target: DatedTable, spec: LoadSpec
+) -> DataFrame:
+    """`stored` with `changes` applied, by one shuffle that also leaves the rows together by date.
+
+    The key hashes, which do not compress, stay behind and are derived again afterwards. The stamps
+    travel as one struct, whose bytes are the same in all rows of a run and so compress well.
+    """
+    kept = stored.withColumns({CHANGE_TYPE: F.lit(merge.NOT_READ), "_is_change": F.lit(False)})
+    rows = target.with_dates(changes.withColumn("_is_change", F.lit(True)).unionByName(kept))
+    spread = F.hash(*[comparable(rows, name) for name in spec.key_cols])
+    values = lacking(rows.columns, [*TECHNICAL_COLUMNS, CHANGE_TYPE, "_is_change"])
+    stamps = F.struct(*lacking(rows.columns, [*values, KEY_HASH]))
+    packed = rows.select(*map(identifier, values), spread.alias("_spread"), stamps.alias("_stamps"))
+    place = [target.dating.name, "_spread"]
+    ranged = packed.repartitionByRange(*place).select("*", "_stamps.*").drop("_stamps")
+    has_change = F.max("_is_change").over(Window.partitionBy(*place, KEY_HASH))
+    return (
+        add_key_hash(ranged, spec)
+        .withColumn("_prevails", F.col("_is_change") == has_change)
+        .where(F.col("_prevails") & (F.col(CHANGE_TYPE) != merge.DELETE))
+        .select(*map(identifier, lacking(changes.columns, [CHANGE_TYPE])), target.dating.name)
+    )
+
+
 @contextmanager
 def _delta_of(
     staged: DataFrame, before: DataFrame, target: Table, spec: LoadSpec
@@ -225,9 +276,15 @@ def _delta_of(
             dates = target.dates_of(candidates.join(batch.select(KEY_HASH), KEY_HASH, "left_semi"))
             candidates = likely_matches(target.read(dates), batch, [KEY_HASH])
         compared = merge.compare(batch, merge.scan_target(candidates, spec, batch), spec, "left")
-        compared, observation = observed(compared, **merge.change_counts())
-        with temporarily(merge.written_rows(compared, spec.insert_only)) as changes:
-            yield Delta(changes, LoadCounts(**observation.get))
+        with _delta_in(compared, spec) as delta:
+            yield delta
+
+
+@contextmanager
+def _delta_in(compared: DataFrame, spec: LoadSpec) -> Iterator[Delta]:
+    compared, observation = observed(compared, **merge.change_counts())
+    with temporarily(merge.written_rows(compared, spec.insert_only)) as changes:
+        yield Delta(changes, LoadCounts(**observation.get))
 
 
 def _with_unread(counts: LoadCounts, n_stored: int) -> LoadCounts:

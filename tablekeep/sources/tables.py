@@ -181,29 +181,43 @@ class DatedTable(Table):
         values = (partition.split("=")[1] for partition in self._partitions_after(write))
         return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
 
+    def with_dates(self, df: DataFrame) -> DataFrame:
+        """`df` with the date under which each row belongs, as a column named like the folders."""
+        if not lacking([self.dating.name], df.columns):
+            raise ValueError(f"{self.name} derives {self.dating.name} itself; rename that column")
+        return df.select("*", self.dating.value())
+
     def arranged(self, draft: Draft, df: DataFrame) -> DataFrame:
         """`df` rebalanced, so that a small date gets one file and a large one many tasks."""
-        name = self.dating.name
-        if not lacking([name], df.columns):
-            raise ValueError(f"{self.name} derives {name} itself; rename that column")
-        return df.select("*", self.dating.value()).hint("rebalance", name).drop(name)
+        return self._rebalanced(df).drop(self.dating.name)
 
     def write(self, draft: Draft, df: DataFrame) -> None:
         """Fill a draft with the `arranged` rows of the whole table."""
-        dated = df.select("*", self.dating.value())
-        dated.write.partitionBy(self.dating.name).parquet(draft.folder.path)
-        draft.schema, draft.layout["whole_in"] = df.schema, draft.folder.name
+        self._write_dated(draft, self.with_dates(df))
 
     def replace_dates(self, df: DataFrame, dates: Collection[date | None]) -> None:
         """Make `df` the content of `dates`, and keep the files of all others."""
+        self.replace_dates_as_arranged(self._rebalanced(df), dates)
+
+    def replace_dates_as_arranged(self, dated: DataFrame, dates: Collection[date | None]) -> None:
+        """`replace_dates` without its shuffle, for rows `with_dates` that lie together by date."""
         draft = self.draft(self.hashed_key())
-        self.write(draft, self.arranged(draft, df))
+        self._write_dated(draft, dated)
         wanted = {f"{self.dating.name}={day or NULL_PARTITION}" for day in dates}
         for emptied in wanted.difference(draft.folder.find("*=*")):
             (draft.folder / emptied).create_text("_empty", "")
         draft.layout["whole_in"] = self._marker(draft.follows).layout["whole_in"]
         self.publish(draft)
 
+    def _rebalanced(self, df: DataFrame) -> DataFrame:
+        return self.with_dates(df).hint("rebalance", self.dating.name)
+
+    def _write_dated(self, draft: Draft, dated: DataFrame) -> None:
+        # Key hashes are about half of the bytes, and Snappy cannot shrink hexadecimal digits.
+        dated.write.partitionBy(self.dating.name).parquet(draft.folder.path, compression="zstd")
+        draft.schema = dated.drop(self.dating.name).schema
+        draft.layout["whole_in"] = draft.folder.name
+
     def _next_layout(self, newest: str | None, is_hashed: bool) -> dict[str, Any]:
         return {"dated_by": str(self.dating)}
 

@@ -65,3 +65,20 @@ def scan_metric(df: DataFrame, name: str) -> int:
     """A figure of the first file scan, once `df` was collected without adaptive execution."""
     scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.metrics().apply(name).value()
+
+
+def rows_shuffled(spark, action) -> int:
+    """How many rows the stages that `action` runs write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages_of_a_new_job() -> list[int]:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        newest = context.statusStore().jobsList(None).head()
+        return list(map(int, newest.stageIds().mkString(" ").split()))
+
+    [before] = stages_of_a_new_job()
+    action()
+    [after] = stages_of_a_new_job()
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(before, after))
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)

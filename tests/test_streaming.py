@@ -25,9 +25,11 @@ from tablekeep import (
 )
 from tablekeep.operators.parsing import parse_csv_lines
 from tablekeep.plans.ingestion import Intake
+from tablekeep.plans.loading import apply_delta
+from tablekeep.sources.scratch import materialize
 from tablekeep.streaming.loads import Summary, Totals, stream_deduplicate, stream_ingest
 from tablekeep.streaming.monitors import CheckTables, stream_checks, stream_metrics
-from tests.support import arrow_table, assert_rows, rows_of
+from tests.support import arrow_table, assert_rows, rows_of, rows_shuffled
 
 SCHEMA = "version int, id int, status string"
 SPEC = LoadSpec(["id"], ["status", "version"], order_by=["version"])
@@ -133,6 +135,37 @@ def test_a_small_batch_leaves_other_dates_and_their_totals_alone(
     assert rows_of(totals.table.read()) == [("closed", 1), ("open", 1)]
 
 
+def test_a_large_batch_shuffles_the_stored_versions_and_the_stored_rows_once_each(
+    spark, frame, inbox, warehouse, no_broadcasts
+):
+    table, stored = warehouse.dated_table("psa_s.t"), [(1, n, "open") for n in range(1000)]
+    load_table(frame(SCHEMA, stored), table, SPEC, Run(run_ts=datetime(2024, 1, 1)))
+    batch = [(2 * (n % 2), n, "closed") for n in range(950, 1050)]
+    inbox.deliver(batch)
+
+    def load():
+        stream_load(inbox.stream(), table, SPEC, inbox.how).awaitTermination()
+
+    assert len(stored) < rows_shuffled(spark, load) <= 2 * (len(stored) + len(batch))
+    newest = {record[1]: record for record in sorted(stored + batch)}
+    assert_rows(table.read().select("version", "id", "status"), newest.values())
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_small_and_large_deltas_leave_the_same_rows(frame, warehouse, set_conf, broadcast_limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    table, wanted = map(warehouse.dated_table, ["psa_s.t", "psa_s.wanted"])
+    first, second = (Run(run_ts=datetime(2024, 1, day)) for day in (1, 2))
+    load_table(frame(SCHEMA, [(0, None, "open"), (0, 1, "open")]), table, SPEC, first)
+    load_table(frame(SCHEMA, [(0, 2, "open")]), table, SPEC, second)
+    load_table(frame(SCHEMA, [(1, None, None), (0, 1, "open"), (1, 3, "new")]), wanted, SPEC, first)
+    change_type = F.when(F.col("id") == 3, "insert").otherwise("update")
+    written = wanted.read().where("version = 1").withColumn("change_type", change_type)
+    deleted = table.read().where("id = 2").withColumn("change_type", F.lit("delete"))
+    apply_delta(materialize(written.union(deleted)), table, SPEC)
+    assert rows_of(table.read()) == rows_of(wanted.read())
+
+
 def test_a_landing_folder_is_read_file_by_file_with_true_line_numbers(
     monkeypatch, inbox, warehouse, set_conf
 ):
