@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.explainMode", "simple")
+        # Report running tasks at once, so that the recovery tests can disturb short stages too.
+        .config("spark.ui.liveUpdate.period", "0")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
