@@ -18,7 +18,12 @@ from tablekeep.functions.schemas import type_of
 
 def surrogate_key(df: DataFrame, cols: Sequence[str]) -> Column:
     """The hash of `cols` as 32 hexadecimal digits, never null. `df` supplies their types."""
-    return F.expr(f"md5({_joined(_field(identifier(col), type_of(df, col)) for col in cols)})")
+    return F.expr(f"md5({_fields(df, cols)})")
+
+
+def spelled_key(df: DataFrame, cols: Sequence[str]) -> Column:
+    """The bytes that `surrogate_key` hashes. They match the same rows, and they compress."""
+    return F.expr(f"binary({_fields(df, cols)})")
 
 
 def comparable(df: DataFrame, col: str) -> Column:
@@ -36,6 +41,10 @@ def is_orderable(dtype: T.DataType) -> bool:
     return not isinstance(dtype, T.MapType | T.VariantType)
 
 
+def _fields(df: DataFrame, cols: Sequence[str]) -> str:
+    return _joined(_field(identifier(col), type_of(df, col)) for col in cols)
+
+
 def _field(value: str, dtype: T.DataType) -> str:
     text = _text(value, dtype)
     return f"if({value} IS NULL, 'N', concat(string(length({text})), ':', {text}))"

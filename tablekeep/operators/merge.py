@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from tablekeep.functions.hashing import surrogate_key
+from tablekeep.functions.hashing import spelled_key, surrogate_key
 from tablekeep.functions.quoting import identifier
 from tablekeep.functions.schemas import lacking, type_of
 from tablekeep.functions.times import in_utc
 from tablekeep.operators.columns import (
     add_data_hash,
+    add_hashes,
     add_key_hash,
     append_new_columns,
     exclude_columns,
@@ -44,6 +45,7 @@ N_SOURCE_ROWS = "_n_source_rows"
 CHANGED_ON_THE_WAY = "_changed_on_the_way"
 _STORED = "_stored_"
 _KEY = "_key"
+_SPELLED_KEY = "_spelled_key"
 _IS_INSERTED = f"{CHANGE_TYPE} = '{INSERT}'"
 _IS_WRITTEN = f"{CHANGE_TYPE} IN ('{INSERT}', '{UPDATE}')"
 
@@ -75,6 +77,20 @@ def classify(
     return compare(staged, scan_target(target, spec, staged), spec, how)
 
 
+def first_batch(batch: DataFrame, spec: LoadSpec, run: Run) -> DataFrame:
+    """The rows of `full_load`, for a table that has no use for their being spread by key hash."""
+    return first_state(_stage_spelled(batch, fit_to_source(spec, batch, None), run))
+
+
+def classify_batch(batch: DataFrame, target: DataFrame, spec: LoadSpec, run: Run) -> DataFrame:
+    """A "left" `classify` that shuffles no key hashes, for a `target` without buckets."""
+    spec = fit_to_source(spec, batch, target)
+    delivery = delivery_of(batch, spec, run)
+    staged = _stage_spelled(delivery, spec, run)
+    stored = scan_target(likely_matches(target, delivery, spec.key_cols), spec, staged)
+    return compare(staged, _with_spelled_key(stored, spec), spec, "left", on=_SPELLED_KEY)
+
+
 def detect_changes(source: DataFrame, target: DataFrame, spec: LoadSpec, run: Run) -> DataFrame:
     """Preview a run: the rows it would insert or update, with the stored values as `old_*`."""
     spec = fit_to_source(spec, source, target)
@@ -125,8 +141,7 @@ def fit_to_source(spec: LoadSpec, source: DataFrame, target: DataFrame | None) -
 
 def stage_batch(source: DataFrame, spec: LoadSpec, run: Run) -> DataFrame:
     """The `hashed_versions` of `source`, stamped as if `run` inserted them all."""
-    stamps = run.as_column()
-    return stamp_audit_columns(stamp_load_metadata(hashed_versions(source, spec), stamps), stamps)
+    return _stamped(hashed_versions(source, spec), run)
 
 
 def hashed_versions(source: DataFrame, spec: LoadSpec, per: Sequence[str] = ()) -> DataFrame:
@@ -135,12 +150,7 @@ def hashed_versions(source: DataFrame, spec: LoadSpec, per: Sequence[str] = ())
     Rows are grouped by key hash, so that this shuffle also serves the join with the target.
     """
     keyed = add_key_hash(project_columns(source, spec, also=[*spec.order_by, *per]), spec)
-    group, n_rows = [KEY_HASH, *per], {N_SOURCE_ROWS: F.count("*")}
-    if spec.order_by:
-        reduced = latest_per_key(keyed, group, spec.order_by, **n_rows)
-    else:
-        reduced = only_per_key(keyed, group, named_by=spec.key_cols, **n_rows)
-    return add_data_hash(project_columns(reduced, spec, also=[*group, N_SOURCE_ROWS]), spec)
+    return add_data_hash(_one_per_group(keyed, [KEY_HASH, *per], spec), spec)
 
 
 def scan_target(target: DataFrame, spec: LoadSpec, staged: DataFrame | None = None) -> DataFrame:
@@ -160,8 +170,10 @@ def scan_target(target: DataFrame, spec: LoadSpec, staged: DataFrame | None = No
     return add_data_hash(target, spec)
 
 
-def compare(staged: DataFrame, stored: DataFrame, spec: LoadSpec, how: str = "full") -> DataFrame:
-    """Join staged and stored rows by key hash and label each pair with its `change_type`.
+def compare(
+    staged: DataFrame, stored: DataFrame, spec: LoadSpec, how: str = "full", on: str = KEY_HASH
+) -> DataFrame:
+    """Join staged and stored rows `on` their key and label each pair with its `change_type`.
 
     A "left" join yields the staged keys only, and takes just the hashes of the stored rows into the
     join. A "full" join carries all stored rows along whole, so it hashes only those that match.
@@ -179,12 +191,13 @@ def compare(staged: DataFrame, stored: DataFrame, spec: LoadSpec, how: str = "fu
         # The order is tracked, so a greater version always differs, and no payload is compared.
         stored_version = F.struct(*[_stored(name).alias(name) for name in spec.order_by])
         differs = F.struct(*spec.order_by) > stored_version
-    return _paired(staged, stored, KEY_HASH, differs, how)
+    return _paired(staged, stored, on, differs, how)
 
 
 def first_state(staged: DataFrame) -> DataFrame:
     """The table that staged rows make on their own."""
-    return exclude_columns(staged, [DATA_HASH, N_SOURCE_ROWS]).drop(CHANGED_ON_THE_WAY)
+    rows = exclude_columns(staged, [DATA_HASH, N_SOURCE_ROWS])
+    return rows.drop(CHANGED_ON_THE_WAY, _SPELLED_KEY)
 
 
 def next_state(compared: DataFrame, insert_only: Sequence[str] = ()) -> DataFrame:
@@ -238,6 +251,30 @@ def summary_of(counts: DataFrame, run: Run) -> DataFrame:
     )
 
 
+def _stage_spelled(source: DataFrame, spec: LoadSpec, run: Run) -> DataFrame:
+    """`stage_batch` grouped by the spelled key, so that the hashes are added after the shuffle."""
+    keyed = _with_spelled_key(project_columns(source, spec, also=spec.order_by), spec)
+    return _stamped(add_hashes(_one_per_group(keyed, [_SPELLED_KEY], spec), spec), run)
+
+
+def _with_spelled_key(rows: DataFrame, spec: LoadSpec) -> DataFrame:
+    return rows.withColumn(_SPELLED_KEY, spelled_key(rows, spec.key_cols))
+
+
+def _one_per_group(keyed: DataFrame, group: Sequence[str], spec: LoadSpec) -> DataFrame:
+    n_rows = {N_SOURCE_ROWS: F.count("*")}
+    if spec.order_by:
+        reduced = latest_per_key(keyed, group, spec.order_by, **n_rows)
+    else:
+        reduced = only_per_key(keyed, group, named_by=spec.key_cols, **n_rows)
+    return project_columns(reduced, spec, also=[*group, N_SOURCE_ROWS])
+
+
+def _stamped(rows: DataFrame, run: Run) -> DataFrame:
+    stamps = run.as_column()
+    return stamp_audit_columns(stamp_load_metadata(rows, stamps), stamps)
+
+
 def _renamed(stored: DataFrame) -> DataFrame:
     return stored.toDF(*[_STORED + name for name in stored.columns])
 
@@ -254,7 +291,7 @@ def _paired(batch: DataFrame, stored: DataFrame, key: str, differs: Column, how:
 
 def _resolved(paired: DataFrame, kept: Sequence[str], all_written: bool = False) -> DataFrame:
     stored = [name.removeprefix(_STORED) for name in paired.columns if name.startswith(_STORED)]
-    columns = lacking(stored, [DATA_HASH, _KEY])
+    columns = lacking(stored, [DATA_HASH, _KEY, _SPELLED_KEY])
     not_sent, overwritten = lacking(columns, paired.columns), lacking(columns, kept)
 
     def value(name: str) -> str:

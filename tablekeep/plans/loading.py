@@ -19,7 +19,7 @@ from tablekeep.operators.joins import fits_broadcast, likely_matches
 from tablekeep.plans.records import record
 from tablekeep.sources.logs import LogTable
 from tablekeep.sources.readers import Source, scan_source
-from tablekeep.sources.scratch import observed, temporarily
+from tablekeep.sources.scratch import Steps, observed, temporarily
 from tablekeep.sources.tables import DatedTable, Table
 from tablekeep.spec import (
     CHANGE_TYPE,
@@ -93,8 +93,13 @@ def load_batch(batch: DataFrame, target: Table, spec: LoadSpec, run: Run) -> Non
     if isinstance(target, DatedTable) and target.exists():
         before = stored_rows(target, spec)
         spec = merge.fit_to_source(spec, batch, before)
-        with _delta_in(merge.classify(batch, before, spec, run, "left"), spec) as delta:
+        with _delta_in(merge.classify_batch(batch, before, spec, run), spec) as delta:
             _apply_if_any(delta, before, target, spec)
+    elif isinstance(target, DatedTable) and target.dating.of in CREATION_STAMPS:
+        # One run creates all these rows, so they already lie together by date.
+        draft = target.draft(spec.key_cols)
+        target.write(draft, merge.first_batch(batch, spec, run))
+        target.publish(draft)
     else:
         load_table(batch, target, spec, run)
 
@@ -247,14 +252,14 @@ def _sorted_into(
 
     The key hashes, which do not compress, stay behind and are derived again afterwards. The stamps
     travel as one struct, whose bytes are the same in all rows of a run and so compress well.
+    Rows end in key order, which keeps both their files and their next shuffle small.
     """
     kept = stored.withColumns({CHANGE_TYPE: F.lit(merge.NOT_READ), "_is_change": F.lit(False)})
     rows = target.with_dates(changes.withColumn("_is_change", F.lit(True)).unionByName(kept))
-    spread = F.hash(*[comparable(rows, name) for name in spec.key_cols])
     values = lacking(rows.columns, [*TECHNICAL_COLUMNS, CHANGE_TYPE, "_is_change"])
     stamps = F.struct(*lacking(rows.columns, [*values, KEY_HASH]))
-    packed = rows.select(*map(identifier, values), spread.alias("_spread"), stamps.alias("_stamps"))
-    place = [target.dating.name, "_spread"]
+    packed = rows.select(*map(identifier, values), stamps.alias("_stamps"))
+    place = [target.dating.name, *[comparable(rows, name) for name in spec.key_cols]]
     ranged = packed.repartitionByRange(*place).select("*", "_stamps.*").drop("_stamps")
     has_change = F.max("_is_change").over(Window.partitionBy(*place, KEY_HASH))
     return (
@@ -283,7 +288,8 @@ def _delta_of(
 @contextmanager
 def _delta_in(compared: DataFrame, spec: LoadSpec) -> Iterator[Delta]:
     compared, observation = observed(compared, **merge.change_counts())
-    with temporarily(merge.written_rows(compared, spec.insert_only)) as changes:
+    with Steps() as steps:
+        changes = steps.write(merge.written_rows(compared, spec.insert_only))
         yield Delta(changes, LoadCounts(**observation.get))
 
 

@@ -69,6 +69,15 @@ def scan_metric(df: DataFrame, name: str) -> int:
 
 def rows_shuffled(spark, action) -> int:
     """How many rows the stages that `action` runs write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def bytes_shuffled(spark, action) -> int:
+    """How many compressed bytes the stages that `action` runs write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark, action) -> list:
     context = spark.sparkContext._jsc.sc()
 
     def stages_of_a_new_job() -> list[int]:
@@ -81,4 +90,4 @@ def rows_shuffled(spark, action) -> int:
     action()
     [after] = stages_of_a_new_job()
     known = filter(spark.sparkContext.statusTracker().getStageInfo, range(before, after))
-    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
+    return [context.statusStore().lastStageAttempt(n) for n in known]

@@ -25,11 +25,11 @@ from tablekeep import (
 )
 from tablekeep.operators.parsing import parse_csv_lines
 from tablekeep.plans.ingestion import Intake
-from tablekeep.plans.loading import apply_delta
+from tablekeep.plans.loading import apply_delta, load_batch
 from tablekeep.sources.scratch import materialize
 from tablekeep.streaming.loads import Summary, Totals, stream_deduplicate, stream_ingest
 from tablekeep.streaming.monitors import CheckTables, stream_checks, stream_metrics
-from tests.support import arrow_table, assert_rows, rows_of, rows_shuffled
+from tests.support import arrow_table, assert_rows, bytes_shuffled, rows_of, rows_shuffled
 
 SCHEMA = "version int, id int, status string"
 SPEC = LoadSpec(["id"], ["status", "version"], order_by=["version"])
@@ -151,6 +151,52 @@ def test_a_large_batch_shuffles_the_stored_versions_and_the_stored_rows_once_eac
     assert_rows(table.read().select("version", "id", "status"), newest.values())
 
 
+def test_the_first_batch_of_a_dated_table_is_shuffled_once(spark, inbox, warehouse):
+    table, batch = warehouse.dated_table("psa_s.t"), [(1, n, "open") for n in range(1000)]
+    inbox.deliver(batch)
+
+    def load():
+        stream_load(inbox.stream(), table, SPEC, inbox.how).awaitTermination()
+
+    assert rows_shuffled(spark, load) == len(batch)
+    assert_rows(table.read().select("version", "id", "status"), batch)
+
+
+def test_a_batch_is_compared_in_fewer_shuffled_bytes_than_the_key_hashes_have(
+    spark, frame, inbox, warehouse, no_broadcasts
+):
+    table, stored = warehouse.dated_table("psa_s.t"), [(1, n, "open") for n in range(5000)]
+    load_table(frame(SCHEMA, stored), table, SPEC, Run(run_ts=datetime(2024, 1, 1)))
+    inbox.deliver(stored)
+
+    def load():
+        stream_load(inbox.stream(), table, SPEC, inbox.how).awaitTermination()
+
+    assert 0 < bytes_shuffled(spark, load) < 2 * 32 * len(stored)
+    assert len(table.writes()) == 1
+
+
+@pytest.mark.parametrize(
+    ("keys", "n_distinct"),
+    [
+        ("double('0.0'), double('-0.0'), double('NaN'), NULL", 3),
+        ("map('a', 1, 'b', 2), map('b', 2, 'a', 1), map('a', NULL), NULL", 3),
+        ("'N', 'n', '', NULL", 4),
+    ],
+)
+def test_batches_match_and_hash_awkward_keys_as_other_loads_do(
+    spark, warehouse, no_broadcasts, keys, n_distinct
+):
+    table, wanted = warehouse.dated_table("psa_s.t"), warehouse.table("psa_s.wanted")
+    columns = ["int(id) AS version", f"array({keys})[int(id % 4)] AS id", "'open' AS status"]
+    for day, versions in enumerate([(2, 5), (5, 8)], start=1):
+        batch, run = spark.range(*versions).selectExpr(*columns), Run(run_ts=datetime(2024, 1, day))
+        load_batch(batch, table, SPEC, run)
+        load_table(batch, wanted, SPEC, run)
+    assert table.read().count() == n_distinct
+    assert sorted(table.read().toJSON().collect()) == sorted(wanted.read().toJSON().collect())
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_small_and_large_deltas_leave_the_same_rows(frame, warehouse, set_conf, broadcast_limit):
     set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
