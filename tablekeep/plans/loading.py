@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekeep.functions.hashing import comparable
@@ -17,10 +18,11 @@ from tablekeep.operators import merge
 from tablekeep.operators.columns import add_key_hash, append_new_columns
 from tablekeep.operators.joins import fits_broadcast, likely_matches
 from tablekeep.plans.records import record
+from tablekeep.session import partitions_for
 from tablekeep.sources.logs import LogTable
-from tablekeep.sources.readers import Source, scan_source
+from tablekeep.sources.readers import Source, estimated_bytes, scan_source
 from tablekeep.sources.scratch import Steps, observed, temporarily
-from tablekeep.sources.tables import DatedTable, Table
+from tablekeep.sources.tables import DatedTable, Dating, Table
 from tablekeep.spec import (
     CHANGE_TYPE,
     CREATION_STAMPS,
@@ -168,7 +170,8 @@ def find_delta(source: Source, target: Table, spec: LoadSpec, run: Run) -> Itera
 def apply_delta(changes: DataFrame, target: Table, spec: LoadSpec) -> None:
     """Store whole rows by key, and remove those whose `change_type` is 'delete'.
 
-    In a dated table a change must belong under the same date as the row that it replaces.
+    In a dated table a change must belong under the same date as the row that it replaces. Its
+    tasks are sized by file sizes, so large `changes` should be written rows, as a `Delta`'s are.
     """
     is_deleted = F.col(CHANGE_TYPE) == merge.DELETE
     written = changes.where(~is_deleted).drop(CHANGE_TYPE)
@@ -181,7 +184,8 @@ def apply_delta(changes: DataFrame, target: Table, spec: LoadSpec) -> None:
             others = stored.join(changes.select(KEY_HASH), KEY_HASH, "left_anti")
             target.replace_dates(written.unionByName(others), dates)
         else:
-            target.replace_dates_as_arranged(_sorted_into(stored, changes, target, spec), dates)
+            merged = _sorted_into(stored, changes, target, spec, dates)
+            target.replace_dates_as_arranged(merged, dates)
     else:
         batch = changes.withColumn("_is_deleted", is_deleted).drop(CHANGE_TYPE)
         upsert_table(batch, target, spec.key_cols, insert_only=(), deleted_col="_is_deleted")
@@ -246,7 +250,11 @@ def _apply_if_any(delta: Delta, before: DataFrame, target: Table, spec: LoadSpec
 
 
 def _sorted_into(
-    stored: DataFrame, changes: DataFrame, target: DatedTable, spec: LoadSpec
+    stored: DataFrame,
+    changes: DataFrame,
+    target: DatedTable,
+    spec: LoadSpec,
+    n_changes: Mapping[date | None, int],
 ) -> DataFrame:
     """`stored` with `changes` applied, by one shuffle that also leaves the rows together by date.
 
@@ -259,17 +267,43 @@ def _sorted_into(
     values = lacking(rows.columns, [*TECHNICAL_COLUMNS, CHANGE_TYPE, "_is_change"])
     stamps = F.struct(*lacking(rows.columns, [*values, KEY_HASH]))
     packed = rows.select(*map(identifier, values), stamps.alias("_stamps"))
-    place = [target.dating.name, *[comparable(rows, name) for name in spec.key_cols]]
-    ranged = packed.repartitionByRange(*place).select("*", "_stamps.*").drop("_stamps")
-    has_change = F.max("_is_change").over(Window.partitionBy(*place, KEY_HASH))
+    key = [comparable(rows, name) for name in spec.key_cols]
+    dealt = _dealt_by_size(packed, target.dating, key, _bytes_per_date(changes, target, n_changes))
+    same_key = Window.partitionBy(target.dating.name, *key, KEY_HASH, "_task")
     return (
-        add_key_hash(ranged, spec)
-        .withColumn("_prevails", F.col("_is_change") == has_change)
+        add_key_hash(dealt.select("*", "_stamps.*").drop("_stamps"), spec)
+        .withColumn("_prevails", F.col("_is_change") == F.max("_is_change").over(same_key))
         .where(F.col("_prevails") & (F.col(CHANGE_TYPE) != merge.DELETE))
         .select(*map(identifier, lacking(changes.columns, [CHANGE_TYPE])), target.dating.name)
     )
 
 
+def _bytes_per_date(
+    changes: DataFrame, target: DatedTable, n_changes: Mapping[date | None, int]
+) -> dict[date | None, int]:
+    """The size of each changed date's stored rows and changes together."""
+    stored, changed = target.stored_bytes(n_changes), estimated_bytes(changes)
+    n_all = sum(n_changes.values())
+    return {day: stored[day] + changed * n // n_all for day, n in n_changes.items()}
+
+
+def _dealt_by_size(
+    rows: DataFrame, dating: Dating, key: Sequence[Column], sizes: Mapping[date | None, int]
+) -> DataFrame:
+    """Shuffle `rows` to their `_task`, so that a large date fills many and small dates share one.
+
+    The dates are laid end to end, each as long as its size, and a key's hash picks its place within
+    its date. `repartitionByRange` would read all rows once more to find such ranges.
+    """
+    days, total = sorted(day for day in sizes if day), sum(sizes.values()) or 1
+    n_tasks, position = partitions_for(rows.sparkSession, total), dating.position_in(days)
+    lengths = [n_tasks * sizes.get(day, 0) / total for day in (None, *days)]
+    starts = list(accumulate(lengths, initial=0.0))
+    fraction = F.xxhash64(*key) / 2.0**64 + 0.5
+    task = (F.lit(starts)[position] + fraction * F.lit(lengths)[position]).cast("int")
+    return rows.withColumn("_task", task).repartitionById(n_tasks, "_task")
+
+
 @contextmanager
 def _delta_of(
     staged: DataFrame, before: DataFrame, target: Table, spec: LoadSpec

@@ -1,10 +1,14 @@
 """A session for the command line, and the settings that the library reads from any session."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Rows take more room in a shuffle than in Parquet. Erring high only makes tasks smaller.
+_SHUFFLED_PER_STORED_BYTE = 4
+
 
 def session_builder(app_name: str = "tablekeep") -> SparkSession.Builder:
     """A builder that leaves master, memory and shared folders to the cluster's settings."""
@@ -41,6 +45,14 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def partitions_for(spark: SparkSession, stored_bytes: int) -> int:
+    """`shuffle_partitions`, or fewer for little data, where Spark cannot coalesce them itself."""
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    n_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    filled = math.ceil(_SHUFFLED_PER_STORED_BYTE * stored_bytes / n_bytes)
+    return min(shuffle_partitions(spark), max(task_slots(spark), filled))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are switched off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -44,6 +44,11 @@ def scan_source(spark: SparkSession, source: Source, wanted: Sequence[str] = ())
     return spark.read.parquet(source, mergeSchema=True) if lacking(wanted, rows.columns) else rows
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate from the sizes of the files behind `rows`, none of which is opened."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def ingest_files(
     spark: SparkSession,
     path: str,

@@ -17,7 +17,7 @@ from tablekeep.functions.times import day_of
 from tablekeep.session import shuffle_partitions
 from tablekeep.sources.catalog import NULL_PARTITION
 from tablekeep.sources.published import Marker, PublishedFolders, next_label
-from tablekeep.sources.readers import scan_source
+from tablekeep.sources.readers import estimated_bytes, scan_source
 from tablekeep.sources.scratch import NewFolder
 from tablekeep.spec import KEY_HASH
 
@@ -150,6 +150,11 @@ class Dating:
         listed = ", ".join(["NULL", *[literal(day) for day in dates if day]])
         return F.expr(f"{self.name} IN ({listed}) OR {self.name} IS NULL AND {None in dates}")
 
+    def position_in(self, dates: Sequence[date]) -> Column:
+        """Which of `dates` the column `name` is, counted from 1. Null and other dates give 0."""
+        listed = f"cast(array({', '.join(map(literal, dates))}) AS array<date>)"
+        return F.expr(f"int(coalesce(array_position({listed}, {self.name}), 0))")
+
     def __str__(self) -> str:
         return f"{self.name} per {self.per} of {self.of}"
 
@@ -170,9 +175,14 @@ class DatedTable(Table):
         chosen = rows if dates is None else rows.where(self.dating.is_among(dates))
         return chosen.drop(self.dating.name)
 
-    def dates_of(self, rows: DataFrame) -> list[date | None]:
-        """The dates under which `rows` belong. The calendar bounds their number."""
-        return [row[0] for row in rows.select(self.dating.value()).distinct().collect()]
+    def dates_of(self, rows: DataFrame) -> dict[date | None, int]:
+        """How many of `rows` belong under each date. The calendar bounds the number of dates."""
+        return dict(rows.groupBy(self.dating.value()).count().collect())
+
+    def stored_bytes(self, dates: Collection[date | None]) -> dict[date | None, int]:
+        """The size of each date's files."""
+        rows = super().read()
+        return {day: estimated_bytes(rows.where(self.dating.is_among([day]))) for day in dates}
 
     def dates_written_after(self, write: str | None) -> set[date | None] | None:
         """The dates that have changed since one of the `writes`, or None if any may have."""

@@ -67,6 +67,12 @@ def scan_metric(df: DataFrame, name: str) -> int:
     return scan.metrics().apply(name).value()
 
 
+def rows_read(spark, action) -> int:
+    """How many rows the stages that `action` runs read from files."""
+    _marker, *stages = _stages_of(spark, action)
+    return sum(stage.inputRecords() for stage in stages)
+
+
 def rows_shuffled(spark, action) -> int:
     """How many rows the stages that `action` runs write to shuffles."""
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))

@@ -25,11 +25,19 @@ from tablekeep import (
 )
 from tablekeep.operators.parsing import parse_csv_lines
 from tablekeep.plans.ingestion import Intake
-from tablekeep.plans.loading import apply_delta, load_batch
+from tablekeep.plans.loading import apply_delta, import_table, load_batch
+from tablekeep.session import shuffle_partitions
 from tablekeep.sources.scratch import materialize
 from tablekeep.streaming.loads import Summary, Totals, stream_deduplicate, stream_ingest
 from tablekeep.streaming.monitors import CheckTables, stream_checks, stream_metrics
-from tests.support import arrow_table, assert_rows, bytes_shuffled, rows_of, rows_shuffled
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    bytes_shuffled,
+    rows_of,
+    rows_read,
+    rows_shuffled,
+)
 
 SCHEMA = "version int, id int, status string"
 SPEC = LoadSpec(["id"], ["status", "version"], order_by=["version"])
@@ -212,6 +220,54 @@ def test_small_and_large_deltas_leave_the_same_rows(frame, warehouse, set_conf,
     assert rows_of(table.read()) == rows_of(wanted.read())
 
 
+def table_created_on(spark, warehouse, day: str, n_rows: int):
+    """A dated table whose rows were created on the day of January that the SQL `day` gives."""
+    created = f"make_timestamp_ntz(2024, 1, {day}, 0, 0, 0) AS created_ts"
+    rows = spark.range(n_rows).selectExpr("id", "'open' AS status", "0 AS version", created)
+    table = warehouse.dated_table("psa_s.t")
+    import_table(rows, table, SPEC)
+    return table
+
+
+def closing(rows):
+    return rows.withColumns({"status": F.lit("closed"), "change_type": F.lit("update")})
+
+
+def test_a_large_delta_reads_the_stored_rows_once(spark, warehouse, no_broadcasts):
+    table = table_created_on(spark, warehouse, "1 + id % 2", 1000)
+    changes = materialize(closing(table.read().where("id < 100")))
+    assert rows_read(spark, lambda: apply_delta(changes, table, SPEC)) <= 1000 + 2 * 100
+    assert Counter(rows_of(table.read(), "status")) == {("open",): 900, ("closed",): 100}
+
+
+def test_a_large_date_is_rewritten_by_many_even_tasks_and_small_dates_by_few(
+    spark, warehouse, no_broadcasts, set_conf
+):
+    table = table_created_on(spark, warehouse, "if(id % 5 > 0, 1, nullif(2 + id % 4, 2))", 40_000)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    apply_delta(materialize(closing(table.read().where("id < 100"))), table, SPEC)
+    per_file = [n for _, n in rows_of(table.read().groupBy(F.input_file_name()).count())]
+    n_tasks, n_dates = shuffle_partitions(spark), 5
+    assert sum(per_file) == 40_000
+    assert len(per_file) < n_tasks + n_dates
+    assert max(per_file) < 1.15 * 40_000 / n_tasks
+
+
+@pytest.mark.parametrize("changed", [[], [None], [None, 1, 2]])
+def test_a_large_delta_copes_with_null_and_repeated_keys_and_null_dates(
+    frame, warehouse, no_broadcasts, changed
+):
+    day = datetime(2024, 1, 1)
+    created = [(None, None), (1, day), (1, day), (2, None), (3, day), (3, day)]
+    table, rows = warehouse.dated_table("psa_s.t"), [(0, key, None, ts) for key, ts in created]
+    import_table(frame(f"{SCHEMA}, created_ts timestamp_ntz", rows), table, SPEC)
+    keys = frame("key int", [(key,) for key in changed])
+    matched = table.read().join(keys, F.col("id").eqNullSafe(F.col("key"))).drop("key")
+    apply_delta(closing(matched.distinct()), table, SPEC)
+    kept = [(key, None) for key, _ in created if key not in changed]
+    assert_rows(table.read().select("id", "status"), kept + [(key, "closed") for key in changed])
+
+
 def test_a_landing_folder_is_read_file_by_file_with_true_line_numbers(
     monkeypatch, inbox, warehouse, set_conf
 ):
