cross_table_checks: join line counts as plain rows

Symptom: Comparing lines with their orders took most of the CPU, and its second shuffle's rows grew faster than the tables.
Evidence: Each order's dates were gathered in a list by an aggregate that sorts and serializes, and that reduces less as partitions grow. Its stage was the slowest, 4 task seconds on 600,000 lines.
Fix: Join the counts per order and date directly and sum them once. Hot orders are still reduced before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 490 -> 427 s, shuffle 1.98 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 2520 -> 1820 s, shuffle 11.76 -> 10.88 GB, spill 6.08 -> 6.02 GB, read 2.37 -> 2.37 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 1309 -> 1208 MB; with hot keys, at 1 GB of input CPU 490 -> 434 s, shuffle 1.92 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 705 -> 671 MB.

@@ -2,6 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DataType
+
+from tablekeep.functions.schemas import type_of
 
 PARENT, CHILD = "parent", "child"
 
@@ -13,44 +16,59 @@ def count_relationship_failures(parents: DataFrame, children: DataFrame) -> Data
     within it, and a date. A parent fails 'key_unique' and 'has_children'; a child 'key_unique',
     'parent_known', and 'after_parent' if its date is the earlier one. A null passes.
 
-    Both tables are reduced to one row per key first, with at most one entry per date, so a hot key
-    costs no more than another.
+    Both tables are reduced to at most one row per key and date first, so a hot key costs no more
+    than another.
     """
-    per_parent = parents.toDF("key", "date").groupBy("key")
+    per_parent = parents.toDF("parent_key", "date").groupBy("parent_key")
     parents = per_parent.agg(F.count("*").alias(PARENT), F.min("date").alias("parent_date"))
-    sets = [["key", "number"], ["key", "date"]]
-    counted = children.toDF("key", "number", "date").groupingSets(sets, "key", "number", "date")
-    is_by_date, n = F.col("is_by_date"), F.col("n")
-    children = (
-        counted.agg(F.count("*").alias("n"), (F.grouping("date") == 0).alias("is_by_date"))
-        .where(is_by_date | (F.col("number").isNotNull() & (n > 1)))
-        .groupBy("key")
-        .agg(
-            F.sum(F.when(is_by_date, n)).alias(CHILD),
-            F.sum(F.when(~is_by_date, n)).alias("n_repeated"),
-            F.collect_list(F.when(is_by_date, F.struct("date", n))).alias("dates"),
-        )
-    )
-    early = F.filter("dates", lambda entry: entry["date"] < F.col("parent_date"))
-    n_parents, n_children = F.col(PARENT), F.col(CHILD)
-    n_failing = {
-        (PARENT, "key_unique"): F.when(n_parents > 1, n_parents),
-        (PARENT, "has_children"): F.when(n_children.isNull(), n_parents),
-        (CHILD, "key_unique"): F.col("n_repeated"),
-        (CHILD, "parent_known"): F.when(n_parents.isNull(), n_children),
-        (CHILD, "after_parent"): F.aggregate(early["n"], F.lit(0).cast("long"), lambda a, b: a + b),
+    # The join repeats a parent for each date, so it is counted on a copy that matches nothing.
+    parents = parents.withColumn("is_copy", F.explode(F.lit([False, True])))
+    is_copy, is_by_date = F.col("is_copy"), F.col("is_by_date")
+    matches = (F.col("parent_key") == F.col("key")) & is_by_date & ~is_copy
+    joined = parents.join(_child_counts(children), matches, "full")
+
+    has_key = F.coalesce("parent_key", "key").isNotNull()
+    is_counted = {PARENT: is_copy, CHILD: is_by_date}
+    failures = {
+        (PARENT, "key_unique"): is_copy & (F.col(PARENT) > 1),
+        (PARENT, "has_children"): ~is_copy & F.col(CHILD).isNull(),
+        (CHILD, "key_unique"): ~is_by_date,
+        (CHILD, "parent_known"): is_by_date & F.col(PARENT).isNull(),
+        (CHILD, "after_parent"): F.col("date") < F.col("parent_date"),
     }
     results = [
         F.struct(
             F.lit(side).alias("side"),
             F.lit(finding).alias("finding"),
-            _total(F.col(side)).alias("n_rows"),
-            _total(F.when(F.col("key").isNotNull(), failing)).alias("n_failed"),
+            _total(F.when(is_counted[side], F.col(side))).alias("n_rows"),
+            _total(F.when(has_key & fails, F.col(side))).alias("n_failed"),
         )
-        for (side, finding), failing in n_failing.items()
+        for (side, finding), fails in failures.items()
     ]
-    totals = parents.join(children, "key", "full").agg(F.array(*results).alias("results"))
-    return totals.select(F.inline("results"))
+    return joined.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
+def _child_counts(children: DataFrame) -> DataFrame:
+    """The rows per key and date, which are `is_by_date`, and per key and repeated number."""
+    both_ways = "stack(2, true, NULL, date, false, number, NULL) AS (is_by_date, number, date)"
+    counts = (
+        children.toDF("key", "number", "date")
+        .selectExpr("key", both_ways)
+        .where("is_by_date OR key IS NOT NULL AND number IS NOT NULL")
+        .groupBy("key", "number", "date")
+        .agg(F.count("*").alias(CHILD))
+        .withColumn("is_by_date", F.col("number").isNull())
+        .where(F.col("is_by_date") | (F.col(CHILD) > 1))
+    )
+    key = F.when(F.col("is_by_date"), F.col("key")).otherwise(_scattered(type_of(counts, "key")))
+    return counts.withColumn("key", key).drop("number")
+
+
+def _scattered(key_type: DataType) -> Column:
+    """A key for a repeated number, which needs no parent, so that a hot key's go to many tasks."""
+    if not isinstance(key_type, AtomicType):
+        return F.col("key")
+    return F.coalesce(F.hash("key", "number").cast("string").try_cast(key_type), "key")
 
 
 def _total(n: Column) -> Column:

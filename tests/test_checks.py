@@ -145,6 +145,29 @@ def test_a_relationship_is_checked_with_one_scan_per_table_and_one_join(
     assert [plan.count(node) for node in ("FileScan", "Join", "Exchange")] == [2, 1, 4]
 
 
+def test_a_relationship_is_checked_without_gathering_a_list_per_key(spark, no_broadcasts):
+    parents = spark.range(300).selectExpr("id", "2 AS day")
+    children = spark.range(1200).selectExpr("id % 300 AS key", "id % 900 AS no", "id % 7 AS day")
+    counts = count_relationship_failures(parents, children)
+    assert [row[3] for row in rows_of(counts)] == [344, 600, 0, 0, 0]
+    assert "ObjectHashAggregate" not in final_plan(counts)
+
+
+@pytest.mark.parametrize("key", ["id", "concat('k', id)", "if(id IS NULL, NULL, struct(id))"])
+def test_a_relationship_counts_each_copy_and_lets_nulls_pass(frame, key):
+    parents = frame("id int, day int", [(1, 5), (1, 7), (2, 5), (None, 9)] * 2)
+    lines = [(1, 1, 4), (1, 2, 6), (1, None, None), (7, None, 0), (None, 1, 0), (None, None, None)]
+    parents = parents.selectExpr(key, "day")
+    children = frame("id int, no int, day int", lines * 2).selectExpr(key, "no", "day")
+
+    def counts(*tables):
+        return [row[2:] for row in rows_of(count_relationship_failures(*tables))]
+
+    assert counts(parents, children) == [(12, 2), (12, 4), (12, 2), (8, 2), (8, 6)]
+    assert counts(parents.limit(0), children) == [(12, 0), (12, 4), (12, 8), (0, 0), (0, 0)]
+    assert counts(parents, children.limit(0)) == [(0, 0), (0, 0), (0, 0), (8, 6), (8, 6)]
+
+
 def test_failing_rows_are_stored_in_a_folder_per_check(spark, lasting_warehouse, awkward_dir):
     failures = quality.failing_rows(spark, awkward_dir)
     stored = spark.table("monitoring.failing_rows").withColumn("file", F.input_file_name())
