@@ -86,6 +86,11 @@ class CatalogEntry:
         """Switch readers to another folder in one step."""
         self._alter(f"SET LOCATION {literal(location)}")
 
+    def partitions(self) -> set[str]:
+        """The names of the entry's partitions."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {qualified(self.name)}").collect()
+        return {row[0] for row in listed}
+
     def add_partitions(self, locations: Mapping[str, str]) -> None:
         """Add the partitions that the entry lacks. They are named like folders, as in `a=1/b=2`."""
         clauses = [f"{_partition(name)} LOCATION {literal(at)}" for name, at in locations.items()]
@@ -94,8 +99,7 @@ class CatalogEntry:
 
     def set_partitions(self, locations: Mapping[str, str], drop_others: bool) -> None:
         """Switch partitions to these folders, one after the other."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {qualified(self.name)}").collect()
-        present = {row[0] for row in listed}
+        present = self.partitions()
         for name in present & locations.keys():
             self._alter(f"{_partition(name)} SET LOCATION {literal(locations[name])}")
         if drop_others and (others := present - locations.keys()):

@@ -72,6 +72,18 @@ class Table(PublishedFolders):
         self.write(draft, self.arranged(draft, df))
         self.publish(draft)
 
+    def replace_derived(self, df: DataFrame, source_write: str | None) -> None:
+        """`replace` for rows that were derived from another table as of one of its `writes`."""
+        draft = self.draft()
+        draft.layout["source_write"] = source_write
+        self.write(draft, self.arranged(draft, df))
+        self.publish(draft)
+
+    def source_write(self) -> str | None:
+        """The write behind the newest version, if `replace_derived` made it. No row is read."""
+        version = self.last_write()
+        return self._marker(version).layout.get("source_write") if version else None
+
     def draft(self, hashed_key: Sequence[str] = ()) -> Draft:
         """Begin the next version."""
         newest = self.last_write()
@@ -185,10 +197,15 @@ class DatedTable(Table):
         return {day: estimated_bytes(rows.where(self.dating.is_among([day]))) for day in dates}
 
     def dates_written_after(self, write: str | None) -> set[date | None] | None:
-        """The dates that have changed since one of the `writes`, or None if any may have."""
-        if not write or self._marker(self.last_write()).layout["whole_in"] > write:
+        """The dates that have changed since one of the `writes`, or None if all may have."""
+        newest = self.last_write()
+        if not write or self._marker(newest).layout["whole_in"] > write:
+            return None
+        self._register(newest)
+        written = self._partitions_after(write)
+        if self.catalog_entry.partitions() <= written.keys():
             return None
-        values = (partition.split("=")[1] for partition in self._partitions_after(write))
+        values = (partition.split("=")[1] for partition in written)
         return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
 
     def with_dates(self, df: DataFrame) -> DataFrame:

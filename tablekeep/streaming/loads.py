@@ -45,14 +45,13 @@ class Totals:
 
     def follow(self, target: DatedTable) -> None:
         """Bring the table up to date with `target`, however many writes it has missed."""
-        known = self.parts.read().first() if self.parts.exists() else None
-        dates = target.dates_written_after(known and known["as_of_write"])
+        newest, dates = target.last_write(), target.dates_written_after(self.parts.source_write())
         grouped = target.read(dates).groupBy(target.dating.value(), *self.by)
         parts = grouped.agg(*[figure.alias(name) for name, figure in self.sums.items()])
         if dates is not None:
             unchanged = self.parts.read().where(~target.dating.is_among(dates).eqNullSafe(True))
             parts = parts.unionByName(unchanged.drop("as_of_write"))
-        self.parts.replace(parts.withColumn("as_of_write", F.lit(target.last_write())))
+        self.parts.replace_derived(parts.withColumn("as_of_write", F.lit(newest)), newest)
         totals = [F.sum(name).alias(name) for name in self.sums]
         self.table.replace(self.parts.read().groupBy(*self.by).agg(*totals))
 

@@ -268,6 +268,39 @@ def test_a_large_delta_copes_with_null_and_repeated_keys_and_null_dates(
     assert_rows(table.read().select("id", "status"), kept + [(key, "closed") for key in changed])
 
 
+def totals_by(warehouse, col: str) -> Totals:
+    return Totals(*map(warehouse.table, ["dwh_s.t", "dwh_s.parts"]), [col], {"n": F.count("*")})
+
+
+@pytest.mark.parametrize(("n_changed_dates", "n_read"), [(1, 50 + 100 + 100), (2, 100 + 100)])
+def test_totals_read_their_old_parts_only_to_keep_unchanged_dates(
+    spark, warehouse, n_changed_dates, n_read
+):
+    table = table_created_on(spark, warehouse, "nullif(id % 2, 0)", 100)
+    totals = totals_by(warehouse, "id")
+    totals.follow(table)
+    apply_delta(closing(table.read().where(F.col("id") < n_changed_dates)), table, SPEC)
+    assert rows_read(spark, lambda: totals.follow(table)) <= n_read
+    assert_rows(totals.table.read(), [(n, 1) for n in range(100)])
+
+
+def test_totals_follow_empty_batches_null_keys_and_copies_and_mend_parts_of_unknown_age(
+    frame, warehouse
+):
+    table, totals = warehouse.dated_table("psa_s.t"), totals_by(warehouse, "status")
+
+    def totals_after(day, batch):
+        load_batch(frame(SCHEMA, batch), table, SPEC, Run(run_ts=datetime(2024, 1, day)))
+        totals.follow(table)
+        return dict(rows_of(totals.table.read()))
+
+    assert totals_after(1, []) == {}
+    assert totals_after(2, [(0, None, None), (0, 1, "open")] * 2) == {None: 1, "open": 1}
+    totals.parts.replace(totals.parts.read().limit(0))
+    assert totals_after(3, [(0, 2, None)]) == {None: 2, "open": 1}
+    assert totals_after(4, [(1, 1, None)]) == {None: 3}
+
+
 def test_a_landing_folder_is_read_file_by_file_with_true_line_numbers(
     monkeypatch, inbox, warehouse, set_conf
 ):
